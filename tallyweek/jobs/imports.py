@@ -58,7 +58,7 @@ def ingest_raw_logs(spark: SparkSession, input_dir: str, events_path: str) -> Im
         return ImportResult([], 0, 0, files.misnamed)
     events, lines = event_store(spark, events_path), files.lines()
     rejected = quarantine(events).replace(malformed_lines(lines), files.days)
-    written = events.replace(parse_log_lines(lines), files.days)
+    written = events.replace(parse_log_lines(lines), files.days, regroup=False)
     log.info("Loaded %d events, %d of them malformed", written.rows, rejected.rows)
     return ImportResult(files.days, written.rows, rejected.rows, files.misnamed)
 

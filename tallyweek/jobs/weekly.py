@@ -53,7 +53,7 @@ def run_weekly(spark: SparkSession, daily_path: str, weekly_path: str, target: D
 
 
 def run_weekly_from_files(spark: SparkSession, rollup_dir: str, weekly_path: str, target: DateLike) -> WeeklyResult:
-    """The same from daily rollup CSV files, whose columns are matched by the names in each file's header."""
+    """Publish a weekly report from daily rollup CSV files, matching each file's columns by its header."""
     target = parse_date(target)
     weekly = weekly_store(spark, weekly_path)
     loaded = load_rollup_files(find_dated_files(spark, rollup_dir, window_dates(target)), weekly, match_by_name=True)
@@ -64,7 +64,10 @@ def run_weekly_from_files(spark: SparkSession, rollup_dir: str, weekly_path: str
 def rebuild_reports(daily: PartitionedTable, weekly: PartitionedTable, targets: Iterable[date]) -> Written:
     """Rewrite many reports in one pass over the stored days they cover. One left without rows is emptied."""
     targets = list(targets)
-    return weekly.replace(weekly_rollups(daily.read(days_feeding(targets)), targets), targets)
+    # A task reads a single stored day, with nothing to combine, and an email has one row a day at most.
+    # Shuffling these narrow rows by email is therefore cheaper than shuffling partial sums, and as even.
+    days = daily.read(days_feeding(targets)).repartition("email")
+    return weekly.replace(weekly_rollups(days, targets), targets)
 
 
 def rolling_store(spark: SparkSession, path: str) -> PartitionedTable:
@@ -72,21 +75,22 @@ def rolling_store(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, ROLLING_STORE, "target_date")
 
 
-def roll_forward(daily: DataFrame, rolling_path: str, first: DateLike, last: DateLike) -> list[date]:
+def roll_forward(spark: SparkSession, daily_path: str, rolling_path: str, first: DateLike, last: DateLike) -> list[date]:
     """Store the reports from ``first`` through ``last``, and return the targets that this run computed.
 
     Only the first is summed from a whole week; each later one reads the report before and two days.
     A stopped run continues after the last report that it stored.
     """
     first, last = parse_date(first), parse_date(last)
-    reports = rolling_store(daily.sparkSession, rolling_path)
+    daily, reports = daily_store(spark, daily_path), rolling_store(spark, rolling_path)
     done = [target for target in reports.folders() if first <= target <= last]
     pending = dates_between(done[-1] + timedelta(1) if done else first, last)
     for target in pending:
         if target == first:
-            report = trailing_window_totals(daily, target, [WEEK_DAYS])
+            report = trailing_window_totals(daily.read(window_dates(target)), target, [WEEK_DAYS])
         else:
-            report = advance_report(reports.read([target - timedelta(1)]), daily, target)
+            newest, expired = target - timedelta(1), target - timedelta(WEEK_DAYS + 1)
+            report = advance_report(reports.read([newest]), daily.read([newest, expired]), target)
         reports.replace(report.withColumn("target_date", F.lit(target)), [target], regroup=False)
     return pending
 

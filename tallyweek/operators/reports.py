@@ -101,17 +101,30 @@ def week_over_week_change(daily: DataFrame, target: DateLike) -> DataFrame:
 def top_users(weekly: DataFrame, places: int = 10) -> DataFrame:
     """The most active emails per report and action, ties in code point order.
 
-    Spark applies the limit inside every task before the shuffle, so a report is never sorted as a whole.
+    Sorting is what makes a ranking expensive, so a cheap first pass finds an entry mark: it deals the
+    emails into groups, and if ten groups reach some count, then so do ten emails. Of the rows that
+    reach the mark, each task passes on only its own top ten, even when all of them tie.
     """
+    weekly = weekly.where(F.col("email").isNotNull())
+    marks = (
+        weekly.groupBy("target_date", F.pmod(F.xxhash64("email"), F.lit(4 * places)))
+        .agg(*(F.max(column).alias(column) for column in COUNT_COLUMNS))
+        .groupBy("target_date")
+        .agg(*(F.sort_array(F.collect_list(column), asc=False).alias(column) for column in COUNT_COLUMNS))
+        .select(
+            "target_date",
+            *(F.greatest(F.get(column, places - 1), F.lit(1)).alias(f"{column}_mark") for column in COUNT_COLUMNS),
+        )
+    )
     per_action = (
-        F.struct(F.lit(action).alias("action"), F.col(column).alias("n"))
+        F.struct(F.lit(action).alias("action"), F.col(column).alias("n"), F.col(f"{column}_mark").alias("mark"))
         for action, column in zip(ACTIONS, COUNT_COLUMNS)
     )
     ranking = Window.partitionBy("target_date", "action").orderBy(F.desc("n"), "email")
     return (
-        weekly.where(F.col("email").isNotNull())
+        weekly.join(calendar_sized(marks), "target_date")
         .select("target_date", "email", F.inline(F.array(*per_action)))
-        .where(F.col("n") > 0)
+        .where(F.col("n") >= F.col("mark"))
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)
         .select("target_date", "action", F.col("place").cast("long"), "email", "n")

@@ -9,11 +9,11 @@ from collections.abc import Iterable
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweek.functions.counts import count_actions, is_listed, sum_counts
-from tallyweek.functions.dates import DateLike, days_feeding, each_target, in_window
+from tallyweek.functions.counts import count_actions, is_listed, sum_counts, sum_if
+from tallyweek.functions.dates import WEEK_DAYS, DateLike, days_feeding, in_window, week_start
 from tallyweek.functions.text import normalize_action, normalize_email
 from tallyweek.functions.times import event_day
 from tallyweek.schemas import ACTIONS, COUNT_COLUMNS, DAILY_COUNTS
@@ -68,22 +68,40 @@ def weekly_rollup_of_events(events: DataFrame, target: DateLike) -> DataFrame:
 
 
 def weekly_rollups(daily: DataFrame, targets: Iterable[date] | None = None) -> DataFrame:
-    """The weekly reports of the given targets, or of every target that has data.
+    """The weekly reports of the given targets, or of every target that has data, in one shuffle.
 
-    Rows are shuffled by email first and only then copied to their seven targets, so the copies never
-    cross the network. Pass consolidated counts: with one row per day, no email can overload a task.
+    Copying each row to its seven targets would multiply the groups by seven. But those targets lie in
+    at most two calendar weeks, so rows are grouped by email and week with one set of sums per weekday,
+    and only the finished sums are spread out into rows.
     """
     wanted = F.lit(True)
     if targets is not None:
         targets = list(targets)
         wanted = F.col("target_date").isin(targets)
         daily = daily.where(F.col("day").isin(days_feeding(targets)))
+
+    weekdays = list(range(WEEK_DAYS))
+    sums = []
+    for weekday in weekdays:
+        feeds = F.col("monday_ahead").between(1 - weekday, WEEK_DAYS - weekday)
+        sums.append(F.bool_or(feeds).alias(f"fed_{weekday}"))
+        sums.extend(sum_if(feeds, F.col(column)).alias(f"{column}_{weekday}") for column in COUNT_COLUMNS)
+
+    def on_weekday(name: str) -> Column:
+        cases = " ".join(f"when {weekday} then {name}_{weekday}" for weekday in weekdays)
+        return F.expr(f"case weekday {cases} end").alias(name)
+
     return (
-        daily.repartition("email")
-        .withColumn("target_date", each_target())
-        .where(wanted)
-        .groupBy("target_date", "email")
-        .agg(*sum_counts())
+        daily.withColumn("shift", F.explode(F.lit([0, WEEK_DAYS])))
+        .withColumn("monday", F.date_add(week_start(F.date_add("day", 1)), F.col("shift")))
+        .withColumn("monday_ahead", F.datediff("monday", "day"))
+        .where(F.col("monday_ahead") <= WEEK_DAYS)
+        .groupBy("email", "monday")
+        .agg(*sums)
+        .withColumn("weekday", F.explode(F.lit(weekdays)))
+        .withColumn("target_date", F.date_add("monday", F.col("weekday")))
+        .where(on_weekday("fed") & wanted)
+        .select("target_date", "email", *map(on_weekday, COUNT_COLUMNS))
     )
 
 

@@ -1,7 +1,7 @@
 """Analyses of the order and pace of events.
 
-None of them sorts a user's whole history in one task. Equal events are merged first, windows run
-within clock slices, and only one row per slice is compared across slices.
+None of them brings a busy account's whole history into one task: its equal events are merged first,
+and its windows and joins are split by clock slice or salt.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyweek.functions.counts import action_of_rank, action_rank, is_listed, sum_if
 from tallyweek.functions.times import HOUR, MICROS, MINUTE, clock_micros, divide_whole, slice_start, time_slice
-from tallyweek.operators.skew import ROWS_PER_SALT, salt_plan, salted_join
+from tallyweek.operators.skew import ROWS_PER_TASK, busiest_keys, salted_join
 from tallyweek.schemas import ACTIONS
 from tallyweek.storage.workspace import materialize
 
@@ -18,49 +18,37 @@ FUNNEL_STEPS = {"CREATE": "created_at", "READ": "read_at", "UPDATE": "updated_at
 WRITE_ACTIONS = ("CREATE", "UPDATE", "DELETE")
 
 
-def action_transitions(events: DataFrame, slice_seconds: int = 6 * HOUR) -> DataFrame:
+def action_transitions(events: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """How often each listed action follows each other one for the same user, and after how long.
 
-    Events at the same time are taken in the order of the listed actions.
+    Events at the same time are taken in the order of the listed actions. An ordinary user's events are
+    shuffled and sorted once. A busy account's are first paired within each clock hour, after which the
+    hour takes part in that sort as a single row.
     """
-    ranks = len(ACTIONS)
+    ranks, step, before = len(ACTIONS), F.col("step"), F.col("before")
     # One number carries both the time and the action, and sorts in the wanted order.
-    step = clock_micros("dt") * ranks + action_rank()
-    steps = (
-        _timed(events)
-        .where(is_listed())
-        .groupBy("email", step.alias("step"))
-        .agg(F.count("*").alias("copies"))
-        .withColumn("slice", divide_whole(F.col("step"), slice_seconds * MICROS * ranks))
-    )
-
-    in_slice = Window.partitionBy("email", "slice").orderBy("step")
-    linked = steps.withColumns({"before": F.lag("step").over(in_slice), "after": F.lead("step").over(in_slice)})
-
-    def pair(earlier: Column, later: Column, pairs: Column) -> Column:
-        gap = divide_whole(later, ranks) - divide_whole(earlier, ranks)
-        return F.struct(
-            (earlier % ranks).alias("from_rank"),
-            (later % ranks).alias("to_rank"),
-            pairs.cast("long").alias("pairs"),
-            (gap / MICROS).alias("gap_seconds"),
-        )
-
-    here = F.col("step")
-    within = linked.select(
-        F.inline(F.array(pair(F.col("before"), here, F.lit(1)), pair(here, here, F.col("copies") - 1)))
-    )
-    across = (
-        steps.groupBy("email", "slice")
-        .agg(F.min("step").alias("step"), F.max("step").alias("last_step"))
-        .withColumn("before", F.lag("last_step").over(Window.partitionBy("email").orderBy("slice")))
-        .select(F.inline(F.array(pair(F.col("before"), here, F.lit(1)))))
-    )
+    steps = _timed(events).where(is_listed()).select("email", (clock_micros("dt") * ranks + action_rank()).alias("step"))
+    sizes = events.groupBy("email").agg(F.count("*").alias("rows"))
+    busy = F.broadcast(materialize(busiest_keys(sizes, "email", rows_per_task), "busy-emails"))
+    crowded = materialize(
+        steps.join(busy, "email", "left_semi").groupBy("email", "step").agg(F.count("*").alias("copies")), "busy-steps"
+    ).withColumn("hour", divide_whole(step, HOUR * MICROS * ranks))
+
+    def consecutive(runs: DataFrame, *group: str) -> DataFrame:
+        previous = F.lag("last_step").over(Window.partitionBy(*group).orderBy("step"))
+        return runs.select(previous.alias("before"), "step", F.lit(1).alias("pairs"))
+
+    singles = steps.join(busy, "email", "left_anti").withColumn("last_step", step)
+    hours = crowded.groupBy("email", "hour").agg(F.min(step).alias("step"), F.max(step).alias("last_step"))
+    repeats = crowded.select(step.alias("before"), "step", (F.col("copies") - 1).alias("pairs"))
+    gap = (divide_whole(step, ranks) - divide_whole(before, ranks)) / MICROS
     return (
-        within.unionByName(across)
-        .where(F.col("from_rank").isNotNull() & (F.col("pairs") > 0))
-        .groupBy("from_rank", "to_rank")
-        .agg(F.sum("pairs").alias("pairs"), F.sum("gap_seconds").alias("gap_seconds"))
+        consecutive(singles.unionByName(hours.drop("hour")), "email")
+        .unionByName(consecutive(crowded.withColumn("last_step", step), "hour", "email"))
+        .unionByName(repeats)
+        .where(before.isNotNull() & (F.col("pairs") > 0))
+        .groupBy((before % ranks).alias("from_rank"), (step % ranks).alias("to_rank"))
+        .agg(F.sum("pairs").alias("pairs"), F.sum(gap).alias("gap_seconds"))
         .select(
             action_of_rank(F.col("from_rank")).alias("from_action"),
             action_of_rank(F.col("to_rank")).alias("to_action"),
@@ -71,7 +59,7 @@ def action_transitions(events: DataFrame, slice_seconds: int = 6 * HOUR) -> Data
     )
 
 
-def crud_funnel(events: DataFrame, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+def crud_funnel(events: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Per user, the first create and then the first read, update and delete strictly after the step before.
 
     Each step joins one action's events to the users who are still in the funnel.
@@ -84,13 +72,13 @@ def crud_funnel(events: DataFrame, rows_per_salt: int = ROWS_PER_SALT) -> DataFr
         .where(F.col(reached_at).isNotNull()),
         "funnel-entries",
     )
-    plan = salt_plan(entered, "email", F.col("rows"), rows_per_salt)
+    busy = busiest_keys(entered, "email", rows_per_task)
 
     funnel = reached = entered.drop("rows")
     for action, column in later_steps:
         candidates = events.where(F.col("action") == action).drop("action")
         reached = (
-            salted_join(candidates, reached, "email", plan)
+            salted_join(candidates, reached, "email", busy)
             .where(F.col("dt") > F.col(reached_at))
             .groupBy("email")
             .agg(F.min("dt").alias(column))

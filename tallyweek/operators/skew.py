@@ -1,29 +1,29 @@
-"""Joining events to a per-user table when a few accounts cause much of the traffic."""
+"""Special handling for the few accounts that cause much of the traffic."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BUSIEST_KEYS = 1_000
-ROWS_PER_SALT = 10_000
+MAX_BUSY_KEYS = 1_000
 MAX_SALTS = 4_096
+ROWS_PER_TASK = 5_000
 
 
-def salt_plan(sizes: DataFrame, key: str, rows: Column, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
-    """``key, salts``: over how many tasks to spread each of the busiest keys.
+def busiest_keys(sizes: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """From ``key, rows`` to ``key, salts``: over how many tasks to spread each key that has too many rows.
 
-    The plan never has more than ``BUSIEST_KEYS`` rows, so it can be broadcast. A key outside it holds
-    less than a thousandth of all rows and is joined without salt.
+    The result never exceeds ``MAX_BUSY_KEYS`` rows, so it can be broadcast. Any other key holds less
+    than a thousandth of all rows and goes the ordinary way. Results never depend on this choice.
     """
-    salts = F.least(F.ceil(rows / rows_per_salt), F.lit(MAX_SALTS)).cast("int")
-    busiest = sizes.where(rows > rows_per_salt).orderBy(rows.desc(), key).limit(BUSIEST_KEYS)
-    return busiest.select(key, salts.alias("salts"))
+    rows = F.col("rows")
+    busiest = sizes.where(rows > rows_per_task).orderBy(rows.desc(), key).limit(MAX_BUSY_KEYS)
+    return busiest.select(key, F.least(F.ceil(rows / rows_per_task), F.lit(MAX_SALTS)).cast("int").alias("salts"))
 
 
-def salted_join(rows: DataFrame, per_key: DataFrame, key: str, plan: DataFrame) -> DataFrame:
+def salted_join(rows: DataFrame, per_key: DataFrame, key: str, busy: DataFrame) -> DataFrame:
     """Inner join in which a busy key's rows are spread over its salts and its partner is copied to each."""
 
     def with_salts(side: DataFrame) -> DataFrame:
-        return side.join(F.broadcast(plan), key, "left").fillna({"salts": 1})
+        return side.join(F.broadcast(busy), key, "left").fillna({"salts": 1})
 
     # The input partition takes part in the hash so that identical rows are spread as well.
     spread = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.col("salts"))

@@ -81,7 +81,7 @@ NORMALIZED_WEEKLY_ROLLUP_SQL = f"""
 
 def weekly_rollup_all_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly report of every target date, from the stored daily counts."""
-    return rollups.weekly_rollups(rollups.consolidate(read_table(spark, data_dir, "daily_counts")))
+    return rollups.weekly_rollups(read_table(spark, data_dir, "daily_counts"))
 
 
 WEEKLY_ROLLUP_ALL_TARGETS_SQL = f"""

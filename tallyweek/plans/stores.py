@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweek.functions.counts import total_count
-from tallyweek.functions.dates import DateLike, parse_date
+from tallyweek.functions.dates import WEEK_DAYS, DateLike, in_window, parse_date
 from tallyweek.jobs.daily import store_counts, store_events
 from tallyweek.jobs.exports import export_raw_log, export_report, exported_log
 from tallyweek.jobs.imports import repair_legacy_counts, unrepaired_totals
@@ -113,8 +113,11 @@ def weekly_roll_forward(
     spark: SparkSession, data_dir: str, start: DateLike = "2024-09-03", advances: int = 7
 ) -> DataFrame:
     """The reports after a starting one, each derived from the one before."""
-    start, path = parse_date(start), work_folder(spark, "rolling")
-    roll_forward(read_table(spark, data_dir, "daily_counts"), path, start, start + timedelta(advances))
+    start = parse_date(start)
+    last = start + timedelta(advances)
+    daily, path = daily_store(spark, work_folder(spark, "daily")), work_folder(spark, "rolling")
+    store_counts(read_table(spark, data_dir, "daily_counts").where(in_window(last, WEEK_DAYS + advances)), daily)
+    roll_forward(spark, daily.path, path, start, last)
     return rolling_store(spark, path).read().where(F.col("target_date") > start)
 
 

@@ -119,14 +119,13 @@ def _day_of_path(path: str) -> date | None:
 
 
 def _line_columns(root: Location) -> list[Column]:
-    """These are evaluated for every line, so they use plain string functions and no patterns."""
+    """These are evaluated for every line, so they cut bytes and match no patterns."""
     path, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
-    prefix = root.url_without_scheme() + "/"
-    start = F.instr(path, prefix) + len(prefix)
-    folder = F.substr(path, start, F.length(path) - F.length(name) - start)
+    start = len(root.url().encode()) + 2
+    folder = F.substr(path.cast("binary"), F.lit(start), F.octet_length(path) - F.octet_length(name) - start)
     dated_text = F.when(name.startswith("part-"), F.substring_index(path, "/day=", -1)).otherwise(name)
     return [
-        _unquote(folder).alias("folder"),
+        _unquote(folder.cast("string")).alias("folder"),
         _unquote(name).alias("file_name"),
         F.substring(dated_text, 1, 10).try_cast("date").alias("day"),
         F.col("value").alias("line"),

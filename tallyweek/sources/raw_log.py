@@ -36,8 +36,14 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
-    """The lines that are not three fields with an empty or real time."""
-    return parse_log_lines(lines).where("malformed")
+    """The parsed lines that are not three fields with an empty or real time.
+
+    A filter on ``malformed`` would split each line anew for every term of the condition. So all that
+    follows the second comma is tested first, and only the few lines that fail there are parsed.
+    """
+    head = F.substring_index("line", ",", len(RAW_LOG_FILE) - 1)
+    rest = F.substr(F.col("line").cast("binary"), F.octet_length(head) + 2).cast("string")
+    return parse_log_lines(lines.where(strict_time(rest).isNull())).where("malformed")
 
 
 def fits_log_line() -> Column:

@@ -65,10 +65,12 @@ def parse_rollup_lines(lines: DataFrame, *, match_by_name: bool) -> ParsedRollup
         .when(F.col("field_count") > F.col("width"), "too_many_fields")
         .when(~reduce(and_, (F.col(name).rlike(_COUNT_PATTERN) for name in COUNT_COLUMNS)), "bad_count")
     )
+    # Catalyst would copy a plain split into every term of the filters below; it cannot copy a generator.
+    split_once = F.explode(F.array(F.split("line", ",")))
     body = (
         lines.join(layouts, list(FILE_KEY))
         .where(F.col("position") != F.col("header_position"))
-        .withColumn("fields", F.split("line", ","))
+        .withColumn("fields", split_once)
         .withColumn("field_count", F.size("fields"))
         .withColumns({name: F.try_element_at("fields", f"{name}_at") for name in ROLLUP_FILE_COLUMNS})
         .withColumn("reason", reason)

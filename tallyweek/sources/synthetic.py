@@ -36,9 +36,9 @@ def synthetic_log(
 
 
 def synthetic_twin(events: DataFrame, seed: int = 0) -> DataFrame:
-    """An invented log with a real log's events and pool of users per day, and none of its personal data."""
+    """An invented log with as many events each day as a real one, drawn from about as many emails."""
     volumes = events.groupBy("day").agg(
-        F.greatest(F.count_distinct("email"), F.lit(1)).alias("emails"), F.count("*").alias("events")
+        F.greatest(F.approx_count_distinct("email", 0.02), F.lit(1)).alias("emails"), F.count("*").alias("events")
     )
     return _events_of(volumes, seed)
 

@@ -50,10 +50,10 @@ class Location:
             return []
         return [status.getPath().getName() for status in self._system.listStatus(self._path)]
 
-    def url_without_scheme(self) -> str:
-        """Host and absolute path, percent-encoded as in the file paths that Spark reports."""
-        uri = self._system.makeQualified(self._path).toUri()
-        return (uri.getRawAuthority() or "") + uri.getRawPath().rstrip("/")
+    def url(self) -> str:
+        """The full URL without a final slash, spelt as Spark spells it in ``_metadata.file_path``."""
+        qualified = self._system.makeQualified(self._path).toString()
+        return self._hadoop.fs.Path(qualified).toUri().toString().rstrip("/")
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)

@@ -69,8 +69,8 @@ class PartitionedTable:
         """Replace every partition that occurs in ``rows``, and empty those of ``covering`` that do not.
 
         Columns are matched by name; optional ones may be left out. ``regroup`` gathers each partition's
-        rows into files of a sensible size and splits large partitions over many tasks. Turn it off for
-        an aggregate that fills a single partition, as that is evenly spread already.
+        rows into files of a sensible size and splits large partitions over many tasks. It costs a shuffle,
+        so turn it off where each task holds the rows of one partition anyway.
         """
         absent = {
             field.name: F.lit(None) for field in self.schema if field.nullable and field.name not in rows.columns
@@ -104,8 +104,8 @@ class BatchLog(PartitionedTable):
     A batch that is replayed after a failure overwrites its own folders, so nothing is appended twice.
     """
 
-    def append(self, rows: DataFrame, batch_id: int) -> Written:
-        return self.replace(rows.withColumn("batch_id", F.lit(batch_id)))
+    def append(self, rows: DataFrame, batch_id: int, *, regroup: bool = True) -> Written:
+        return self.replace(rows.withColumn("batch_id", F.lit(batch_id)), regroup=regroup)
 
     def _folder_columns(self) -> list[str]:
         return [self.key, "batch_id"]

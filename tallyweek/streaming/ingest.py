@@ -28,7 +28,7 @@ def ingest_log_stream(spark: SparkSession, input_dir: str, events_path: str, run
 
     def on_batch(lines: DataFrame, batch_id: int) -> None:
         quarantine_log(events).append(malformed_lines(lines), batch_id)
-        events.append(parse_log_lines(lines), batch_id)
+        events.append(parse_log_lines(lines), batch_id, regroup=False)
 
     return run.start(stream_dated_lines(spark, input_dir).drop("file_name"), on_batch)
 

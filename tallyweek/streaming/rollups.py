@@ -34,7 +34,7 @@ def keep_weekly_store(daily: DataFrame, weekly_path: str, run: StreamRun) -> Str
         return rows.groupBy("target_date", "email").agg(*sum_counts())
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        run.upsert(weekly, weekly_rollups(consolidate(batch)), combine, batch_id)
+        run.upsert(weekly, weekly_rollups(batch), combine, batch_id)
 
     return run.start(daily, on_batch)
 

@@ -15,11 +15,11 @@ PLAIN_EMAILS = [f"user{number}@plain.test" for number in range(14)]
 ONE_LINE_EMAILS = [
     *PLAIN_EMAILS,
     *["", " ", "NA", "#hash@x.test", "USER1@Plain.Test", " user1@plain.test ", "no-at", "@x.test", "a@", "a@b@C.test"],
-    *["é@x.test", "é@x.test", "É@Ö.test", "～@x.test", "\U0001f600@x.test", "\ttab@x.test", "nbsp@x.test "],
+    *["\u00e9@x.test", "e\u0301@x.test", "\u00c9@\u00d6.test", "\uff5e@x.test", "\U0001f600@x.test", "\ttab@x.test", "nbsp@x.test\u00a0"],
     *['say "hi"@x.test', '"quoted"', "comma,jr@x.test", "back\\slash@x.test", "long" * 600 + "@x.test"],
 ]
 EMAILS = [*ONE_LINE_EMAILS, None, "line\nbreak@x.test", "return\r@x.test", "ends@x.test\n"]
-ONE_LINE_ACTIONS = [*ACTIONS * 5, "", "LOGIN", "read", " READ", "DELETE ", "UPDATЕ"]
+ONE_LINE_ACTIONS = [*ACTIONS * 5, "", "LOGIN", "read", " READ", "DELETE ", "UPDAT\u0415"]
 ANY_ACTIONS = [*ONE_LINE_ACTIONS, None, "READ,READ", "READ\n"]
 
 # Pauses in seconds on and around the limits for bursts and sessions.
@@ -33,9 +33,9 @@ FAR_TIMES = [
 BAD_TIMES = [
     *["n/a", "2024-09-31 10:00:00", "2024-09-20 24:00:00", "2024-09-20 10:00:60", "2023-02-29 10:00:00"],
     *["2024-09-20T10:00:00", "2024-09-20 10:00", "2024-09-20 10:00:00 ", "2024-09-20 10:00:00.5", "2024-9-20 10:00:00"],
-    *["0000-01-01 00:00:00", "２024-09-20 10:00:00", "2024-09-20 10:00:00 ", "2024-09-20 10:00:00Z", " "],
+    *["0000-01-01 00:00:00", "\uff12024-09-20 10:00:00", "2024-09-20 10:00:00\u2028", "2024-09-20 10:00:00Z", " "],
 ]
-FOLDERS = ["north", "_hidden", "with space/and=slash%20", "über", ""]
+FOLDERS = ["north", "_hidden", "with space/and=slash%20", "\u00fcber", ""]
 MISNAMED = ["2024-09-20.csv.bak", "2024-9-20.csv", "2024-09-31.csv", "2024-09-20.CSV", " 2024-09-20.csv", "a/b", ""]
 HEADERS = [
     *[ROLLUP_FILE_HEADER] * 6,
@@ -142,7 +142,7 @@ def _legacy_counts(random_: random.Random) -> list[tuple]:
 
 
 def _log_line(random_: random.Random, file_day: str) -> str:
-    email, action = random_.choice([*ONE_LINE_EMAILS, "﻿mark@x.test"]), random_.choice(ONE_LINE_ACTIONS)
+    email, action = random_.choice([*ONE_LINE_EMAILS, "\ufeffmark@x.test"]), random_.choice(ONE_LINE_ACTIONS)
     good = f"{email},{action},{file_day} {random_.randrange(24):02}:{random_.randrange(60):02}:59"
     odd = [
         *["", "   ", "\t", ",", ",,", ",,,", "email,action,dt", email, f"{email},{action}", f"{email},{action},"],
@@ -162,7 +162,7 @@ def _log_lines(random_: random.Random) -> list[tuple]:
 
 
 def _rollup_lines(random_: random.Random) -> list[tuple]:
-    counts = ["0", "1", "2", "007", "999999999999"] * 20 + ["", "-1", "+1", "1.0", " 1", "NaN", "1" * 13, "9" * 25, "٣"]
+    counts = ["0", "1", "2", "007", "999999999999"] * 20 + ["", "-1", "+1", "1.0", " 1", "NaN", "1" * 13, "9" * 25, "\u0663"]
 
     def line(header: str) -> str:
         fields = (random_.choice(ONE_LINE_EMAILS if name == "email" else counts) for name in header.split(","))
