@@ -14,7 +14,7 @@ from tallyweek.schemas import DAILY_COUNTS, UNREPAIRED_TOTALS
 from tallyweek.sources.files import DatedFiles, find_dated_files
 from tallyweek.sources.literals import literal_rows
 from tallyweek.sources.raw_log import malformed_lines, parse_log_lines
-from tallyweek.sources.rollup_files import parse_rollup_lines
+from tallyweek.sources.rollup_files import parse_rollup_files
 from tallyweek.storage.stores import REPAIRED, daily_store, event_store, quarantine, refused_files, side_table
 from tallyweek.storage.tables import PartitionedTable, distinct_partitions
 
@@ -79,7 +79,7 @@ def load_rollup_files(files: DatedFiles, store: PartitionedTable, *, match_by_na
     """Parse rollup files, recording refused files and bad lines beside the store they are meant for."""
     if not files.days:
         return LoadedRollups(literal_rows(store.spark, DAILY_COUNTS, []), [], 0, 0)
-    parsed = parse_rollup_lines(files.lines(), match_by_name=match_by_name)
+    parsed = parse_rollup_files(files, match_by_name=match_by_name)
     refused = refused_files(store).replace(parsed.files.where(~F.col("accepted")), files.days).rows
     if refused:
         log.warning("%d files refused for their header; see %s", refused, refused_files(store).path)

@@ -53,7 +53,8 @@ def fit_centres(mix: DataFrame, seed: int = 0) -> Centres:
     )
     if mix.isEmpty():
         return []
-    model = KMeans(k=SEGMENTS, weightCol="users", seed=seed, maxIter=100, tol=1e-4).fit(checkpoint(cells))
+    # Unlike the block solver, the row solver copes with fewer distinct points than segments.
+    model = KMeans(k=SEGMENTS, weightCol="users", seed=seed, maxIter=100, solver="row").fit(checkpoint(cells))
     centres, spread = _refine(mix, [centre.tolist() for centre in model.clusterCenters()])
 
     pure_users = [[float(share == other) for other in SHARES] for share in SHARES]

@@ -11,12 +11,13 @@ from collections.abc import Iterable
 from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyweek.functions.dates import parse_date, strict_date
+from tallyweek.schemas import FILE_LINES
 from tallyweek.storage.filesystem import Location
 from tallyweek.storage.workspace import materialize
 
@@ -43,29 +44,44 @@ class DatedFiles:
         return sorted(self.by_day)
 
     def lines(self) -> DataFrame:
-        """``folder, file_name, day, position, line`` of the dated files; ``position`` orders a file's lines."""
-        text = self._read(path for paths in self.by_day.values() for path in paths)
-        position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
-        return text.select(*_line_columns(self.root), position.alias("position"))
+        """``folder, file_name, day, line`` of the dated files."""
+        return self._read(self._dated_paths()).select(*_line_columns(self.root))
+
+    def headers(self) -> DataFrame:
+        """``folder, file_name, day, header``: the first line of every dated file that has one."""
+        return (
+            self._read(self._dated_paths())
+            .where(F.col("_metadata.file_block_start") == 0)
+            .select(*_line_columns(self.root), F.monotonically_increasing_id().alias("row"))
+            .groupBy(*FILE_KEY, "day")
+            .agg(F.min_by("line", "row").alias("header"))
+        )
 
     def numbered_lines(self) -> DataFrame:
         """``folder, file_name, line_no, line`` of all files, misnamed ones included, for audits.
 
-        Large files are read in many splits. A first pass counts the lines of each split, which gives
-        the number that the next one starts at.
+        Large files are read in many splits, and the lines in each split give the number that the next
+        one starts at. The files are read just once, since another job might split them differently.
+        A file of no bytes shows as one empty line.
         """
-        text = self._read([*self.misnamed, *(path for paths in self.by_day.values() for path in paths)])
-        lines = text.select(
-            *_line_columns(self.root),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("row"),
-        )
+        paths = [*self.misnamed, *self._dated_paths()]
+        places = F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("row")
+        lines = materialize(self._read(paths).select(*_line_columns(self.root), *places), "lines")
         splits = lines.groupBy(*FILE_KEY, "split").agg(F.count("*").alias("lines"), F.max("row").alias("last_row"))
         last_line_no = F.sum("lines").over(Window.partitionBy(*FILE_KEY).orderBy("split"))
-        shifts = splits.select(*FILE_KEY, "split", (last_line_no - F.col("last_row")).alias("shift"))
-        return lines.join(materialize(shifts, "line-shifts"), [*FILE_KEY, "split"]).select(
-            *FILE_KEY, (F.col("row") + F.col("shift")).alias("line_no"), "line"
-        )
+        shifts = materialize(splits.withColumn("shift", last_line_no - F.col("last_row")), "line-shifts")
+        numbered = lines.join(shifts, [*FILE_KEY, "split"]).withColumn("line_no", F.col("row") + F.col("shift"))
+        empty = self._names(paths).join(shifts, list(FILE_KEY), "left_anti")
+        return numbered.select(*FILE_LINES.names).union(empty.select(*FILE_KEY, F.lit(1), F.lit("")))
+
+    def _names(self, paths: Iterable[str]) -> DataFrame:
+        """``folder, file_name`` of these files, without opening them."""
+        root = unquote(urlsplit(self.root.url()).path)
+        names = [(path.partition(f"{root}/")[2].rpartition("/")[0], path.rpartition("/")[2]) for path in paths]
+        return self.root.spark.createDataFrame(names, FILE_LINES[: len(FILE_KEY)])
+
+    def _dated_paths(self) -> list[str]:
+        return [path for paths in self.by_day.values() for path in paths]
 
     def _read(self, paths: Iterable[str]) -> DataFrame:
         return self.root.spark.read.text([_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in paths])

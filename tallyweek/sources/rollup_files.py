@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyweek.functions.text import null_if_empty
 from tallyweek.schemas import COUNT_COLUMNS, DAILY_COUNTS, ROLLUP_FILE_COLUMNS, ROLLUP_FILE_HEADER
-from tallyweek.sources.files import FILE_KEY
+from tallyweek.sources.files import FILE_KEY, DatedFiles
 from tallyweek.storage.workspace import materialize
 
 _COUNT_PATTERN = r"\A[0-9]{1,12}\z"
@@ -39,23 +39,19 @@ def names_each_column_once(header: Column) -> Column:
     return F.array_sort(known) == F.lit(sorted(ROLLUP_FILE_COLUMNS))
 
 
-def parse_rollup_lines(lines: DataFrame, *, match_by_name: bool) -> ParsedRollups:
+def parse_rollup_files(files: DatedFiles, *, match_by_name: bool) -> ParsedRollups:
     """Read the lines of dated files, each by the header of its own file.
 
     With ``match_by_name`` a header may order its columns freely and have extra ones; without, it must
     be exactly the declared one. A good line is as wide as its header and has counts of 1 to 12 digits.
+    A header that comes again, as it does where files were joined, holds no data and is skipped.
     """
-    headers = materialize(
-        lines.where(F.col("position.file_block_start") == 0)
-        .groupBy(*FILE_KEY, "day")
-        .agg(F.min_by("line", "position").alias("header"), F.min("position").alias("header_position")),
-        "rollup-headers",
-    )
+    headers = materialize(files.headers(), "rollup-headers")
     accepted = (names_each_column_once if match_by_name else is_exact_header)(F.col("header"))
     names = F.split("header", ",")
     layouts = headers.where(accepted).select(
         *FILE_KEY,
-        "header_position",
+        "header",
         F.size(names).alias("width"),
         *(F.array_position(names, name).cast("int").alias(f"{name}_at") for name in ROLLUP_FILE_COLUMNS),
     )
@@ -68,8 +64,9 @@ def parse_rollup_lines(lines: DataFrame, *, match_by_name: bool) -> ParsedRollup
     # Catalyst would copy a plain split into every term of the filters below; it cannot copy a generator.
     split_once = F.explode(F.array(F.split("line", ",")))
     body = (
-        lines.join(layouts, list(FILE_KEY))
-        .where(F.col("position") != F.col("header_position"))
+        files.lines()
+        .join(layouts, list(FILE_KEY))
+        .where(F.col("line") != F.col("header"))
         .withColumn("fields", split_once)
         .withColumn("field_count", F.size("fields"))
         .withColumns({name: F.try_element_at("fields", f"{name}_at") for name in ROLLUP_FILE_COLUMNS})

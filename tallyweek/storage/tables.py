@@ -5,7 +5,7 @@ from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
@@ -29,8 +29,8 @@ class PartitionedTable:
     """A table with one ``key=value`` folder per partition.
 
     Writing uses Spark's dynamic partition overwrite, so a rerun replaces its own partitions and
-    leaves all others alone. That mode cannot overwrite a partition with nothing; a partition that
-    has lost all its rows gets one all-null placeholder row instead, which ``read`` skips.
+    leaves all others alone. That mode does not notice a partition that has lost all its rows, so
+    such a partition is overwritten by name, with a file of no rows.
     """
 
     spark: SparkSession
@@ -56,10 +56,9 @@ class PartitionedTable:
             found = sorted(set(found).intersection(partitions))
         if not found:
             return literal_rows(self.spark, self.schema, [])
-        paths = [self.path] if partitions is None else [f"{self.path}/{self.key}={value}" for value in found]
+        paths = [self.path] if partitions is None else list(map(self._folder, found))
         rows = self.spark.read.load(paths, self.file_format, self.schema, basePath=self.path, **self.options)
-        filled = next(field.name for field in self.schema if not field.nullable and field.name != self.key)
-        return rows.where(F.col(filled).isNotNull()).select(*self.schema.names)
+        return rows.select(*self.schema.names)
 
     def present(self, partitions: Iterable[Partition] | None = None) -> list[Partition]:
         """Those of the given partitions, or of all, that hold rows."""
@@ -79,24 +78,28 @@ class PartitionedTable:
         if regroup:
             rows = rows.hint("rebalance", self.key)
         seen = Observation()
-        self._overwrite(rows.observe(seen, F.count("*").alias("rows"), F.collect_set(self.key).alias("keys")))
+        rows = rows.observe(seen, F.count("*").alias("rows"), F.collect_set(self.key).alias("keys"))
+        writer = self._overwriter(rows).option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*self._folder_columns()).save(self.path)
         metrics = seen.get
         return Written(metrics["rows"], sorted(metrics["keys"]), self.empty(set(covering) - set(metrics["keys"])))
 
     def empty(self, partitions: Collection[Partition]) -> list[Partition]:
         """Leave these partitions without rows, and return those of them that had been written."""
         written = sorted(set(partitions).intersection(self.folders())) if partitions else []
-        if written:
-            self._overwrite(literal_rows(self.spark, self.schema, [{self.key: value} for value in written]))
+        for partition in written:
+            self._overwriter(literal_rows(self.spark, self.schema, []).drop(self.key)).save(self._folder(partition))
         return written
 
+    def _overwriter(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.format(self.file_format).options(**self.options).mode("overwrite")
+
+    def _folder(self, partition: Partition) -> str:
+        return f"{self.path}/{self.key}={partition}"
+
     def _folder_columns(self) -> list[str]:
         return [self.key]
 
-    def _overwrite(self, rows: DataFrame) -> None:
-        writer = rows.write.format(self.file_format).options(**self.options).partitionBy(*self._folder_columns())
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
-
 
 class BatchLog(PartitionedTable):
     """A table that a stream appends to, with a ``batch_id=n`` folder for each micro-batch in a partition.

@@ -1,13 +1,16 @@
-"""Comparing results with each other and with DuckDB, and making small inputs."""
+"""Making small inputs, provoking failures, and comparing results with each other and with DuckDB."""
 
+import itertools
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -53,6 +56,28 @@ def data_files(root: Path | str) -> set[Path]:
     return set(Path(root).rglob("part-*"))
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def fail_on_calls(monkeypatch: pytest.MonkeyPatch, owner: object, name: str, *numbers: int) -> None:
+    """Make a function raise InterruptedError instead of running on the given calls, counted from 1."""
+    function, calls = getattr(owner, name), itertools.count(1)
+
+    def unreliable(*arguments, **options):
+        if next(calls) in numbers:
+            raise InterruptedError(name)
+        return function(*arguments, **options)
+
+    monkeypatch.setattr(owner, name, unreliable)
+
+
 def in_order(values: Iterable[tuple]) -> list[tuple]:
     def key(row: tuple) -> list:
         exact = [(value is not None, value) for value in row if not isinstance(value, float)]
