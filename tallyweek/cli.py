@@ -20,8 +20,8 @@ from tallyweek.jobs.daily import run_daily
 from tallyweek.jobs.exports import ExportResult, export_raw_log, export_report
 from tallyweek.jobs.imports import RepairResult, import_rollup_files, ingest_raw_logs, repair_legacy_counts
 from tallyweek.jobs.restatement import RestatementResult, restate
-from tallyweek.jobs.schedule import catch_up_weekly, resume_daily, run_backfill, run_morning
-from tallyweek.jobs.weekly import roll_forward, run_weekly, run_weekly_from_files
+from tallyweek.jobs.schedule import catch_up_weekly, refresh_day, resume_daily, run_backfill, run_morning
+from tallyweek.jobs.weekly import find_outdated_reports, roll_forward, run_weekly, run_weekly_from_files
 from tallyweek.operators.file_audits import input_file_audit, rollup_header_audit
 from tallyweek.plans import audits, behaviour, engagement, estimates, reports, restatements, rollups, stores, streams
 from tallyweek.sources.files import dated_lines, find_dated_files
@@ -84,7 +84,8 @@ def _parser() -> argparse.ArgumentParser:
     add("weekly", run_weekly, "daily_path", "weekly_path", dates=["target"])
     add("weekly-from-files", run_weekly_from_files, "rollup_dir", "weekly_path", dates=["target"])
     add("morning", run_morning, "input_dir", "daily_path", "weekly_path", dates=["logical_date"])
-    add("backfill", run_backfill, "input_dir", "daily_path", "weekly_path")
+    add("refresh", refresh_day, "input_dir", "daily_path", "weekly_path", dates=["day"])
+    add("backfill", run_backfill, "input_dir", "daily_path", "weekly_path", dates=["--first", "--last"])
     add("roll-forward", roll_forward, "daily_path", "rolling_path", dates=["first", "last"])
     add("resume", _resume, "data_dir", "daily_path")
     add("catch-up", _catch_up, "data_dir", "weekly_path")
@@ -97,6 +98,7 @@ def _parser() -> argparse.ArgumentParser:
     add("export-log", _export_log, "data_dir", "export_dir")
     add("audit-logs", _audit_logs, "input_dir", "output")
     add("audit-rollups", _audit_rollups, "rollup_dir", "output")
+    add("audit-reports", _audit_reports, "daily_path", "weekly_path")
 
     generate = add("generate", _generate, "output_dir", dates=["first_day"])
     generate.add_argument("--days", type=_positive, default=1)
@@ -183,6 +185,11 @@ def _audit_rollups(spark: SparkSession, rollup_dir: str, output: str) -> dict:
     return {"files": _tally(spark, output, "status")}
 
 
+def _audit_reports(spark: SparkSession, daily_path: str, weekly_path: str) -> dict:
+    """List the stored weekly reports that no longer agree with the daily store."""
+    return {"outdated": find_outdated_reports(spark, daily_path, weekly_path)}
+
+
 def _tally(spark: SparkSession, path: str, verdict: str) -> dict[str, int]:
     return dict(sorted(spark.read.parquet(path).groupBy(verdict).count().collect()))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyweek.functions.dates import DATE_PATTERN
 
-MINUTE, HOUR, DAY = 60, 3_600, 86_400
+SECOND, MINUTE, HOUR, DAY = 1, 60, 3_600, 86_400
 MICROS = 1_000_000
 
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
@@ -37,19 +37,14 @@ def divide_whole(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def clock_seconds(time: str) -> Column:
-    """Whole seconds since the origin."""
-    return (F.col(time) - F.expr(_ORIGIN)).cast("long")
-
-
 def clock_micros(time: str) -> Column:
     """Microseconds since the origin."""
-    return ((F.col(time) - F.expr(_ORIGIN)).cast("decimal(18,6)") * MICROS).cast("long")
+    return divide_whole(F.col(time) - F.expr(_ORIGIN), F.expr("INTERVAL 1 MICROSECOND"))
 
 
 def time_slice(time: str, width: int) -> Column:
     """The number of the clock-aligned slice, ``width`` seconds long, that holds the time."""
-    return divide_whole(clock_seconds(time), width)
+    return divide_whole(F.col(time) - F.expr(_ORIGIN), seconds(width))
 
 
 def slice_start(number: Column, width: int) -> Column:

@@ -1,4 +1,4 @@
-"""What a scheduler calls: the morning run, a full backfill, and the two jobs that make up for lost runs."""
+"""What a scheduler calls: the morning run, backfills, and the two jobs that make up for lost runs."""
 
 import logging
 from collections.abc import Callable
@@ -52,20 +52,37 @@ def run_morning(
     return MorningResult(daily, weekly)
 
 
-def run_backfill(spark: SparkSession, input_dir: str, daily_path: str, weekly_path: str) -> BackfillResult:
-    """Rebuild every day that has raw log files, and every weekly report that covers one of them."""
-    files, daily = find_dated_files(spark, input_dir), daily_store(spark, daily_path)
+def run_backfill(
+    spark: SparkSession,
+    input_dir: str,
+    daily_path: str,
+    weekly_path: str,
+    first: DateLike | None = None,
+    last: DateLike | None = None,
+) -> BackfillResult:
+    """Rebuild every day that has raw log files, and every weekly report that covers one of them.
+
+    ``first`` and ``last`` narrow the days. Reports take their other days from the daily store.
+    """
+    first, last = (None if bound is None else parse_date(bound) for bound in (first, last))
+    files = find_dated_files(spark, input_dir).between(first or date.min, last or date.max)
+    daily = daily_store(spark, daily_path)
     stored = store_log_files(files, daily)
     if not files.days:
-        log.warning("No log files in %s; nothing written", input_dir)
+        log.warning("No log files to backfill in %s; nothing written", input_dir)
         return BackfillResult(stored, [], [], files.misnamed)
-    gaps = [day for day in dates_between(files.days[0], files.days[-1]) if day not in files.by_day]
+    gaps = [day for day in dates_between(first or files.days[0], last or files.days[-1]) if day not in files.by_day]
     if gaps:
         log.warning("No log files for %s", list_dates(gaps))
     reports = rebuild_reports(daily, weekly_store(spark, weekly_path), targets_fed_by(files.days))
     return BackfillResult(stored, reports.partitions, gaps, files.misnamed)
 
 
+def refresh_day(spark: SparkSession, input_dir: str, daily_path: str, weekly_path: str, day: DateLike) -> BackfillResult:
+    """Recount one day whose files came late or were corrected, and rewrite the seven reports that it feeds."""
+    return run_backfill(spark, input_dir, daily_path, weekly_path, day, day)
+
+
 def resume_daily(
     events: DataFrame, job_runs: DataFrame, daily_path: str, dates_per_step: int = DATES_PER_STEP
 ) -> list[date]:

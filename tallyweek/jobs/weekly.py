@@ -19,12 +19,13 @@ from tallyweek.functions.dates import (
     window_dates,
 )
 from tallyweek.jobs.imports import load_rollup_files
+from tallyweek.operators.comparisons import compare_counts
 from tallyweek.operators.reports import advance_report, trailing_window_totals
 from tallyweek.operators.rollups import weekly_rollup, weekly_rollups
 from tallyweek.schemas import ROLLING_STORE
 from tallyweek.sources.files import find_dated_files
 from tallyweek.storage.stores import daily_store, weekly_store
-from tallyweek.storage.tables import PartitionedTable, Written
+from tallyweek.storage.tables import PartitionedTable, Written, distinct_partitions
 
 log = logging.getLogger(__name__)
 
@@ -64,10 +65,16 @@ def run_weekly_from_files(spark: SparkSession, rollup_dir: str, weekly_path: str
 def rebuild_reports(daily: PartitionedTable, weekly: PartitionedTable, targets: Iterable[date]) -> Written:
     """Rewrite many reports in one pass over the stored days they cover. One left without rows is emptied."""
     targets = list(targets)
-    # A task reads a single stored day, with nothing to combine, and an email has one row a day at most.
-    # Shuffling these narrow rows by email is therefore cheaper than shuffling partial sums, and as even.
-    days = daily.read(days_feeding(targets)).repartition("email")
-    return weekly.replace(weekly_rollups(days, targets), targets)
+    return weekly.replace(weekly_rollups(daily.read(days_feeding(targets)), targets), targets)
+
+
+def find_outdated_reports(spark: SparkSession, daily_path: str, weekly_path: str) -> list[date]:
+    """The targets whose stored report is no longer the sum of its stored days."""
+    weekly = weekly_store(spark, weekly_path)
+    targets = weekly.folders()
+    recounted = weekly_rollups(daily_store(spark, daily_path).read(days_feeding(targets)), targets)
+    changes = compare_counts(weekly.read(), recounted, "target_date")
+    return distinct_partitions(changes.where(F.col("change_type") != "unchanged"), "target_date")
 
 
 def rolling_store(spark: SparkSession, path: str) -> PartitionedTable:

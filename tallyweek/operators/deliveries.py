@@ -5,17 +5,17 @@ a whole, even if it is empty; deliveries are ordered by ``received_at``, then ``
 are counted per delivery before they meet the register, so no join ever moves raw events.
 """
 
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyweek.functions.counts import count_actions, sum_counts, sum_if
+from tallyweek.functions.counts import count_actions, sum_counts
 from tallyweek.functions.dates import WEEK_DAYS, calendar_sized
-from tallyweek.operators.rollups import daily_rollup
+from tallyweek.operators.comparisons import compare_counts, summarize_changes
+from tallyweek.operators.coverage import data_days
+from tallyweek.operators.rollups import as_counts, daily_rollup
 from tallyweek.operators.runs import WEEKLY, successful_runs
-from tallyweek.schemas import ACTIONS, COUNT_COLUMNS
+from tallyweek.schemas import COUNT_COLUMNS
+from tallyweek.storage.workspace import materialize
 
 
 def latest_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -35,30 +35,10 @@ def delivery_rollup(events: DataFrame) -> DataFrame:
 
 
 def restatement_diff(events: DataFrame, deliveries: DataFrame, resent: DataFrame) -> DataFrame:
-    """The daily rows that the latest deliveries add, remove or change, with the change of each count.
-
-    Original events count -1 and resent ones +1 in a single aggregate, in place of two and a join.
-    """
-    days = calendar_sized(deliveries.select("day").distinct())
-    before = events.join(days, "day", "left_semi").select("day", "email", "action", F.lit(-1).alias("sign"))
-    after = events_in_force(resent, deliveries).select("day", "email", "action", F.lit(1).alias("sign"))
-    deltas = {f"{action.lower()}_delta": sum_if(F.col("action") == action, F.col("sign")) for action in ACTIONS}
-    change_type = (
-        F.when(F.col("lowest") > 0, "added")
-        .when(F.col("highest") < 0, "removed")
-        .when(reduce(or_, (F.col(name) != 0 for name in deltas)), "changed")
-    )
-    return (
-        before.unionByName(after)
-        .groupBy("day", "email")
-        .agg(
-            F.min("sign").alias("lowest"),
-            F.max("sign").alias("highest"),
-            *(delta.alias(name) for name, delta in deltas.items()),
-        )
-        .select("day", "email", change_type.alias("change_type"), *deltas)
-        .where(F.col("change_type").isNotNull())
-    )
+    """The daily rows that the latest deliveries add, remove or change, with the change of each count."""
+    originals = events.join(calendar_sized(data_days(deliveries)), "day", "left_semi")
+    changes = compare_counts(as_counts(originals), as_counts(events_in_force(resent, deliveries)))
+    return changes.where(F.col("change_type") != "unchanged")
 
 
 def daily_count_history(events: DataFrame, deliveries: DataFrame, resent: DataFrame) -> DataFrame:
@@ -68,7 +48,7 @@ def daily_count_history(events: DataFrame, deliveries: DataFrame, resent: DataFr
 
     by_version = Window.partitionBy("day", "email").orderBy("version")
 
-    def unchanged(step: int):
+    def unchanged(step: int) -> Column:
         neighbour = F.lead(F.struct("version", "counts"), step).over(by_version)
         return neighbour.eqNullSafe(F.struct((F.col("version") + step).alias("version"), "counts"))
 
@@ -89,20 +69,42 @@ def daily_count_history(events: DataFrame, deliveries: DataFrame, resent: DataFr
     )
 
 
-def weekly_as_of_runs(
-    job_runs: DataFrame, events: DataFrame, deliveries: DataFrame, resent: DataFrame
-) -> DataFrame:
+def weekly_as_of_runs(job_runs: DataFrame, events: DataFrame, deliveries: DataFrame, resent: DataFrame) -> DataFrame:
     """The report that each successful weekly run saw, from the versions in force when it started."""
     versions = _day_versions(deliveries)
-    seen = _versions_seen(job_runs, versions)
-    needed = events.join(calendar_sized(seen.select("day").distinct()), "day", "left_semi")
-    return (
-        _counts_of_every_version(needed, versions, resent)
-        .repartition("email")
-        .join(seen, ["day", "version"])
-        .groupBy("run_id", "target_date", "email")
-        .agg(*sum_counts())
+    seen = _versions_seen(successful_runs(job_runs, WEEKLY), versions)
+    counts = _counts_for_reports(events, versions, resent, seen)
+    return counts.join(seen, ["day", "version"]).groupBy("run_id", "target_date", "email").agg(*sum_counts())
+
+
+def stale_reports(job_runs: DataFrame, events: DataFrame, deliveries: DataFrame, resent: DataFrame) -> DataFrame:
+    """The published reports with a day that was resent after their last run, and what a restatement would change.
+
+    A report that has no rows either way is not listed.
+    """
+    versions = _day_versions(deliveries)
+    last_runs = (
+        successful_runs(job_runs, WEEKLY)
+        .groupBy("date")
+        .agg(F.max(F.struct("started_at", "run_id")).alias("last"))
+        .select("date", "last.*")
     )
+    newest = versions.groupBy("day").agg(F.max("version").alias("newest"))
+    overtaken = F.bool_or(F.col("version") < F.col("newest")).over(Window.partitionBy("target_date"))
+    seen = materialize(
+        _versions_seen(last_runs, versions)
+        .join(newest, "day", "left")
+        .fillna({"newest": 0})
+        .withColumn("overtaken", overtaken)
+        .where("overtaken"),
+        "stale-report-days",
+    )
+    counts = _counts_for_reports(events, versions, resent, seen)
+    published, current = (
+        counts.join(calendar_sized(seen.withColumn("version", F.col(version))), ["day", "version"])
+        for version in ("version", "newest")
+    )
+    return summarize_changes(compare_counts(published, current, "target_date"), "target_date")
 
 
 def _day_versions(deliveries: DataFrame) -> DataFrame:
@@ -116,9 +118,15 @@ def _counts_of_every_version(events: DataFrame, versions: DataFrame, resent: Dat
     return original.unionByName(delivered.select(*original.columns))
 
 
-def _versions_seen(job_runs: DataFrame, versions: DataFrame) -> DataFrame:
+def _counts_for_reports(events: DataFrame, versions: DataFrame, resent: DataFrame, seen: DataFrame) -> DataFrame:
+    """Every version's counts, gathered by email so that their copies for many reports need no shuffle."""
+    needed = events.join(calendar_sized(data_days(seen)), "day", "left_semi")
+    return _counts_of_every_version(needed, versions, resent).repartition("email")
+
+
+def _versions_seen(runs: DataFrame, versions: DataFrame) -> DataFrame:
     """``run_id, target_date, day, version``: an as-of join, done by putting both on one timeline per day."""
-    reads = successful_runs(job_runs, WEEKLY).select(
+    reads = runs.select(
         "run_id",
         F.col("date").alias("target_date"),
         F.explode(F.sequence(F.date_sub("date", WEEK_DAYS), F.date_sub("date", 1))).alias("day"),

@@ -12,8 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweek.functions.counts import count_actions, is_listed, sum_counts, sum_if
-from tallyweek.functions.dates import WEEK_DAYS, DateLike, days_feeding, in_window, week_start
+from tallyweek.functions.counts import count_actions, is_listed, sum_counts
+from tallyweek.functions.dates import DateLike, days_feeding, each_target, in_window
 from tallyweek.functions.text import normalize_action, normalize_email
 from tallyweek.functions.times import event_day
 from tallyweek.schemas import ACTIONS, COUNT_COLUMNS, DAILY_COUNTS
@@ -47,6 +47,25 @@ def event_time_daily_rollup(events: DataFrame) -> DataFrame:
     )
 
 
+def deduplicated_daily_rollup(events: DataFrame) -> DataFrame:
+    """The daily rollup with each event counted once, on the first day it arrived.
+
+    Rows of the same email, action and time are one event. Rows without a time cannot be told from
+    different events, so they all count.
+    """
+    untimed = F.col("dt").isNull()
+    distinct = events.groupBy("dt", "email", "action", F.when(untimed, F.col("day"))).agg(
+        F.min("day").alias("day"), F.count("*").alias("copies")
+    )
+    return consolidate(as_counts(distinct, weight=F.when(untimed, F.col("copies")).otherwise(1)))
+
+
+def as_counts(events: DataFrame, weight: Column | int = 1) -> DataFrame:
+    """Each event as a daily row of its own, for operators that add such rows up anyway."""
+    counts = (F.when(F.col("action") == action, weight).otherwise(0).cast("long") for action in ACTIONS)
+    return events.select("day", "email", *(count.alias(column) for count, column in zip(counts, COUNT_COLUMNS)))
+
+
 def consolidate(daily: DataFrame) -> DataFrame:
     """One row per day and email, from counts that several collectors wrote separately."""
     return daily.groupBy("day", "email").agg(*sum_counts())
@@ -54,7 +73,7 @@ def consolidate(daily: DataFrame) -> DataFrame:
 
 def union_days(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack daily counts from several sources, matching columns by name and ignoring extra ones."""
-    return reduce(lambda left, right: left.union(right), (frame.select(*DAILY_COUNTS.names) for frame in frames))
+    return reduce(DataFrame.unionByName, (frame.select(*DAILY_COUNTS.names) for frame in frames))
 
 
 def weekly_rollup(daily: DataFrame, target: DateLike) -> DataFrame:
@@ -68,40 +87,23 @@ def weekly_rollup_of_events(events: DataFrame, target: DateLike) -> DataFrame:
 
 
 def weekly_rollups(daily: DataFrame, targets: Iterable[date] | None = None) -> DataFrame:
-    """The weekly reports of the given targets, or of every target that has data, in one shuffle.
+    """The weekly reports of the given targets, or of every target that has data.
 
-    Copying each row to its seven targets would multiply the groups by seven. But those targets lie in
-    at most two calendar weeks, so rows are grouped by email and week with one set of sums per weekday,
-    and only the finished sums are spread out into rows.
+    Rows are gathered by email before each is copied to its seven targets, so the copies are summed
+    where they are made and never shuffled. That spreads evenly as long as an email has one row a day;
+    ``consolidate`` counts that may have more.
     """
     wanted = F.lit(True)
     if targets is not None:
         targets = list(targets)
         wanted = F.col("target_date").isin(targets)
         daily = daily.where(F.col("day").isin(days_feeding(targets)))
-
-    weekdays = list(range(WEEK_DAYS))
-    sums = []
-    for weekday in weekdays:
-        feeds = F.col("monday_ahead").between(1 - weekday, WEEK_DAYS - weekday)
-        sums.append(F.bool_or(feeds).alias(f"fed_{weekday}"))
-        sums.extend(sum_if(feeds, F.col(column)).alias(f"{column}_{weekday}") for column in COUNT_COLUMNS)
-
-    def on_weekday(name: str) -> Column:
-        cases = " ".join(f"when {weekday} then {name}_{weekday}" for weekday in weekdays)
-        return F.expr(f"case weekday {cases} end").alias(name)
-
     return (
-        daily.withColumn("shift", F.explode(F.lit([0, WEEK_DAYS])))
-        .withColumn("monday", F.date_add(week_start(F.date_add("day", 1)), F.col("shift")))
-        .withColumn("monday_ahead", F.datediff("monday", "day"))
-        .where(F.col("monday_ahead") <= WEEK_DAYS)
-        .groupBy("email", "monday")
-        .agg(*sums)
-        .withColumn("weekday", F.explode(F.lit(weekdays)))
-        .withColumn("target_date", F.date_add("monday", F.col("weekday")))
-        .where(on_weekday("fed") & wanted)
-        .select("target_date", "email", *map(on_weekday, COUNT_COLUMNS))
+        daily.repartition("email")
+        .withColumn("target_date", each_target())
+        .where(wanted)
+        .groupBy("target_date", "email")
+        .agg(*sum_counts())
     )
 
 

@@ -133,6 +133,19 @@ LATE_EVENT_AUDIT_SQL = """
 """
 
 
+def stored_day_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the stored daily counts agree with a recount, on the days that the loaded log has too."""
+    daily, events = (read_table(spark, data_dir, name) for name in ("daily_counts", "action_log"))
+    return quality.reconcile_stored_days(daily, events)
+
+
+STORED_DAY_RECONCILIATION_SQL = sql.change_summary(
+    f"select day, email, {sql.SUMMED} from daily_counts where day in (select day from action_log) group by day, email",
+    f"select day, email, {sql.COUNTED} from action_log where day in (select day from daily_counts) group by day, email",
+    "day",
+)
+
+
 def repeated_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events that arrived more than once and so inflate the counts."""
     return quality.repeated_events(read_table(spark, data_dir, "action_log"))

@@ -125,3 +125,23 @@ WEEKLY_AS_OF_RUN_SQL = f"""
         select run_id, target_date, email, action from seen join resent_log using (delivery_id)
     ) group by run_id, target_date, email
 """
+
+
+def stale_weekly_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published reports that resent days have overtaken, and how much restating each would change."""
+    return versions.stale_reports(read_table(spark, data_dir, "job_runs"), *_inputs(spark, data_dir))
+
+
+_OVERTAKEN_RUNS = f"""(
+    select * from (
+        select *, {sql.real_date("date_arg")} as target_date from job_runs where job = 'weekly' and outcome = 'success'
+        qualify row_number() over (partition by date_arg order by started_at desc, run_id desc) = 1
+    )
+    where exists (select 1 from deliveries where target_date - day between 1 and 7 and received_at > started_at)
+)"""
+
+STALE_WEEKLY_REPORTS_SQL = sql.change_summary(
+    f"select * from ({WEEKLY_AS_OF_RUN_SQL}) where run_id in (select run_id from {_OVERTAKEN_RUNS})",
+    f"select * from ({RESENT_WEEK_REFRESH_SQL}) where target_date in (select target_date from {_OVERTAKEN_RUNS})",
+    "target_date",
+)

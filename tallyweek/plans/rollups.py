@@ -53,6 +53,19 @@ EVENT_TIME_DAILY_ROLLUP_SQL = f"""
 """
 
 
+def deduplicated_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily rollup with events that arrived more than once counted only on their first day."""
+    return rollups.deduplicated_daily_rollup(read_table(spark, data_dir, "action_log"))
+
+
+DEDUPLICATED_DAILY_ROLLUP_SQL = f"""
+    select day, email, {sql.COUNTED} from (
+        select * from action_log qualify dt is null or row_number() over (partition by email, action, dt order by day) = 1
+    )
+    group by day, email
+"""
+
+
 def weekly_rollup(spark: SparkSession, data_dir: str, target: DateLike = "2024-09-21") -> DataFrame:
     """One weekly report straight from the loaded log."""
     return rollups.weekly_rollup_of_events(read_table(spark, data_dir, "action_log"), target)
@@ -81,7 +94,7 @@ NORMALIZED_WEEKLY_ROLLUP_SQL = f"""
 
 def weekly_rollup_all_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly report of every target date, from the stored daily counts."""
-    return rollups.weekly_rollups(read_table(spark, data_dir, "daily_counts"))
+    return rollups.weekly_rollups(rollups.consolidate(read_table(spark, data_dir, "daily_counts")))
 
 
 WEEKLY_ROLLUP_ALL_TARGETS_SQL = f"""

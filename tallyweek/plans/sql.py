@@ -42,6 +42,27 @@ def per_target(table: str) -> str:
     return f"(select *, day + unnest([1, 2, 3, 4, 5, 6, 7]) as target_date from {table})"
 
 
+def change_summary(before: str, after: str, key: str) -> str:
+    """Per date, how two rollups with one row per date and email differ."""
+    names = COUNTS.split(", ")
+    old, new = (f"[{', '.join(f'{side}.{name}' for name in names)}]" for side in ("old", "new"))
+    deltas = (
+        f"sum(coalesce(new.{name}, 0) - coalesce(old.{name}, 0))::bigint as {name.replace('count', 'delta')}"
+        for name in names
+    )
+    return f"""
+        select coalesce(old.{key}, new.{key}) as {key},
+            count(*) filter (where old.{key} is null) as added_emails,
+            count(*) filter (where new.{key} is null) as removed_emails,
+            count(*) filter (where old.{key} = new.{key} and {old} <> {new}) as changed_emails,
+            count(*) filter (where old.{key} = new.{key} and {old} = {new}) as unchanged_emails,
+            {", ".join(deltas)}
+        from ({before}) old full join ({after}) new
+            on old.{key} = new.{key} and old.email is not distinct from new.email
+        group by 1
+    """
+
+
 def dates(first: str, last: str, table: str, step: int = 1) -> str:
     """A column ``date`` with every ``step``-th date between two aggregates of the table."""
     bounds = f"select {first} as low, {last} as high from {table}"

@@ -14,9 +14,10 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-# The listed actions, and the column that counts each of them.
+# The listed actions, the column that counts each of them, and the column for a change of that count.
 ACTIONS = ("CREATE", "READ", "UPDATE", "DELETE")
 COUNT_COLUMNS = ("create_count", "read_count", "update_count", "delete_count")
+DELTA_COLUMNS = ("create_delta", "read_delta", "update_delta", "delete_delta")
 
 # The header of a daily or weekly rollup file.
 ROLLUP_FILE_COLUMNS = ("email", *COUNT_COLUMNS)

@@ -43,6 +43,11 @@ class DatedFiles:
         """The days that have a file, even an empty one."""
         return sorted(self.by_day)
 
+    def between(self, first: date, last: date) -> "DatedFiles":
+        """Only the files of the days from ``first`` through ``last``."""
+        by_day = {day: paths for day, paths in self.by_day.items() if first <= day <= last}
+        return DatedFiles(self.root, by_day, self.misnamed)
+
     def lines(self) -> DataFrame:
         """``folder, file_name, day, line`` of the dated files."""
         return self._read(self._dated_paths()).select(*_line_columns(self.root))

@@ -11,6 +11,7 @@ STATEMENTS = {
     rollups.daily_rollup_one_day: rollups.DAILY_ROLLUP_ONE_DAY_SQL,
     rollups.daily_counts_long: rollups.DAILY_COUNTS_LONG_SQL,
     rollups.event_time_daily_rollup: rollups.EVENT_TIME_DAILY_ROLLUP_SQL,
+    rollups.deduplicated_daily_rollup: rollups.DEDUPLICATED_DAILY_ROLLUP_SQL,
     rollups.weekly_rollup: rollups.WEEKLY_ROLLUP_SQL,
     rollups.normalized_weekly_rollup: rollups.NORMALIZED_WEEKLY_ROLLUP_SQL,
     rollups.weekly_rollup_all_targets: rollups.WEEKLY_ROLLUP_ALL_TARGETS_SQL,
@@ -35,6 +36,7 @@ STATEMENTS = {
     restatements.restatement_diff: restatements.RESTATEMENT_DIFF_SQL,
     restatements.daily_count_history: restatements.DAILY_COUNT_HISTORY_SQL,
     restatements.weekly_as_of_run: restatements.WEEKLY_AS_OF_RUN_SQL,
+    restatements.stale_weekly_reports: restatements.STALE_WEEKLY_REPORTS_SQL,
     audits.malformed_line_report: audits.MALFORMED_LINE_REPORT_SQL,
     audits.input_file_audit: audits.INPUT_FILE_AUDIT_SQL,
     audits.rollup_header_audit: audits.ROLLUP_HEADER_AUDIT_SQL,
@@ -43,6 +45,7 @@ STATEMENTS = {
     audits.daily_quality_report: audits.DAILY_QUALITY_REPORT_SQL,
     audits.late_event_audit: audits.LATE_EVENT_AUDIT_SQL,
     audits.repeated_events: audits.REPEATED_EVENTS_SQL,
+    audits.stored_day_reconciliation: audits.STORED_DAY_RECONCILIATION_SQL,
     behaviour.user_sessions: behaviour.USER_SESSIONS_SQL,
     behaviour.action_transitions: behaviour.ACTION_TRANSITIONS_SQL,
     behaviour.crud_funnel: behaviour.CRUD_FUNNEL_SQL,

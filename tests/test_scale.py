@@ -28,7 +28,6 @@ def plan_of(capsys):
     [
         rollups.daily_rollup,
         rollups.weekly_rollup,
-        rollups.weekly_rollup_all_targets,
         reports.trailing_window_totals,
         reports.calendar_rollup,
         reports.week_over_week_change,
@@ -39,6 +38,13 @@ def test_a_rollup_shuffles_once_and_combines_rows_first(spark, sample_dir, plan_
     assert steps == ["HashAggregate", "Exchange", "HashAggregate"]
 
 
+def test_rows_are_combined_before_they_move_and_copied_to_their_targets_after(spark, sample_dir, plan_of):
+    plan = plan_of(rollups.weekly_rollup_all_targets(spark, sample_dir))
+    steps = re.findall(r"^\(\d+\) (Exchange|Generate|\w*Aggregate)", plan, re.MULTILINE)
+    assert steps[:5] == ["HashAggregate", "Exchange", "HashAggregate", "Exchange", "Generate"]
+    assert "Exchange" not in steps[5:]
+
+
 def test_a_weekly_report_scans_only_its_days_and_columns(spark, sample_dir, plan_of):
     plan = plan_of(rollups.weekly_rollup(spark, sample_dir))
     assert "GreaterThanOrEqual(day,2024-09-14), LessThanOrEqual(day,2024-09-20)" in plan

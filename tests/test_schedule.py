@@ -3,7 +3,8 @@
 import pytest
 
 from tallyweek.jobs import schedule
-from tallyweek.jobs.daily import store_counts
+from tallyweek.jobs.daily import run_daily, store_counts
+from tallyweek.jobs.weekly import find_outdated_reports
 from tallyweek.schemas import ACTION_LOG, DAILY_COUNTS, JOB_RUNS
 from tallyweek.storage.stores import daily_store, weekly_store
 from tallyweek.storage.tables import Ledger
@@ -73,6 +74,22 @@ def test_a_backfill_reports_gaps_and_misnamed_files_and_can_be_repeated(spark, l
     assert rows(weekly.read()) == reports
 
 
+def test_a_backfill_of_some_days_expects_just_those(spark, logs, daily, weekly):
+    result = schedule.run_backfill(spark, logs, daily.path, weekly.path, "2024-09-11", "2024-09-13")
+    assert (daily.folders(), result.days_without_files) == (september(12), september(11, 13))
+
+
+def test_a_corrected_day_outdates_its_reports_until_it_is_refreshed(spark, tmp_path, logs, daily, weekly):
+    schedule.run_backfill(spark, logs, daily.path, weekly.path)
+    write_files(tmp_path / "logs", {"2024-09-10.csv": "c,DELETE,"})
+    run_daily(spark, logs, daily.path, "2024-09-10")
+    assert find_outdated_reports(spark, daily.path, weekly.path) == september(*range(11, 18))
+
+    assert schedule.refresh_day(spark, logs, daily.path, weekly.path, "2024-09-10").targets == september(*range(11, 18))
+    assert find_outdated_reports(spark, daily.path, weekly.path) == []
+    assert rows(weekly.read(september(13)), "email", "create_count", "delete_count") == [("b", 1, 0), ("c", 0, 1)]
+
+
 def test_resuming_replaces_what_broken_runs_left_and_spares_finished_days(spark, events, daily):
     store_counts(frame(spark, DAILY_COUNTS, [(each, "earlier", 1, 0, 0, 0) for each in september(1, 2)]), daily)
     runs = job_runs(
