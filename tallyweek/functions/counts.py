@@ -6,6 +6,7 @@ from operator import add
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyweek.functions.times import clock_micros
 from tallyweek.schemas import ACTIONS, COUNT_COLUMNS
 
 _WORD_BITS = 64
@@ -27,6 +28,14 @@ def action_of_rank(rank: Column) -> Column:
     return F.get(F.lit(list(ACTIONS)), rank.cast("int"))
 
 
+def timed_action(time: str) -> Column:
+    """One number that sorts listed events by time, then by action; its remainder by four is the action's rank.
+
+    Spark sorts and aggregates a number much faster than a struct of the two.
+    """
+    return clock_micros(time) * len(ACTIONS) + action_rank()
+
+
 def count_actions() -> list[Column]:
     """The four count columns, aggregated from events.
 

@@ -54,6 +54,11 @@ def list_dates(dates: Iterable[date]) -> str:
     return ", ".join(map(str, dates)) or "none"
 
 
+def join_dates(dates: Column) -> Column:
+    """An array of dates as one text."""
+    return F.array_join(dates.cast("array<string>"), ", ")
+
+
 def strict_date(text: Column) -> Column:
     """The date that ``text`` spells exactly as YYYY-MM-DD, else null."""
     return F.when(text.rlike(rf"\A{DATE_PATTERN}\z"), text.try_cast("date"))
@@ -65,11 +70,24 @@ def in_window(target: DateLike, length: int = WEEK_DAYS) -> Column:
     return F.col("day").between(days[0], days[-1])
 
 
+def is_one_of(column: str, dates: Iterable[date]) -> Column:
+    """Whether a date column holds one of these dates. Dates without a gap become a plain range."""
+    dates = sorted(set(dates))
+    if dates and (dates[-1] - dates[0]).days < len(dates):
+        return F.col(column).between(dates[0], dates[-1])
+    return F.col(column).isin(dates)
+
+
 def each_target(length: int = WEEK_DAYS) -> Column:
     """One row per target date whose window of ``length`` days covers ``day``."""
     return F.explode(F.array(*(F.date_add("day", ahead) for ahead in range(1, length + 1))))
 
 
+def each_window_day(target: str) -> Column:
+    """One row per day that the weekly report of the date in ``target`` covers."""
+    return F.explode(F.sequence(F.date_sub(target, WEEK_DAYS), F.date_sub(target, 1)))
+
+
 def week_start(day: Column | str) -> Column:
     """The Monday of the day's calendar week."""
     return F.trunc(day, "week")

@@ -1,8 +1,8 @@
 """Arithmetic on event times.
 
 Event times carry no zone. ``date_trunc``, ``timestampdiff`` and ``unix_timestamp`` would read them in
-the session's zone and shift those that fall into a daylight-saving gap, so times are measured here
-as plain intervals from a fixed origin instead.
+the session's zone and shift those that fall into a daylight-saving gap, so only operations that
+ignore the zone are used here.
 """
 
 from pyspark.sql import Column
@@ -42,11 +42,9 @@ def clock_micros(time: str) -> Column:
     return divide_whole(F.col(time) - F.expr(_ORIGIN), F.expr("INTERVAL 1 MICROSECOND"))
 
 
-def time_slice(time: str, width: int) -> Column:
-    """The number of the clock-aligned slice, ``width`` seconds long, that holds the time."""
-    return divide_whole(F.col(time) - F.expr(_ORIGIN), seconds(width))
+def slice_start(time: str, width: int) -> Column:
+    """The beginning of the clock-aligned slice, ``width`` seconds long, that holds the time.
 
-
-def slice_start(number: Column, width: int) -> Column:
-    """The time at which a slice begins."""
-    return F.timestamp_add("SECOND", number * width, F.expr(_ORIGIN))
+    This is Spark's tumbling window: a projection can hold only one, and it drops rows without a time.
+    """
+    return F.window(time, f"{width} seconds")["start"]

@@ -36,10 +36,11 @@ def set_aside_events(export: PartitionedTable) -> PartitionedTable:
 def export_raw_log(events: DataFrame, export_dir: str) -> ExportResult:
     """Write events as headerless CSV by their ``day``, replacing earlier exports of those days.
 
-    The format has no quoting, so events with a comma or a line break in them are set aside.
+    The format has no quoting, so events with a comma or a line break in them are set aside. Each task
+    writes the events that it has read, so nothing is shuffled.
     """
     export = exported_log(events.sparkSession, export_dir)
-    written = export.replace(events.where(fits_log_line()).select("day", log_line().alias("line")))
+    written = export.replace(events.where(fits_log_line()).select("day", log_line().alias("line")), regroup=False)
     aside = set_aside_events(export).replace(events.where(~fits_log_line()), written.partitions)
     export.empty(set(aside.partitions) - set(written.partitions))
     if aside.rows:

@@ -13,7 +13,7 @@ from tallyweek.operators.legacy import judge_days, relabel, totals_only
 from tallyweek.schemas import DAILY_COUNTS, UNREPAIRED_TOTALS
 from tallyweek.sources.files import DatedFiles, find_dated_files
 from tallyweek.sources.literals import literal_rows
-from tallyweek.sources.raw_log import malformed_lines, parse_log_lines
+from tallyweek.sources.raw_log import malformed_loaded_lines, to_loaded_events
 from tallyweek.sources.rollup_files import parse_rollup_files
 from tallyweek.storage.stores import REPAIRED, daily_store, event_store, quarantine, refused_files, side_table
 from tallyweek.storage.tables import PartitionedTable, distinct_partitions
@@ -56,9 +56,9 @@ def ingest_raw_logs(spark: SparkSession, input_dir: str, events_path: str) -> Im
     files = find_dated_files(spark, input_dir)
     if not files.days:
         return ImportResult([], 0, 0, files.misnamed)
-    events, lines = event_store(spark, events_path), files.lines()
-    rejected = quarantine(events).replace(malformed_lines(lines), files.days)
-    written = events.replace(parse_log_lines(lines), files.days, regroup=False)
+    events = event_store(spark, events_path)
+    written = events.replace(to_loaded_events(files.lines()), files.days, regroup=False)
+    rejected = quarantine(events).replace(malformed_loaded_lines(events.read(files.days)), files.days)
     log.info("Loaded %d events, %d of them malformed", written.rows, rejected.rows)
     return ImportResult(files.days, written.rows, rejected.rows, files.misnamed)
 

@@ -7,9 +7,8 @@ from datetime import date, timedelta
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyweek.functions.dates import DateLike, dates_between, list_dates, parse_date, targets_fed_by
+from tallyweek.functions.dates import DateLike, dates_between, is_one_of, list_dates, parse_date, targets_fed_by
 from tallyweek.jobs.daily import DailyResult, run_daily, store_events, store_log_files
 from tallyweek.jobs.weekly import WeeklyResult, rebuild_reports, run_weekly
 from tallyweek.operators.rollups import daily_rollup, weekly_rollups
@@ -71,7 +70,7 @@ def run_backfill(
     if not files.days:
         log.warning("No log files to backfill in %s; nothing written", input_dir)
         return BackfillResult(stored, [], [], files.misnamed)
-    gaps = [day for day in dates_between(first or files.days[0], last or files.days[-1]) if day not in files.by_day]
+    gaps = sorted(set(dates_between(first or files.days[0], last or files.days[-1])) - set(files.days))
     if gaps:
         log.warning("No log files for %s", list_dates(gaps))
     reports = rebuild_reports(daily, weekly_store(spark, weekly_path), targets_fed_by(files.days))
@@ -90,7 +89,7 @@ def resume_daily(
     daily = daily_store(events.sparkSession, daily_path)
 
     def write(days: list[date]) -> None:
-        store_events(events.where(F.col("day").isin(days)), daily, days)
+        store_events(events.where(is_one_of("day", days)), daily, days)
 
     return _make_up(distinct_partitions(events, "day"), successful_runs(job_runs, DAILY), daily, write, dates_per_step)
 

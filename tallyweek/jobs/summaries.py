@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyweek.operators.engagement import combine_lifetimes, lifetime_totals
 from tallyweek.operators.sketches import daily_user_sketches
@@ -19,7 +18,7 @@ def lifetime_store(spark: SparkSession, path: str) -> PartitionedTable:
 
 
 def upsert_lifetimes(daily: DataFrame, lifetime_path: str) -> list[date]:
-    """Add the days of a daily rollup that the lifetime table does not hold yet, and return them.
+    """Add those days of the daily counts that the lifetime table does not hold yet, and return them.
 
     Days are recorded once they are in the table. A retry skips recorded days and starts from the rows
     as they were before the failed attempt, so no day is ever counted twice.
@@ -32,9 +31,10 @@ def upsert_lifetimes(daily: DataFrame, lifetime_path: str) -> list[date]:
         before, buckets = rows_before_change(
             table, side_path(table, "undo"), change_id=len(included), find_touched=lambda: range(EMAIL_BUCKETS)
         )
-        added = lifetime_totals(daily.where(F.col("day").isin(new_days)))
-        merged = combine_lifetimes(before.drop("bucket").unionByName(added))
-        table.replace(merged.withColumn("bucket", email_bucket()), buckets)
+        lifetimes = lifetime_totals(daily, new_days)
+        if included:
+            lifetimes = combine_lifetimes(before.drop("bucket").unionByName(lifetimes))
+        table.replace(lifetimes.withColumn("bucket", email_bucket()), buckets)
         ledger.append({"date": day} for day in new_days)
     return new_days
 

@@ -3,7 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweek.functions.dates import WEEK_DAYS, DateLike, calendar_sized, each_target, in_window, window_dates
+from tallyweek.functions.dates import (
+    WEEK_DAYS,
+    DateLike,
+    calendar_sized,
+    each_target,
+    in_window,
+    is_one_of,
+    join_dates,
+    window_dates,
+)
+from tallyweek.storage.tables import distinct_partitions
 
 
 def data_days(rows: DataFrame) -> DataFrame:
@@ -11,6 +21,11 @@ def data_days(rows: DataFrame) -> DataFrame:
     return rows.select("day").distinct()
 
 
+def on_days_of(rows: DataFrame) -> Column:
+    """Whether ``day`` is a day of these rows. The days are looked up now, so that a scan can skip all others."""
+    return is_one_of("day", distinct_partitions(rows, "day"))
+
+
 def report_dates(rows: DataFrame, days_past_end: int = 1) -> DataFrame:
     """Every ``target_date`` from the day after the first day until so many days after the last."""
     span = F.sequence(F.date_add(F.min("day"), 1), F.date_add(F.max("day"), days_past_end))
@@ -36,10 +51,6 @@ def missing_days(daily: DataFrame, target: DateLike) -> DataFrame:
 
 def window_coverage(daily: DataFrame) -> DataFrame:
     """For every weekly report, how many of its days have data, and both kinds of days as lists."""
-
-    def listed(dates: Column) -> Column:
-        return F.array_join(dates.cast("array<string>"), ", ")
-
     days = data_days(daily)
     covered = days.select(each_target().alias("target_date"), "day")
     newest_first = F.sequence(F.date_sub("target_date", 1), F.date_sub("target_date", WEEK_DAYS))
@@ -50,7 +61,7 @@ def window_coverage(daily: DataFrame) -> DataFrame:
         .select(
             "target_date",
             F.size("present").cast("long").alias("days_present"),
-            listed(F.sort_array("present", asc=False)).alias("processed_days"),
-            listed(F.array_except(newest_first, "present")).alias("missing_days"),
+            join_dates(F.sort_array("present", asc=False)).alias("processed_days"),
+            join_dates(F.array_except(newest_first, "present")).alias("missing_days"),
         )
     )

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweek.functions.counts import count_actions, sum_counts
-from tallyweek.functions.dates import WEEK_DAYS, calendar_sized
+from tallyweek.functions.dates import calendar_sized, each_window_day
 from tallyweek.operators.comparisons import compare_counts, summarize_changes
-from tallyweek.operators.coverage import data_days
+from tallyweek.operators.coverage import data_days, on_days_of
 from tallyweek.operators.rollups import as_counts, daily_rollup
 from tallyweek.operators.runs import WEEKLY, successful_runs
 from tallyweek.schemas import COUNT_COLUMNS
@@ -36,37 +36,20 @@ def delivery_rollup(events: DataFrame) -> DataFrame:
 
 def restatement_diff(events: DataFrame, deliveries: DataFrame, resent: DataFrame) -> DataFrame:
     """The daily rows that the latest deliveries add, remove or change, with the change of each count."""
-    originals = events.join(calendar_sized(data_days(deliveries)), "day", "left_semi")
+    originals = events.where(on_days_of(deliveries))
     changes = compare_counts(as_counts(originals), as_counts(events_in_force(resent, deliveries)))
     return changes.where(F.col("change_type") != "unchanged")
 
 
 def daily_count_history(events: DataFrame, deliveries: DataFrame, resent: DataFrame) -> DataFrame:
-    """Every daily row with the time it was valid; versions that left a row unchanged share one entry."""
-    versions = _day_versions(deliveries)
-    rows = _counts_of_every_version(events, versions, resent).withColumn("counts", F.struct(*COUNT_COLUMNS))
-
-    by_version = Window.partitionBy("day", "email").orderBy("version")
-
-    def unchanged(step: int) -> Column:
-        neighbour = F.lead(F.struct("version", "counts"), step).over(by_version)
-        return neighbour.eqNullSafe(F.struct((F.col("version") + step).alias("version"), "counts"))
+    """Every daily row with the time it was valid; versions that left a row unchanged share one entry.
 
-    # After dropping the rows inside a run, its last row is the first row itself or the one that follows.
-    last_version = F.when(F.col("ends"), F.col("version")).otherwise(F.lead("version").over(by_version))
-    runs = (
-        rows.withColumns({"starts": ~unchanged(-1), "ends": ~unchanged(1)})
-        .where(F.col("starts") | F.col("ends"))
-        .withColumn("next_version", last_version + 1)
-        .where("starts")
-        .withColumnRenamed("version", "first_version")
-    )
-    times = versions.select("day", "version", "received_at")
-    return (
-        runs.join(times.toDF("day", "first_version", "valid_from"), ["day", "first_version"], "left")
-        .join(times.toDF("day", "next_version", "valid_to"), ["day", "next_version"], "left")
-        .select("day", "email", "first_version", "valid_from", "valid_to", *COUNT_COLUMNS)
-    )
+    Most days are never resent. Their rollup is their whole history, so they skip the comparison of versions.
+    """
+    was_resent = on_days_of(deliveries)
+    revised = _history_of_resent_days(events.where(was_resent), _day_versions(deliveries), resent)
+    untouched = daily_rollup(events.where(~was_resent)).withColumn("first_version", F.lit(0))
+    return revised.unionByName(untouched, allowMissingColumns=True)
 
 
 def weekly_as_of_runs(job_runs: DataFrame, events: DataFrame, deliveries: DataFrame, resent: DataFrame) -> DataFrame:
@@ -118,6 +101,31 @@ def _counts_of_every_version(events: DataFrame, versions: DataFrame, resent: Dat
     return original.unionByName(delivered.select(*original.columns))
 
 
+def _history_of_resent_days(events: DataFrame, versions: DataFrame, resent: DataFrame) -> DataFrame:
+    rows = _counts_of_every_version(events, versions, resent).withColumn("counts", F.struct(*COUNT_COLUMNS))
+    by_version = Window.partitionBy("day", "email").orderBy("version")
+
+    def unchanged(step: int) -> Column:
+        neighbour = F.lead(F.struct("version", "counts"), step).over(by_version)
+        return neighbour.eqNullSafe(F.struct((F.col("version") + step).alias("version"), "counts"))
+
+    # After dropping the rows inside a run, its last row is the first row itself or the one that follows.
+    last_version = F.when(F.col("ends"), F.col("version")).otherwise(F.lead("version").over(by_version))
+    runs = (
+        rows.withColumns({"starts": ~unchanged(-1), "ends": ~unchanged(1)})
+        .where(F.col("starts") | F.col("ends"))
+        .withColumn("next_version", last_version + 1)
+        .where("starts")
+        .withColumnRenamed("version", "first_version")
+    )
+    times = versions.select("day", "version", "received_at")
+    return (
+        runs.join(times.toDF("day", "first_version", "valid_from"), ["day", "first_version"], "left")
+        .join(times.toDF("day", "next_version", "valid_to"), ["day", "next_version"], "left")
+        .select("day", "email", "first_version", "valid_from", "valid_to", *COUNT_COLUMNS)
+    )
+
+
 def _counts_for_reports(events: DataFrame, versions: DataFrame, resent: DataFrame, seen: DataFrame) -> DataFrame:
     """Every version's counts, gathered by email so that their copies for many reports need no shuffle."""
     needed = events.join(calendar_sized(data_days(seen)), "day", "left_semi")
@@ -129,7 +137,7 @@ def _versions_seen(runs: DataFrame, versions: DataFrame) -> DataFrame:
     reads = runs.select(
         "run_id",
         F.col("date").alias("target_date"),
-        F.explode(F.sequence(F.date_sub("date", WEEK_DAYS), F.date_sub("date", 1))).alias("day"),
+        each_window_day("date").alias("day"),
         F.col("started_at").alias("at"),
         F.lit(0).cast("long").alias("version"),
     )

@@ -6,12 +6,13 @@ the calendar bounds them.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyweek.functions.counts import sum_counts, sum_if
-from tallyweek.functions.dates import WEEK_DAYS, calendar_sized, week_start
+from tallyweek.functions.counts import count_distinct_offsets, sum_counts, sum_if
+from tallyweek.functions.dates import WEEK_DAYS, calendar_sized, is_one_of, week_start
 from tallyweek.functions.times import divide_whole
 from tallyweek.operators.coverage import data_days, report_dates
 
@@ -116,10 +117,20 @@ def activity_streaks(daily: DataFrame) -> DataFrame:
     )
 
 
-def lifetime_totals(daily: DataFrame) -> DataFrame:
-    """Each email's first, last and number of active days and its counts, from one row per day and email."""
-    day = F.col("day")
-    return combine_lifetimes(daily.withColumns({"first_day": day, "last_day": day, "active_days": F.lit(1)}))
+def lifetime_totals(daily: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Each email's counts and its first, last and number of active days among these days, from one shuffle."""
+    first, last = min(days), max(days)
+    active_days = count_distinct_offsets(F.datediff("day", F.lit(first)), (last - first).days + 1)
+    return (
+        daily.where(is_one_of("day", days))
+        .groupBy("email")
+        .agg(
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+            active_days.alias("active_days"),
+            *sum_counts(),
+        )
+    )
 
 
 def combine_lifetimes(lifetimes: DataFrame) -> DataFrame:

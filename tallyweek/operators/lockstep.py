@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweek.functions.counts import bit
-from tallyweek.functions.times import SECOND, divide_whole, time_slice
+from tallyweek.functions.times import SECOND, divide_whole, slice_start
 from tallyweek.operators.components import connected_components
 from tallyweek.storage.workspace import materialize
 
@@ -68,7 +68,7 @@ def _moments(events: DataFrame) -> DataFrame:
     """``email, moment, crowd``, where ``crowd`` counts the moment's accounts and is null for just one."""
     moments = materialize(
         events.where((F.col("action") == "DELETE") & F.col("email").isNotNull() & F.col("dt").isNotNull())
-        .select("email", time_slice("dt", SECOND).alias("moment"))
+        .select("email", slice_start("dt", SECOND).alias("moment"))
         .distinct(),
         "lockstep-moments",
     )

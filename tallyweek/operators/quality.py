@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweek.functions.counts import count_distinct_offsets, is_listed, sum_if
-from tallyweek.functions.dates import calendar_sized
 from tallyweek.functions.text import is_odd_email
 from tallyweek.operators.comparisons import compare_counts, summarize_changes
-from tallyweek.operators.coverage import data_days
+from tallyweek.operators.coverage import data_days, on_days_of
 from tallyweek.operators.rollups import as_counts
 
 
@@ -53,9 +52,8 @@ def late_event_audit(events: DataFrame) -> DataFrame:
 
 def reconcile_stored_days(daily: DataFrame, events: DataFrame) -> DataFrame:
     """For each day that is both stored and in the log, how a recount would change the stored rows."""
-    common = calendar_sized(data_days(daily).intersect(data_days(events)))
-    stored, logged = (rows.join(common, "day", "left_semi") for rows in (daily, as_counts(events)))
-    return summarize_changes(compare_counts(stored, logged))
+    in_both = on_days_of(data_days(daily).intersect(data_days(events)))
+    return summarize_changes(compare_counts(daily.where(in_both), as_counts(events.where(in_both))))
 
 
 def repeated_events(events: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from tallyweek.functions.dates import (
 )
 from tallyweek.functions.text import mail_provider
 from tallyweek.operators.coverage import data_days
-from tallyweek.operators.rollups import consolidate
+from tallyweek.operators.rollups import consolidate, weekly_rollups
 from tallyweek.schemas import ACTIONS, COUNT_COLUMNS
 
 
@@ -98,31 +98,21 @@ def week_over_week_change(daily: DataFrame, target: DateLike) -> DataFrame:
     )
 
 
-def top_users(weekly: DataFrame, places: int = 10) -> DataFrame:
-    """The most active emails per report and action, ties in code point order.
+def top_users(daily: DataFrame, places: int = 10) -> DataFrame:
+    """The most active emails per weekly report and action, ties in code point order.
 
-    Sorting is what makes a ranking expensive, so a cheap first pass finds an entry mark: it deals the
-    emails into groups, and if ten groups reach some count, then so do ten emails. Of the rows that
-    reach the mark, each task passes on only its own top ten, even when all of them tie.
+    Sorting is what makes a ranking expensive, so only counts that reach an entry mark are sorted. Of
+    those, each task passes on just its own top ten, even when all of them tie.
     """
-    weekly = weekly.where(F.col("email").isNotNull())
-    marks = (
-        weekly.groupBy("target_date", F.pmod(F.xxhash64("email"), F.lit(4 * places)))
-        .agg(*(F.max(column).alias(column) for column in COUNT_COLUMNS))
-        .groupBy("target_date")
-        .agg(*(F.sort_array(F.collect_list(column), asc=False).alias(column) for column in COUNT_COLUMNS))
-        .select(
-            "target_date",
-            *(F.greatest(F.get(column, places - 1), F.lit(1)).alias(f"{column}_mark") for column in COUNT_COLUMNS),
-        )
-    )
+    daily = daily.where(F.col("email").isNotNull())
     per_action = (
         F.struct(F.lit(action).alias("action"), F.col(column).alias("n"), F.col(f"{column}_mark").alias("mark"))
         for action, column in zip(ACTIONS, COUNT_COLUMNS)
     )
     ranking = Window.partitionBy("target_date", "action").orderBy(F.desc("n"), "email")
     return (
-        weekly.join(calendar_sized(marks), "target_date")
+        weekly_rollups(consolidate(daily))
+        .join(calendar_sized(_entry_marks(daily, places)), "target_date")
         .select("target_date", "email", F.inline(F.array(*per_action)))
         .where(F.col("n") >= F.col("mark"))
         .withColumn("place", F.row_number().over(ranking))
@@ -131,6 +121,44 @@ def top_users(weekly: DataFrame, places: int = 10) -> DataFrame:
     )
 
 
+def _entry_marks(daily: DataFrame, places: int) -> DataFrame:
+    """Per report and action, a count that no email in the top places can be below.
+
+    Emails are dealt into a few groups. If ten groups each reach some count on a single day, then ten
+    different emails reach it over the week.
+    """
+    peaks = [F.max(column).alias(column) for column in COUNT_COLUMNS]
+    last_places = (F.get(F.sort_array(F.collect_list(column), asc=False), places - 1) for column in COUNT_COLUMNS)
+    return (
+        daily.groupBy("day", F.pmod(F.xxhash64("email"), F.lit(4 * places)).alias("group"))
+        .agg(*peaks)
+        .withColumn("target_date", each_target())
+        .groupBy("target_date", "group")
+        .agg(*peaks)
+        .groupBy("target_date")
+        .agg(*(F.greatest(peak, F.lit(1)).alias(f"{column}_mark") for peak, column in zip(last_places, COUNT_COLUMNS)))
+    )
+
+
+def weekly_percentiles(weekly: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
+    """Percentiles of the users' totals in every weekly report. Each is a total that some user has.
+
+    A week with n events has at most sqrt(2n) + 1 different totals. Their histogram is therefore about as
+    small as a quantile sketch, cheaper to build, and exact.
+    """
+    report = Window.partitionBy("target_date")
+    return (
+        weekly.where(F.col("email").isNotNull())
+        .groupBy("target_date", total_count().alias("total"))
+        .agg(F.count("*").alias("n"))
+        .withColumns({"emails": F.sum("n").over(report), "rank": F.sum("n").over(report.orderBy("total"))})
+        .withColumn("pct", F.explode(F.lit(list(percents)).cast("array<bigint>")))
+        .where(100 * F.col("rank") >= F.col("pct") * F.col("emails"))
+        .groupBy("target_date", "pct", "emails")
+        .agg(F.min("total").alias("total"))
+    )
+
+
 def provider_totals(daily: DataFrame) -> DataFrame:
     """Counts and distinct emails by day and mail provider, with subtotals and a grand total.
 
@@ -158,11 +186,13 @@ def daily_spikes(daily: DataFrame, min_count: int = 20, factor: int = 5) -> Data
         F.struct(F.lit(action).alias("action"), F.col(column).alias("n"), F.col(f"week_{column}").alias("week_sum"))
         for action, column in zip(ACTIONS, COUNT_COLUMNS)
     )
-    coverage = data_days(daily).select(each_target().alias("day")).groupBy("day").agg(F.count("*").alias("days_present"))
+    week_sums = {f"week_{column}": F.coalesce(F.sum(column).over(week_before), F.lit(0)) for column in COUNT_COLUMNS}
+    covered = data_days(daily).select(each_target().alias("day"))
+    coverage = covered.groupBy("day").agg(F.count("*").alias("days_present"))
     return (
         consolidate(daily.where(F.col("email").isNotNull()))
         .withColumn("day_number", F.unix_date("day"))
-        .withColumns({f"week_{column}": F.coalesce(F.sum(column).over(week_before), F.lit(0)) for column in COUNT_COLUMNS})
+        .withColumns(week_sums)
         .where(F.greatest(*COUNT_COLUMNS) >= min_count)
         .join(calendar_sized(coverage), "day")
         .select("day", "email", F.inline(F.array(*per_action)), "days_present")

@@ -9,11 +9,11 @@ from collections.abc import Iterable
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweek.functions.counts import count_actions, is_listed, sum_counts
-from tallyweek.functions.dates import DateLike, days_feeding, each_target, in_window
+from tallyweek.functions.dates import WEEK_DAYS, DateLike, days_feeding, in_window, is_one_of
 from tallyweek.functions.text import normalize_action, normalize_email
 from tallyweek.functions.times import event_day
 from tallyweek.schemas import ACTIONS, COUNT_COLUMNS, DAILY_COUNTS
@@ -89,24 +89,46 @@ def weekly_rollup_of_events(events: DataFrame, target: DateLike) -> DataFrame:
 def weekly_rollups(daily: DataFrame, targets: Iterable[date] | None = None) -> DataFrame:
     """The weekly reports of the given targets, or of every target that has data.
 
-    Rows are gathered by email before each is copied to its seven targets, so the copies are summed
-    where they are made and never shuffled. That spreads evenly as long as an email has one row a day;
-    ``consolidate`` counts that may have more.
+    The one shuffle moves daily rows, not their seven copies. It gathers them by email, which spreads
+    evenly as long as an email has one row a day; ``consolidate`` counts that may have more.
     """
     wanted = F.lit(True)
     if targets is not None:
         targets = list(targets)
-        wanted = F.col("target_date").isin(targets)
-        daily = daily.where(F.col("day").isin(days_feeding(targets)))
+        wanted = is_one_of("target_date", targets)
+        daily = daily.where(is_one_of("day", days_feeding(targets)))
     return (
-        daily.repartition("email")
-        .withColumn("target_date", each_target())
+        _steady_reports(daily)
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("targets") - 1)))
+        .select(F.date_add("first_target", F.col("offset")).alias("target_date"), "email", *COUNT_COLUMNS)
         .where(wanted)
-        .groupBy("target_date", "email")
-        .agg(*sum_counts())
     )
 
 
+def _steady_reports(daily: DataFrame) -> DataFrame:
+    """Each email's weekly counts, with the ``first_target`` and the number of ``targets`` that they hold for.
+
+    A daily row enters the reports on the next date and leaves them seven dates later. Running sums over
+    these two moves give the counts, which then stay as they are until the email's next move.
+    """
+    sign = F.col("sign")
+    moves = (
+        daily.repartition("email")
+        .withColumn("sign", F.explode(F.lit([1, -1])))
+        .withColumn("first_target", F.date_add("day", F.when(sign > 0, 1).otherwise(1 + WEEK_DAYS)))
+    )
+    in_order = Window.partitionBy("email").orderBy("first_target")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    states = moves.select(
+        "email",
+        "first_target",
+        F.datediff(F.lead("first_target").over(in_order), "first_target").alias("targets"),
+        F.sum(sign).over(so_far).alias("rows"),
+        *(F.sum(sign * F.col(column)).over(so_far).alias(column) for column in COUNT_COLUMNS),
+    )
+    return states.where((F.col("rows") > 0) & (F.col("targets") > 0))
+
+
 def normalized_weekly_rollup(events: DataFrame, target: DateLike) -> DataFrame:
     """The weekly report with case and padding ignored; ``spellings`` counts the emails that were merged.
 

@@ -4,11 +4,11 @@ None of them brings a busy account's whole history into one task: its equal even
 and its windows and joins are split by clock slice or salt.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyweek.functions.counts import action_of_rank, action_rank, is_listed, sum_if
-from tallyweek.functions.times import HOUR, MICROS, MINUTE, clock_micros, divide_whole, slice_start, time_slice
+from tallyweek.functions.counts import action_of_rank, is_listed, sum_if, timed_action
+from tallyweek.functions.times import HOUR, MICROS, MINUTE, clock_micros, divide_whole, slice_start
 from tallyweek.operators.skew import ROWS_PER_TASK, busiest_keys, salted_join
 from tallyweek.schemas import ACTIONS
 from tallyweek.storage.workspace import materialize
@@ -26,8 +26,7 @@ def action_transitions(events: DataFrame, rows_per_task: int = ROWS_PER_TASK) ->
     hour takes part in that sort as a single row.
     """
     ranks, step, before = len(ACTIONS), F.col("step"), F.col("before")
-    # One number carries both the time and the action, and sorts in the wanted order.
-    steps = _timed(events).where(is_listed()).select("email", (clock_micros("dt") * ranks + action_rank()).alias("step"))
+    steps = _timed(events).where(is_listed()).select("email", timed_action("dt").alias("step"))
     sizes = events.groupBy("email").agg(F.count("*").alias("rows"))
     busy = F.broadcast(materialize(busiest_keys(sizes, "email", rows_per_task), "busy-emails"))
     crowded = materialize(
@@ -124,32 +123,26 @@ def delete_bursts(events: DataFrame, threshold: int = 20, window_seconds: int =
 
 def hourly_load(events: DataFrame) -> DataFrame:
     """Events, writes, distinct emails and the busiest minute of every clock hour, from one scan."""
+    is_write = F.col("action").isin(*WRITE_ACTIONS)
     minutes_and_emails = (
-        events.where(F.col("dt").isNotNull())
-        .select("email", time_slice("dt", MINUTE).alias("minute"), F.col("action").isin(*WRITE_ACTIONS).alias("write"))
-        .withColumn("hour", divide_whole(F.col("minute"), HOUR // MINUTE))
-        .groupingSets([["hour", "minute"], ["hour", "email"]], "hour", "minute", "email")
+        events.select("email", is_write.alias("write"), slice_start("dt", MINUTE).alias("minute"))
+        .withColumn("hour_start", slice_start("minute", HOUR))
+        .groupingSets([["hour_start", "minute"], ["hour_start", "email"]], "hour_start", "minute", "email")
         .agg(F.count("*").alias("events"), F.count_if("write").alias("writes"))
     )
+    # All of an hour's emails collapse into one row without a minute, which leaves at most 61 rows an hour.
     is_minute = F.col("minute").isNotNull()
-    # Scores a minute by its events and, on ties, prefers the earlier one.
-    score = F.when(is_minute, F.col("events") * 60 + (59 - F.col("minute") % 60))
-    return (
-        minutes_and_emails.groupBy("hour")
-        .agg(
-            sum_if(is_minute, F.col("events")).alias("event_count"),
-            sum_if(is_minute, F.col("writes")).alias("write_count"),
-            F.count("email").alias("emails"),
-            F.max(score).alias("best"),
-        )
-        .select(
-            slice_start(F.col("hour"), HOUR).alias("hour_start"),
-            "event_count",
-            "write_count",
-            "emails",
-            slice_start(F.col("hour") * 60 + (59 - F.col("best") % 60), MINUTE).alias("peak_minute"),
-            divide_whole(F.col("best"), 60).alias("peak_count"),
-        )
+    minutes = minutes_and_emails.groupBy("hour_start", "minute").agg(
+        sum_if(is_minute, F.col("events")).alias("events"),
+        sum_if(is_minute, F.col("writes")).alias("writes"),
+        F.count("email").alias("emails"),
+    )
+    return minutes.groupBy("hour_start").agg(
+        F.sum("events").alias("event_count"),
+        F.sum("writes").alias("write_count"),
+        F.sum("emails").alias("emails"),
+        F.min_by("minute", F.struct(-F.col("events"), "minute")).alias("peak_minute"),
+        F.max("events").alias("peak_count"),
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweek.functions.counts import count_actions
-from tallyweek.functions.times import MINUTE, seconds, time_slice
+from tallyweek.functions.times import MINUTE, seconds, slice_start
 
 MAX_PAUSE = 30 * MINUTE
 
@@ -25,7 +25,7 @@ def activity_spans(events: DataFrame, max_pause: int = MAX_PAUSE) -> DataFrame:
     """Pieces of sessions: the first and last time and the counts of each email in each slice."""
     return (
         events.dropna(subset=["email", "dt"])
-        .groupBy("email", time_slice("dt", max_pause).alias("slice"))
+        .groupBy("email", slice_start("dt", max_pause).alias("slice"))
         .agg(
             F.min("dt").alias("session_start"),
             F.max("dt").alias("session_end"),

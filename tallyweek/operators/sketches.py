@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweek.functions.counts import total_count
 from tallyweek.functions.dates import WEEK_DAYS, each_target, week_start
 from tallyweek.operators.coverage import report_dates
 from tallyweek.storage.workspace import materialize
@@ -13,9 +12,6 @@ from tallyweek.storage.workspace import materialize
 # 2^14 slots give a standard error below 1%, in 8 KB for HyperLogLog and 128 KB for a theta sketch.
 SKETCH_BITS = 14
 
-# Ranks are off by at most one part in this many.
-QUANTILE_ACCURACY = 2_000
-
 
 def daily_user_sketches(daily: DataFrame) -> DataFrame:
     """``day, sketch``: a HyperLogLog summary of each day's users."""
@@ -67,18 +63,6 @@ def estimate_week_overlap(daily: DataFrame) -> DataFrame:
     )
 
 
-def estimate_weekly_quantiles(weekly: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
-    """Percentiles of the users' totals in every weekly report. Each is a total that some user has."""
-    totals = F.percentile_approx(total_count(), [percent / 100 for percent in percents], QUANTILE_ACCURACY)
-    return (
-        weekly.where(F.col("email").isNotNull())
-        .groupBy("target_date")
-        .agg(F.count("*").alias("emails"), totals.alias("totals"))
-        .select("*", F.explode(F.map_from_arrays(F.lit(list(percents)), "totals")).alias("pct", "total"))
-        .select("target_date", F.col("pct").cast("long"), "emails", "total")
-    )
-
-
 def estimate_heavy_emails(events: DataFrame, one_in: int = 100) -> DataFrame:
     """The emails behind at least one in ``one_in`` of a day's events, without shuffling any emails.
 

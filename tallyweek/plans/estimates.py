@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyweek.functions.dates import DateLike
 from tallyweek.jobs.summaries import sketch_store, store_user_sketches
 from tallyweek.models import anomalies, next_week, segments
-from tallyweek.operators import sketches
+from tallyweek.operators import reports, sketches
 from tallyweek.plans.rollups import weekly_rollup_all_targets
 from tallyweek.sources.tables import read_table
 from tallyweek.storage.workspace import materialize, work_folder
@@ -25,7 +25,7 @@ def approx_week_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_weekly_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and upper percentiles of per-user activity in every weekly report."""
-    return sketches.estimate_weekly_quantiles(weekly_rollup_all_targets(spark, data_dir))
+    return reports.weekly_percentiles(weekly_rollup_all_targets(spark, data_dir))
 
 
 def approx_heavy_emails(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyweek.functions.dates import DateLike
 from tallyweek.operators import baselines, reports
 from tallyweek.plans import sql
-from tallyweek.plans.rollups import weekly_rollup_all_targets
 from tallyweek.sources.tables import read_table
 
 
@@ -52,7 +51,7 @@ WEEK_OVER_WEEK_CHANGE_SQL = f"""
 
 def weekly_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most active users per action in every weekly report."""
-    return reports.top_users(weekly_rollup_all_targets(spark, data_dir))
+    return reports.top_users(read_table(spark, data_dir, "daily_counts"))
 
 
 WEEKLY_TOP_USERS_SQL = f"""

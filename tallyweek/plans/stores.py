@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweek.functions.counts import total_count
-from tallyweek.functions.dates import WEEK_DAYS, DateLike, in_window, parse_date
+from tallyweek.functions.dates import WEEK_DAYS, DateLike, in_window, is_one_of, parse_date
 from tallyweek.jobs.daily import store_counts, store_events
 from tallyweek.jobs.exports import export_raw_log, export_report, exported_log
 from tallyweek.jobs.imports import repair_legacy_counts, unrepaired_totals
 from tallyweek.jobs.schedule import catch_up_weekly, resume_daily
 from tallyweek.jobs.summaries import lifetime_store, upsert_lifetimes
 from tallyweek.jobs.weekly import rebuild_reports, roll_forward, rolling_store
-from tallyweek.operators.rollups import consolidate, daily_rollup, weekly_rollup
+from tallyweek.operators.rollups import as_counts, weekly_rollup
 from tallyweek.plans import sql
 from tallyweek.plans.rollups import RAW_EVENTS_SQL, raw_events
 from tallyweek.schemas import COUNT_COLUMNS, DAILY_COUNTS
@@ -130,9 +130,9 @@ WEEKLY_ROLL_FORWARD_SQL = f"""
 def user_lifetime_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One lifetime row per email: built from the stored history, then upserted with the loaded log."""
     events, path = read_table(spark, data_dir, "action_log"), work_folder(spark, "lifetimes")
-    superseded = F.col("day").isin(distinct_partitions(events, "day"))
-    upsert_lifetimes(consolidate(read_table(spark, data_dir, "daily_counts").where(~superseded)), path)
-    upsert_lifetimes(daily_rollup(events), path)
+    superseded = is_one_of("day", distinct_partitions(events, "day"))
+    upsert_lifetimes(read_table(spark, data_dir, "daily_counts").where(~superseded), path)
+    upsert_lifetimes(as_counts(events), path)
     return lifetime_store(spark, path).read().drop("bucket")
 
 

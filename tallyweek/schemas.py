@@ -63,7 +63,9 @@ ROLLING_STORE = StructType(_TARGET + _EMAIL + _required(active_days=_LONG) + _CO
 HISTORY_STORE = StructType(
     _DAY + _EMAIL + _required(first_version=_LONG) + _optional(valid_from=_TIME, valid_to=_TIME) + _COUNTS
 )
-EVENT_STORE = StructType(_required(folder=_TEXT) + _DAY + _EVENT + _required(malformed=BooleanType()))
+EVENT_STORE = StructType(
+    _required(folder=_TEXT) + _DAY + _EVENT + _required(malformed=BooleanType()) + _optional(malformed_line=_TEXT)
+)
 LIFETIME_STORE = StructType(
     _EMAIL + _required(first_day=_DATE, last_day=_DATE, active_days=_LONG) + _COUNTS + _BUCKET
 )

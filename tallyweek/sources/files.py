@@ -4,13 +4,14 @@ A day is every file called ``YYYY-MM-DD.csv`` at any depth below the root, typic
 The parts that Spark writes into a ``day=YYYY-MM-DD`` folder count too, so exports can be read back.
 """
 
+import dataclasses
 import logging
 import re
-from collections import defaultdict
 from collections.abc import Iterable
 from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -27,69 +28,70 @@ FILE_KEY = ("folder", "file_name")
 
 _DATED_PATH = re.compile(r".*/(?:day=([^/]*)/part-[^/]*|([^/]*)\.csv)")
 _DATED_NAME_GLOB = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9].csv"
-_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+_PATH, _NAME = "_metadata.file_path", "_metadata.file_name"
 
 
 @dataclass(frozen=True)
 class DatedFiles:
-    """The files found below a root, as paths by day, and those whose name is no date."""
+    """One listing of the files below a root: the days that have a file, even an empty one, and the misnamed paths.
+
+    Every read is a filter on ``text``, so the folders are listed once and Spark opens only the files that pass.
+    """
 
     root: Location
-    by_day: dict[date, list[str]]
+    text: DataFrame
+    days: list[date]
     misnamed: list[str]
 
-    @property
-    def days(self) -> list[date]:
-        """The days that have a file, even an empty one."""
-        return sorted(self.by_day)
-
     def between(self, first: date, last: date) -> "DatedFiles":
         """Only the files of the days from ``first`` through ``last``."""
-        by_day = {day: paths for day, paths in self.by_day.items() if first <= day <= last}
-        return DatedFiles(self.root, by_day, self.misnamed)
+        return dataclasses.replace(self, days=[day for day in self.days if first <= day <= last])
 
     def lines(self) -> DataFrame:
         """``folder, file_name, day, line`` of the dated files."""
-        return self._read(self._dated_paths()).select(*_line_columns(self.root))
+        lines = self._dated_text.select(*_file_columns(self.root), F.col("value").alias("line"))
+        return lines.withColumn("day", F.lit(self.days[0])) if len(self.days) == 1 else lines
 
     def headers(self) -> DataFrame:
         """``folder, file_name, day, header``: the first line of every dated file that has one."""
         return (
-            self._read(self._dated_paths())
-            .where(F.col("_metadata.file_block_start") == 0)
-            .select(*_line_columns(self.root), F.monotonically_increasing_id().alias("row"))
-            .groupBy(*FILE_KEY, "day")
-            .agg(F.min_by("line", "row").alias("header"))
+            self._dated_text.where(F.col("_metadata.file_block_start") == 0)
+            .select(_PATH, "value", F.monotonically_increasing_id().alias("row"))
+            .groupBy("file_path")
+            .agg(F.min_by("value", "row").alias("header"))
+            .withColumn("name", F.substring_index("file_path", "/", -1))
+            .select(*_file_columns(self.root, "file_path", "name"), "header")
         )
 
     def numbered_lines(self) -> DataFrame:
-        """``folder, file_name, line_no, line`` of all files, misnamed ones included, for audits.
+        """``folder, file_name, line_no, line`` of all listed files, misnamed ones included, for audits.
 
         Large files are read in many splits, and the lines in each split give the number that the next
         one starts at. The files are read just once, since another job might split them differently.
         A file of no bytes shows as one empty line.
         """
-        paths = [*self.misnamed, *self._dated_paths()]
         places = F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("row")
-        lines = materialize(self._read(paths).select(*_line_columns(self.root), *places), "lines")
+        lines = materialize(self.text.select(*_file_columns(self.root), F.col("value").alias("line"), *places), "lines")
         splits = lines.groupBy(*FILE_KEY, "split").agg(F.count("*").alias("lines"), F.max("row").alias("last_row"))
         last_line_no = F.sum("lines").over(Window.partitionBy(*FILE_KEY).orderBy("split"))
         shifts = materialize(splits.withColumn("shift", last_line_no - F.col("last_row")), "line-shifts")
         numbered = lines.join(shifts, [*FILE_KEY, "split"]).withColumn("line_no", F.col("row") + F.col("shift"))
-        empty = self._names(paths).join(shifts, list(FILE_KEY), "left_anti")
+        empty = self._names().join(shifts, list(FILE_KEY), "left_anti")
         return numbered.select(*FILE_LINES.names).union(empty.select(*FILE_KEY, F.lit(1), F.lit("")))
 
-    def _names(self, paths: Iterable[str]) -> DataFrame:
-        """``folder, file_name`` of these files, without opening them."""
+    def _names(self) -> DataFrame:
+        """``folder, file_name`` of all listed files, without opening them."""
         root = unquote(urlsplit(self.root.url()).path)
-        names = [(path.partition(f"{root}/")[2].rpartition("/")[0], path.rpartition("/")[2]) for path in paths]
+        places = (unquote(url).partition(f"{root}/")[2].rpartition("/") for url in self.text.inputFiles())
+        names = [(folder, name) for folder, _, name in places]
         return self.root.spark.createDataFrame(names, FILE_LINES[: len(FILE_KEY)])
 
-    def _dated_paths(self) -> list[str]:
-        return [path for paths in self.by_day.values() for path in paths]
-
-    def _read(self, paths: Iterable[str]) -> DataFrame:
-        return self.root.spark.read.text([_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in paths])
+    @cached_property
+    def _dated_text(self) -> DataFrame:
+        name, width = F.col(_NAME), len("/day=YYYY-MM-DD/")
+        parent = _cut(F.col(_PATH), -F.octet_length(name) - width, width)
+        exported = name.startswith("part-") & parent.isin([f"/day={day}/" for day in self.days])
+        return self.text.where(name.isin([f"{day}.csv" for day in self.days]) | exported)
 
 
 def find_dated_files(spark: SparkSession, root: str, days: Iterable[date] | None = None) -> DatedFiles:
@@ -102,15 +104,15 @@ def find_dated_files(spark: SparkSession, root: str, days: Iterable[date] | None
     if days is not None:
         days = set(days)
         reader = reader.option("pathGlobFilter", "{" + ",".join(["part-*", *(f"{day}.csv" for day in days)]) + "}")
-    by_day, misnamed = defaultdict(list), []
-    for path in sorted(map(unquote, reader.text(root).inputFiles())):
+    text, found, misnamed = reader.text(root), set(), []
+    for path in sorted(map(unquote, text.inputFiles())):
         day = _day_of_path(path)
         if day is None:
             log.warning("%s is not named after a date", path)
             misnamed.append(path)
         elif days is None or day in days:
-            by_day[day].append(path)
-    return DatedFiles(Location(spark, root), dict(by_day), misnamed)
+            found.add(day)
+    return DatedFiles(Location(spark, root), text, sorted(found), misnamed)
 
 
 def stream_dated_lines(spark: SparkSession, root: str, files_per_batch: int = 10_000) -> DataFrame:
@@ -118,7 +120,7 @@ def stream_dated_lines(spark: SparkSession, root: str, files_per_batch: int = 10
     text = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(
         root, recursiveFileLookup=True, pathGlobFilter=_DATED_NAME_GLOB
     )
-    return text.select(*_line_columns(Location(spark, root))).where(F.year("day") > 0)
+    return text.select(*_file_columns(Location(spark, root)), F.col("value").alias("line")).where(F.year("day") > 0)
 
 
 def day_of_file_name() -> Column:
@@ -139,18 +141,19 @@ def _day_of_path(path: str) -> date | None:
     return None
 
 
-def _line_columns(root: Location) -> list[Column]:
-    """These are evaluated for every line, so they cut bytes and match no patterns."""
-    path, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
+def _file_columns(root: Location, path_column: str = _PATH, name_column: str = _NAME) -> list[Column]:
+    """``folder, file_name, day``. They are evaluated for every line, so they cut bytes and match no patterns."""
+    path, name = F.col(path_column), F.col(name_column)
     start = len(root.url().encode()) + 2
-    folder = F.substr(path.cast("binary"), F.lit(start), F.octet_length(path) - F.octet_length(name) - start)
-    dated_text = F.when(name.startswith("part-"), F.substring_index(path, "/day=", -1)).otherwise(name)
-    return [
-        _unquote(folder.cast("string")).alias("folder"),
-        _unquote(name).alias("file_name"),
-        F.substring(dated_text, 1, 10).try_cast("date").alias("day"),
-        F.col("value").alias("line"),
-    ]
+    folder = _cut(path, start, F.octet_length(path) - F.octet_length(name) - start)
+    from_end = F.octet_length(name) + F.when(name.startswith("part-"), len("YYYY-MM-DD/")).otherwise(0)
+    day = _cut(path, -from_end, len("YYYY-MM-DD")).try_cast("date")
+    return [_unquote(folder).alias("folder"), _unquote(name).alias("file_name"), day.alias("day")]
+
+
+def _cut(text: Column, start: Column | int, length: Column | int) -> Column:
+    """A substring by byte positions, which Spark finds without walking through the characters."""
+    return F.substr(text.cast("binary"), F.lit(start), F.lit(length)).cast("string")
 
 
 def _unquote(text: Column) -> Column:

@@ -4,6 +4,9 @@ Lines are split here and not by Spark's CSV reader, which drops lines of tabs, a
 times and cannot say why a line is corrupt.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,10 +49,20 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     return parse_log_lines(lines.where(strict_time(rest).isNull())).where("malformed")
 
 
+def to_loaded_events(lines: DataFrame) -> DataFrame:
+    """The lines as rows of the event table, in which only a malformed one keeps its text."""
+    return parse_log_lines(lines).withColumn("malformed_line", F.when(F.col("malformed"), F.col("line")))
+
+
+def malformed_loaded_lines(loaded: DataFrame) -> DataFrame:
+    """The malformed lines behind rows of the event table, found without reading the log files again."""
+    return parse_log_lines(loaded.where("malformed").select("folder", "day", F.col("malformed_line").alias("line")))
+
+
 def fits_log_line() -> Column:
     """Whether an event survives a format that has no way to quote commas and line breaks."""
-    text = F.concat_ws("", "email", "action")
-    return ~(text.contains(",") | text.contains("\r") | text.contains("\n"))
+    clashes = (F.col(field).contains(separator) for field in ("email", "action") for separator in ",\r\n")
+    return ~reduce(or_, clashes).eqNullSafe(True)
 
 
 def log_line() -> Column:

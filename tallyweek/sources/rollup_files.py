@@ -5,8 +5,6 @@ the job on the first mismatch, so each file's header is read and judged here.
 """
 
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +14,7 @@ from tallyweek.schemas import COUNT_COLUMNS, DAILY_COUNTS, ROLLUP_FILE_COLUMNS,
 from tallyweek.sources.files import FILE_KEY, DatedFiles
 from tallyweek.storage.workspace import materialize
 
-_COUNT_PATTERN = r"\A[0-9]{1,12}\z"
+_COUNTS_PATTERN = r"\A" + ",".join(["[0-9]{1,12}"] * len(COUNT_COLUMNS)) + r"\z"
 
 
 @dataclass(frozen=True)
@@ -59,7 +57,7 @@ def parse_rollup_files(files: DatedFiles, *, match_by_name: bool) -> ParsedRollu
     reason = (
         F.when(F.col("field_count") < F.col("width"), "too_few_fields")
         .when(F.col("field_count") > F.col("width"), "too_many_fields")
-        .when(~reduce(and_, (F.col(name).rlike(_COUNT_PATTERN) for name in COUNT_COLUMNS)), "bad_count")
+        .when(~F.concat_ws(",", *COUNT_COLUMNS).rlike(_COUNTS_PATTERN), "bad_count")
     )
     # Catalyst would copy a plain split into every term of the filters below; it cannot copy a generator.
     split_once = F.explode(F.array(F.split("line", ",")))

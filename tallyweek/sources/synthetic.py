@@ -47,7 +47,8 @@ def _events_of(volumes: DataFrame, seed: int) -> DataFrame:
     """Expand ``day, emails, events`` in two steps, so that a large day is spread over the whole cluster."""
 
     def draw(purpose: str, keys: tuple[str, ...], choices: Column | int) -> Column:
-        return F.pmod(F.xxhash64(F.lit(f"{purpose}/{seed}"), *keys), F.lit(choices))
+        salt = F.xxhash64(F.lit(f"{purpose}/{seed}"))
+        return F.pmod(F.xxhash64(salt, *keys), F.lit(choices))
 
     event, user = ("day", "number"), ("user",)
     letters = (

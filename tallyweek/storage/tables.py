@@ -110,6 +110,10 @@ class BatchLog(PartitionedTable):
     def append(self, rows: DataFrame, batch_id: int, *, regroup: bool = True) -> Written:
         return self.replace(rows.withColumn("batch_id", F.lit(batch_id)), regroup=regroup)
 
+    def read_batch(self, batch_id: int, partitions: Iterable[Partition]) -> DataFrame:
+        """The rows that one batch appended to these partitions."""
+        return self.read(partitions).where(F.col("batch_id") == batch_id)
+
     def _folder_columns(self) -> list[str]:
         return [self.key, "batch_id"]
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyweek.functions.counts import action_of_rank, action_rank, is_listed
-from tallyweek.functions.times import HOUR, clock_micros, seconds, slice_start, time_slice
+from tallyweek.functions.counts import action_of_rank, is_listed, timed_action
+from tallyweek.functions.times import HOUR, seconds, slice_start
 from tallyweek.operators.sessions import MAX_PAUSE, activity_spans, join_spans
 from tallyweek.schemas import (
     ACTIONS,
@@ -54,13 +54,10 @@ def keep_distinct_hourly_counts(events: DataFrame, hourly_path: str, run: Stream
         if seen.folders():
             earlier = seen.read(distinct_partitions(batch, "event_day")).where(F.col("batch_id") < batch_id)
             new = new.join(earlier, [new[column].eqNullSafe(earlier[column]) for column in _EVENT], "left_anti")
-        days = seen.append(new, batch_id).partitions
         counts = (
-            seen.read(days)
-            .where(F.col("batch_id") == batch_id)
-            .groupBy("event_day", time_slice("dt", HOUR).alias("hour"), "action")
+            seen.read_batch(batch_id, seen.append(new, batch_id).partitions)
+            .groupBy("event_day", slice_start("dt", HOUR).alias("hour_start"), "action")
             .agg(F.count("*").alias("n"))
-            .select("event_day", slice_start(F.col("hour"), HOUR).alias("hour_start"), "action", "n")
         )
         run.upsert(hourly, counts, combine, batch_id)
 
@@ -91,14 +88,12 @@ def keep_latest_actions(events: DataFrame, latest_path: str, run: StreamRun) ->
     latest = latest_action_store(events.sparkSession, latest_path)
 
     def combine(rows: DataFrame) -> DataFrame:
-        # One number for time and action keeps this a hash aggregate, where a struct would need a sort.
-        newest = F.max(clock_micros("last_dt") * len(ACTIONS) + action_rank())
         return (
             rows.withColumnRenamed("last_action", "action")
             .groupBy("email")
             .agg(
                 F.max("last_dt").alias("last_dt"),
-                action_of_rank(newest % len(ACTIONS)).alias("last_action"),
+                action_of_rank(F.max(timed_action("last_dt")) % len(ACTIONS)).alias("last_action"),
                 F.sum("event_count").alias("event_count"),
             )
             .withColumn("bucket", email_bucket())

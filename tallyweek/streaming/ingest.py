@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyweek.schemas import EVENT_STORE, QUARANTINED_LINES, with_batch_id
 from tallyweek.sources.files import stream_dated_lines
-from tallyweek.sources.raw_log import malformed_lines, parse_log_lines
+from tallyweek.sources.raw_log import malformed_loaded_lines, to_loaded_events
 from tallyweek.storage.stores import side_path
 from tallyweek.storage.tables import BatchLog
 from tallyweek.streaming.batches import StreamRun
@@ -27,8 +27,8 @@ def ingest_log_stream(spark: SparkSession, input_dir: str, events_path: str, run
     events = event_log(spark, events_path)
 
     def on_batch(lines: DataFrame, batch_id: int) -> None:
-        quarantine_log(events).append(malformed_lines(lines), batch_id)
-        events.append(parse_log_lines(lines), batch_id, regroup=False)
+        days = events.append(to_loaded_events(lines), batch_id, regroup=False).partitions
+        quarantine_log(events).append(malformed_loaded_lines(events.read_batch(batch_id, days)), batch_id)
 
     return run.start(stream_dated_lines(spark, input_dir).drop("file_name"), on_batch)
 

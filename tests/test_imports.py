@@ -22,9 +22,9 @@ def test_ingest_flags_malformed_lines_and_adds_nothing_when_repeated(spark, tmp_
         assert (result.days, result.rows, result.bad_lines) == ([FIRST, SECOND], 3, 1)
         assert result.misnamed_files == [(tmp_path / "logs/b/2024-06-31.csv").as_uri()]
     assert rows(events.read()) == [
-        ("a", FIRST, " Ann ", '"READ"', at("2024-05-30 23:59:59"), False),
-        ("a", FIRST, "bob", "READ", None, True),
-        ("b", SECOND, None, None, None, False),
+        ("a", FIRST, " Ann ", '"READ"', at("2024-05-30 23:59:59"), False, None),
+        ("a", FIRST, "bob", "READ", None, True, "bob,READ,yesterday"),
+        ("b", SECOND, None, None, None, False, None),
     ]
     assert rows(quarantine(events).read(), "line") == [("bob,READ,yesterday",)]
 
