@@ -6,7 +6,6 @@ failure. A bad argument exits with status 2 before Spark starts, and a failed jo
 
 import argparse
 import dataclasses
-import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
@@ -14,49 +13,18 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from tallyweek import schemas
+from tallyweek import commands
 from tallyweek.functions.dates import parse_date
 from tallyweek.jobs.daily import run_daily
-from tallyweek.jobs.exports import ExportResult, export_raw_log, export_report
-from tallyweek.jobs.imports import RepairResult, import_rollup_files, ingest_raw_logs, repair_legacy_counts
-from tallyweek.jobs.restatement import RestatementResult, restate
-from tallyweek.jobs.schedule import catch_up_weekly, refresh_day, resume_daily, run_backfill, run_morning
-from tallyweek.jobs.weekly import find_outdated_reports, roll_forward, run_weekly, run_weekly_from_files
-from tallyweek.operators.file_audits import input_file_audit, rollup_header_audit
-from tallyweek.plans import audits, behaviour, engagement, estimates, reports, restatements, rollups, stores, streams
-from tallyweek.sources.files import dated_lines, find_dated_files
-from tallyweek.sources.raw_log import malformed_lines
-from tallyweek.sources.synthetic import synthetic_log
-from tallyweek.sources.tables import read_table, stream_parquet
-from tallyweek.storage.stores import daily_store, weekly_store
-from tallyweek.streaming.activity import keep_distinct_hourly_counts, keep_latest_actions, keep_sessions
-from tallyweek.streaming.batches import StreamRun
-from tallyweek.streaming.closed_days import publish_closed_days
-from tallyweek.streaming.ingest import ingest_log_stream
-from tallyweek.streaming.rollups import keep_daily_store, keep_weekly_store
-
-# The streams that follow a folder of Parquet files, and the schema of those files.
-_STREAMS = {
-    "daily": (keep_daily_store, schemas.ACTION_LOG),
-    "weekly": (keep_weekly_store, schemas.DAILY_COUNTS),
-    "hourly": (keep_distinct_hourly_counts, schemas.ACTION_LOG),
-    "sessions": (keep_sessions, schemas.ACTION_LOG),
-    "latest-action": (keep_latest_actions, schemas.ACTION_LOG),
-    "closed-days": (publish_closed_days, schemas.ACTION_LOG),
-}
-
-_QUERIES = {
-    name: function
-    for module in (audits, behaviour, engagement, estimates, reports, restatements, rollups, stores, streams)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
+from tallyweek.jobs.imports import import_rollup_files, ingest_raw_logs
+from tallyweek.jobs.schedule import refresh_day, run_backfill, run_morning
+from tallyweek.jobs.weekly import roll_forward, run_weekly, run_weekly_from_files
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     parser = _parser()
     arguments = vars(parser.parse_args(argv))
-    if arguments.get("on") and len(inspect.signature(_QUERIES[arguments["name"]]).parameters) < 3:
+    if arguments.get("on") and not commands.takes_date(arguments["name"]):
         parser.error(f"{arguments['name']} takes no date")
     command, job = arguments.pop("command"), arguments.pop("job")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -68,11 +36,15 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tallyweek", description="Daily and weekly user-activity rollups on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-
-    def add(name: str, job: Callable, *paths: str, dates: Sequence[str] = ()) -> argparse.ArgumentParser:
-        summary = job.__doc__.splitlines()[0].replace("``", "")
-        command = commands.add_parser(name, help=summary, description=summary)
+    subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+
+    def add(
+        name: str, job: Callable, *paths: str, kinds: Sequence[str] = (), dates: Sequence[str] = ()
+    ) -> argparse.ArgumentParser:
+        description = job.__doc__.replace("``", "")
+        command = subparsers.add_parser(name, help=description.splitlines()[0], description=description)
+        if kinds:
+            command.add_argument("kind", choices=kinds)
         for path in paths:
             command.add_argument(path)
         for argument in dates:
@@ -83,37 +55,40 @@ def _parser() -> argparse.ArgumentParser:
     add("daily", run_daily, "input_dir", "daily_path", dates=["day"])
     add("weekly", run_weekly, "daily_path", "weekly_path", dates=["target"])
     add("weekly-from-files", run_weekly_from_files, "rollup_dir", "weekly_path", dates=["target"])
-    add("morning", run_morning, "input_dir", "daily_path", "weekly_path", dates=["logical_date"])
+    morning = add("morning", run_morning, "input_dir", "daily_path", "weekly_path", dates=["logical_date"])
+    morning.add_argument("--export-dir", help="also write the report there as YYYY-MM-DD.csv")
     add("refresh", refresh_day, "input_dir", "daily_path", "weekly_path", dates=["day"])
     add("backfill", run_backfill, "input_dir", "daily_path", "weekly_path", dates=["--first", "--last"])
     add("roll-forward", roll_forward, "daily_path", "rolling_path", dates=["first", "last"])
-    add("resume", _resume, "data_dir", "daily_path")
-    add("catch-up", _catch_up, "data_dir", "weekly_path")
-    add("restate", _restate, "data_dir", "daily_path", "weekly_path")
+    add("resume", commands.resume, "data_dir", "daily_path")
+    add("catch-up", commands.catch_up, "data_dir", "weekly_path")
+    add("restate", commands.restate_days, "data_dir", "daily_path", "weekly_path")
     add("ingest", ingest_raw_logs, "input_dir", "events_path")
     add("import-rollups", import_rollup_files, "rollup_dir", "daily_path")
-    add("repair-legacy", _repair_legacy, "data_dir", "daily_path")
-    add("export-daily", _export_daily, "daily_path", "export_dir", dates=["day"])
-    add("export-weekly", _export_weekly, "weekly_path", "export_dir", dates=["target"])
-    add("export-log", _export_log, "data_dir", "export_dir")
-    add("audit-logs", _audit_logs, "input_dir", "output")
-    add("audit-rollups", _audit_rollups, "rollup_dir", "output")
-    add("audit-reports", _audit_reports, "daily_path", "weekly_path")
-
-    generate = add("generate", _generate, "output_dir", dates=["first_day"])
+    add("repair-legacy", commands.repair_legacy, "data_dir", "daily_path")
+    add("export-daily", commands.export_daily, "daily_path", "export_dir", dates=["day"])
+    add("export-weekly", commands.export_weekly, "weekly_path", "export_dir", dates=["target"])
+    add("export-log", commands.export_log, "data_dir", "export_dir")
+    add("audit-logs", commands.audit_logs, "input_dir", "output")
+    add("audit-rollups", commands.audit_rollups, "rollup_dir", "output")
+    add("audit-reports", commands.audit_reports, "daily_path", "weekly_path")
+    add("update-lifetimes", commands.update_lifetimes, "daily_path", "lifetime_path")
+    add("update-sketches", commands.update_sketches, "daily_path", "sketch_path", dates=["--day"])
+    add("segment", commands.segment, "daily_path", "centres_path", "output")
+    add("predict", commands.predict, "daily_path", "output", kinds=[*commands.PREDICTIONS], dates=["cutoff"])
+
+    generate = add("generate", commands.generate, "output_dir", dates=["first_day"])
     generate.add_argument("--days", type=_positive, default=1)
     generate.add_argument("--emails", type=_positive, default=10)
     generate.add_argument("--events-per-day", type=_positive, default=2_000)
     generate.add_argument("--seed", type=int, default=0)
 
-    stream = add("stream", _stream)
-    stream.add_argument("kind", choices=["ingest", *_STREAMS])
-    for path in ("input_dir", "table_path", "checkpoint"):
-        stream.add_argument(path)
+    streams = ["ingest", "deliveries", *commands.STREAMS]
+    stream = add("stream", commands.stream, "input_dir", "table_path", "checkpoint", kinds=streams)
     stream.add_argument("--interval", help="such as '5 minutes'; without it the stream ends once it has caught up")
 
-    query = add("query", _query)
-    query.add_argument("name", choices=sorted(_QUERIES), metavar="name", help="one of %(choices)s")
+    query = add("query", commands.query)
+    query.add_argument("name", choices=sorted(commands.QUERIES), metavar="name", help="one of %(choices)s")
     for path in ("data_dir", "output"):
         query.add_argument(path)
     query.add_argument("--date", dest="on", type=_date, help="the day, target or cutoff, for a query that has one")
@@ -131,87 +106,3 @@ def _positive(text: str) -> int:
     if not text.isdecimal() or int(text) < 1:
         raise argparse.ArgumentTypeError(f"{text!r} is not a positive whole number")
     return int(text)
-
-
-def _resume(spark: SparkSession, data_dir: str, daily_path: str) -> dict:
-    """Roll up the days of the loaded log whose daily run never succeeded."""
-    events, runs = (read_table(spark, data_dir, name) for name in ("action_log", "job_runs"))
-    return {"days": resume_daily(events, runs, daily_path)}
-
-
-def _catch_up(spark: SparkSession, data_dir: str, weekly_path: str) -> dict:
-    """Publish the weekly reports that the schedule skipped or failed."""
-    events, runs = (read_table(spark, data_dir, name) for name in ("action_log", "job_runs"))
-    return {"targets": catch_up_weekly(events, runs, weekly_path)}
-
-
-def _restate(spark: SparkSession, data_dir: str, daily_path: str, weekly_path: str) -> RestatementResult:
-    """Apply resent days to the daily store and rewrite the weekly reports that they feed."""
-    deliveries, resent = (read_table(spark, data_dir, name) for name in ("deliveries", "resent_log"))
-    return restate(deliveries, resent, daily_path, weekly_path)
-
-
-def _repair_legacy(spark: SparkSession, data_dir: str, daily_path: str) -> RepairResult:
-    """Move the older writer's mislabelled rollups into the daily store."""
-    return repair_legacy_counts(read_table(spark, data_dir, "legacy_counts"), daily_path)
-
-
-def _export_daily(spark: SparkSession, daily_path: str, export_dir: str, day: date) -> dict:
-    """Write one stored day as a sorted file YYYY-MM-DD.csv."""
-    return {"lines": export_report(daily_store(spark, daily_path).read([day]), export_dir, day).count()}
-
-
-def _export_weekly(spark: SparkSession, weekly_path: str, export_dir: str, target: date) -> dict:
-    """Write one stored weekly report as a sorted file YYYY-MM-DD.csv."""
-    return {"lines": export_report(weekly_store(spark, weekly_path).read([target]), export_dir, target).count()}
-
-
-def _export_log(spark: SparkSession, data_dir: str, export_dir: str) -> ExportResult:
-    """Write the loaded log as raw log files."""
-    return export_raw_log(read_table(spark, data_dir, "action_log"), export_dir)
-
-
-def _audit_logs(spark: SparkSession, input_dir: str, output: str) -> dict:
-    """Write the status of every raw log file and the place of every malformed line to a new folder."""
-    lines = find_dated_files(spark, input_dir).numbered_lines()
-    input_file_audit(lines).write.parquet(f"{output}/files")
-    dated_lines(malformed_lines(lines)).select(*schemas.QUARANTINED_LINES.names).write.parquet(f"{output}/lines")
-    return {"files": _tally(spark, f"{output}/files", "status"), "lines": _tally(spark, f"{output}/lines", "reason")}
-
-
-def _audit_rollups(spark: SparkSession, rollup_dir: str, output: str) -> dict:
-    """Write the status of every daily rollup file's header to a new folder."""
-    rollup_header_audit(find_dated_files(spark, rollup_dir).numbered_lines()).write.parquet(output)
-    return {"files": _tally(spark, output, "status")}
-
-
-def _audit_reports(spark: SparkSession, daily_path: str, weekly_path: str) -> dict:
-    """List the stored weekly reports that no longer agree with the daily store."""
-    return {"outdated": find_outdated_reports(spark, daily_path, weekly_path)}
-
-
-def _tally(spark: SparkSession, path: str, verdict: str) -> dict[str, int]:
-    return dict(sorted(spark.read.parquet(path).groupBy(verdict).count().collect()))
-
-
-def _generate(spark: SparkSession, output_dir: str, **shape) -> ExportResult:
-    """Write invented raw log files, for trials and load tests."""
-    return export_raw_log(synthetic_log(spark, **shape), output_dir)
-
-
-def _stream(spark: SparkSession, kind: str, input_dir: str, table_path: str, checkpoint: str, interval: str) -> dict:
-    """Keep a table current from a folder in which files arrive: raw logs for ingest, else Parquet."""
-    run = StreamRun(checkpoint, interval)
-    if kind == "ingest":
-        query = ingest_log_stream(spark, input_dir, table_path, run)
-    else:
-        start, schema = _STREAMS[kind]
-        query = start(stream_parquet(spark, input_dir, schema), table_path, run)
-    query.awaitTermination()
-    return {"table": table_path}
-
-
-def _query(spark: SparkSession, name: str, data_dir: str, output: str, on: date | None) -> dict:
-    """Run a named query on a folder of Parquet tables and write its result to a new folder."""
-    _QUERIES[name](spark, data_dir, *([on] if on else [])).write.parquet(output)
-    return {"rows": spark.read.parquet(output).count()}

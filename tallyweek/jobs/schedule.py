@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyweek.functions.dates import DateLike, dates_between, is_one_of, list_dates, parse_date, targets_fed_by
 from tallyweek.jobs.daily import DailyResult, run_daily, store_events, store_log_files
+from tallyweek.jobs.exports import export_report
 from tallyweek.jobs.weekly import WeeklyResult, rebuild_reports, run_weekly
 from tallyweek.operators.rollups import daily_rollup, weekly_rollups
 from tallyweek.operators.runs import DAILY, WEEKLY, successful_runs
@@ -39,15 +40,25 @@ class BackfillResult:
 
 
 def run_morning(
-    spark: SparkSession, input_dir: str, daily_path: str, weekly_path: str, logical_date: DateLike, retries: int = 1
+    spark: SparkSession,
+    input_dir: str,
+    daily_path: str,
+    weekly_path: str,
+    logical_date: DateLike,
+    export_dir: str | None = None,
+    retries: int = 1,
 ) -> MorningResult:
     """Roll up the day before the logical date, then publish the logical date's weekly report.
 
-    A failed stage is retried; if it still fails, its error is raised and no later stage runs.
+    With an ``export_dir`` the report is also written there as ``YYYY-MM-DD.csv``. A failed stage is
+    retried; if it still fails, its error is raised and no later stage runs.
     """
     today = parse_date(logical_date)
     daily = _attempt(DAILY, retries, lambda: run_daily(spark, input_dir, daily_path, today - timedelta(1)))
     weekly = _attempt(WEEKLY, retries, lambda: run_weekly(spark, daily_path, weekly_path, today))
+    if export_dir and weekly.rows:
+        report = weekly_store(spark, weekly_path).read([today])
+        _attempt("export", retries, lambda: export_report(report, export_dir, today))
     return MorningResult(daily, weekly)
 
 
@@ -77,7 +88,9 @@ def run_backfill(
     return BackfillResult(stored, reports.partitions, gaps, files.misnamed)
 
 
-def refresh_day(spark: SparkSession, input_dir: str, daily_path: str, weekly_path: str, day: DateLike) -> BackfillResult:
+def refresh_day(
+    spark: SparkSession, input_dir: str, daily_path: str, weekly_path: str, day: DateLike
+) -> BackfillResult:
     """Recount one day whose files came late or were corrected, and rewrite the seven reports that it feeds."""
     return run_backfill(spark, input_dir, daily_path, weekly_path, day, day)
 

@@ -82,7 +82,9 @@ def rolling_store(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, ROLLING_STORE, "target_date")
 
 
-def roll_forward(spark: SparkSession, daily_path: str, rolling_path: str, first: DateLike, last: DateLike) -> list[date]:
+def roll_forward(
+    spark: SparkSession, daily_path: str, rolling_path: str, first: DateLike, last: DateLike
+) -> list[date]:
     """Store the reports from ``first`` through ``last``, and return the targets that this run computed.
 
     Only the first is summed from a whole week; each later one reads the report before and two days.

@@ -87,7 +87,10 @@ def score_user_days(daily: DataFrame) -> DataFrame:
 def most_unusual_days(scored: DataFrame, places: int = 1_000) -> DataFrame:
     """The highest scores as a numbered worklist, each with the ``reason`` that contributes most."""
     order = (F.desc("score"), "day", "email")
-    reasons = (F.struct(F.col(f"{kind}_surprise").alias("size"), F.lit(kind).alias("kind")) for kind in ("volume", "mix", "weekday"))
+    reasons = (
+        F.struct(F.col(f"{kind}_surprise").alias("size"), F.lit(kind).alias("kind"))
+        for kind in ("volume", "mix", "weekday")
+    )
     return (
         scored.orderBy(*order)
         .limit(places)

@@ -1,5 +1,6 @@
 """Kinds of users, learned by k-means from their mix of creating, reading, updating and deleting."""
 
+import logging
 from collections.abc import Sequence
 from functools import reduce
 from operator import add
@@ -12,7 +13,10 @@ from pyspark.sql import functions as F
 from tallyweek.functions.counts import sum_counts, total_count
 from tallyweek.schemas import COUNT_COLUMNS, SEGMENT_CENTRES
 from tallyweek.sources.literals import literal_rows
-from tallyweek.storage.workspace import checkpoint
+from tallyweek.storage.filesystem import Location
+from tallyweek.storage.workspace import checkpoint, materialize
+
+log = logging.getLogger(__name__)
 
 Centres = Sequence[Sequence[float]]
 
@@ -27,6 +31,23 @@ _SETTLED = 0.002
 _MAX_PASSES = 200
 
 
+def segment_users(daily: DataFrame, centres_path: str) -> DataFrame:
+    """Each user's action mix and ``segment``.
+
+    The first call learns the centres and saves them. Later calls with that path reuse them, so that a
+    segment's number keeps its meaning.
+    """
+    spark, mix = daily.sparkSession, action_mix(daily)
+    if Location(spark, centres_path).exists():
+        return assign_segments(mix, load_centres(spark, centres_path))
+    mix = materialize(mix, "action-mix")
+    centres = fit_centres(mix)
+    if centres:
+        save_centres(spark, centres, centres_path)
+        log.info("Saved %d segment centres to %s", len(centres), centres_path)
+    return assign_segments(mix, centres)
+
+
 def action_mix(daily: DataFrame, min_events: int = MIN_EVENTS) -> DataFrame:
     """Each user's share of the four actions. Users with too few events to tell are left out."""
     return (

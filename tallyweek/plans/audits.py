@@ -1,8 +1,8 @@
-"""Audits of files, events and job runs."""
+"""Audits of files, events, deliveries and job runs."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyweek.operators import file_audits, quality, runs
+from tallyweek.operators import completeness, file_audits, quality, runs
 from tallyweek.plans import sql
 from tallyweek.schemas import QUARANTINED_LINES
 from tallyweek.sources.files import dated_lines
@@ -156,3 +156,70 @@ REPEATED_EVENTS_SQL = """
         min(day) as first_day, max(day) as last_day
     from action_log where dt is not null group by email, action, dt having count(*) > 1
 """
+
+
+def daily_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which stored days have far fewer users than their weekday usually has, and so are probably incomplete."""
+    return completeness.check_daily_volumes(read_table(spark, data_dir, "daily_counts"))
+
+
+DAILY_VOLUME_CHECK_SQL = f"""
+    with sizes as (select day, count(distinct email) as emails from daily_counts group by day)
+    select day, coalesce(found, 0) as emails, usual_emails,
+        case when found is null then 'missing' when usual_emails is null then 'unknown'
+            when found < 0.7::double * usual_emails then 'low' else 'ok' end as status
+    from (
+        select date as day, (select emails from sizes where sizes.day = date) as found,
+            (select median(emails) from sizes where date - sizes.day in (7, 14, 21, 28)) as usual_emails
+        from {sql.dates("min(day)", "max(day)", "sizes")}
+    )
+"""
+
+
+def delivery_size_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which resent days are empty or cut short, and so would lose data when they replace their day."""
+    inputs = (read_table(spark, data_dir, name) for name in ("action_log", "deliveries", "resent_log"))
+    return completeness.check_delivery_sizes(*inputs)
+
+
+DELIVERY_SIZE_CHECK_SQL = f"""
+    with sized as (
+        select *, (select count(*) from resent_log r where r.delivery_id = d.delivery_id) as events from deliveries d
+    )
+    select *, case when events = 0 then 'empty' when earlier_events = 0 then 'new_day'
+        when events < 0.8::double * earlier_events then 'cut_short' else 'ok' end as status
+    from (
+        select delivery_id, day, delivery_id in (select delivery_id from {sql.LATEST_DELIVERIES}) as in_force, events,
+            greatest(
+                (select count(*) from action_log where action_log.day = this.day),
+                (
+                    select max(events) from sized other where other.day = this.day
+                        and (other.received_at, other.delivery_id) < (this.received_at, this.delivery_id)
+                )
+            ) as earlier_events
+        from sized this
+    )
+"""
+
+
+def premature_weekly_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly runs that published before all their days had been rolled up, and the events they missed."""
+    job_runs, events = (read_table(spark, data_dir, name) for name in ("job_runs", "action_log"))
+    return completeness.premature_weekly_runs(job_runs, events)
+
+
+PREMATURE_WEEKLY_RUNS_SQL = f"""
+    select run_id, target_date,
+        string_agg(distinct day::text, ', ' order by day::text) filter (where missed) as missed_days,
+        count(*) filter (where missed) as missed_events, count(*) as week_events
+    from (
+        select run_id, target_date, day, not exists (
+            select 1 from job_runs daily where daily.job = 'daily' and daily.outcome = 'success'
+                and daily.date_arg = day::text and daily.started_at < weekly.started_at
+        ) as missed
+        from (select *, {sql.real_date("date_arg")} as target_date from job_runs) weekly
+        join action_log on day between target_date - 7 and target_date - 1
+        where job = 'weekly' and outcome = 'success'
+    )
+    group by run_id, target_date having bool_or(missed)
+"""

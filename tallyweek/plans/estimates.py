@@ -8,7 +8,7 @@ from tallyweek.models import anomalies, next_week, segments
 from tallyweek.operators import reports, sketches
 from tallyweek.plans.rollups import weekly_rollup_all_targets
 from tallyweek.sources.tables import read_table
-from tallyweek.storage.workspace import materialize, work_folder
+from tallyweek.storage.workspace import work_folder
 
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,10 +35,7 @@ def approx_heavy_emails(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def usage_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four learned kinds of users. Their centres are saved for assigning later users."""
-    mix = materialize(segments.action_mix(read_table(spark, data_dir, "daily_counts")), "action-mix")
-    centres = segments.fit_centres(mix)
-    segments.save_centres(spark, centres, work_folder(spark, "segment-centres"))
-    return segments.assign_segments(mix, centres)
+    return segments.segment_users(read_table(spark, data_dir, "daily_counts"), work_folder(spark, "segment-centres"))
 
 
 def lapse_prediction(spark: SparkSession, data_dir: str, cutoff: DateLike = "2024-09-03") -> DataFrame:

@@ -46,6 +46,9 @@ STATEMENTS = {
     audits.late_event_audit: audits.LATE_EVENT_AUDIT_SQL,
     audits.repeated_events: audits.REPEATED_EVENTS_SQL,
     audits.stored_day_reconciliation: audits.STORED_DAY_RECONCILIATION_SQL,
+    audits.daily_volume_check: audits.DAILY_VOLUME_CHECK_SQL,
+    audits.delivery_size_check: audits.DELIVERY_SIZE_CHECK_SQL,
+    audits.premature_weekly_runs: audits.PREMATURE_WEEKLY_RUNS_SQL,
     behaviour.user_sessions: behaviour.USER_SESSIONS_SQL,
     behaviour.action_transitions: behaviour.ACTION_TRANSITIONS_SQL,
     behaviour.crud_funnel: behaviour.CRUD_FUNNEL_SQL,
