@@ -62,7 +62,7 @@ def _parser() -> argparse.ArgumentParser:
     add("roll-forward", roll_forward, "daily_path", "rolling_path", dates=["first", "last"])
     add("resume", commands.resume, "data_dir", "daily_path")
     add("catch-up", commands.catch_up, "data_dir", "weekly_path")
-    add("restate", commands.restate_days, "data_dir", "daily_path", "weekly_path")
+    add("restate", commands.restate_days, "data_dir", "daily_path", "weekly_path", dates=["--since"])
     add("ingest", ingest_raw_logs, "input_dir", "events_path")
     add("import-rollups", import_rollup_files, "rollup_dir", "daily_path")
     add("repair-legacy", commands.repair_legacy, "data_dir", "daily_path")

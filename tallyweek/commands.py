@@ -8,6 +8,7 @@ from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyweek import schemas
 from tallyweek.functions.dates import DateLike
@@ -16,6 +17,7 @@ from tallyweek.jobs.imports import RepairResult, repair_legacy_counts
 from tallyweek.jobs.restatement import RestatementResult, restate
 from tallyweek.jobs.schedule import catch_up_weekly, resume_daily
 from tallyweek.jobs.summaries import store_user_sketches, upsert_lifetimes
+from tallyweek.jobs.weekly import find_outdated_reports
 from tallyweek.models.next_week import forecast_totals, predict_lapses
 from tallyweek.models.segments import segment_users
 from tallyweek.operators.file_audits import input_file_audit, rollup_header_audit
@@ -63,9 +65,16 @@ def catch_up(spark: SparkSession, data_dir: str, weekly_path: str) -> dict:
     return {"targets": catch_up_weekly(events, runs, weekly_path)}
 
 
-def restate_days(spark: SparkSession, data_dir: str, daily_path: str, weekly_path: str) -> RestatementResult:
-    """Apply resent days to the daily store and rewrite the weekly reports that they feed."""
+def restate_days(
+    spark: SparkSession, data_dir: str, daily_path: str, weekly_path: str, since: date | None
+) -> RestatementResult:
+    """Apply resent days to the daily store and rewrite the weekly reports that they feed.
+
+    With ``since``, only the deliveries received on or after that date are taken.
+    """
     deliveries, resent = (read_table(spark, data_dir, name) for name in ("deliveries", "resent_log"))
+    if since:
+        deliveries = deliveries.where(F.to_date("received_at") >= since)
     return restate(deliveries, resent, daily_path, weekly_path)
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tallyweek.functions.times import clock_micros
 from tallyweek.schemas import ACTIONS, COUNT_COLUMNS
 
-_WORD_BITS = 64
-_MAX_MASK_BITS = 8 * _WORD_BITS
+WORD_BITS = 64
+_MAX_MASK_BITS = 8 * WORD_BITS
 
 
 def is_listed() -> Column:
@@ -42,17 +42,17 @@ def count_actions() -> list[Column]:
     Conditional counts, unlike a filter or a pivot, keep a row of zeros for an email that has only
     unlisted actions and need just one shuffle.
     """
-    return [F.count_if(F.col("action") == name).alias(column) for name, column in zip(ACTIONS, COUNT_COLUMNS)]
+    return [F.expr(f"count_if(action = '{name}') as {column}") for name, column in zip(ACTIONS, COUNT_COLUMNS)]
 
 
 def sum_counts() -> list[Column]:
     """The four count columns, aggregated from rows that already hold counts."""
-    return [F.sum(column).alias(column) for column in COUNT_COLUMNS]
+    return [F.expr(f"sum({column}) as {column}") for column in COUNT_COLUMNS]
 
 
 def total_count() -> Column:
     """The sum of a row's four counts."""
-    return reduce(add, map(F.col, COUNT_COLUMNS))
+    return F.expr(" + ".join(COUNT_COLUMNS))
 
 
 def sum_if(condition: Column, value: Column) -> Column:
@@ -73,7 +73,7 @@ def count_distinct_offsets(offset: Column, span: int) -> Column:
     if span > _MAX_MASK_BITS:
         return F.count_distinct(F.when(offset.between(0, span - 1), offset))
     words = (
-        F.bit_or(F.when(offset.between(low, min(low + _WORD_BITS, span) - 1), bit(offset)).otherwise(0))
-        for low in range(0, span, _WORD_BITS)
+        F.bit_or(F.when(offset.between(low, min(low + WORD_BITS, span) - 1), bit(offset)).otherwise(0))
+        for low in range(0, span, WORD_BITS)
     )
     return reduce(add, map(F.bit_count, words)).cast("long")

@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 from tallyweek.functions.counts import count_actions
 from tallyweek.functions.dates import DateLike, list_dates, parse_date
 from tallyweek.operators.rollups import consolidate, daily_rollup
-from tallyweek.schemas import DAILY_COUNTS
 from tallyweek.sources.files import DatedFiles, find_dated_files
 from tallyweek.sources.raw_log import parse_log_lines
 from tallyweek.storage.stores import FRESH, STORED, daily_store, quarantine
 from tallyweek.storage.tables import PartitionedTable, Written
-from tallyweek.storage.workspace import materialize
+from tallyweek.storage.workspace import temporarily_materialized
 
 log = logging.getLogger(__name__)
 
@@ -47,44 +46,41 @@ def store_log_files(files: DatedFiles, daily: PartitionedTable) -> DailyResult:
     """Replace the days of these files. Malformed lines count like any other and are also quarantined."""
     if not files.days:
         return DailyResult([], 0, 0)
-    counts, malformed = count_log_lines(files.lines())
-    rejected = quarantine(daily).replace(malformed, files.days)
+    with temporarily_materialized(_tally(files.lines())) as tallies:
+        is_line = F.col("line").isNotNull()
+        rejected = quarantine(daily).replace(parse_log_lines(tallies.where(is_line)), files.days)
+        written = _replace_days(tallies.where(~is_line), FRESH, daily, files.days)
     if rejected.rows:
         log.warning("%d malformed lines kept in %s", rejected.rows, quarantine(daily).path)
-    written = _replace_days(counts, FRESH, daily, files.days)
     log.info("Stored %d daily rows for %s", written.rows, list_dates(files.days))
     return DailyResult(files.days, written.rows, rejected.rows)
 
 
-def count_log_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The daily rollup of raw log lines and the malformed ones among them, from a single read of the text.
+def store_events(events: DataFrame, daily: PartitionedTable, days: Iterable[date] = ()) -> Written:
+    """Count events and replace each of their days as a whole. Any of ``days`` without events is emptied."""
+    return _replace_days(daily_rollup(events), FRESH, daily, days)
+
+
+def store_counts(counts: DataFrame, daily: PartitionedTable, days: Iterable[date] = ()) -> Written:
+    """Take over existing daily counts in the same way, adding up rows of the same day and email."""
+    return _replace_days(consolidate(counts), STORED, daily, days)
+
+
+def _tally(lines: DataFrame) -> DataFrame:
+    """The daily rollup and, as further rows with a ``line``, the malformed lines, from a single read of the text.
 
     A malformed line enters the aggregate twice: once to be counted like any other, and once under a key
     of its own, which carries its text through.
     """
     roles = F.when(F.col("malformed"), F.lit([False, True])).otherwise(F.lit([False]))
-    own_key = (F.when(F.col("kept"), F.col(name)).alias(name) for name in ("number", "folder", "line"))
-    tallies = materialize(
+    own_key = (F.expr(f"if(carried, {name}, null) as {name}") for name in ("number", "folder", "line"))
+    return (
         parse_log_lines(lines)
-        .withColumn("kept", F.explode(roles))
+        .withColumn("carried", F.explode(roles))
         .withColumn("number", F.monotonically_increasing_id())
         .groupBy("day", "email", *own_key)
-        .agg(*count_actions()),
-        "counted-lines",
+        .agg(*count_actions())
     )
-    kept = F.col("number").isNotNull()
-    malformed = parse_log_lines(tallies.where(kept).select("folder", "day", "line"))
-    return tallies.where(~kept).select(*DAILY_COUNTS.names), malformed
-
-
-def store_events(events: DataFrame, daily: PartitionedTable, days: Iterable[date] = ()) -> Written:
-    """Count events and replace each of their days as a whole. Any of ``days`` without events is emptied."""
-    return _replace_days(daily_rollup(events), FRESH, daily, days)
-
-
-def store_counts(counts: DataFrame, daily: PartitionedTable, days: Iterable[date] = ()) -> Written:
-    """Take over existing daily counts in the same way, adding up rows of the same day and email."""
-    return _replace_days(consolidate(counts), STORED, daily, days)
 
 
 def _replace_days(counts: DataFrame, origin: str, daily: PartitionedTable, days: Iterable[date]) -> Written:

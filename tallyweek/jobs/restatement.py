@@ -44,7 +44,8 @@ def apply_deliveries(deliveries: DataFrame, resent: DataFrame, daily_path: str)
     days = sorted(winner["day"] for winner in winners)
     if days:
         ledger.append(winners)
-        events = events_in_force(resent, literal_rows(spark, DELIVERIES, winners))
+        needed = resent.where(F.col("delivery_id").isin([winner["delivery_id"] for winner in winners]))
+        events = events_in_force(needed, literal_rows(spark, DELIVERIES, winners))
         written = daily.replace(delivery_rollup(events).withColumn("origin", F.lit(RESENT)), days)
         log.info("Replaced %s; emptied %s", list_dates(written.partitions), list_dates(written.emptied))
     return days

@@ -102,8 +102,8 @@ def load_centres(spark: SparkSession, path: str) -> Centres:
 
 def _nearest(centres: Centres) -> Column:
     def distance(centre: Sequence[float]) -> Column:
-        gaps = (F.col(share) - value for share, value in zip(SHARES, centre))
-        return reduce(add, (gap * gap for gap in gaps))
+        gaps = (f"({share} - double({value!r}))" for share, value in zip(SHARES, centre))
+        return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
 
     distances = F.array(*map(distance, centres))
     return F.array_position(distances, F.array_min(distances)) - 1

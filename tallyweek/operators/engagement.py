@@ -8,10 +8,10 @@ the calendar bounds them.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyweek.functions.counts import count_distinct_offsets, sum_counts, sum_if
+from tallyweek.functions.counts import WORD_BITS, bit, count_distinct_offsets, sum_counts, sum_if
 from tallyweek.functions.dates import WEEK_DAYS, calendar_sized, is_one_of, week_start
 from tallyweek.functions.times import divide_whole
 from tallyweek.operators.coverage import data_days, report_dates
@@ -144,8 +144,25 @@ def combine_lifetimes(lifetimes: DataFrame) -> DataFrame:
 
 
 def _active_days(daily: DataFrame) -> DataFrame:
-    return daily.where(F.col("email").isNotNull()).select("email", "day").distinct()
+    """Each user's distinct days, gathered by email."""
+    return _distinct_per_user(daily, F.unix_date("day")).select("email", F.date_from_unix_date("number").alias("day"))
 
 
 def _active_weeks(daily: DataFrame) -> DataFrame:
-    return daily.where(F.col("email").isNotNull()).select("email", week_start("day").alias("week")).distinct()
+    """The Mondays of each user's distinct weeks, gathered by email."""
+    first_monday = F.lit(date(1970, 1, 5))
+    weeks = _distinct_per_user(daily, F.floor(F.datediff("day", first_monday) / WEEK_DAYS).cast("int"))
+    return weeks.select("email", F.date_add(first_monday, WEEK_DAYS * F.col("number")).alias("week"))
+
+
+def _distinct_per_user(daily: DataFrame, number: Column) -> DataFrame:
+    """The distinct ``email, number``. They travel as bit masks, 64 neighbouring numbers to a row."""
+    return (
+        daily.where(F.col("email").isNotNull())
+        .groupBy("email", (number - F.pmod(number, F.lit(WORD_BITS))).alias("base"))
+        .agg(F.bit_or(bit(number)).alias("mask"))
+        .repartition("email")
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(WORD_BITS - 1))))
+        .where(F.bit_get("mask", "offset") == 1)
+        .select("email", (F.col("base") + F.col("offset")).alias("number"))
+    )

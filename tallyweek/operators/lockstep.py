@@ -16,15 +16,17 @@ from pyspark.sql import functions as F
 from tallyweek.functions.counts import bit
 from tallyweek.functions.times import SECOND, divide_whole, slice_start
 from tallyweek.operators.components import connected_components
+from tallyweek.operators.skew import busiest_keys, salted_join
 from tallyweek.storage.workspace import materialize
 
 MIN_COMMON_MOMENTS = 5
+PATTERNS_PER_TASK = 200
 
 # Equal sizes and equal 128-bit fingerprints of the shared moments make two accounts interchangeable.
 _PATTERN = ["size", "shared", "fingerprint_1", "fingerprint_2"]
 
 
-def lockstep_groups(events: DataFrame) -> DataFrame:
+def lockstep_groups(events: DataFrame, patterns_per_task: int = PATTERNS_PER_TASK) -> DataFrame:
     """Every linked email with its direct ``links``, and the smallest email and size of its whole group."""
     moments = _moments(events)
     accounts = materialize(_linkable_accounts(moments), "lockstep-accounts")
@@ -40,7 +42,8 @@ def lockstep_groups(events: DataFrame) -> DataFrame:
         .select("node", "size", "shared", "moment", "crowd"),
         "lockstep-pattern-moments",
     )
-    links = materialize(_confirm(_candidates(pattern_moments), pattern_moments), "lockstep-links")
+    candidates = _candidates(pattern_moments, patterns_per_task)
+    links = materialize(_confirm(candidates, pattern_moments), "lockstep-links")
 
     neighbours = (
         links.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "other"))
@@ -118,21 +121,25 @@ def _signatures(pattern_moments: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list("moment")).alias("members"))
         .select("*", F.posexplode("members").alias("index", "second"))
         .withColumn("first", F.explode(F.slice("members", 1, F.col("index"))))
-        .select("node", "size", "shared", "own", "classes", "first", "second")
+        .select(F.xxhash64("classes", "first", "second").alias("signature"), "node", "size", "shared", "own")
     )
 
 
-def _candidates(pattern_moments: DataFrame) -> DataFrame:
-    """``a, b, needed`` for the patterns with a signature in common; ``a`` is the larger."""
-    signatures = _signatures(pattern_moments)
-    a, b = (F.struct(f"{side}.size", f"{side}.node") for side in "ab")
-    needed = _needed(F.col("a.size"))
+def _candidates(pattern_moments: DataFrame, patterns_per_task: int) -> DataFrame:
+    """``a, b, needed`` for the patterns with a signature in common; ``a`` is the larger.
+
+    Many patterns share a signature where a script varies from account to account. Exact link counts need
+    them compared, so such a signature is spread over many tasks.
+    """
+    signatures = materialize(_signatures(pattern_moments), "lockstep-signatures")
+    sizes = signatures.groupBy("signature").agg(F.count("*").alias("rows"))
+    larger = signatures.where("own").select("signature", "node", "size").toDF("signature", "a", "size_a")
+    smaller = signatures.drop("own").toDF("signature", "b", "size_b", "shared_b")
     return (
-        signatures.where("own")
-        .alias("a")
-        .join(signatures.alias("b"), ["classes", "first", "second"])
-        .where((a > b) & (F.col("b.shared") >= needed))
-        .select(F.col("a.node").alias("a"), F.col("b.node").alias("b"), needed.alias("needed"))
+        salted_join(larger, smaller, "signature", busiest_keys(sizes, "signature", patterns_per_task))
+        .withColumn("needed", _needed(F.col("size_a")))
+        .where((F.array("size_a", "a") > F.array("size_b", "b")) & (F.col("shared_b") >= F.col("needed")))
+        .select("a", "b", "needed")
         .distinct()
     )
 

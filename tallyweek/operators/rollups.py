@@ -62,8 +62,9 @@ def deduplicated_daily_rollup(events: DataFrame) -> DataFrame:
 
 def as_counts(events: DataFrame, weight: Column | int = 1) -> DataFrame:
     """Each event as a daily row of its own, for operators that add such rows up anyway."""
-    counts = (F.when(F.col("action") == action, weight).otherwise(0).cast("long") for action in ACTIONS)
-    return events.select("day", "email", *(count.alias(column) for count, column in zip(counts, COUNT_COLUMNS)))
+    action, zero = F.col("action"), F.lit(0).cast("long")
+    counts = (F.when(action == name, weight).otherwise(zero) for name in ACTIONS)
+    return events.select("day", "email", *counts).toDF(*DAILY_COUNTS.names)
 
 
 def consolidate(daily: DataFrame) -> DataFrame:

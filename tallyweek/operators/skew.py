@@ -1,4 +1,4 @@
-"""Special handling for the few accounts that cause much of the traffic."""
+"""Special handling for the few keys, such as service accounts, that hold much of the data."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +19,8 @@ def busiest_keys(sizes: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK)
     return busiest.select(key, F.least(F.ceil(rows / rows_per_task), F.lit(MAX_SALTS)).cast("int").alias("salts"))
 
 
-def salted_join(rows: DataFrame, per_key: DataFrame, key: str, busy: DataFrame) -> DataFrame:
-    """Inner join in which a busy key's rows are spread over its salts and its partner is copied to each."""
+def salted_join(rows: DataFrame, partners: DataFrame, key: str, busy: DataFrame) -> DataFrame:
+    """Inner join in which a busy key's rows are spread over its salts and its partners are copied to each."""
 
     def with_salts(side: DataFrame) -> DataFrame:
         return side.join(F.broadcast(busy), key, "left").fillna({"salts": 1})
@@ -28,5 +28,5 @@ def salted_join(rows: DataFrame, per_key: DataFrame, key: str, busy: DataFrame)
     # The input partition takes part in the hash so that identical rows are spread as well.
     spread = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.col("salts"))
     left = with_salts(rows).withColumn("salt", spread).drop("salts")
-    right = with_salts(per_key).withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+    right = with_salts(partners).withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
     return left.join(right.drop("salts"), [key, "salt"]).drop("salt")

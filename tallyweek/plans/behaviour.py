@@ -53,7 +53,8 @@ CRUD_FUNNEL_SQL = f"""
         select *, (select min(dt) from action_log where email = who and action = 'READ' and dt > created_at) as read_at
         from created
     ), updated as (
-        select *, (select min(dt) from action_log where email = who and action = 'UPDATE' and dt > read_at) as updated_at
+        select *,
+            (select min(dt) from action_log where email = who and action = 'UPDATE' and dt > read_at) as updated_at
         from seen
     ), deleted as (
         select *, (select min(dt) from action_log where email = who and action = 'DELETE' and dt > updated_at)
@@ -91,7 +92,8 @@ def delete_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DELETE_BURSTS_SQL = f"""
-    select email, min(dt) as first_alert_at, max(deletes) as peak_deletes, first(dt order by deletes desc, dt) as peak_at
+    select email, min(dt) as first_alert_at, max(deletes) as peak_deletes,
+        first(dt order by deletes desc, dt) as peak_at
     from (
         select email, dt, count(*) over (
             partition by email order by epoch_us(dt) range between 599999999 preceding and current row

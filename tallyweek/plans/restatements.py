@@ -61,7 +61,8 @@ RESTATEMENT_DIFF_SQL = f"""
         new as (select day, email, {sql.COUNTED} from {_CORRECTED_LOG} group by day, email)
     select * from (
         select coalesce(old.day, new.day) as day, coalesce(old.email, new.email) as email,
-            case when old.day is null then 'added' when new.day is null then 'removed' else 'changed' end as change_type,
+            case when old.day is null then 'added' when new.day is null then 'removed'
+                else 'changed' end as change_type,
             coalesce(new.create_count, 0) - coalesce(old.create_count, 0) as create_delta,
             coalesce(new.read_count, 0) - coalesce(old.read_count, 0) as read_delta,
             coalesce(new.update_count, 0) - coalesce(old.update_count, 0) as update_delta,

@@ -60,7 +60,8 @@ def deduplicated_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DEDUPLICATED_DAILY_ROLLUP_SQL = f"""
     select day, email, {sql.COUNTED} from (
-        select * from action_log qualify dt is null or row_number() over (partition by email, action, dt order by day) = 1
+        select * from action_log
+        qualify dt is null or row_number() over (partition by email, action, dt order by day) = 1
     )
     group by day, email
 """

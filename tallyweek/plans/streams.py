@@ -49,7 +49,7 @@ def stream_distinct_hourly_counts(spark: SparkSession, data_dir: str) -> DataFra
     """Distinct events per clock hour and action, from a stream that may repeat them."""
     path, run = _new_run(spark)
     activity.keep_distinct_hourly_counts(stream_table(spark, data_dir, "action_log"), path, run).awaitTermination()
-    return activity.hourly_store(spark, path).read().drop("event_day")
+    return activity.hourly_store(spark, path).read().drop("month")
 
 
 DISTINCT_HOURLY_COUNTS_SQL = f"""
@@ -77,7 +77,8 @@ def stream_latest_action(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LATEST_ACTIONS_SQL = f"""
-    select email, max(dt) as last_dt, last(action order by dt, {sql.ACTION_ORDER}) as last_action, count(*) as event_count
+    select email, max(dt) as last_dt, last(action order by dt, {sql.ACTION_ORDER}) as last_action,
+        count(*) as event_count
     from action_log where email is not null and dt is not null and action in {sql.LISTED} group by email
 """
 

@@ -75,7 +75,7 @@ LATEST_ACTION_STORE = StructType(
 SESSION_STORE = StructType(
     _required(email=_TEXT, session_start=_TIME, session_end=_TIME, event_count=_LONG, end_day=_DATE)
 )
-HOURLY_STORE = StructType(_required(hour_start=_TIME, action=_TEXT, n=_LONG, event_day=_DATE))
+HOURLY_STORE = StructType(_required(hour_start=_TIME, action=_TEXT, n=_LONG, month=_DATE))
 CLOSED_DAY_STORE = StructType(_required(event_day=_DATE) + _EMAIL + _COUNTS)
 SKETCH_STORE = StructType(_DAY + _required(sketch=BinaryType()))
 SEGMENT_CENTRES = StructType(

@@ -69,6 +69,8 @@ def _write_single_file(lines: DataFrame, folder: Location, name: str) -> None:
     with folder.staging_folder() as staging:
         lines.write.mode("append").text(staging.path, compression="none")
         numbered = sorted((int(match[1]), part) for part in staging.children() if (match := _PART_NAME.match(part)))
-        whole = staging / name
-        whole.assemble([staging / part for _, part in numbered])
+        whole, *rest = parts = [staging / part for _, part in numbered]
+        if rest:
+            whole = staging / name
+            whole.assemble(parts)
         whole.publish_as(folder / name)

@@ -58,7 +58,7 @@ class PartitionedTable:
             return literal_rows(self.spark, self.schema, [])
         paths = [self.path] if partitions is None else list(map(self._folder, found))
         rows = self.spark.read.load(paths, self.file_format, self.schema, basePath=self.path, **self.options)
-        return rows.select(*self.schema.names)
+        return rows.selectExpr(*self.schema.names)
 
     def present(self, partitions: Iterable[Partition] | None = None) -> list[Partition]:
         """Those of the given partitions, or of all, that hold rows."""
@@ -71,10 +71,8 @@ class PartitionedTable:
         rows into files of a sensible size and splits large partitions over many tasks. It costs a shuffle,
         so turn it off where each task holds the rows of one partition anyway.
         """
-        absent = {
-            field.name: F.lit(None) for field in self.schema if field.nullable and field.name not in rows.columns
-        }
-        rows = rows.withColumns(absent).select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        given = [field.name for field in self.schema if not field.nullable or field.name in rows.columns]
+        rows = rows.selectExpr(*given).to(self.schema.toNullable())
         if regroup:
             rows = rows.hint("rebalance", self.key)
         seen = Observation()

@@ -1,10 +1,14 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive executors."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyweek.storage.filesystem import Location
+
 _SETTING = "spark.checkpoint.dir"
 
 
@@ -32,12 +36,23 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     Besides cutting the lineage, this tells Spark the frame's true size: a join broadcasts it only if
     it is small, and otherwise is free to split skewed partitions.
     """
-    path = work_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written_to(rows, work_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def temporarily_materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for a job that is done with the frame when the block ends. Its files go then."""
+    spark = rows.sparkSession
+    with Location(spark, shared_folder(spark)).staging_folder() as folder:
+        yield _written_to(rows, f"{folder.path}/rows")
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute a frame once, keeping its partitions and the order of its rows."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def _written_to(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -20,20 +20,24 @@ from tallyweek.schemas import (
 )
 from tallyweek.storage.tables import BatchLog, PartitionedTable, distinct_partitions
 from tallyweek.storage.upserts import email_bucket
+from tallyweek.storage.workspace import temporarily_materialized
 from tallyweek.streaming.batches import StreamRun
 
 _EVENT = ("email", "action", "dt")
 
 
 def hourly_store(spark: SparkSession, path: str) -> PartitionedTable:
-    return PartitionedTable(spark, path, HOURLY_STORE, "event_day")
+    """One row per clock hour and action. That is so few that a partition holds a whole month."""
+    return PartitionedTable(spark, path, HOURLY_STORE, "month")
 
 
 def session_store(spark: SparkSession, path: str) -> PartitionedTable:
+    """One row per session, by the day it ends on."""
     return PartitionedTable(spark, path, SESSION_STORE, "end_day")
 
 
 def latest_action_store(spark: SparkSession, path: str) -> PartitionedTable:
+    """One row per email."""
     return PartitionedTable(spark, path, LATEST_ACTION_STORE, "bucket")
 
 
@@ -47,17 +51,14 @@ def keep_distinct_hourly_counts(events: DataFrame, hourly_path: str, run: Stream
     seen = BatchLog(events.sparkSession, f"{run.checkpoint}/seen", with_batch_id(SEEN_EVENTS), "event_day")
 
     def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("event_day", "hour_start", "action").agg(F.sum("n").alias("n"))
+        return rows.groupBy("month", "hour_start", "action").agg(F.sum("n").alias("n"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        new = batch.distinct()
-        if seen.folders():
-            earlier = seen.read(distinct_partitions(batch, "event_day")).where(F.col("batch_id") < batch_id)
-            new = new.join(earlier, [new[column].eqNullSafe(earlier[column]) for column in _EVENT], "left_anti")
         counts = (
-            seen.read_batch(batch_id, seen.append(new, batch_id).partitions)
-            .groupBy("event_day", slice_start("dt", HOUR).alias("hour_start"), "action")
+            _record_unseen(batch, batch_id, seen)
+            .groupBy(slice_start("dt", HOUR).alias("hour_start"), "action")
             .agg(F.count("*").alias("n"))
+            .withColumn("month", F.trunc(F.to_date("hour_start"), "month"))
         )
         run.upsert(hourly, counts, combine, batch_id)
 
@@ -109,6 +110,25 @@ def keep_latest_actions(events: DataFrame, latest_path: str, run: StreamRun) ->
     return run.start(singles, on_batch)
 
 
+def _record_unseen(batch: DataFrame, batch_id: int, seen: BatchLog) -> DataFrame:
+    """Append the events that no earlier batch had to ``seen``, and return them.
+
+    A few stragglers can touch many old days. Those days are narrowed to the batch's event times while
+    they are scanned, so that they need not be shuffled whole.
+    """
+    new = batch.distinct()
+    if not seen.folders():
+        return seen.read_batch(batch_id, seen.append(new, batch_id).partitions)
+    with temporarily_materialized(batch.select("event_day", "dt").distinct()) as times:
+        earlier = (
+            seen.read(distinct_partitions(times, "event_day"))
+            .where(F.col("batch_id") < batch_id)
+            .join(times, "dt", "left_semi")
+        )
+        new = new.join(earlier, [new[column].eqNullSafe(earlier[column]) for column in _EVENT], "left_anti")
+        return seen.read_batch(batch_id, seen.append(new, batch_id).partitions)
+
+
 def _days_within_reach(sessions: PartitionedTable, new: DataFrame, max_pause: int) -> set[date]:
     """The end days of the new sessions, and of stored ones that run on a date which a new one comes close to."""
     pause = seconds(max_pause)

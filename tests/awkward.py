@@ -15,7 +15,8 @@ PLAIN_EMAILS = [f"user{number}@plain.test" for number in range(14)]
 ONE_LINE_EMAILS = [
     *PLAIN_EMAILS,
     *["", " ", "NA", "#hash@x.test", "USER1@Plain.Test", " user1@plain.test ", "no-at", "@x.test", "a@", "a@b@C.test"],
-    *["\u00e9@x.test", "e\u0301@x.test", "\u00c9@\u00d6.test", "\uff5e@x.test", "\U0001f600@x.test", "\ttab@x.test", "nbsp@x.test\u00a0"],
+    *["\u00e9@x.test", "e\u0301@x.test", "\u00c9@\u00d6.test", "\uff5e@x.test", "\U0001f600@x.test"],
+    *["\ttab@x.test", "nbsp@x.test\u00a0"],
     *['say "hi"@x.test', '"quoted"', "comma,jr@x.test", "back\\slash@x.test", "long" * 600 + "@x.test"],
 ]
 EMAILS = [*ONE_LINE_EMAILS, None, "line\nbreak@x.test", "return\r@x.test", "ends@x.test\n"]
@@ -54,10 +55,11 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
     random_ = random.Random(seed)
     deliveries = _deliveries()
     log_days = _days("2024-09-10", 16, without=["2024-09-17"])
+    stored_days = _days("2024-07-13", 3) + _days("2024-08-18", 24, without=["2024-09-07"])
     tables = {
         "action_log": _action_log(random_, log_days),
         "deliveries": deliveries,
-        "daily_counts": _counts(random_, _days("2024-07-13", 3) + _days("2024-08-18", 24, without=["2024-09-07"]), 1_100),
+        "daily_counts": _counts(random_, stored_days, 1_100),
         "legacy_counts": _legacy_counts(random_),
         "log_lines": _log_lines(random_),
         "rollup_lines": _rollup_lines(random_),
@@ -93,10 +95,12 @@ def _action_log(random_: random.Random, days: list[date]) -> list[tuple]:
             events.append((email, random_.choice(ANY_ACTIONS), when, file_day))
     for number, (deletes, step) in enumerate([(19, 1), (20, 0), (21, 30), (40, 31), (25, 32), (90, 7.5)]):
         start = at("2024-09-12 23:55:00")
-        events += [(f"burst{number}@x.test", "DELETE", start + timedelta(seconds=step * n), days[2]) for n in range(deletes)]
+        moments = [start + timedelta(seconds=step * n) for n in range(deletes)]
+        events += [(f"burst{number}@x.test", "DELETE", when, days[2]) for when in moments]
     for number in range(12):
         moments = [at("2024-09-13 08:00:00") + timedelta(hours=n) for n in range(number * 4, number * 4 + 9)]
-        events += [(f"script{number}@x.test", "DELETE", when + timedelta(seconds=random_.random()), days[3]) for when in moments]
+        moments = [when + timedelta(seconds=random_.random()) for when in moments]
+        events += [(f"script{number}@x.test", "DELETE", when, days[3]) for when in moments]
     repeats = random_.choices(events, k=200)
     return events + repeats[:120] + [(*event[:3], random_.choice(days)) for event in repeats[120:]]
 
@@ -133,7 +137,8 @@ def _counts(random_: random.Random, days: list[date], size: int) -> list[tuple]:
         (random_.choice(days), random_.choice(random_.choice([EMAILS] * 5 + [rare])), *random_.choices(values, k=4))
         for _ in range(size)
     ]
-    return [*counts, *counts[:40], (days[-3], "service@x.test", 1, 3 * 10**12, 0, 5), (day("2024-07-01"), None, 0, 0, 0, 0)]
+    extremes = [(days[-3], "service@x.test", 1, 3 * 10**12, 0, 5), (day("2024-07-01"), None, 0, 0, 0, 0)]
+    return counts + counts[:40] + extremes
 
 
 def _legacy_counts(random_: random.Random) -> list[tuple]:
@@ -162,7 +167,8 @@ def _log_lines(random_: random.Random) -> list[tuple]:
 
 
 def _rollup_lines(random_: random.Random) -> list[tuple]:
-    counts = ["0", "1", "2", "007", "999999999999"] * 20 + ["", "-1", "+1", "1.0", " 1", "NaN", "1" * 13, "9" * 25, "\u0663"]
+    counts = ["0", "1", "2", "007", "999999999999"] * 20
+    counts += ["", "-1", "+1", "1.0", " 1", "NaN", "1" * 13, "9" * 25, "\u0663"]
 
     def line(header: str) -> str:
         fields = (random_.choice(ONE_LINE_EMAILS if name == "email" else counts) for name in header.split(","))
@@ -188,7 +194,8 @@ def _numbered(files: dict[tuple[str, str], list[str]]) -> list[tuple]:
 
 def _job_runs(random_: random.Random, deliveries: list[tuple]) -> list[tuple]:
     dates = [str(each) for each in _days("2024-09-08", 22)]
-    bad = [None, "", "2024-09-14 ", "2024-09-15\n", "2024-9-16", "2024-09-31", "20240918", "2024-09-19T00", "0000-01-01"]
+    bad = [None, "", "2024-09-14 ", "2024-09-15\n", "2024-9-16", "2024-09-31"]
+    bad += ["20240918", "2024-09-19T00", "0000-01-01"]
     times = [received + timedelta(seconds=shift) for *_, received in deliveries for shift in (-1, 0, 1)]
     return [
         (

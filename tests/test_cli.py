@@ -2,12 +2,16 @@
 
 import csv
 import json
+from pathlib import Path
 
 import pytest
 
 from tallyweek.cli import main
+from tallyweek.jobs.daily import store_counts
 from tallyweek.schemas import COUNT_COLUMNS, ROLLUP_FILE_HEADER
-from tests.support import write_files
+from tallyweek.sources.tables import TABLES, read_table
+from tallyweek.storage.stores import daily_store
+from tests.support import at, data_files, day, write_files, write_parquet
 
 
 @pytest.fixture
@@ -19,6 +23,13 @@ def tallyweek(spark, capsys):
     return run
 
 
+@pytest.fixture(scope="module")
+def stored_days(spark, tmp_path_factory, awkward_dir) -> str:
+    store = daily_store(spark, str(tmp_path_factory.mktemp("daily")))
+    store_counts(read_table(spark, awkward_dir, "daily_counts"), store)
+    return store.path
+
+
 def test_from_generated_logs_to_an_exported_report(tallyweek, tmp_path):
     logs, daily, weekly, files = (tmp_path / name for name in ("logs", "daily", "weekly", "files"))
     assert tallyweek("generate", logs, "2024-09-10", "--days", 2, "--events-per-day", 300)["lines"] == 600
@@ -31,6 +42,40 @@ def test_from_generated_logs_to_an_exported_report(tallyweek, tmp_path):
         assert sum(int(record[column]) for record in csv.DictReader(file) for column in COUNT_COLUMNS) == 600
 
 
+def test_a_backfill_is_kept_up_and_its_days_travel_through_csv(tallyweek, tmp_path):
+    logs = write_files(tmp_path / "logs", {"2024-09-10.csv": "a,READ,", "2024-09-11.csv": "b,READ,"})
+    daily, weekly, files = (tmp_path / name for name in ("daily", "weekly", "files"))
+    assert tallyweek("backfill", logs, daily, weekly, "--last", "2024-09-10")["daily"]["days"] == ["2024-09-10"]
+    assert tallyweek("refresh", logs, daily, weekly, "2024-09-11")["targets"][-1] == "2024-09-18"
+    assert tallyweek("audit-reports", daily, weekly) == {"outdated": []}
+    assert tallyweek("weekly", daily, weekly, "2024-09-12")["rows"] == 2
+    assert tallyweek("roll-forward", daily, tmp_path / "rolling", "2024-09-12", "2024-09-12") == ["2024-09-12"]
+    assert tallyweek("ingest", logs, tmp_path / "events")["rows"] == 2
+
+    assert tallyweek("export-daily", daily, files, "2024-09-11") == {"lines": 2}
+    assert tallyweek("import-rollups", files, tmp_path / "imported")["days"] == ["2024-09-11"]
+    assert tallyweek("weekly-from-files", files, weekly, "2024-09-12")["rows"] == 1
+
+
+def test_the_jobs_that_start_from_loaded_tables(tallyweek, tmp_path):
+    data, daily, weekly = (tmp_path / name for name in ("data", "daily", "weekly"))
+    first, second = day("2024-09-10"), day("2024-09-20")
+    tables = {
+        "action_log": [("a", "READ", None, first)],
+        "deliveries": [(1, first, at("2024-09-21 23:59:59")), (2, second, at("2024-09-22 00:00:00"))],
+        "resent_log": [(2, "b", "READ", None)],
+        "legacy_counts": [(day("2024-05-20"), "c", 1, 2, 3, 4)],
+        "job_runs": [],
+    }
+    for name, values in tables.items():
+        write_parquet(data / f"{name}.parquet", TABLES[name], values)
+    assert tallyweek("resume", data, daily) == {"days": ["2024-09-10"]}
+    assert tallyweek("catch-up", data, weekly) == {"targets": ["2024-09-11"]}
+    assert tallyweek("restate", data, daily, weekly, "--since", "2024-09-22")["replaced_days"] == ["2024-09-20"]
+    assert tallyweek("repair-legacy", data, daily)["repaired_days"] == ["2024-05-20"]
+    assert tallyweek("export-log", data, tmp_path / "logs")["lines"] == 1
+
+
 def test_audits_tally_their_verdicts(tallyweek, tmp_path):
     # The corrupt line is made up for the test.
     logs = write_files(tmp_path / "logs", {"2024-09-10.csv": "a,READ,\nb", "2024-09-12.csv": "", "notes.txt": "hello"})
@@ -46,11 +91,32 @@ def test_a_named_query_takes_a_date(tallyweek, tmp_path, awkward_dir):
     assert tallyweek("query", "missing_days", awkward_dir, tmp_path / "out", "--date", "2024-09-10") == {"rows": 1}
 
 
-def test_a_stream_ends_once_it_has_caught_up(spark, tallyweek, tmp_path, awkward_dir):
-    tallyweek("stream", "latest-action", f"{awkward_dir}/action_log.parquet", tmp_path / "table", tmp_path / "checkpoint")
+@pytest.mark.parametrize(("kind", "source"), [("latest-action", "action_log.parquet"), ("deliveries", "")])
+def test_a_stream_ends_once_it_has_caught_up(spark, tallyweek, tmp_path, awkward_dir, kind, source):
+    tallyweek("stream", kind, Path(awkward_dir, source), tmp_path / "table", tmp_path / "checkpoint")
     assert not spark.read.parquet(str(tmp_path / "table")).isEmpty()
 
 
+def test_summaries_follow_the_daily_store(tallyweek, tmp_path, stored_days):
+    assert "2024-09-10" in tallyweek("update-lifetimes", stored_days, tmp_path / "lifetimes")["days"]
+    assert tallyweek("update-lifetimes", stored_days, tmp_path / "lifetimes") == {"days": []}
+    sketched = tallyweek("update-sketches", stored_days, tmp_path / "sketches", "--day", "2024-09-10")
+    assert sketched == {"days": ["2024-09-10"]}
+
+
+def test_segments_are_learned_once_and_then_reused(tallyweek, tmp_path, stored_days):
+    first = tallyweek("segment", stored_days, tmp_path / "centres", tmp_path / "first")
+    centres = data_files(tmp_path / "centres")
+    assert set(first["users"]) == {"0", "1", "2", "3"}
+    assert tallyweek("segment", stored_days, tmp_path / "centres", tmp_path / "second") == first
+    assert data_files(tmp_path / "centres") == centres
+
+
+def test_a_prediction_reports_its_error_beside_the_baseline(tallyweek, tmp_path, stored_days):
+    errors = tallyweek("predict", "totals", stored_days, tmp_path / "forecast", "2024-09-03")
+    assert min(errors["model_error"], errors["baseline_error"]) > 0
+
+
 @pytest.mark.parametrize(
     "arguments",
     [
@@ -58,6 +124,7 @@ def test_a_stream_ends_once_it_has_caught_up(spark, tallyweek, tmp_path, awkward
         ["weekly", "daily", "weekly"],
         ["generate", "logs", "2024-09-10", "--emails", "0"],
         ["query", "daily_rollup", "data", "out", "--date", "2024-09-10"],
+        ["query", "events_weekly_job", "data", "out", "--date", "2024-09-10"],
     ],
 )
 def test_a_bad_argument_exits_with_status_two(arguments):

@@ -44,7 +44,8 @@ def test_malformed_lines_count_and_are_kept_with_their_reason(run, store, caplog
     result = run({"east/2024-09-10.csv": "\n".join([*malformed, "b,READ", "d,READ,2024-09-10 00:00:00"])})
     assert result.malformed_lines == 4
     assert "4 malformed lines" in caplog.text
-    assert rows(store.read(), "email", "create_count", "read_count") == [("a", 1, 0), ("b", 0, 2), ("c", 0, 1), ("d", 0, 1)]
+    counted = [("a", 1, 0), ("b", 0, 2), ("c", 0, 1), ("d", 0, 1)]
+    assert rows(store.read(), "email", "create_count", "read_count") == counted
     kept = sorted(("east", line, reason) for line, reason in [*malformed.items(), ("b,READ", "too_few_fields")])
     assert rows(quarantine(store).read(), "folder", "line", "reason") == kept
 
@@ -80,3 +81,10 @@ def test_a_bad_date_is_refused(run):
 def test_an_input_folder_that_does_not_exist_is_an_error(spark, tmp_path, store):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         run_daily(spark, str(tmp_path / "nowhere"), store.path, DAY)
+
+
+def test_a_run_leaves_nothing_in_the_shared_folder(spark, run):
+    shared = spark.conf.get("spark.checkpoint.dir")
+    before = data_files(shared)
+    run({"2024-09-10.csv": f"{ONE_READ}\nb,READ"})
+    assert data_files(shared) == before

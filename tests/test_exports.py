@@ -27,7 +27,7 @@ def test_a_report_sorted_by_many_tasks_becomes_one_standard_csv_file(spark, tmp_
     with open(tmp_path / "2024-09-10.csv", newline="", encoding="utf-8") as file:
         header, *records = csv.reader(file)
     assert tuple(header) == ROLLUP_FILE_COLUMNS
-    assert [(email, *map(int, counts)) for email, *counts in records] == [row for row in rows(report) if row[0] is not None]
+    assert [(email, *map(int, counts)) for email, *counts in records] == rows(report.where("email is not null"))
 
 
 def test_an_export_replaces_the_earlier_file_of_its_date(spark, tmp_path):
@@ -42,7 +42,11 @@ def test_an_empty_report_writes_no_file(spark, tmp_path):
 
 
 def test_the_daily_job_reads_an_exported_log(spark, tmp_path):
-    events = [('"ann"', "READ", at("2024-09-09 08:00:00.75"), DAY), (None, "CREATE", None, DAY), ("b", "READ", None, NEXT_DAY)]
+    events = [
+        ('"ann"', "READ", at("2024-09-09 08:00:00.75"), DAY),
+        (None, "CREATE", None, DAY),
+        ("b", "READ", None, NEXT_DAY),
+    ]
     export, daily = str(tmp_path / "export"), daily_store(spark, str(tmp_path / "daily"))
     export_raw_log(frame(spark, ACTION_LOG, events), export)
     assert run_daily(spark, export, daily.path, DAY).malformed_lines == 0

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyweek.functions.counts import count_distinct_offsets
-from tallyweek.functions.dates import days_feeding, parse_date, strict_date, targets_fed_by, window_dates
+from tallyweek.functions.dates import days_feeding, is_one_of, parse_date, strict_date, targets_fed_by, window_dates
 from tallyweek.functions.text import csv_field, mail_provider, normalize_email
 from tallyweek.functions.times import strict_time
 from tests.awkward import BAD_TIMES
@@ -35,6 +35,13 @@ def test_a_window_is_the_seven_days_before_its_target():
     assert day("2024-03-03") not in targets_fed_by([day("2024-02-24"), day("2024-03-03")])
 
 
+@pytest.mark.parametrize("numbers", [[], [3], [2, 3, 4], [2, 4, 4], [1, 2, 5]])
+def test_a_filter_on_dates_takes_exactly_those_dates(spark, numbers):
+    days = spark.range(1, 7).select(F.make_date(F.lit(2024), F.lit(9), "id").alias("day"))
+    taken = days.where(is_one_of("day", [day(f"2024-09-0{number}") for number in numbers]))
+    assert {row.day.day for row in taken.collect()} == set(numbers)
+
+
 def test_dates_in_columns_are_as_strict_as_arguments(spark):
     parsed = evaluate(spark, strict_date, [*BAD_DATES, None, "2024-02-29"])
     assert {text: value for text, value in parsed.items() if value} == {"2024-02-29": day("2024-02-29")}

@@ -9,7 +9,7 @@ from tallyweek.operators.components import connected_components
 from tallyweek.operators.lockstep import lockstep_groups
 from tallyweek.plans import behaviour
 from tallyweek.schemas import ACTION_LOG
-from tests.support import assert_matches_sql, at, day, rows, write_parquet
+from tests.support import assert_matches_sql, at, day, frame, rows, setting, write_parquet
 
 
 def test_links_on_and_around_the_threshold_for_accounts_of_many_sizes(spark, tmp_path):
@@ -45,6 +45,19 @@ def test_a_script_behind_very_many_accounts_is_not_paired_up(spark):
     assert rows(summary) == [("bot00000", accounts, accounts - 1, accounts)]
 
 
+def test_a_script_that_varies_between_accounts_is_compared_in_many_tasks(spark, tmp_path):
+    dice, start = random.Random(8), at("2024-09-10 00:00:00")
+    events = [
+        (f"bot{number}", "DELETE", start + timedelta(seconds=moment), day("2024-09-10"))
+        for number in range(150)
+        for moment in dice.sample(range(12), 8) + dice.sample(range(12, 200), dice.randrange(7))
+    ]
+    write_parquet(tmp_path / "action_log.parquet", ACTION_LOG, events)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        groups = lockstep_groups(frame(spark, ACTION_LOG, events), patterns_per_task=5)
+        assert_matches_sql(groups, str(tmp_path), behaviour.LOCKSTEP_GROUPS_SQL)
+
+
 def test_long_chains_and_stars_are_connected(spark):
     chain = spark.range(300).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     star = spark.range(1_001, 1_100).select(F.lit(1_000).alias("a"), F.col("id").alias("b"))

@@ -64,7 +64,8 @@ def test_the_forecast_beats_repeating_last_week_by_a_tenth(daily):
 @pytest.mark.parametrize("model", [next_week.predict_lapses, next_week.forecast_totals])
 def test_days_from_the_cutoff_on_do_not_influence_predictions(daily, model):
     with_future, without = (
-        [row[-1] for row in rows(model(known, CUTOFF).predictions)] for known in (daily, daily.where(F.col("day") < CUTOFF))
+        [row[-1] for row in rows(model(known, CUTOFF).predictions)]
+        for known in (daily, daily.where(F.col("day") < CUTOFF))
     )
     assert with_future == pytest.approx(without)
 
@@ -73,7 +74,8 @@ def test_days_from_the_cutoff_on_do_not_influence_predictions(daily, model):
 def test_every_recent_user_gets_a_usable_prediction(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     users = sql_rows(data_dir, RECENT_USERS_SQL)
-    lapses, forecasts = rows(estimates.lapse_prediction(spark, data_dir)), rows(estimates.next_week_forecast(spark, data_dir))
+    lapses = rows(estimates.lapse_prediction(spark, data_dir))
+    forecasts = rows(estimates.next_week_forecast(spark, data_dir))
     assert [row[:2] for row in lapses] == [user[:2] for user in users]
     assert [row[:3] for row in forecasts] == [(user[0], *user[3:]) for user in users]
     assert all(0 <= row[-1] <= 1 for row in lapses)

@@ -1,5 +1,7 @@
 """The rules of the daily and weekly rollups, on examples worked out by hand."""
 
+from datetime import timedelta
+
 import pytest
 
 from tallyweek.operators import coverage, rollups
@@ -70,6 +72,13 @@ def test_many_reports_at_once_equal_the_single_ones(daily):
     assert rows(rollups.weekly_rollups(daily, targets)) == in_order(singles)
 
 
+def test_an_email_stays_in_the_reports_when_one_day_leaves_as_another_enters(spark):
+    counts = [(DAY + timedelta(offset), None, 0, reads, 0, 0) for offset, reads in [(0, 1), (0, 2), (7, 0), (15, 5)]]
+    reports = rows(rollups.weekly_rollups(frame(spark, DAILY_COUNTS, counts)), "target_date", "read_count")
+    spans = [(range(1, 8), 3), (range(8, 15), 0), (range(16, 23), 5)]
+    assert reports == [(DAY + timedelta(offset), reads) for offsets, reads in spans for offset in offsets]
+
+
 def test_coverage_names_the_summed_and_the_missing_days(daily):
     assert [found.day for (found,) in rows(coverage.processed_days(daily, "2024-09-17"))] == [10, 13, 16]
     assert [absent.day for (absent,) in rows(coverage.missing_days(daily, "2024-09-17"))] == [11, 12, 14, 15]

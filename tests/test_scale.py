@@ -1,6 +1,7 @@
 """Properties that matter on large data: shuffles, pruning, and the separate path for busy accounts."""
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import DataFrame
@@ -8,10 +9,12 @@ from pyspark.sql import DataFrame
 from tallyweek.functions.dates import window_dates
 from tallyweek.jobs.daily import store_counts
 from tallyweek.operators import sequences
-from tallyweek.plans import behaviour, reports, rollups
+from tallyweek.plans import behaviour, engagement, reports, restatements, rollups
+from tallyweek.schemas import DAILY_COUNTS
+from tallyweek.sources.files import find_dated_files
 from tallyweek.sources.tables import read_table
 from tallyweek.storage.stores import daily_store
-from tests.support import assert_matches_sql, setting
+from tests.support import assert_matches_sql, day, rows, setting, write_files, write_parquet
 
 
 @pytest.fixture
@@ -58,12 +61,49 @@ def test_a_store_opens_only_the_days_that_are_asked_for(spark, tmp_path, awkward
     assert opened == set(map(str, window_dates("2024-09-01")))
 
 
+def test_listed_log_files_of_other_days_are_never_opened(spark, tmp_path):
+    wanted = {"2024-09-11.csv": "one", "day=2024-09-12/part-0.txt": "two"}
+    others = ["2024-09-10.csv", "2024-09-11.csv.bak", "day=2024-09-13/part-0.txt", "day=2024-09-12/notes.txt"]
+    listing = find_dated_files(spark, write_files(tmp_path, wanted | dict.fromkeys(others, "other")))
+    for name in others:
+        (tmp_path / name).unlink()
+    first, last = day("2024-09-11"), day("2024-09-12")
+    assert rows(listing.between(first, last).lines(), "day", "line") == [(first, "one"), (last, "two")]
+
+
+def test_a_restatement_scans_only_the_resent_days(spark, awkward_dir, plan_of):
+    assert "PushedFilters: [In(day, [2024-09-12," in plan_of(restatements.restatement_diff(spark, awkward_dir))
+
+
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (engagement.activity_streaks, engagement.ACTIVITY_STREAKS_SQL),
+        (engagement.weekly_user_flow, engagement.WEEKLY_USER_FLOW_SQL),
+    ],
+    ids=["days", "weeks"],
+)
+def test_active_dates_survive_their_bit_masks_on_both_sides_of_1970(spark, tmp_path, query, statement):
+    epoch = day("1970-01-01")
+    counts = [
+        (epoch + timedelta(offset), f"every {step} days", 0, 0, 0, 0)
+        for step in (1, 9, 64)
+        for offset in range(-500, 500, step)
+    ]
+    write_parquet(tmp_path / "daily_counts.parquet", DAILY_COUNTS, counts)
+    assert_matches_sql(query(spark, str(tmp_path)), str(tmp_path), statement)
+
+
 @pytest.mark.parametrize("rows_per_task", [1, 40])
 @pytest.mark.parametrize(
     ("operator", "statement"),
-    [(sequences.action_transitions, behaviour.ACTION_TRANSITIONS_SQL), (sequences.crud_funnel, behaviour.CRUD_FUNNEL_SQL)],
+    [
+        (sequences.action_transitions, behaviour.ACTION_TRANSITIONS_SQL),
+        (sequences.crud_funnel, behaviour.CRUD_FUNNEL_SQL),
+    ],
     ids=["transitions", "funnel"],
 )
 def test_results_do_not_depend_on_which_accounts_count_as_busy(spark, awkward_dir, operator, statement, rows_per_task):
+    events = read_table(spark, awkward_dir, "action_log")
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
-        assert_matches_sql(operator(read_table(spark, awkward_dir, "action_log"), rows_per_task), awkward_dir, statement)
+        assert_matches_sql(operator(events, rows_per_task), awkward_dir, statement)

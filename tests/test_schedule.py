@@ -5,7 +5,7 @@ import pytest
 from tallyweek.jobs import schedule
 from tallyweek.jobs.daily import run_daily, store_counts
 from tallyweek.jobs.weekly import find_outdated_reports
-from tallyweek.schemas import ACTION_LOG, DAILY_COUNTS, JOB_RUNS
+from tallyweek.schemas import ACTION_LOG, DAILY_COUNTS, JOB_RUNS, ROLLUP_FILE_HEADER
 from tallyweek.storage.stores import daily_store, weekly_store
 from tallyweek.storage.tables import Ledger
 from tests.support import at, data_files, day, fail_on_calls, frame, rows, write_files
@@ -38,7 +38,8 @@ def events(spark):
 
 def job_runs(spark, *runs):
     started = at("2024-09-30 07:00:00")
-    return frame(spark, JOB_RUNS, [(number, job, text, started, outcome) for number, (job, text, outcome) in enumerate(runs)])
+    numbered = [(number, job, text, started, outcome) for number, (job, text, outcome) in enumerate(runs)]
+    return frame(spark, JOB_RUNS, numbered)
 
 
 def test_the_morning_run_replaces_yesterday_and_then_reports(spark, logs, daily, weekly):
@@ -49,6 +50,15 @@ def test_the_morning_run_replaces_yesterday_and_then_reports(spark, logs, daily,
     assert rows(weekly.read()) == [(day("2024-09-11"), "a", 0, 7, 0, 0)]
 
 
+def test_the_morning_run_exports_its_report_if_there_is_one(spark, tmp_path, logs, daily, weekly):
+    files = tmp_path / "files"
+    for today in september(2, 11):
+        schedule.run_morning(spark, logs, daily.path, weekly.path, today, export_dir=str(files))
+    assert {path.name: path.read_text() for path in files.glob("*.csv")} == {
+        "2024-09-11.csv": f"{ROLLUP_FILE_HEADER}\na,0,2,0,0\n"
+    }
+
+
 def test_a_failed_stage_is_tried_once_more(spark, logs, daily, weekly, monkeypatch):
     fail_on_calls(monkeypatch, schedule, "run_daily", 1)
     fail_on_calls(monkeypatch, schedule, "run_weekly", 1)

@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tallyweek.jobs.summaries import lifetime_store, upsert_lifetimes
 from tallyweek.operators.rollups import consolidate
@@ -44,13 +45,26 @@ def test_a_retried_lifetime_upsert_counts_no_day_twice(spark, tmp_path, monkeypa
 
     assert upsert_lifetimes(later, path) == [SECOND, THIRD]
     assert upsert_lifetimes(later, path) == []
-    assert rows(lifetime_store(spark, path).read(), "email", "first_day", "last_day", "active_days", "create_count") == [
+    lifetimes = lifetime_store(spark, path).read()
+    assert rows(lifetimes, "email", "first_day", "last_day", "active_days", "create_count") == [
         (None, FIRST, SECOND, 2, 11),
         ("a", FIRST, THIRD, 2, 11),
         ("b", THIRD, THIRD, 1, 10),
     ]
 
 
+@pytest.mark.parametrize("earlier", [FIRST, day("2019-01-01")])
+def test_repeated_rows_add_to_a_lifetime_but_are_one_active_day(spark, tmp_path, earlier):
+    upsert_lifetimes(creates(spark, (earlier, "a", 1), (THIRD, "a", 2), (THIRD, "a", 2)), str(tmp_path))
+    assert rows(lifetime_store(spark, str(tmp_path)).read(), "active_days", "create_count") == [(2, 5)]
+
+
+def test_a_write_without_a_required_column_is_refused(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), DAILY_COUNTS, "day")
+    with pytest.raises(AnalysisException, match="read_count"):
+        table.replace(creates(spark, (FIRST, "a", 1)).drop("read_count"))
+
+
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     folder = Path(spark.conf.get("spark.checkpoint.dir"))
     assert all(path.startswith(folder.as_uri()) for path in materialize(spark.range(3), "numbers").inputFiles())

@@ -85,7 +85,7 @@ def test_latest_deliveries(spark, awkward_dir, fed_in_thirds):
 
 def test_distinct_hourly_counts(spark, awkward_dir, fed_in_thirds):
     store = activity.hourly_store(spark, fed_in_thirds("action_log", activity.keep_distinct_hourly_counts))
-    assert_matches_sql(store.read().drop("event_day"), awkward_dir, stream_plans.DISTINCT_HOURLY_COUNTS_SQL)
+    assert_matches_sql(store.read().drop("month"), awkward_dir, stream_plans.DISTINCT_HOURLY_COUNTS_SQL)
 
 
 def test_sessions(spark, awkward_dir, fed_in_thirds):

@@ -69,7 +69,8 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path, weekly):
 
 def test_a_file_read_in_many_splits_has_one_header(spark, tmp_path, weekly, tiny_splits):
     text = "\n".join(["read_count,create_count,update_count,delete_count,email", *["1,2,3,4,ann"] * 500])
-    result = run_weekly_from_files(spark, write_files(tmp_path / "rollups", {"2024-09-10.csv": text}), weekly.path, TARGET)
+    folder = write_files(tmp_path / "rollups", {"2024-09-10.csv": text})
+    result = run_weekly_from_files(spark, folder, weekly.path, TARGET)
     assert (result.bad_lines, rows(weekly.read())) == (0, [(TARGET, "ann", 1_000, 500, 1_500, 2_000)])
 
 
