@@ -21,7 +21,8 @@ def upsert_lifetimes(daily: DataFrame, lifetime_path: str) -> list[date]:
     """Add those days of the daily counts that the lifetime table does not hold yet, and return them.
 
     Days are recorded once they are in the table. A retry skips recorded days and starts from the rows
-    as they were before the failed attempt, so no day is ever counted twice.
+    as they were before the failed attempt, so no day is ever counted twice. For the same reason a day
+    that is restated later does not reach the table; build a new one to take corrections in.
     """
     table = lifetime_store(daily.sparkSession, lifetime_path)
     ledger = finished_dates(table)

@@ -1,13 +1,17 @@
 """Accounts that keep deleting in the same seconds, as one script behind several emails would.
 
 An account's *moments* are the seconds in which it deletes. Two accounts are linked if they share at
-least five moments and at least half of each one's. On a large service thousands of accounts delete in
-any given second, so pairing up the accounts of each second is out of the question. The search is
-narrowed in three ways, none of which can lose a link:
+least five moments and at least half of each one's. Thousands of accounts may delete in any given second
+and one script may drive millions, so neither a second's accounts nor a script's can be paired up. The
+search is narrowed in three ways, none of which can lose a link:
 
 1. Accounts with too few moments that anyone else has are set aside.
-2. Accounts that look the same to everyone else are handled once, as one *pattern*.
-3. Patterns are compared only if they have two particular rare moments in common (see ``_signatures``).
+2. Accounts are compared only within small buckets: the holders of one rare *signature*, which is a
+   particular pair of moments (see ``_signatures``).
+3. A frequent signature betrays a large script. The moments that many such accounts have are their
+   *cores*. Accounts of equal size and core form a *crew*, and links between cores are found for whole
+   crews at once. Any other link between such accounts needs a moment outside the cores, and the few
+   holders of that moment are one more small bucket.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,138 +24,162 @@ from tallyweek.operators.skew import busiest_keys, salted_join
 from tallyweek.storage.workspace import materialize
 
 MIN_COMMON_MOMENTS = 5
-PATTERNS_PER_TASK = 200
+MAX_BUCKET = 32
 
-# Equal sizes and equal 128-bit fingerprints of the shared moments make two accounts interchangeable.
-_PATTERN = ["size", "shared", "fingerprint_1", "fingerprint_2"]
+# Equal sizes and equal 128-bit fingerprints of their cores put two accounts into one crew.
+_CREW = ["size", "shared", "fingerprint_1", "fingerprint_2"]
 
 
-def lockstep_groups(events: DataFrame, patterns_per_task: int = PATTERNS_PER_TASK) -> DataFrame:
-    """Every linked email with its direct ``links``, and the smallest email and size of its whole group."""
-    moments = _moments(events)
-    accounts = materialize(_linkable_accounts(moments), "lockstep-accounts")
-    patterns = materialize(
-        accounts.groupBy(*_PATTERN)
-        .agg(F.min("email").alias("email"), F.count("*").alias("accounts"))
-        .withColumn("node", F.monotonically_increasing_id()),
-        "lockstep-patterns",
-    )
-    pattern_moments = materialize(
-        moments.where(F.col("crowd").isNotNull())
-        .join(patterns, "email")
-        .select("node", "size", "shared", "moment", "crowd"),
-        "lockstep-pattern-moments",
-    )
-    candidates = _candidates(pattern_moments, patterns_per_task)
-    links = materialize(_confirm(candidates, pattern_moments), "lockstep-links")
+def lockstep_groups(events: DataFrame, max_bucket: int = MAX_BUCKET) -> DataFrame:
+    """Every linked email with its direct ``links``, and the smallest email and size of its whole group.
 
-    neighbours = (
-        links.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "other"))
-        .join(patterns.select(F.col("node").alias("other"), "accounts"), "other")
-        .groupBy("node")
-        .agg(F.sum("accounts").alias("neighbours"))
-    )
+    ``max_bucket`` only decides which accounts are handled in crews. The result does not depend on it.
+    """
+    ties = materialize(_ties(_linkable_moments(events), max_bucket), "lockstep-ties")
+    # Most of a crew is tied only to its leader. Those accounts stay out of the graph and follow the leader.
+    graph = ties.join(ties.select(F.col("b").alias("a")).distinct(), "a", "left_semi").where("a >= b")
     linked = materialize(
-        patterns.join(neighbours, "node", "left")
-        .withColumn("links", F.col("accounts") - 1 + F.coalesce("neighbours", F.lit(0)))
-        .where(F.col("links") > 0)
-        .join(connected_components(links), "node", "left")
-        .withColumn("component", F.coalesce("component", "node")),
+        ties.groupBy(F.col("a").alias("email"))
+        .agg(F.sum("links").alias("links"), F.min("b").alias("node"))
+        .join(connected_components(graph), "node"),
         "lockstep-linked",
     )
     groups = materialize(
-        linked.groupBy("component").agg(F.min("email").alias("group_email"), F.sum("accounts").alias("group_size")),
+        linked.groupBy("component").agg(F.min("email").alias("group_email"), F.count("*").alias("group_size")),
         "lockstep-groups",
     )
-    described = linked.drop("email").join(groups, "component")
-    return accounts.join(described, _PATTERN).select("email", "group_email", "group_size", "links")
+    return linked.join(groups, "component").select("email", "group_email", "group_size", "links")
 
 
-def _moments(events: DataFrame) -> DataFrame:
-    """``email, moment, crowd``, where ``crowd`` counts the moment's accounts and is null for just one."""
-    moments = materialize(
+def _linkable_moments(events: DataFrame) -> DataFrame:
+    """The moments that a ``crowd`` of several accounts has, for the accounts that have enough of them.
+
+    ``size`` counts all of an account's moments, and ``shared`` those that are listed here.
+    """
+    own = materialize(
         events.where((F.col("action") == "DELETE") & F.col("email").isNotNull() & F.col("dt").isNotNull())
         .select("email", slice_start("dt", SECOND).alias("moment"))
         .distinct(),
         "lockstep-moments",
     )
-    crowds = moments.groupBy("moment").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
-    return moments.join(materialize(crowds, "lockstep-crowds"), "moment", "left")
-
-
-def _needed(size: Column) -> Column:
-    """The common moments that any link of an account with ``size`` moments needs."""
-    return F.greatest(divide_whole(size + 1, 2), F.lit(MIN_COMMON_MOMENTS))
-
-
-def _linkable_accounts(moments: DataFrame) -> DataFrame:
-    fingerprints = (
-        F.bit_xor(F.when(F.col("crowd").isNotNull(), F.xxhash64(F.lit(seed), "moment"))).alias(f"fingerprint_{seed}")
-        for seed in (1, 2)
+    crowds = own.groupBy("moment").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
+    moments = own.join(materialize(crowds, "lockstep-crowds"), "moment", "left")
+    accounts = moments.groupBy("email").agg(F.count("*").alias("size"), F.count("crowd").alias("shared"))
+    linkable = materialize(accounts.where(F.col("shared") >= _needed(F.col("size"))), "lockstep-accounts")
+    return materialize(moments.where(F.col("crowd").isNotNull()).join(linkable, "email"), "lockstep-linkable")
+
+
+def _ties(moments: DataFrame, max_bucket: int) -> DataFrame:
+    """``a, b, links``: ``a`` is in the group of ``b``, and the row stands for so many direct links of ``a``."""
+    signatures = materialize(_signatures(moments), "lockstep-signatures")
+    rare, frequent = _split_by_frequency(signatures, "signature", max_bucket)
+    if frequent.isEmpty():
+        return _both_ways(_confirm(_candidates(rare), moments), links=1)
+
+    scripted = materialize(moments.join(frequent, "email", "left_semi"), "lockstep-scripted")
+    strays, cores = _split_by_frequency(scripted, "moment", max_bucket)
+    stray_buckets = strays.withColumns({"signature": F.xxhash64("moment"), "own": F.lit(True)})
+    buckets = rare.unionByName(stray_buckets.select(*rare.columns))
+    pairs = materialize(_confirm(_candidates(buckets), moments), "lockstep-pairs")
+    beyond_cores = pairs.join(_confirm(pairs, cores), ["a", "b"], "left_anti")
+    return _both_ways(beyond_cores, links=1).unionByName(_crew_ties(cores, max_bucket))
+
+
+def _crew_ties(cores: DataFrame, crews_per_task: int) -> DataFrame:
+    """The links that cores alone establish: ties from each account to its crew's leader, and between leaders."""
+    fingerprints = (F.bit_xor(F.xxhash64(F.lit(seed), "moment")).alias(f"fingerprint_{seed}") for seed in (1, 2))
+    members = materialize(
+        cores.groupBy("email", "size")
+        .agg(F.count("*").alias("shared"), *fingerprints)
+        .where(F.col("shared") >= _needed(F.col("size"))),
+        "lockstep-members",
     )
-    return (
-        moments.groupBy("email")
-        .agg(F.count("*").alias("size"), F.count("crowd").alias("shared"), *fingerprints)
-        .where(F.col("shared") >= _needed(F.col("size")))
+    crews = materialize(
+        members.groupBy(*_CREW).agg(F.min("email").alias("email"), F.count("*").alias("accounts")), "lockstep-crews"
     )
+    moments = materialize(cores.drop("shared").join(crews.select("email", "shared"), "email"), "lockstep-cores")
+    signatures = materialize(_signatures(moments), "lockstep-crew-signatures")
+    busy = busiest_keys(signatures.groupBy("signature").agg(F.count("*").alias("rows")), "signature", crews_per_task)
+    # Few rows can mean many comparisons here, so their size must not decide the number of tasks.
+    spread = signatures.repartition(int(cores.sparkSession.conf.get("spark.sql.shuffle.partitions")), "email")
+    leaders = materialize(_both_ways(_confirm(_candidates(spread, busy), moments), links=0), "lockstep-leaders")
 
+    neighbours = (
+        leaders.join(crews.withColumnRenamed("email", "b"), "b")
+        .groupBy(F.col("a").alias("email"))
+        .agg(F.sum("accounts").alias("neighbours"))
+    )
+    links = F.col("accounts") - 1 + F.coalesce("neighbours", F.lit(0))
+    linked = crews.join(neighbours, "email", "left").select(*_CREW, F.col("email").alias("b"), links.alias("links"))
+    followers = members.join(materialize(linked.where("links > 0"), "lockstep-linked-crews"), _CREW)
+    return followers.select(F.col("email").alias("a"), "b", "links").unionByName(leaders)
 
-def _signatures(pattern_moments: DataFrame) -> DataFrame:
-    """Pairs of moments such that linked patterns always have one in common, and others almost never.
+
+def _signatures(moments: DataFrame) -> DataFrame:
+    """Pairs of moments such that linked accounts always have one in common, and others almost never.
 
     Hash all moments into m classes. Among any m + 1 common moments, two fall into the same class, so it
     is enough to pair up moments within classes. It is also enough to catch the m + 1 *rarest* common
-    moments, which lets each pattern leave out its most crowded ones.
+    moments, which lets each account leave out its most crowded ones.
 
     m doubles with the size: 1 up to 10 moments, 2 up to 20, and so on. A class thus holds about five
-    moments and a pattern has about as many signatures as moments. A pair uses the m of its larger side,
-    which is the smaller side's own m or twice that, so each pattern is signed for both.
+    moments and an account has about as many signatures as moments. A pair uses the m of its larger side,
+    which is the smaller side's ``own`` m or twice that, so each account is signed for both.
     """
     base = 2 * MIN_COMMON_MOMENTS
     doublings = F.length(F.ltrim(F.bin(divide_whole(F.col("size") - 1, base)), F.lit("0")))
     classes = F.col("classes")
     larger_size = F.greatest("size", divide_whole(classes * base, 2) + 1)
-    rarity = F.row_number().over(Window.partitionBy("node").orderBy("crowd", "moment"))
+    rarity = F.row_number().over(Window.partitionBy("email").orderBy("crowd", "moment"))
     return (
-        pattern_moments.withColumn("rarity", rarity)
+        moments.withColumn("rarity", rarity)
         .withColumn("own", F.explode(F.lit([True, False])))
         .withColumn("classes", bit(doublings + (~F.col("own")).cast("int")))
         .where(F.col("rarity") <= F.col("shared") - _needed(larger_size) + classes + 1)
-        .groupBy("node", "size", "shared", "own", "classes", F.pmod(F.xxhash64("moment"), classes))
+        .groupBy("email", "size", "shared", "own", "classes", F.pmod(F.xxhash64("moment"), classes))
         .agg(F.sort_array(F.collect_list("moment")).alias("members"))
         .select("*", F.posexplode("members").alias("index", "second"))
         .withColumn("first", F.explode(F.slice("members", 1, F.col("index"))))
-        .select(F.xxhash64("classes", "first", "second").alias("signature"), "node", "size", "shared", "own")
+        .select(F.xxhash64("classes", "first", "second").alias("signature"), "email", "size", "shared", "own")
     )
 
 
-def _candidates(pattern_moments: DataFrame, patterns_per_task: int) -> DataFrame:
-    """``a, b, needed`` for the patterns with a signature in common; ``a`` is the larger.
+def _split_by_frequency(rows: DataFrame, key: str, limit: int) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key occurs at most ``limit`` times, and the others."""
+    frequent = materialize(rows.groupBy(key).count().where(F.col("count") > limit), f"lockstep-frequent-{key}s")
+    return rows.join(frequent, key, "left_anti"), rows.join(frequent, key, "left_semi")
 
-    Many patterns share a signature where a script varies from account to account. Exact link counts need
-    them compared, so such a signature is spread over many tasks.
-    """
-    signatures = materialize(_signatures(pattern_moments), "lockstep-signatures")
-    sizes = signatures.groupBy("signature").agg(F.count("*").alias("rows"))
-    larger = signatures.where("own").select("signature", "node", "size").toDF("signature", "a", "size_a")
-    smaller = signatures.drop("own").toDF("signature", "b", "size_b", "shared_b")
+
+def _candidates(signatures: DataFrame, busy: DataFrame | None = None) -> DataFrame:
+    """``a, b, needed`` for the holders of a common signature, ``a`` being the larger. ``busy`` ones are salted."""
+    larger = signatures.where("own").selectExpr("signature", "email as a", "size as size_a")
+    smaller = signatures.selectExpr("signature", "email as b", "size as size_b", "shared as shared_b")
+    pairs = larger.join(smaller, "signature") if busy is None else salted_join(larger, smaller, "signature", busy)
     return (
-        salted_join(larger, smaller, "signature", busiest_keys(sizes, "signature", patterns_per_task))
-        .withColumn("needed", _needed(F.col("size_a")))
-        .where((F.array("size_a", "a") > F.array("size_b", "b")) & (F.col("shared_b") >= F.col("needed")))
+        pairs.withColumn("needed", _needed(F.col("size_a")))
+        .where("shared_b >= needed and (size_a > size_b or size_a = size_b and a > b)")
         .select("a", "b", "needed")
         .distinct()
     )
 
 
-def _confirm(candidates: DataFrame, pattern_moments: DataFrame) -> DataFrame:
-    """The candidates that really have enough moments in common."""
-    moments = pattern_moments.select("node", "moment")
+def _confirm(candidates: DataFrame, moments: DataFrame) -> DataFrame:
+    """The candidates that have enough of these moments in common."""
+    moments = moments.select("email", "moment")
     return (
         candidates.join(moments.toDF("b", "moment"), "b")
         .join(moments.toDF("a", "moment"), ["a", "moment"])
         .groupBy("a", "b", "needed")
         .agg(F.count("*").alias("common"))
         .where(F.col("common") >= F.col("needed"))
-        .select("a", "b")
+        .drop("common")
     )
+
+
+def _both_ways(pairs: DataFrame, links: int) -> DataFrame:
+    return pairs.selectExpr("stack(2, a, b, b, a) as (a, b)", f"{links}L as links")
+
+
+def _needed(size: Column) -> Column:
+    """The common moments that any link of an account with ``size`` moments needs."""
+    return F.greatest(divide_whole(size + 1, 2), F.lit(MIN_COMMON_MOMENTS))

@@ -17,7 +17,7 @@ def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 USER_SESSIONS_SQL = f"""
     select email, min(dt) as session_start, max(dt) as session_end, count(*) as event_count, {sql.COUNTED}
     from (
-        select *, count(*) filter (where pause > 1800000000) over (partition by email order by dt) as session
+        select *, sum(if(pause > 1800000000, 1, 0)) over (partition by email order by dt) as session
         from (select *, epoch_us(dt) - lag(epoch_us(dt)) over (partition by email order by dt) as pause from {_TIMED})
     )
     group by email, session

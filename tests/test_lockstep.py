@@ -3,16 +3,19 @@
 import random
 from datetime import timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyweek.operators.components import connected_components
-from tallyweek.operators.lockstep import lockstep_groups
+from tallyweek.operators.lockstep import MAX_BUCKET, lockstep_groups
 from tallyweek.plans import behaviour
 from tallyweek.schemas import ACTION_LOG
+from tallyweek.sources.tables import read_table
 from tests.support import assert_matches_sql, at, day, frame, rows, setting, write_parquet
 
 
-def test_links_on_and_around_the_threshold_for_accounts_of_many_sizes(spark, tmp_path):
+@pytest.mark.parametrize("max_bucket", [MAX_BUCKET, 3])
+def test_links_on_and_around_the_threshold_for_accounts_of_many_sizes(spark, tmp_path, max_bucket):
     dice, accounts = random.Random(5), []
     for family in range(60):
         size = dice.choice([5, 6, 9, 10, 11, 19, 20, 21, 39, 40, 41, 81])
@@ -29,23 +32,28 @@ def test_links_on_and_around_the_threshold_for_accounts_of_many_sizes(spark, tmp
         for moment in moments
     ]
     write_parquet(tmp_path / "action_log.parquet", ACTION_LOG, events)
-    groups = behaviour.lockstep_groups(spark, str(tmp_path))
+    groups = lockstep_groups(read_table(spark, str(tmp_path), "action_log"), max_bucket)
     assert groups.count() > 100
     assert_matches_sql(groups, str(tmp_path), behaviour.LOCKSTEP_GROUPS_SQL)
 
 
-def test_a_script_behind_very_many_accounts_is_not_paired_up(spark):
+@pytest.mark.parametrize("strays", [0, 1])
+def test_a_script_behind_very_many_accounts_is_not_paired_up(spark, strays):
+    """A stray moment is shared with just one other account, which makes nearly all accounts differ."""
     accounts = 50_000
-    events = spark.range(accounts * 6).select(
-        F.format_string("bot%05d", F.col("id") % accounts).alias("email"),
+    account, step = F.col("id") % accounts, F.floor(F.col("id") / accounts)
+    moment = F.when(step < 6, step).otherwise(100 + F.floor(account / 2))
+    events = spark.range(accounts * (6 + strays)).select(
+        F.format_string("bot%05d", account).alias("email"),
         F.lit("DELETE").alias("action"),
-        F.timestamp_add("SECOND", F.floor(F.col("id") / accounts), F.expr("timestamp_ntz'2024-09-10'")).alias("dt"),
+        F.timestamp_add("SECOND", moment, F.expr("timestamp_ntz'2024-09-10'")).alias("dt"),
     )
     summary = lockstep_groups(events).groupBy("group_email", "group_size", "links").count()
     assert rows(summary) == [("bot00000", accounts, accounts - 1, accounts)]
 
 
-def test_a_script_that_varies_between_accounts_is_compared_in_many_tasks(spark, tmp_path):
+@pytest.mark.parametrize("max_bucket", [MAX_BUCKET, 5])
+def test_links_that_need_both_a_script_and_stray_moments_count_once(spark, tmp_path, max_bucket):
     dice, start = random.Random(8), at("2024-09-10 00:00:00")
     events = [
         (f"bot{number}", "DELETE", start + timedelta(seconds=moment), day("2024-09-10"))
@@ -54,7 +62,7 @@ def test_a_script_that_varies_between_accounts_is_compared_in_many_tasks(spark,
     ]
     write_parquet(tmp_path / "action_log.parquet", ACTION_LOG, events)
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
-        groups = lockstep_groups(frame(spark, ACTION_LOG, events), patterns_per_task=5)
+        groups = lockstep_groups(frame(spark, ACTION_LOG, events), max_bucket)
         assert_matches_sql(groups, str(tmp_path), behaviour.LOCKSTEP_GROUPS_SQL)
 
 
