@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyweek.functions.counts import count_actions, sum_counts
 from tallyweek.functions.dates import calendar_sized, each_window_day
 from tallyweek.operators.comparisons import compare_counts, summarize_changes
-from tallyweek.operators.coverage import data_days, on_days_of
+from tallyweek.operators.coverage import on_days_of
 from tallyweek.operators.rollups import as_counts, daily_rollup
 from tallyweek.operators.runs import WEEKLY, successful_runs
 from tallyweek.schemas import COUNT_COLUMNS
@@ -128,8 +128,7 @@ def _history_of_resent_days(events: DataFrame, versions: DataFrame, resent: Data
 
 def _counts_for_reports(events: DataFrame, versions: DataFrame, resent: DataFrame, seen: DataFrame) -> DataFrame:
     """Every version's counts, gathered by email so that their copies for many reports need no shuffle."""
-    needed = events.join(calendar_sized(data_days(seen)), "day", "left_semi")
-    return _counts_of_every_version(needed, versions, resent).repartition("email")
+    return _counts_of_every_version(events.where(on_days_of(seen)), versions, resent).repartition("email")
 
 
 def _versions_seen(runs: DataFrame, versions: DataFrame) -> DataFrame:
