@@ -55,20 +55,26 @@ class Location:
         qualified = self._system.makeQualified(self._path).toString()
         return self._hadoop.fs.Path(qualified).toUri().toString().rstrip("/")
 
-    def read_text(self) -> str:
+    def read_bytes(self) -> bytes:
         stream = self._system.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
+    def write_bytes(self, content: bytes) -> None:
         stream = self._system.create(self._path, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        return self.read_bytes().decode()
+
+    def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
     def assemble(self, parts: list["Location"]) -> None:
         """Create this file from parts that lie in the same folder, in the given order.
 

@@ -1,8 +1,10 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive executors."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyweek.storage.filesystem import Location
 
 _SETTING = "spark.checkpoint.dir"
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -17,9 +21,9 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="tallyweek-")
+        folder = _single_machine_folder().name
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -27,7 +31,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark).rstrip('/')}/tallyweek/{purpose}-{uuid4().hex}"
+    parent = _scratch_folder.get() or f"{shared_folder(spark).rstrip('/')}/tallyweek"
+    return f"{parent}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep the intermediate results of a block in one new folder, which goes when the block ends."""
+    with Location(spark, shared_folder(spark)).staging_folder() as folder:
+        token = _scratch_folder.set(folder.path)
+        try:
+            yield
+        finally:
+            _scratch_folder.reset(token)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -39,12 +55,18 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return _written_to(rows, work_folder(rows.sparkSession, purpose))
 
 
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Materialize the frame that ``steps`` returns, and remove whatever it materialized on the way."""
+    path = work_folder(spark, purpose)
+    with scratch(spark):
+        return _written_to(steps(), path)
+
+
 @contextmanager
 def temporarily_materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, for a job that is done with the frame when the block ends. Its files go then."""
-    spark = rows.sparkSession
-    with Location(spark, shared_folder(spark)).staging_folder() as folder:
-        yield _written_to(rows, f"{folder.path}/rows")
+    with scratch(rows.sparkSession):
+        yield materialize(rows, "rows")
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -53,6 +75,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@cache
+def _single_machine_folder() -> tempfile.TemporaryDirectory:
+    """One folder for the process, removed when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="tallyweek-", ignore_cleanup_errors=True)
+
+
 def _written_to(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Nothing reads the write's shuffle files again, so they are released at once."""
+    spark = rows.sparkSession
+    before = spark.conf.get(_DROP_SHUFFLE_FILES)
+    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(_DROP_SHUFFLE_FILES, before)
+    return spark.read.schema(rows.schema).parquet(path)
