@@ -88,7 +88,8 @@ class KeyTable:
         bits = min(max(len(keys).bit_length() + 3, 12), 24)
         self._shift = 64 - bits
         self._keys = np.append(keys, np.uint64(2**64 - 1))
-        self._directory = np.searchsorted(keys, np.arange(1 << bits, dtype=np.uint64) << self._shift).astype(np.int32)
+        slots = np.append((keys >> self._shift).view(np.int64), (1 << bits) - 1)
+        self._directory = np.repeat(np.arange(len(slots), dtype=np.int32), np.diff(slots, prepend=-1))
 
     def __len__(self) -> int:
         return len(self._keys) - 1

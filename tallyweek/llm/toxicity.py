@@ -1,9 +1,11 @@
 """Toxicity scores from the votes of the nearest labelled examples by TF-IDF cosine.
 
 A few words make a long text toxic, so a cosine over all words would find texts on the same subject instead. Vectors
-therefore span only the words and word stems that the labels single out.
+therefore have one dimension for each word or word stem that the labels single out, and one in which all words are
+pooled. Their angle thus reflects both which telling terms a text has and how densely.
 """
 
+import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -25,7 +27,9 @@ from tallyweek.storage.workspace import materialize, scratch
 
 _STEM_LENGTHS = (4, 5, 6)
 # A term needs this many examples, and must be this many times as common in toxic ones as in clean ones.
-_MIN_EXAMPLES_WITH_TERM, _MIN_LIFT = 3, 4
+_MIN_EXAMPLES_WITH_TERM, _MIN_LIFT = 3, 8
+# When terms are tested, an example counts for each at most this often, so that no single text decides.
+_TRIALS = 3
 _SKETCH_WORDS, _SKETCH_SIZE = 5, 8
 # Keeps the weight of an identical neighbour finite.
 _NEAREST_DISTANCE = 0.1
@@ -34,13 +38,14 @@ _EVIDENCE = ("example_id", "similarity", "toxic_share")
 
 @dataclass
 class ToxicityModel:
-    """An index of *points*: the distinct vectors of the examples, each with the labels of all examples that have it."""
+    """An index of *points*: the examples' distinct vectors, each with its first example and its numbers of them."""
 
     terms: KeyTable
     idf: np.ndarray
     index: BlockMaxIndex
     example_ids: np.ndarray
-    toxic_shares: np.ndarray
+    sizes: np.ndarray
+    toxic_sizes: np.ndarray
     neighbours: int
     slope: float = 0.0
     intercept: float = -math.inf
@@ -50,7 +55,7 @@ def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     *,
-    neighbours: int = 10,
+    neighbours: int = 5,
     max_examples: int = 20_000,
     max_terms: int = 1_000,
 ) -> ToxicityModel:
@@ -71,15 +76,13 @@ def fit_toxicity(
     vectors = _unit_vectors(Sparse(lengths, columns.astype(np.int64), from_lists(counted["counts"])[1], len(idf)), idf)
 
     toxic, (firsts, points) = counted["toxic"].to_numpy(), _distinct_points(vectors)
-    sizes, toxic_sizes = np.bincount(points), np.bincount(points, toxic)
+    sizes, toxic_sizes, ids = np.bincount(points), np.bincount(points, toxic), counted["doc_id"].to_numpy()
     index = BlockMaxIndex(vectors.take(firsts), block=64)
-    model = ToxicityModel(terms.value, idf, index, counted["doc_id"].to_numpy()[firsts], toxic_sizes / sizes, neighbours)
+    model = ToxicityModel(terms.value, idf, index, ids[firsts], sizes, toxic_sizes, neighbours)
     if len(toxic):
         found, similarities = (each[points] for each in index.best(vectors.take(firsts), neighbours + 1))
         own = found == points[:, None]
-        others = sizes[found] - own
-        similarities = similarities * (others > 0) * (np.cumsum(others > 0, axis=1) <= neighbours)
-        votes = _votes(similarities, (toxic_sizes[found] - own * toxic[:, None]) / np.maximum(others, 1))
+        votes, _ = _votes(similarities, sizes[found] - own, toxic_sizes[found] - own * toxic[:, None], neighbours)
         model.slope, model.intercept = _platt_scaling(votes, toxic)
     return model
 
@@ -87,9 +90,9 @@ def fit_toxicity(
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id, score, evidence`` for each row of ``doc_id, text``: the chance that the whole text is toxic, and why.
 
-    ``evidence`` lists the nearest points as ``example_id, similarity, toxic_share``, nearest first and with ties in
-    the index's order. A null or empty text, like any other that shares no term with an example, has no evidence and
-    gets the calibrated score of no votes. Ids are only passed on and may be null or repeated. Other columns are ignored.
+    ``evidence`` lists the points that voted as ``example_id, similarity, toxic_share``, nearest first and with ties
+    in the index's order. A null or empty text scores like any other without a telling term. Ids are only passed on
+    and may be null or repeated. Other columns are ignored.
     """
     return _scored(documents.select("doc_id", "text"), model)
 
@@ -107,23 +110,35 @@ def _scored(texts: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _score(model: ToxicityModel, texts: list[bytes]) -> Columns:
-    found, similarities = model.index.best(_unit_vectors(_term_counts(model.terms, texts), model.idf), model.neighbours)
-    shares, real = np.append(model.toxic_shares, 0)[found], found >= 0
-    evidence = pa.StructArray.from_arrays([model.example_ids[found[real]], similarities[real], shares[real]], _EVIDENCE)
-    score = sigmoid(model.slope * _votes(similarities, shares) + model.intercept)
-    return {"score": score, "evidence": to_lists(real.sum(axis=1), evidence)}
-
-
-def _votes(similarities: np.ndarray, toxic_shares: np.ndarray) -> np.ndarray:
-    """The toxic share of votes that weigh more the nearer they are, beside one fixed vote for clean."""
-    weights = similarities / (1 - similarities + _NEAREST_DISTANCE)
-    return (weights * toxic_shares).sum(axis=1) / (weights.sum(axis=1) + 1)
+    vectors = _unit_vectors(_term_counts(model.terms, texts), model.idf)
+    found, similarities = model.index.best(vectors, model.neighbours)
+    sizes, toxic_sizes = np.append(model.sizes, 0)[found], np.append(model.toxic_sizes, 0)[found]
+    votes, voted = _votes(similarities, sizes, toxic_sizes, model.neighbours)
+    evidence = model.example_ids[found[voted]], similarities[voted], toxic_sizes[voted] / sizes[voted]
+    return {
+        "score": sigmoid(model.slope * votes + model.intercept),
+        "evidence": to_lists(voted.sum(axis=1), pa.StructArray.from_arrays(evidence, _EVIDENCE)),
+    }
+
+
+def _votes(
+    similarities: np.ndarray, sizes: np.ndarray, toxic_sizes: np.ndarray, neighbours: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The toxic share of the votes, which weigh more the nearer they are, and which points cast any.
+
+    Examples at one point share the seats that are left for it. One fixed vote for clean offsets distant neighbours.
+    """
+    seats = np.clip(neighbours - (np.cumsum(sizes, axis=1) - sizes), 0, sizes)
+    weights = seats * similarities / (1 - similarities + _NEAREST_DISTANCE)
+    return (weights * toxic_sizes / np.maximum(sizes, 1)).sum(axis=1) / (weights.sum(axis=1) + 1), seats > 0
 
 
 def _platt_scaling(votes: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Slope and intercept. Votes that point the wrong way, as uninformative ones do once left out, count for nothing."""
     positives, negatives = toxic.sum(), (1 - toxic).sum()
     targets = np.where(toxic == 1, (positives + 1) / (positives + 2), 1 / (negatives + 2))
-    return logistic_regression(votes[:, None], targets, np.ones(len(votes)), ridge=1e-3)
+    fitted = logistic_regression(votes[:, None], targets, np.ones(len(votes)), ridge=1e-3)
+    return fitted if fitted[0] > 0 else np.array([0, math.log(targets.mean() / (1 - targets.mean()))])
 
 
 def _examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> tuple[DataFrame, int, int]:
@@ -155,13 +170,14 @@ def _sketches(texts: list[bytes]) -> Columns:
 
 def _telling_terms(examples: DataFrame, toxic_count: int, clean_count: int, max_terms: int) -> KeyTable:
     """The terms that a G-test ties to the toxic label more strongly than chance would among so many terms."""
-    counts = map_batches(examples, _examples_by_term, "term long, toxic int, clean int").groupBy("term")
-    counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    counts = map_batches(examples, _examples_by_term, "term long, examples int, toxic int, clean int")
+    counts = counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))
+    tested = materialize(counts.where(F.col("examples") >= _MIN_EXAMPLES_WITH_TERM), "terms")
     toxic, clean = F.col("toxic"), F.col("clean")
-    tested = materialize(counts.where(toxic + clean >= _MIN_EXAMPLES_WITH_TERM), "terms")
 
-    def fit(with_term: Column, total: int) -> Column:
-        return sum(F.when(part > 0, part * F.log(part / max(total, 1))).otherwise(0) for part in (with_term, total - with_term))
+    def fit(hits: Column, example_count: int) -> Column:
+        trials = _TRIALS * example_count
+        return sum(F.when(part > 0, part * F.log(part / max(trials, 1))).otherwise(0) for part in (hits, trials - hits))
 
     evidence = fit(toxic, toxic_count) + fit(clean, clean_count) - fit(toxic + clean, toxic_count + clean_count)
     telling = (toxic * clean_count >= _MIN_LIFT * clean * toxic_count) & (evidence > math.log(tested.count() + 1))
@@ -171,16 +187,18 @@ def _telling_terms(examples: DataFrame, toxic_count: int, clean_count: int, max_
 
 def _examples_by_term(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for large, _ in text_chunks(batches, 4 << 20):
-        by_label = [], []
+        mentions, hits, labels = [], [], []
         for chunk, texts in text_chunks([large]):
-            owners, hashes = _terms(texts)
+            owners, hashes, _ = _terms(texts)
             distinct, numbers = np.unique(hashes, return_inverse=True)
             held = Sparse.counting(owners, numbers, len(texts), len(distinct))
-            for label, parts in enumerate(by_label):
-                parts.append(distinct[held.columns[chunk["toxic"].to_numpy()[held.rows] == label]])
-        for label, parts in enumerate(by_label):
-            terms, counts = tally(np.concatenate(parts))
-            yield {"term": terms.view(np.int64), "toxic": counts * label, "clean": counts * (1 - label)}
+            mentions.append(distinct[held.columns])
+            hits.append(np.minimum(held.values, _TRIALS))
+            labels.append(chunk["toxic"].to_numpy()[held.rows])
+        terms, examples = tally(mentions := np.concatenate(mentions))
+        cells = 2 * KeyTable(terms).find(mentions) + np.concatenate(labels)
+        clean, toxic = np.bincount(cells, np.concatenate(hits), 2 * len(terms)).reshape(-1, 2).T
+        yield {"term": terms.view(np.int64), "examples": examples, "toxic": toxic, "clean": clean}
 
 
 def _inverse_frequencies(texts: DataFrame, terms: Broadcast) -> np.ndarray:
@@ -188,17 +206,16 @@ def _inverse_frequencies(texts: DataFrame, terms: Broadcast) -> np.ndarray:
         holders = np.zeros(len(terms.value) + 1, np.int64)
         for _, some in text_chunks(batches):
             holders += np.bincount(_term_counts(terms.value, some).columns, minlength=len(holders))
-            holders[-1] += len(some)
         yield {"term": np.arange(len(holders)), "holders": holders}
 
     totals = np.zeros(len(terms.value) + 1)
     for term, holders in map_batches(texts, count, "term int, holders long").groupBy("term").sum("holders").collect():
         totals[term] = holders
-    return np.log((1 + totals[-1]) / (1 + totals[:-1])) + 1
+    return np.log((1 + totals[-1]) / (1 + totals)) + 1
 
 
-def _terms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The text and hash of every word and of its stems, which carry over to forms that no example has."""
+def _terms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text and hash of every word and of its stems, which carry over to unseen forms; and each text's words."""
     folded = Texts.of_characters(texts).folded()
     words = folded.words()
     owners, hashes = [words.owners], [words.hashes]
@@ -206,14 +223,18 @@ def _terms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         longer = np.flatnonzero(words.ends - words.starts > length)
         owners.append(words.owners[longer])
         hashes.append(folded.hashes(words.starts[longer], words.starts[longer] + length))
-    return np.concatenate(owners), np.concatenate(hashes)
+    return np.concatenate(owners), np.concatenate(hashes), words.counts
 
 
 def _term_counts(terms: KeyTable, texts: list[bytes]) -> Sparse:
-    owners, hashes = _terms(texts)
+    """The last column pools the words, and counts one more so that no vector is zero."""
+    owners, hashes, words = _terms(texts)
     columns = terms.find(hashes)
     known = np.flatnonzero(columns >= 0)
-    return Sparse.counting(owners[known], columns[known], len(texts), len(terms))
+    telling = Sparse.counting(owners[known], columns[known], len(texts), len(terms))
+    ends = telling.offsets[1:]
+    columns, counts = np.insert(telling.columns, ends, len(terms)), np.insert(telling.values, ends, words + 1)
+    return Sparse(telling.lengths + 1, columns, counts, len(terms) + 1)
 
 
 def _list_terms(terms: Broadcast, texts: list[bytes]) -> Columns:
@@ -222,15 +243,15 @@ def _list_terms(terms: Broadcast, texts: list[bytes]) -> Columns:
 
 
 def _unit_vectors(counts: Sparse, idf: np.ndarray) -> Sparse:
-    weights = (1 + np.log(counts.values)) * idf[counts.columns]
+    weights = np.sqrt(counts.values) * idf[counts.columns]
     return counts.with_values(weights / np.sqrt(counts.row_sums(weights**2))[counts.rows])
 
 
 def _distinct_points(vectors: Sparse) -> tuple[np.ndarray, np.ndarray]:
-    """The first example of each point, and each example's point. Points with the same terms stand together."""
+    """The first example of each point, and each example's point. Points of like density and terms stand together."""
     keys = [
-        (tuple(vectors.columns[start:end]), tuple(vectors.values[start:end].round(12)))
-        for start, end in zip(vectors.offsets[:-1], vectors.offsets[1:])
+        (-vectors.values[end - 1].round(1), tuple(vectors.columns[start:end]), *vectors.values[start:end].round(12))
+        for start, end in itertools.pairwise(vectors.offsets)
     ]
     numbers = {key: number for number, key in enumerate(sorted(set(keys)))}
     points = np.array([numbers[key] for key in keys], np.int64)

@@ -63,7 +63,9 @@ def test_toxicity_of_awkward_texts(spark):
     model = fit_toxicity(documents(spark, [*enumerate(texts), (0, texts[0]), (500, None)]), table(spark, LABELS, labels))
 
     clean = [(1, None), (2, ""), (3, "harmless"), (3, "harmless"), (4, writer.text(300))]
-    toxic = [(None, "You SNARFLE!"), (4, "such vexniks"), (6, f"{writer.text(100_000)} blorgus")]
+    toxic = [(None, "You SNARFLE!"), (4, "such vexniks"), (6, writer.text(100_000) + " blorgus" * 2_500)]
+    # One word in a long text is far thinner than in any toxic example, and is what chance produces in clean text.
+    clean.append((7, f"{writer.text(100_000)} blorgus"))
     given = documents(spark, clean + toxic)
     assert rows(drop_toxic(given, model, 0.3), "doc_id", "text") == clean
     for _, score, evidence in score_toxicity(documents(spark, toxic), model).collect():
@@ -76,7 +78,8 @@ def test_toxicity_of_awkward_texts(spark):
 def test_toxicity_with_few_labels(spark, labels, low, high):
     given = documents(spark, [(1, "some text"), (2, None)])
     scores = score_toxicity(given, fit_toxicity(given, table(spark, LABELS, labels))).collect()
-    assert len(scores) == 2 and all(low <= row.score <= high and row.evidence == [] for row in scores)
+    tied = [(doc_id, 1.0, toxic) for doc_id, toxic in labels[:1]]
+    assert len(scores) == 2 and all(low <= row.score <= high and row.evidence == tied for row in scores)
 
 
 def test_quality_is_learned_without_an_example_of_junk(spark):
