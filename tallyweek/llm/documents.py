@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 IDENTITY = ["id", "tag"]
-# Identities take 16 bytes each, so this many make a hash table of well under 100 MB.
-MAX_BROADCAST_IDENTITIES = 1_000_000
+MAX_BROADCAST_BYTES = 64 << 20
+# What a row of two keys takes in a join's hash table.
+_ROW_BYTES = 80
 
 
 def identity() -> list[Column]:
@@ -24,10 +25,11 @@ def wrapped(documents: DataFrame) -> DataFrame:
 
 def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose identity is not in a materialized frame."""
-    return wrapped(documents).join(broadcast_if_few(unwanted), IDENTITY, "left_anti").select("row.*")
+    unwanted = broadcast_if_small(unwanted.select(IDENTITY))
+    return wrapped(documents).join(unwanted, IDENTITY, "left_anti").select("row.*")
 
 
-def broadcast_if_few(identities: DataFrame) -> DataFrame:
-    """Materialized identities for a join: a short list goes to the texts, and a long one is shuffled with them."""
-    identities = identities.select(IDENTITY)
-    return F.broadcast(identities) if identities.count() <= MAX_BROADCAST_IDENTITIES else identities
+def broadcast_if_small(decisions: DataFrame, further_bytes: Column | int = 0) -> DataFrame:
+    """A materialized frame to join with texts. If it measures small it goes to them; otherwise they are shuffled."""
+    size = decisions.agg(F.sum(F.lit(further_bytes) + _ROW_BYTES)).first()[0] or 0
+    return F.broadcast(decisions) if size <= MAX_BROADCAST_BYTES else decisions

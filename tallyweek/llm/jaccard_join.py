@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweek.llm.arrays import KeyTable, Sparse, changes, from_lists, mix, owners_of, tally, to_lists
-from tallyweek.llm.documents import IDENTITY, broadcast_if_few, identity, without, wrapped
+from tallyweek.llm.documents import IDENTITY, broadcast_if_small, identity, without, wrapped
 from tallyweek.llm.tasks import Columns, map_cogroups, map_groups, shuffle_partitions, text_chunks, utf8
 from tallyweek.llm.text import Texts, gram_hashes
 from tallyweek.operators.components import connected_components
@@ -65,7 +65,7 @@ def drop_near_duplicates(documents: DataFrame, words: int = 5, threshold: float
     surplus = materialize(tallied.where("not leads or count > 1"), "near-duplicates")
     if (repeated := surplus.where("leads")).isEmpty():
         return without(documents, surplus)
-    once = wrapped(documents).join(broadcast_if_few(repeated), IDENTITY, "left_semi").dropDuplicates(IDENTITY)
+    once = wrapped(documents).join(broadcast_if_small(repeated), IDENTITY, "left_semi").dropDuplicates(IDENTITY)
     return without(documents, surplus).union(once.select("row.*"))
 
 

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyweek.llm.documents import broadcast_if_small
 from tallyweek.llm.seekable import SeekableReader, SeekableWriter
 from tallyweek.llm.tasks import Columns, map_batches, open_store, shuffle_partitions, text_chunks, utf8
 from tallyweek.storage.filesystem import Location
@@ -61,7 +62,8 @@ def write_archive(
     date = f"{captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     write = partial(_write_bundle, f"{Location(spark, folder).url()}/bundles", date, frame_bytes, level)
     with scratch(spark):
-        records = rows.drop("content").join(_revisits(rows, min_revisit_bytes), "key", "left")
+        revisits = materialize(_revisits(rows, min_revisit_bytes), "revisits")
+        records = rows.drop("content").join(broadcast_if_small(revisits, F.length("original.url") + 80), "key", "left")
         map_batches(records, write, _INDEX).write.parquet(f"{folder}/index")
 
 
