@@ -148,8 +148,8 @@ class _ItemIndex:
         own = gram_hashes(words, rules.gram)
         matched = np.convolve(grams.take(np.searchsorted(grams, own), mode="clip") == own, np.ones(rules.gram)) > 0
         question, answer = matched[:asked], matched[asked:]
-        if 0 < len(answer) < rules.gram and gram_hashes(words[asked:], len(answer))[0] in gram_hashes(text, len(answer)):
-            answer[:] = True
+        if 0 < len(answer) < rules.gram:
+            answer |= gram_hashes(words[asked:], len(answer))[0] in gram_hashes(text, len(answer))
         shares = tuple(float(part.mean()) if len(part) else None for part in (question, answer))
         much = (shares[0] or 0) >= rules.min_question_overlap or matched.mean() >= rules.min_item_overlap
         return shares if much and matched.sum() >= min(rules.min_words, len(words)) else None
@@ -174,9 +174,11 @@ def _index_shards(items: DataFrame, rules: LeakRules, shard_words: int) -> Itera
 
 
 def _hash_items(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Each item's ``words``, of which the first ``asked`` are its question."""
     for chunk, texts in text_chunks(batches):
         words, asked = plain_words(texts), plain_words(chunk["question"].to_pylist()).counts
-        yield {"item_id": chunk["item_id"], "asked": asked, "words": to_lists(words.counts, words.hashes.view(np.int64))}
+        hashes = to_lists(words.counts, words.hashes.view(np.int64))
+        yield {"item_id": chunk["item_id"], "asked": asked, "words": hashes}
 
 
 def _search(index: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

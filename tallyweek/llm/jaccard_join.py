@@ -33,7 +33,12 @@ from tallyweek.storage.workspace import materialize, materialize_steps
 _STRIPE_BYTES = 4 << 20
 TILE_ENTRIES = 1 << 19
 _TILE_ROWS = 1024
-_DOCUMENT = "struct<id: long, tag: long, doc_id: long>"
+_ROWS = (
+    "document struct<id: long, tag: long, doc_id: long>, size long, digest binary, "
+    "columns array<long>, prefix int, home long, home_count long"
+)
+# Between a stripe and a range: the keys that occur once, and the others with their counts.
+_MESSAGE = "stripe int, range int, keys array<int>, repeated array<int>, counts array<long>"
 _ASCII_FOLDING = np.frombuffer(
     bytes.maketrans(f"{string.ascii_uppercase}\t\n\v\f\r".encode(), f"{string.ascii_lowercase}     ".encode()), np.uint8
 )
@@ -95,18 +100,17 @@ def _incidence_rows(documents: DataFrame, words: int, share: Fraction) -> DataFr
     Documents are dealt into stripes. A stripe sends each of its shingles once, with its count, to the task that
     sums that range of hashes, and learns in return which of them occur again.
     """
-    texts = documents.select(F.struct(*identity(), F.col("doc_id").cast("long").alias("doc_id")).alias("document"), utf8("text"))
+    document = F.struct(*identity(), F.col("doc_id").cast("long").alias("doc_id"))
+    texts = documents.select(document.alias("document"), utf8("text"))
     total = texts.agg(F.sum(F.length("text") + 64)).first()[0] or 0
     count = max(shuffle_partitions(documents.sparkSession), -(-total // _STRIPE_BYTES))
     stripe = F.pmod("document.tag", F.lit(count)).cast("int")
     stripes = texts.withColumn("stripe", stripe).repartitionById(count, "stripe")
 
-    message = "stripe int, range int, keys array<int>, repeated array<int>, counts array<long>"
-    asked = map_groups(stripes, ["stripe"], partial(_count_in_stripe, words, count), message)
-    answers = map_groups(asked.repartitionById(count, "range"), ["range"], _count_in_range, message)
-    schema = f"document {_DOCUMENT}, size long, digest binary, columns array<long>, prefix int, home long, home_count long"
+    asked = map_groups(stripes, ["stripe"], partial(_count_in_stripe, words, count), _MESSAGE)
+    answers = map_groups(asked.repartitionById(count, "range"), ["range"], _count_in_range, _MESSAGE)
     build = partial(_order_rows, words, count, share)
-    return map_cogroups(stripes, answers.repartitionById(count, "stripe"), ["stripe"], build, schema)
+    return map_cogroups(stripes, answers.repartitionById(count, "stripe"), ["stripe"], build, _ROWS)
 
 
 def _shingle_sets(stripe: pa.Table, words: int) -> Iterator[np.ndarray]:
@@ -142,11 +146,12 @@ def _count_in_stripe(words: int, range_count: int, stripe: pa.Table) -> Columns:
 
 
 def _count_in_range(messages: pa.Table) -> Columns:
+    """Answer each stripe with the corpus counts of those of its keys that several documents have."""
     (singles, keys), (repeats, repeated) = from_lists(messages["keys"]), from_lists(messages["repeated"])
     keys, senders = np.concatenate([keys, repeated]), np.concatenate([owners_of(singles), owners_of(repeats)])
     counts = np.concatenate([np.ones(singles.sum(), np.int64), from_lists(messages["counts"])[1]])
     distinct, mentions = tally(keys)
-    shared = KeyTable(np.union1d(distinct[mentions > 1].view(np.uint32), repeated.view(np.uint32)).astype(np.uint64) << 32)
+    shared = KeyTable(tally(np.append(distinct[mentions > 1], repeated).astype(np.uint64) << 32)[0])
     slots = shared.find(keys.astype(np.uint64) << 32)
     found = np.flatnonzero(slots >= 0)
     found = found[np.argsort(senders[found], kind="stable")]
@@ -220,7 +225,8 @@ def _links(sets: DataFrame, share: Fraction, tile_entries: int) -> DataFrame:
 
 def _block_members(sets: DataFrame, share: Fraction) -> DataFrame:
     """``home, node, size, resident``. Of two rows with different homes, the one with the rarer home visits."""
-    prefixes = sets.select("node", "size", "home", "home_count", F.explode(F.slice("columns", 1, "prefix")).alias("column"))
+    column = F.explode(F.slice("columns", 1, "prefix"))
+    prefixes = sets.select("node", "size", "home", "home_count", column.alias("column"))
     hosts = prefixes.groupBy("column", F.col("home_count").alias("host_count"), F.col("home").alias("host")).agg(
         F.min("size").alias("smallest"), F.max("size").alias("largest")
     )
@@ -233,8 +239,9 @@ def _block_members(sets: DataFrame, share: Fraction) -> DataFrame:
 
 
 def _multiply_tiles(share: Fraction, rows: pa.Table) -> Columns:
-    nodes, sizes, copies, tiles, resident = (rows[name].to_numpy() for name in ("node", "size", "copies", "tile", "resident"))
-    low, high = rows["low"][0].as_py(), rows["high"][0].as_py()
+    """The residents of the low tile times the members of the high one. Two visitors meet in another block."""
+    nodes, sizes, copies, tiles = (rows[name].to_numpy() for name in ("node", "size", "copies", "tile"))
+    low, high, resident = rows["low"][0].as_py(), rows["high"][0].as_py(), rows["resident"].to_numpy()
     left, right = np.flatnonzero((tiles == low) & resident), np.flatnonzero(tiles == high)
     lengths, shingles = from_lists(rows["columns"])
     distinct = KeyTable(tally(shingles.view(np.uint64))[0])
@@ -258,7 +265,8 @@ def _multiply_tiles(share: Fraction, rows: pa.Table) -> Columns:
 
 def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
     """``digest, leader, n_links``. Each node joins its least root, which leaves few edges to follow."""
-    stars = materialize(links.groupBy("node").agg(F.min("root").alias("star"), F.sum("n_links").alias("n_links")), "stars")
+    stars = links.groupBy("node").agg(F.min("root").alias("star"), F.sum("n_links").alias("n_links"))
+    stars = materialize(stars, "stars")
     edges = (
         links.join(stars.select("node", F.col("star").alias("a")), "node")
         .join(stars.select(F.col("node").alias("root"), F.col("star").alias("b")), "root")

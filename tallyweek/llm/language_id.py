@@ -30,7 +30,7 @@ class LanguageModel:
 
 
 def fit_languages(labelled: DataFrame, max_order: int = 4, bits: int = 17, smoothing: float = 0.1) -> LanguageModel:
-    """Learn from all rows of ``text, lang``, counting n-grams of 1 to ``max_order`` characters in ``2 ** bits`` buckets.
+    """Learn from all rows of ``text, lang``, hashing n-grams of up to ``max_order`` characters to ``bits`` bits.
 
     Rows whose language is null or whose text has no letter teach nothing. Repeated rows count as often as they come.
     """
@@ -69,7 +69,8 @@ def _count(names: list[str], max_order: int, bits: int, batches: Iterator[pa.Rec
     for chunk, texts in text_chunks(batches):
         grams, lettered = _gram_counts(texts, max_order, bits)
         rows = np.array([numbers[name] for name in chunk["lang"].to_pylist()]) * width
-        np.add.at(counts, np.repeat(rows, grams.lengths) + grams.columns, grams.values * np.repeat(lettered, grams.lengths))
+        cells = np.repeat(rows, grams.lengths) + grams.columns
+        np.add.at(counts, cells, grams.values * np.repeat(lettered, grams.lengths))
         np.add.at(counts, rows[lettered] + width - 1, 1)
     cells = np.flatnonzero(counts)
     yield {"cell": cells, "count": counts[cells]}

@@ -24,6 +24,11 @@ SPACE = "▁"
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 _UNIGRAM, _BPE = 1, 2
 _UNKNOWN_PENALTY = 10
+# The file's field numbers: of the model, of a piece, of the training settings, and of the normalising rules.
+_PIECES, _TRAINER, _RULES = 1, 2, 3
+_TEXT, _SCORE, _KIND = 1, 2, 3
+_METHOD, _SPACE_AS_SUFFIX, _UNKNOWN_SURFACE = 3, 24, 44
+_ADDS_SPACE, _SQUEEZES_SPACES = 3, 4
 _TABLE_BITS = 21
 
 
@@ -45,11 +50,12 @@ class PieceModel:
     def __init__(self, content: bytes) -> None:
         self.normalizer = sentencepiece.SentencePieceProcessor(model_proto=content)
         model = _fields(content)
-        entries, trainer, rules = [_fields(entry) for entry in model[1]], _fields(*model[2]), _fields(*model[3])
-        pieces = [entry[1][0].decode() for entry in entries]
-        scores = np.array([struct.unpack("<f", *entry.get(2, [bytes(4)]))[0] for entry in entries])
-        kinds = np.array([entry.get(3, [_NORMAL])[0] for entry in entries])
-        (method,), (suffixed,) = trainer.get(3, [_UNIGRAM]), trainer.get(24, [0])
+        entries = [_fields(entry) for entry in model[_PIECES]]
+        trainer, rules = _fields(*model[_TRAINER]), _fields(*model[_RULES])
+        pieces = [entry[_TEXT][0].decode() for entry in entries]
+        scores = np.array([struct.unpack("<f", *entry.get(_SCORE, [bytes(4)]))[0] for entry in entries])
+        kinds = np.array([entry.get(_KIND, [_NORMAL])[0] for entry in entries])
+        (method,), (suffixed,) = trainer.get(_METHOD, [_UNIGRAM]), trainer.get(_SPACE_AS_SUFFIX, [0])
         if method not in (_UNIGRAM, _BPE) or suffixed or not set(kinds) <= {_NORMAL, _UNKNOWN, _CONTROL, _BYTE}:
             raise ValueError("only unigram and BPE models with leading spaces and ordinary pieces are supported")
 
@@ -71,10 +77,11 @@ class PieceModel:
         self.scores = np.append(np.where(self.merges.reachable, 0, -np.inf) if self.merges else scores, -np.inf)
         self.scores[self.unknown] = 0 if self.merges else scores[kinds == _NORMAL].min() - _UNKNOWN_PENALTY
 
-        (unknown_surface,) = trainer.get(44, [" ⁇ ".encode()])
+        (unknown_surface,) = trainer.get(_UNKNOWN_SURFACE, [" ⁇ ".encode()])
         surfaces = [_surface(piece, kind, unknown_surface) for piece, kind in zip(pieces, kinds)]
-        self.surfaces, self.surface_offsets = np.frombuffer(b"".join(surfaces), np.uint8), offsets_of(list(map(len, surfaces)))
-        drops_first_space = rules.get(3, [1])[0] or rules.get(4, [1])[0]
+        self.surfaces = np.frombuffer(b"".join(surfaces), np.uint8)
+        self.surface_offsets = offsets_of(list(map(len, surfaces)))
+        drops_first_space = rules.get(_ADDS_SPACE, [1])[0] or rules.get(_SQUEEZES_SPACES, [1])[0]
         self.has_added_space = np.array([bool(drops_first_space) and piece.startswith(SPACE) for piece in pieces])
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
@@ -97,7 +104,8 @@ class Merges:
         shape = len(scores), model.longest
         self.reachable = np.zeros(len(scores), bool)
         # For each piece and step: the score of the next merge, and the first and the last part before it.
-        self._next, self._first, self._last = np.full(shape, -np.inf), np.zeros(shape, np.int32), np.zeros(shape, np.int32)
+        self._next = np.full(shape, -np.inf)
+        self._first, self._last = np.zeros(shape, np.int32), np.zeros(shape, np.int32)
         for piece, number in model.ids.items():
             steps = self._steps(piece)
             self.reachable[number] = steps[-1][1] == piece
@@ -116,7 +124,8 @@ class Merges:
         verdicts = self._remembered.take(slots)
         if len(missed := np.flatnonzero(verdicts >> 1 != pairs)):
             fresh, numbers = np.unique(pairs[missed], return_inverse=True)
-            verdicts[missed] = self._remembered[slots[missed]] = (2 * fresh + self._replay(*divmod(fresh, size)))[numbers]
+            judged = 2 * fresh + self._replay(*divmod(fresh, size))
+            verdicts[missed] = self._remembered[slots[missed]] = judged[numbers]
         return verdicts & 1 == 1
 
     @cached_property
@@ -136,7 +145,8 @@ class Merges:
             crossed = (across > in_left) & (across >= in_right)
             allowed[active[crossed]] = False
             going = ~crossed & (np.maximum(in_left, in_right) > -np.inf)
-            active, left, right = active[going], (left + (in_left >= in_right))[going], (right + (in_left < in_right))[going]
+            left, right = left + (in_left >= in_right), right + (in_left < in_right)
+            active, left, right = active[going], left[going], right[going]
         return allowed
 
     def _steps(self, text: str) -> list[tuple[float, str, str]]:

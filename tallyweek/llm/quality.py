@@ -87,7 +87,7 @@ def _best_bin(good: np.ndarray, mixed: np.ndarray) -> tuple[float, float]:
 
 
 def _minimise_risk(good: np.ndarray, mixed: np.ndarray, prior: float, start: np.ndarray) -> np.ndarray:
-    """Adam on the non-negative risk with the sigmoid loss. A step that finds the risk on bad text negative undoes that."""
+    """Adam on the non-negative risk with the sigmoid loss. Where the risk on bad text is negative, it steps back."""
     good, mixed = (np.column_stack([rows, np.ones(len(rows))]) for rows in (good, mixed))
 
     def accepted(rows: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:

@@ -134,7 +134,7 @@ def _votes(
 
 
 def _platt_scaling(votes: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Slope and intercept. Votes that point the wrong way, as uninformative ones do once left out, count for nothing."""
+    """Slope and intercept. Uninformative votes point the wrong way once left out, and are then ignored."""
     positives, negatives = toxic.sum(), (1 - toxic).sum()
     targets = np.where(toxic == 1, (positives + 1) / (positives + 2), 1 / (negatives + 2))
     fitted = logistic_regression(votes[:, None], targets, np.ones(len(votes)), ridge=1e-3)

@@ -28,6 +28,7 @@ _MARGIN = 1e-6
 _BLOCK_ROWS = 512
 _GREATEST = 2**63 - 1
 _LOCATED = "vec_id long, vector array<long>, cell int, distance double"
+_FOUND = "query_id long, tag long, vec_id long, score long"
 
 
 def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
@@ -74,7 +75,7 @@ def top_inner_products(
             for rows, route, more in ((asking, _route_queries, "tag long"), (offered, _route_candidates, "count long"))
         )
         dealt = (rows.repartition(shuffle_partitions(spark), "task") for rows in routed)
-        found = map_cogroups(*dealt, ["task"], partial(_solve, space, k), "query_id long, tag long, vec_id long, score long")
+        found = map_cogroups(*dealt, ["task"], partial(_solve, space, k), _FOUND)
         rank = F.row_number().over(Window.partitionBy("query_id", "tag").orderBy(F.desc("score"), "vec_id"))
         return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -123,7 +124,7 @@ class _Space:
 
 @dataclass(frozen=True)
 class _Plan:
-    """Each cell's region; for each region its parts, its slices and the least pivot distance that it needs of each cell."""
+    """Each cell's region; each region's parts, slices, and the least pivot distance that it needs of each cell."""
 
     regions: np.ndarray
     parts: np.ndarray
@@ -131,7 +132,9 @@ class _Plan:
     least_distances: np.ndarray
 
     @classmethod
-    def derive(cls, space: _Space, asking: DataFrame, offered: DataFrame, k: int, part_rows: int, slice_rows: int) -> "_Plan":
+    def derive(
+        cls, space: _Space, asking: DataFrame, offered: DataFrame, k: int, part_rows: int, slice_rows: int
+    ) -> "_Plan":
         between = space.pivot_distances(space.pivots)
         (askers, query_radii), (offers, offer_radii) = (_summary(rows, len(between)) for rows in (asking, offered))
         cells, distances = _innermost(offered, k + 1)
@@ -144,9 +147,9 @@ class _Plan:
         for number, stretch in enumerate(slices(askers[tour], part_rows)):
             regions[tour[stretch]] = number
             least_distances.append(needed_from[tour[stretch]].min(axis=0))
-        sizes = np.bincount(regions, askers), (offer_radii >= np.array(least_distances)) @ offers
-        counts = (np.ceil(np.maximum(size, 1) / rows).astype(np.int64) for size, rows in zip(sizes, (part_rows, slice_rows)))
-        return cls(regions, *counts, np.array(least_distances).T)
+        needed = np.array(least_distances)
+        queries, candidates = np.bincount(regions, askers).astype(np.int64), (offer_radii >= needed) @ offers
+        return cls(regions, np.maximum(-(-queries // part_rows), 1), candidates // slice_rows + 1, needed.T)
 
     def task(self, regions: np.ndarray, parts: np.ndarray, slice_numbers: np.ndarray) -> np.ndarray:
         tasks = self.parts * self.slices
@@ -239,7 +242,8 @@ def _solve(shared: Broadcast, k: int, asking: pa.Table, offered: pa.Table) -> Co
         scores = _inner_products(vectors[active], space.matrix(block["vector"]), scale.max(initial=0))
         scores[query_ids[active, None] == ids] = -_GREATEST - 1
         place = max(len(ids) - k, 0)
-        rows, columns = np.nonzero(scores >= np.maximum(np.partition(scores, place)[:, place], to_beat[active])[:, None])
+        enough = np.maximum(np.partition(scores, place)[:, place], to_beat[active])
+        rows, columns = np.nonzero(scores >= enough[:, None])
         best = np.hstack([best, [active[rows], scores[rows, columns], ids[columns]]])
         best = best[:, np.lexsort((best[2], -best[1], best[0]))]
         ranks = ranges(1, np.bincount(best[0]))

@@ -31,7 +31,8 @@ def test_languages_of_awkward_texts(spark):
     assert model.languages == ["el", "la"]
 
     mostly_greek = f"{latin.text(2000)} {greek.text(80_000)}"
-    values = [(None, "ΑΒΓ"), (1, None), (2, ""), (3, "12 %½"), (4, latin.text(9)), (4, latin.text(9)), (5, mostly_greek)]
+    values = [(None, "ΑΒΓ"), (1, None), (2, ""), (3, "12 %½")]
+    values += [(4, latin.text(9)), (4, latin.text(9)), (5, mostly_greek)]
     result = rows(identify_languages(documents(spark, values), model))
     assert [lang for _, lang, _ in result] == ["el", "und", "und", "und", "la", "la", "el"]
     assert all(score == 0 if lang == "und" else 0.9 < score <= 1 for _, lang, score in result)
@@ -60,7 +61,8 @@ def test_toxicity_of_awkward_texts(spark):
     copied = f"{writer.text(200)} harmless {INSULTS[0]}"
     texts += [writer.edited(copied, 1) for _ in range(40)]
     labels = [(n, int(n % 5 == 0 or n >= 300)) for n in range(340)] + [(0, 1), (1, None), (None, 1), (999, 1)]
-    model = fit_toxicity(documents(spark, [*enumerate(texts), (0, texts[0]), (500, None)]), table(spark, LABELS, labels))
+    training = documents(spark, [*enumerate(texts), (0, texts[0]), (500, None)])
+    model = fit_toxicity(training, table(spark, LABELS, labels))
 
     clean = [(1, None), (2, ""), (3, "harmless"), (3, "harmless"), (4, writer.text(300))]
     toxic = [(None, "You SNARFLE!"), (4, "such vexniks"), (6, writer.text(100_000) + " blorgus" * 2_500)]

@@ -16,7 +16,8 @@ ITEMS = "item_id long, question string, answer string"
 def test_planted_items(spark, shard_words):
     writer = Writer(1)
     items = [(number, writer.text(30), writer.text(8)) for number in range(30)]
-    items += [(30, writer.text(300), writer.text(90)), (31, writer.text(12), writer.text(80)), (32, writer.text(20), "42")]
+    items += [(30, writer.text(300), writer.text(90)), (31, writer.text(12), writer.text(80))]
+    items += [(32, writer.text(20), "42")]
     whole = [f"{question} {answer}" for _, question, answer in items]
     items += [items[0], (33, None, None), (34, "", "?"), (35, "too", "short"), (None, writer.text(20), None)]
     cases = [

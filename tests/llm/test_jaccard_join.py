@@ -30,7 +30,8 @@ def test_exactly_four_fifths_link_and_chains_connect(spark):
         return " ".join(f"w{number}" for number in range(first, end))
 
     values = [(5, counting(0, 20)), (3, counting(0, 24)), (9, counting(0, 29)), (1, counting(0, 16))]
-    assert rows(jaccard_classes(documents(spark, values))) == [(1, 12, 1, 0), (3, 20, 3, 2), (5, 16, 3, 1), (9, 25, 3, 1)]
+    classes = jaccard_classes(documents(spark, values))
+    assert rows(classes) == [(1, 12, 1, 0), (3, 20, 3, 2), (5, 16, 3, 1), (9, 25, 3, 1)]
 
 
 @pytest.mark.parametrize("size, percent, tile_entries", [(5, 80, 1 << 19), (5, 80, 700), (2, 55, 300), (1, 100, 1)])

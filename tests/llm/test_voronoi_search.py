@@ -16,7 +16,8 @@ VECTORS = "vec_id long, vector array<long>"
 def by_scoring_all(asking: list[tuple], offered: list[tuple], k: int) -> list[tuple]:
     results = []
     for query_id, query in asking:
-        scored = sorted((-sum(map(math.prod, zip(query, vector))), other) for other, vector in offered if other != query_id)
+        others = [row for row in offered if row[0] != query_id]
+        scored = sorted((-sum(map(math.prod, zip(query, vector))), other) for other, vector in others)
         results += [(query_id, rank, other, -score) for rank, (score, other) in enumerate(scored[:k], 1)]
     return sorted(results)
 
