@@ -12,6 +12,8 @@ search is narrowed in three ways, none of which can lose a link:
    *cores*. Accounts of equal size and core form a *crew*, and links between cores are found for whole
    crews at once. Any other link between such accounts needs a moment outside the cores, and the few
    holders of that moment are one more small bucket.
+
+Crews are compared inside one join, whose pairs are summed on the spot and never shuffled or stored.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,11 +22,13 @@ from pyspark.sql import functions as F
 from tallyweek.functions.counts import bit
 from tallyweek.functions.times import SECOND, divide_whole, slice_start
 from tallyweek.operators.components import connected_components
-from tallyweek.operators.skew import busiest_keys, salted_join
+from tallyweek.operators.skew import ROWS_PER_TASK
 from tallyweek.storage.workspace import materialize
 
 MIN_COMMON_MOMENTS = 5
 MAX_BUCKET = 32
+CREWS_PER_TASK = 2_048
+_RARITY_SLOTS = 256
 
 # Equal sizes and equal 128-bit fingerprints of their cores put two accounts into one crew.
 _CREW = ["size", "shared", "fingerprint_1", "fingerprint_2"]
@@ -37,7 +41,7 @@ def lockstep_groups(events: DataFrame, max_bucket: int = MAX_BUCKET) -> DataFram
     """
     ties = materialize(_ties(_linkable_moments(events), max_bucket), "lockstep-ties")
     # Most of a crew is tied only to its leader. Those accounts stay out of the graph and follow the leader.
-    graph = ties.join(ties.select(F.col("b").alias("a")).distinct(), "a", "left_semi").where("a >= b")
+    graph = ties.join(ties.select(F.col("b").alias("a")).distinct(), "a", "left_semi")
     linked = materialize(
         ties.groupBy(F.col("a").alias("email"))
         .agg(F.sum("links").alias("links"), F.min("b").alias("node"))
@@ -74,7 +78,7 @@ def _ties(moments: DataFrame, max_bucket: int) -> DataFrame:
     signatures = materialize(_signatures(moments), "lockstep-signatures")
     rare, frequent = _split_by_frequency(signatures, "signature", max_bucket)
     if frequent.isEmpty():
-        return _both_ways(_confirm(_candidates(rare), moments), links=1)
+        return _both_ways(_confirm(_candidates(rare), moments))
 
     scripted = materialize(moments.join(frequent, "email", "left_semi"), "lockstep-scripted")
     strays, cores = _split_by_frequency(scripted, "moment", max_bucket)
@@ -82,11 +86,11 @@ def _ties(moments: DataFrame, max_bucket: int) -> DataFrame:
     buckets = rare.unionByName(stray_buckets.select(*rare.columns))
     pairs = materialize(_confirm(_candidates(buckets), moments), "lockstep-pairs")
     beyond_cores = pairs.join(_confirm(pairs, cores), ["a", "b"], "left_anti")
-    return _both_ways(beyond_cores, links=1).unionByName(_crew_ties(cores, max_bucket))
+    return _both_ways(beyond_cores).unionByName(_crew_ties(cores))
 
 
-def _crew_ties(cores: DataFrame, crews_per_task: int) -> DataFrame:
-    """The links that cores alone establish: ties from each account to its crew's leader, and between leaders."""
+def _crew_ties(cores: DataFrame) -> DataFrame:
+    """The links that cores alone establish: ties from each account to one leader of its crew's group."""
     fingerprints = (F.bit_xor(F.xxhash64(F.lit(seed), "moment")).alias(f"fingerprint_{seed}") for seed in (1, 2))
     members = materialize(
         cores.groupBy("email", "size")
@@ -94,25 +98,71 @@ def _crew_ties(cores: DataFrame, crews_per_task: int) -> DataFrame:
         .where(F.col("shared") >= _needed(F.col("size"))),
         "lockstep-members",
     )
-    crews = materialize(
-        members.groupBy(*_CREW).agg(F.min("email").alias("email"), F.count("*").alias("accounts")), "lockstep-crews"
-    )
+    crews = members.groupBy(*_CREW).agg(F.min("email").alias("email"), F.count("*").alias("accounts"))
+    crews = materialize(crews.withColumn("crew", F.monotonically_increasing_id()), "lockstep-crews")
     moments = materialize(cores.drop("shared").join(crews.select("email", "shared"), "email"), "lockstep-cores")
-    signatures = materialize(_signatures(moments), "lockstep-crew-signatures")
-    busy = busiest_keys(signatures.groupBy("signature").agg(F.count("*").alias("rows")), "signature", crews_per_task)
-    # Few rows can mean many comparisons here, so their size must not decide the number of tasks.
-    spread = signatures.repartition(int(cores.sparkSession.conf.get("spark.sql.shuffle.partitions")), "email")
-    leaders = materialize(_both_ways(_confirm(_candidates(spread, busy), moments), links=0), "lockstep-leaders")
-
-    neighbours = (
-        leaders.join(crews.withColumnRenamed("email", "b"), "b")
-        .groupBy(F.col("a").alias("email"))
-        .agg(F.sum("accounts").alias("neighbours"))
+    hosts, guests = _meeting_places(moments, crews)
+    neighbours = materialize(
+        _linked_crews(hosts, guests)
+        .selectExpr("stack(2, a.crew, b.crew, b.accounts, b.crew, a.crew, a.accounts) as (crew, other, accounts)")
+        .groupBy("crew")
+        .agg(F.sum("accounts").alias("neighbours"), F.min(F.least("crew", "other")).alias("label")),
+        "lockstep-neighbours",
     )
     links = F.col("accounts") - 1 + F.coalesce("neighbours", F.lit(0))
-    linked = crews.join(neighbours, "email", "left").select(*_CREW, F.col("email").alias("b"), links.alias("links"))
+    linked = (
+        crews.join(_with_final_labels(hosts, guests, neighbours), "crew", "left")
+        .select(*_CREW, F.coalesce("label", "crew").alias("crew"), links.alias("links"))
+        .join(crews.select("crew", F.col("email").alias("b")), "crew")
+    )
     followers = members.join(materialize(linked.where("links > 0"), "lockstep-linked-crews"), _CREW)
-    return followers.select(F.col("email").alias("a"), "b", "links").unionByName(leaders)
+    return followers.select(F.col("email").alias("a"), "b", "links")
+
+
+def _meeting_places(moments: DataFrame, crews: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each crew with its ``core``: as a host in one ``place``, and as a guest wherever a host shares a signature.
+
+    A crew's place is its most frequent signature, or a slice of it if that has many crews.
+    """
+    named = _signatures(moments).join(crews.select("email", "crew"), "email").select("signature", "crew")
+    signatures = materialize(named, "lockstep-crew-signatures")
+    counted = signatures.join(materialize(signatures.groupBy("signature").count(), "lockstep-holders"), "signature")
+    homes = counted.groupBy("crew").agg(F.max(F.struct("count", "signature")).alias("home"))
+    slice_number = F.pmod(F.hash("crew"), F.ceil(F.col("home.count") / CREWS_PER_TASK))
+    places = homes.select("crew", F.xxhash64("home.signature", slice_number).alias("place"))
+    places = materialize(places, "lockstep-places")
+    hosted = materialize(signatures.join(places, "crew").select("signature", "place").distinct(), "lockstep-hosted")
+    visits = signatures.join(hosted, "signature").select("crew", "place").distinct()
+
+    cores = moments.groupBy("email").agg(F.collect_list("moment").alias("core")).join(crews, "email")
+    cores = materialize(cores.select("crew", "size", "accounts", "core"), "lockstep-core-lists")
+    return cores.join(places, "crew"), cores.join(materialize(visits, "lockstep-visits"), "crew")
+
+
+def _linked_crews(hosts: DataFrame, guests: DataFrame, wanted: str = "true") -> DataFrame:
+    """Each linked pair of crews ``a`` and ``b`` once, as ``b`` hosts in just one place."""
+    # Few rows can mean many comparisons here, so their size must not decide the number of tasks.
+    tasks = int(hosts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    a, b = guests.repartition(tasks, "place").alias("a"), hosts.repartition(tasks, "place").alias("b")
+    enough = F.size(F.array_intersect("a.core", "b.core")) >= _needed(F.greatest("a.size", "b.size"))
+    return a.join(b, F.expr(f"a.place = b.place and a.crew > b.crew and {wanted}") & enough)
+
+
+def _with_final_labels(hosts: DataFrame, guests: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Merge each label with one that it has a link to, until no link joins two. Every round halves their number."""
+    while True:
+        bridges = materialize(
+            _linked_crews(hosts.join(labelled, "crew"), guests.join(labelled, "crew"), "a.label != b.label")
+            .selectExpr("stack(2, a.label, b.label, b.label, a.label) as (a, b)")
+            .groupBy("a")
+            .agg(F.min("b").alias("b")),
+            "lockstep-bridges",
+        )
+        if bridges.isEmpty():
+            return labelled
+        merged = labelled.join(connected_components(bridges).toDF("label", "component"), "label", "left")
+        relabelled = merged.select("crew", "neighbours", F.coalesce("component", "label").alias("label"))
+        labelled = materialize(relabelled, "lockstep-labels")
 
 
 def _signatures(moments: DataFrame) -> DataFrame:
@@ -130,9 +180,8 @@ def _signatures(moments: DataFrame) -> DataFrame:
     doublings = F.length(F.ltrim(F.bin(divide_whole(F.col("size") - 1, base)), F.lit("0")))
     classes = F.col("classes")
     larger_size = F.greatest("size", divide_whole(classes * base, 2) + 1)
-    rarity = F.row_number().over(Window.partitionBy("email").orderBy("crowd", "moment"))
     return (
-        moments.withColumn("rarity", rarity)
+        _with_rarity(moments)
         .withColumn("own", F.explode(F.lit([True, False])))
         .withColumn("classes", bit(doublings + (~F.col("own")).cast("int")))
         .where(F.col("rarity") <= F.col("shared") - _needed(larger_size) + classes + 1)
@@ -144,40 +193,58 @@ def _signatures(moments: DataFrame) -> DataFrame:
     )
 
 
+def _with_rarity(moments: DataFrame) -> DataFrame:
+    """Rank each account's moments from the least crowded on, without sorting a service account's in one task.
+
+    Moments fall into a bounded number of slots by their crowd's order of magnitude and their hash, and only the
+    slots' sizes are sorted. The moments of one slot share its first rank, which can only add signatures.
+    """
+    slot = F.floor(4 * F.log2("crowd")) * _RARITY_SLOTS + F.pmod(F.hash("moment"), F.lit(_RARITY_SLOTS))
+    slotted = moments.withColumn("slot", slot)
+    first_rank = F.sum("count").over(Window.partitionBy("email").orderBy("slot")) - F.col("count") + 1
+    ranks = slotted.groupBy("email", "slot").count().select("email", "slot", first_rank.alias("rarity"))
+    return slotted.join(ranks, ["email", "slot"])
+
+
 def _split_by_frequency(rows: DataFrame, key: str, limit: int) -> tuple[DataFrame, DataFrame]:
     """The rows whose key occurs at most ``limit`` times, and the others."""
     frequent = materialize(rows.groupBy(key).count().where(F.col("count") > limit), f"lockstep-frequent-{key}s")
     return rows.join(frequent, key, "left_anti"), rows.join(frequent, key, "left_semi")
 
 
-def _candidates(signatures: DataFrame, busy: DataFrame | None = None) -> DataFrame:
-    """``a, b, needed`` for the holders of a common signature, ``a`` being the larger. ``busy`` ones are salted."""
+def _candidates(signatures: DataFrame) -> DataFrame:
+    """``a, b, size_b, needed`` for the few holders of each signature, ``a`` being the larger."""
     larger = signatures.where("own").selectExpr("signature", "email as a", "size as size_a")
     smaller = signatures.selectExpr("signature", "email as b", "size as size_b", "shared as shared_b")
-    pairs = larger.join(smaller, "signature") if busy is None else salted_join(larger, smaller, "signature", busy)
     return (
-        pairs.withColumn("needed", _needed(F.col("size_a")))
+        larger.join(smaller, "signature")
+        .withColumn("needed", _needed(F.col("size_a")))
         .where("shared_b >= needed and (size_a > size_b or size_a = size_b and a > b)")
-        .select("a", "b", "needed")
+        .select("a", "b", "size_b", "needed")
         .distinct()
     )
 
 
 def _confirm(candidates: DataFrame, moments: DataFrame) -> DataFrame:
-    """The candidates that have enough of these moments in common."""
-    moments = moments.select("email", "moment")
+    """The candidates that have enough of these moments in common. A large account's moments are salted."""
+
+    def salts(size: str) -> Column:
+        return F.ceil(F.col(size) / ROWS_PER_TASK)
+
+    salt = F.pmod(F.xxhash64("moment"), salts("size")).alias("salt")
     return (
-        candidates.join(moments.toDF("b", "moment"), "b")
-        .join(moments.toDF("a", "moment"), ["a", "moment"])
-        .groupBy("a", "b", "needed")
+        candidates.withColumn("salt", F.explode(F.sequence(F.lit(0), salts("size_b") - 1)))
+        .join(moments.select(F.col("email").alias("b"), "moment", salt), ["b", "salt"])
+        .join(moments.select(F.col("email").alias("a"), "moment"), ["a", "moment"])
+        .groupBy(candidates.columns)
         .agg(F.count("*").alias("common"))
         .where(F.col("common") >= F.col("needed"))
         .drop("common")
     )
 
 
-def _both_ways(pairs: DataFrame, links: int) -> DataFrame:
-    return pairs.selectExpr("stack(2, a, b, b, a) as (a, b)", f"{links}L as links")
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("stack(2, a, b, b, a) as (a, b)", "1L as links")
 
 
 def _needed(size: Column) -> Column:

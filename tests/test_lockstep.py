@@ -6,6 +6,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from tallyweek.operators import lockstep
 from tallyweek.operators.components import connected_components
 from tallyweek.operators.lockstep import MAX_BUCKET, lockstep_groups
 from tallyweek.plans import behaviour
@@ -66,6 +67,21 @@ def test_links_that_need_both_a_script_and_stray_moments_count_once(spark, tmp_p
         assert_matches_sql(groups, str(tmp_path), behaviour.LOCKSTEP_GROUPS_SQL)
 
 
+def test_crews_in_many_slices_and_salted_accounts_give_the_same_groups(spark, tmp_path, monkeypatch):
+    """The script drifts through the seconds, so that its crews form a chain."""
+    monkeypatch.setattr(lockstep, "CREWS_PER_TASK", 4)
+    monkeypatch.setattr(lockstep, "ROWS_PER_TASK", 3)
+    dice, start = random.Random(9), at("2024-09-10 00:00:00")
+    events = [
+        (f"bot{number}", "DELETE", start + timedelta(seconds=number // 4 + moment), day("2024-09-10"))
+        for number in range(200)
+        for moment in dice.sample(range(22), 10)
+    ]
+    write_parquet(tmp_path / "action_log.parquet", ACTION_LOG, events)
+    groups = lockstep_groups(frame(spark, ACTION_LOG, events), max_bucket=5)
+    assert_matches_sql(groups, str(tmp_path), behaviour.LOCKSTEP_GROUPS_SQL)
+
+
 def test_long_chains_and_stars_are_connected(spark):
     chain = spark.range(300).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     star = spark.range(1_001, 1_100).select(F.lit(1_000).alias("a"), F.col("id").alias("b"))
