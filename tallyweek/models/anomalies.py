@@ -17,12 +17,11 @@ from pyspark.sql import functions as F
 
 from tallyweek.functions.counts import sum_counts, total_count
 from tallyweek.functions.dates import WEEK_DAYS
+from tallyweek.operators.numbering import with_row_numbers
 from tallyweek.operators.rollups import consolidate
 from tallyweek.schemas import COUNT_COLUMNS
 from tallyweek.storage.workspace import materialize
 
-MIN_OTHER_DAYS = 5
-
 # The population weighs as much as so many days, or events, of a user's own.
 _PRIOR_DAYS = 5
 _PRIOR_EVENTS = 10
@@ -32,7 +31,7 @@ _USUAL_MIX_SURPRISE = 1.5
 
 
 def score_user_days(daily: DataFrame) -> DataFrame:
-    """Score every day of every user who has at least ``MIN_OTHER_DAYS`` other days to be compared with."""
+    """Score every day of every user. One without other days is compared with the population alone."""
     days = materialize(consolidate(daily.where(F.col("email").isNotNull())), "user-days").withColumns(
         {"total": total_count(), "volume": F.log1p(total_count()), "weekday": F.weekday("day")}
     )
@@ -50,13 +49,16 @@ def score_user_days(daily: DataFrame) -> DataFrame:
             "weekday_days": _of_others(one, same_weekday),
             "weekday_volume": _of_others(volume, same_weekday),
         }
-    ).where(F.col("other_days") >= MIN_OTHER_DAYS)
+    )
 
     other_days, weekday_days = F.col("other_days"), F.col("weekday_days")
-    level = F.col("other_volume") / other_days
+    level_weight = population.variance / population.level_variance
+    level = _blend(F.col("other_volume"), other_days, population.level, level_weight)
     expected = _blend(F.col("weekday_volume"), weekday_days, level, _PRIOR_DAYS)
-    scatter = F.col("other_squares") - other_days * level * level
-    variance = F.greatest(_blend(scatter, other_days - 1, population.variance, _PRIOR_DAYS), F.lit(_MIN_VARIANCE))
+    scatter = F.col("other_squares") - F.col("other_volume") ** 2 / F.greatest(other_days, one)
+    daily_variance = _blend(scatter, F.greatest(other_days, one) - 1, population.variance, _PRIOR_DAYS)
+    # The less history there is, the less certain is the level itself.
+    variance = F.greatest(daily_variance, F.lit(_MIN_VARIANCE)) * (1 + 1 / (other_days + level_weight))
 
     def mix_term(column: str, population_share: float) -> Column:
         usual = _blend(F.col(f"other_{column}"), F.col("other_total"), population_share, _PRIOR_EVENTS)
@@ -84,32 +86,29 @@ def score_user_days(daily: DataFrame) -> DataFrame:
     )
 
 
-def most_unusual_days(scored: DataFrame, places: int = 1_000) -> DataFrame:
-    """The highest scores as a numbered worklist, each with the ``reason`` that contributes most."""
+def most_unusual_days(scored: DataFrame) -> DataFrame:
+    """All scored days by ``place``, highest score first, each with the ``reason`` that contributes most."""
     order = (F.desc("score"), "day", "email")
     reasons = (
         F.struct(F.col(f"{kind}_surprise").alias("size"), F.lit(kind).alias("kind"))
         for kind in ("volume", "mix", "weekday")
     )
-    return (
-        scored.orderBy(*order)
-        .limit(places)
-        .select(
-            F.row_number().over(Window.orderBy(*order)).cast("long").alias("place"),
-            "*",
-            F.greatest(*reasons)["kind"].alias("reason"),
-        )
-    )
+    return with_row_numbers(scored.withColumn("reason", F.greatest(*reasons)["kind"]), order, "place")
 
 
 def _population(days: DataFrame) -> Row:
-    """The pooled day-to-day ``variance`` of a user's volume, and the overall ``shares`` of the actions."""
+    """The mean level of volume, its variance between users and between a user's days, and the actions' shares."""
     users = days.groupBy("email").agg(
-        (F.count("*") - 1).alias("freedom"), (F.var_pop("volume") * F.count("*")).alias("scatter"), *sum_counts()
+        F.avg("volume").alias("level"),
+        (F.count("*") - 1).alias("freedom"),
+        (F.var_pop("volume") * F.count("*")).alias("scatter"),
+        *sum_counts(),
     )
     smoothed = [F.coalesce(F.sum(column), F.lit(0)) + 1 for column in COUNT_COLUMNS]
     return users.agg(
-        F.coalesce(F.try_divide(F.sum("scatter"), F.sum("freedom")), F.lit(_MIN_VARIANCE)).alias("variance"),
+        F.coalesce(F.avg("level"), F.lit(0.0)).alias("level"),
+        F.greatest(F.var_pop("level"), F.lit(_MIN_VARIANCE)).alias("level_variance"),
+        F.greatest(F.try_divide(F.sum("scatter"), F.sum("freedom")), F.lit(_MIN_VARIANCE)).alias("variance"),
         F.array(*(count / reduce(add, smoothed) for count in smoothed)).alias("shares"),
     ).first()
 

@@ -1,22 +1,26 @@
 """Predicting the next weekly report: who will be absent from it, and each user's total in it.
 
-Both models describe a user by the four weeks before a cutoff. They learn from earlier cutoffs, whose
-following weeks are already known, so the week from the real cutoff on serves only to measure them.
+Both models describe a user by the four weeks before a cutoff. They start from what the days of those weeks say about
+activity rates, and learn a correction from earlier cutoffs, whose following weeks are already known. The correction
+is held towards zero with a fixed strength, so it fades in as examples accumulate and their histories lengthen. The
+week from the real cutoff on serves only to measure them.
 """
 
+import json
 import logging
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import reduce
 from operator import add
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweek.functions.counts import count_distinct_offsets, sum_if, total_count
-from tallyweek.functions.dates import WEEK_DAYS, DateLike, in_window, parse_date
+from tallyweek.functions.dates import WEEK_DAYS, DateLike, in_window, parse_date, window_dates
+from tallyweek.models.activity_rates import ActivityRates
+from tallyweek.storage.tables import distinct_partitions
 from tallyweek.storage.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -24,74 +28,97 @@ log = logging.getLogger(__name__)
 HISTORY_WEEKS = 4
 TRAINING_CUTOFFS = 3
 
-# With fewer examples than this nothing is learned, and the baseline is the prediction.
-MIN_EXAMPLES = 50
+# Holds each coefficient of a correction towards zero about as strongly as this many examples would.
+_RIDGE = 3.0
 
 _WEEKS = range(1, HISTORY_WEEKS + 1)
 _DAYS = [f"days_{week}" for week in _WEEKS]
 _TOTALS = [f"total_{week}" for week in _WEEKS]
+_KNOWN = [f"known_{week}" for week in _WEEKS]
 
 
 @dataclass(frozen=True)
 class Backtest:
-    """Predictions beside what happened, and the mean squared error of the model and of its baseline."""
+    """Predictions beside what happened, and the mean squared error of the model and of its baseline.
+
+    The activity rates were learned from ``history_days`` days, and the correction from ``examples`` earlier user weeks.
+    """
 
     predictions: DataFrame
     model_error: float | None
     baseline_error: float | None
+    history_days: int
+    examples: int
+
+
+@dataclass(frozen=True)
+class _Snapshots:
+    """``trust`` is the share of the current history's days that the best informed earlier cutoff had."""
+
+    earlier: DataFrame
+    current: DataFrame
+    history_days: int
+    trust: float
 
 
 def predict_lapses(daily: DataFrame, cutoff: DateLike) -> Backtest:
     """The probability that a user of the last four weeks has no row in the week from the cutoff.
 
-    The model is a logistic regression on how often and how recently the user was active. The baseline
+    The correction is a logistic regression on how often and how recently the user was active. The baseline
     says 0.25 for users of the last week and 0.75 for the others.
     """
-    examples, current = _snapshots(daily, parse_date(cutoff))
+    users = _snapshots(daily, parse_date(cutoff))
     lapsed = F.col("next_days") == 0
     features = [
-        *(F.log1p(days) for days in _DAYS),
-        F.log(reduce(add, map(F.col, _DAYS))),
+        *map(F.log1p, _whole_weeks(_DAYS)),
+        F.log(reduce(add, _whole_weeks(_DAYS))),
         F.log1p("idle_days"),
         F.col("idle_days") / WEEK_DAYS,
     ]
     baseline = F.when(F.col("days_1") > 0, 0.25).otherwise(0.75)
-    # The features take some ten thousand distinct values at most, so the fit is as cheap for any number of users.
-    distinct = examples.groupBy(*_DAYS, "idle_days", lapsed.cast("double").alias("label"))
-    weighted = materialize(distinct.agg(F.count("*").alias("weight")), "lapse-examples")
-    score = _fit(weighted, features, "binomial")
-    probability = baseline if score is None else 1 / (1 + F.exp(-score))
-    predictions = current.select("email", lapsed.alias("lapsed"), probability.alias("lapse_probability"))
-    return _backtest("Lapse model", predictions, current, lapsed.cast("double"), probability, baseline)
+    by_rates = F.log(F.col("chances")[0] / (1 - F.col("chances")[0]))
+    log_odds = by_rates + users.trust * _logistic_correction(users.earlier, lapsed, by_rates, features)
+    probability = 1 / (1 + F.exp(-log_odds))
+    predictions = users.current.select("email", lapsed.alias("lapsed"), probability.alias("lapse_probability"))
+    return _backtest("Lapse model", predictions, users, lapsed.cast("double"), probability, baseline)
 
 
 def forecast_totals(daily: DataFrame, cutoff: DateLike) -> Backtest:
     """Each recent user's total in the week from the cutoff.
 
-    The model is a linear regression on ln(1 + total), the scale on which errors are measured too, so
+    The correction is a linear regression on ln(1 + total), the scale on which errors are measured too, so
     that service accounts do not dominate it. The baseline repeats last week.
     """
-    examples, current = _snapshots(daily, parse_date(cutoff))
+    users = _snapshots(daily, parse_date(cutoff))
     actual, baseline = F.log1p("next_total"), F.log1p("total_1")
-    active_share = reduce(add, map(F.col, _DAYS)) / (HISTORY_WEEKS * WEEK_DAYS)
-    level = F.log1p(reduce(add, map(F.col, _TOTALS)) / HISTORY_WEEKS)
-    features = [*map(F.log1p, _TOTALS + _DAYS), active_share, level, level * active_share, F.log1p("idle_days")]
-    score = _fit(examples.withColumns({"label": actual, "weight": F.lit(1)}), features, "gaussian")
-    estimate = baseline if score is None else F.greatest(score, F.lit(0.0))
-    predictions = current.select(
+    days, totals = _whole_weeks(_DAYS), _whole_weeks(_TOTALS)
+    active_share = _sum(_DAYS) / _sum(_KNOWN)
+    level = F.log1p(WEEK_DAYS * _sum(_TOTALS) / _sum(_KNOWN))
+    features = [*map(F.log1p, totals + days), active_share, level, level * active_share, F.log1p("idle_days")]
+
+    # The typical user's volume weighs as much as one active day of a user's own.
+    volume = F.log1p(_sum(_TOTALS) / _sum(_DAYS))
+    typical = users.current.agg(F.avg(volume)).first()[0] or 0.0
+    per_day = F.expm1((volume * _sum(_DAYS) + typical) / (_sum(_DAYS) + 1))
+    by_rates = reduce(add, (F.col("chances")[count] * F.log1p(count * per_day) for count in range(1, WEEK_DAYS + 1)))
+    correction = _linear_correction(users.earlier, actual, by_rates, features)
+    estimate = F.greatest(by_rates + users.trust * correction, F.lit(0.0))
+    predictions = users.current.select(
         "email",
         F.col("total_1").alias("previous_total"),
         F.col("next_total").alias("actual_total"),
         F.expm1(estimate).alias("forecast_total"),
     )
-    return _backtest("Forecast", predictions, current, actual, estimate, baseline)
+    return _backtest("Forecast", predictions, users, actual, estimate, baseline)
 
 
-def _snapshots(daily: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
+def _snapshots(daily: DataFrame, cutoff: date) -> _Snapshots:
     """The users as they stood at the earlier cutoffs and at the real one, all from one shuffle.
 
     Week 1 is the last before a snapshot's cutoff, and ``next`` the first from it on. An earlier cutoff
     whose next week has no data at all is an outage, not a mass departure, and is not learned from.
+    ``chances`` are those of 0 to 7 active days in the next week, by the activity rates, and ``known`` counts a
+    week's days with data.
     """
     weeks = 1 + TRAINING_CUTOFFS + HISTORY_WEEKS
     end = cutoff + timedelta(WEEK_DAYS)
@@ -113,34 +140,77 @@ def _snapshots(daily: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
             F.coalesce(*(F.col(f"week_{back + n}.idle") + (n - 1) * WEEK_DAYS for n in _WEEKS)).alias("idle_days"),
         )
 
+    recent = daily.where(F.col("email").isNotNull() & in_window(end, weeks * WEEK_DAYS))
     snapshots = materialize(
-        daily.where(F.col("email").isNotNull() & in_window(end, weeks * WEEK_DAYS))
-        .groupBy("email")
+        recent.groupBy("email")
         .agg(*map(week, range(weeks)))
         .select("email", F.inline(F.array(*map(snapshot, range(1 + TRAINING_CUTOFFS)))))
         .where(F.col("idle_days").isNotNull()),
         "user-snapshots",
     )
-    earlier = snapshots.where(F.col("weeks_back") > 0)
-    observed = earlier.where(F.col("next_days") > 0).select("weeks_back").distinct()
-    examples = earlier.where(F.col("weeks_back").isin([row.weeks_back for row in observed.collect()]))
-    return examples, snapshots.where(F.col("weeks_back") == 0)
+    days = set(distinct_partitions(recent, "day"))
+    known = [len(days.intersection(window_dates(end - timedelta(week * WEEK_DAYS)))) for week in range(weeks)]
+    histories = [sum(known[back + week] for week in _WEEKS) for back in range(1 + TRAINING_CUTOFFS)]
+    observed = [back for back in range(1, 1 + TRAINING_CUTOFFS) if known[back]]
+
+    back, active_days = F.col("weeks_back"), _sum(_DAYS).cast("int")
+    rates = ActivityRates.fit(dict(snapshots.where(back == 0).groupBy(active_days).count().collect()), histories[0])
+    table = [[rates.next_week(active, length) for active in range(length + 1)] for length in histories]
+    chances = F.from_json(F.lit(json.dumps(table)), "array<array<array<double>>>")[back][active_days]
+    snapshots = snapshots.withColumns({"chances": chances} | {f"known_{n}": F.lit(known)[back + n] for n in _WEEKS})
+    trust = min(max((histories[each] for each in observed), default=0) / max(histories[0], 1), 1)
+    return _Snapshots(snapshots.where(back.isin(observed)), snapshots.where(back == 0), histories[0], trust)
+
 
+def _whole_weeks(weekly: list[str]) -> list[Column]:
+    """Weekly figures, with the user's daily mean filled in for the days on which nobody has data."""
+    mean = _sum(weekly) / _sum(_KNOWN)
+    return [F.col(name) + (WEEK_DAYS - F.col(known)) * mean for name, known in zip(weekly, _KNOWN)]
 
-def _fit(examples: DataFrame, features: list[Column], family: str) -> Column | None:
-    """Fit a lightly regularized linear model and return its linear score as a plain column expression."""
-    size, outcomes = examples.agg(F.sum("weight"), F.min("label") < F.max("label")).first()
-    if not outcomes or size < MIN_EXAMPLES:
-        return None
-    table = examples.select("label", "weight", array_to_vector(F.array(*features)).alias("features"))
-    model = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=1e-3).fit(table)
-    terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients))
-    return reduce(add, terms, F.lit(model.intercept))
+
+def _sum(columns: list[str]) -> Column:
+    return F.expr(" + ".join(columns))
+
+
+def _linear_correction(examples: DataFrame, actual: Column, start: Column, features: list[Column]) -> Column:
+    """The ridge regression of the error of ``start`` on the features, from one pass that sums their products."""
+    features = [F.lit(1.0), *features]
+    names = [f"x{number}" for number in range(len(features) + 1)]
+    sums = (F.expr(f"coalesce(sum({row} * {column}), 0)") for row in names[:-1] for column in names)
+    products = np.reshape(examples.select(*features, actual - start).toDF(*names).agg(*sums).first(), (-1, len(names)))
+    fitted = np.linalg.solve(products[:, :-1] + _RIDGE * np.eye(len(features)), products[:, -1])
+    return _weighted(features, fitted)
+
+
+def _logistic_correction(examples: DataFrame, outcome: Column, start: Column, features: list[Column]) -> Column:
+    """What a ridge logistic regression on the features adds to the log odds ``start``, by Newton's method.
+
+    Counts of days take some tens of thousands of distinct values at most, whatever the number of users, so the
+    distinct examples are collected with their weights.
+    """
+    features = [F.lit(1.0), *features]
+    distinct = examples.groupBy(outcome.cast("double"), start, *features[1:]).count().collect()
+    table = np.reshape(sorted(distinct), (-1, len(features) + 2))
+    outcomes, starts, weights = table[:, 0], table[:, 1], table[:, -1]
+    design, fitted = np.column_stack([np.ones(len(table)), table[:, 2:-1]]), np.zeros(len(features))
+    while True:
+        chances = 1 / (1 + np.exp(-starts - design @ fitted))
+        curvature = (design.T * (weights * chances * (1 - chances))) @ design + _RIDGE * np.eye(len(features))
+        step = np.linalg.solve(curvature, design.T @ (weights * (outcomes - chances)) - _RIDGE * fitted)
+        # A step that moves no log odds by more than 1 always lowers the loss.
+        reach = np.abs(design @ step).max(initial=0)
+        fitted += step / max(reach, 1)
+        if reach < 1e-8:
+            return _weighted(features, fitted)
+
+
+def _weighted(features: list[Column], weights: np.ndarray) -> Column:
+    return reduce(add, (feature * weight for feature, weight in zip(features, weights.tolist())))
 
 
 def _backtest(
-    name: str, predictions: DataFrame, current: DataFrame, actual: Column, model: Column, baseline: Column
+    name: str, predictions: DataFrame, users: _Snapshots, actual: Column, model: Column, baseline: Column
 ) -> Backtest:
-    errors = current.agg(*(F.avg((estimate - actual) ** 2) for estimate in (model, baseline))).first()
+    errors = users.current.agg(*(F.avg((estimate - actual) ** 2) for estimate in (model, baseline))).first()
     log.info("%s: held-out error %s, baseline %s", name, *errors)
-    return Backtest(predictions, *errors)
+    return Backtest(predictions, *errors, users.history_days, users.earlier.count())

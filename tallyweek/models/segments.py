@@ -14,7 +14,7 @@ from tallyweek.functions.counts import sum_counts, total_count
 from tallyweek.schemas import COUNT_COLUMNS, SEGMENT_CENTRES
 from tallyweek.sources.literals import literal_rows
 from tallyweek.storage.filesystem import Location
-from tallyweek.storage.workspace import checkpoint, materialize
+from tallyweek.storage.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +28,6 @@ MIN_EVENTS = 20
 _GRID = 40
 # Refinement ends when no more than this share of users would still change segment.
 _SETTLED = 0.002
-_MAX_PASSES = 200
 
 
 def segment_users(daily: DataFrame, centres_path: str) -> DataFrame:
@@ -69,13 +68,12 @@ def fit_centres(mix: DataFrame, seed: int = 0) -> Centres:
     cells = (
         mix.groupBy(*(F.floor(F.col(share) * _GRID).alias(f"{share}_cell") for share in SHARES))
         .agg(F.count("*").alias("users"), array_to_vector(F.array(*map(F.avg, SHARES))).alias("features"))
-        .repartition(1)
-        .sortWithinPartitions(*(f"{share}_cell" for share in SHARES))
     )
     if mix.isEmpty():
         return []
+    cells = materialize(cells, "mix-cells").coalesce(1).sortWithinPartitions(*(f"{share}_cell" for share in SHARES))
     # Unlike the block solver, the row solver copes with fewer distinct points than segments.
-    model = KMeans(k=SEGMENTS, weightCol="users", seed=seed, maxIter=100, solver="row").fit(checkpoint(cells))
+    model = KMeans(k=SEGMENTS, weightCol="users", seed=seed, maxIter=100, solver="row").fit(cells)
     centres, spread = _refine(mix, [centre.tolist() for centre in model.clusterCenters()])
 
     pure_users = [[float(share == other) for other in SHARES] for share in SHARES]
@@ -131,11 +129,15 @@ def _regroup(mix: DataFrame, centres: Centres, previous: Centres) -> tuple[Centr
 
 
 def _refine(mix: DataFrame, centres: Centres) -> tuple[Centres, float]:
-    """Lloyd's passes until the grouping by the returned centres is stable, and that grouping's spread."""
+    """Lloyd's passes until the grouping by the returned centres is stable, and that grouping's spread.
+
+    Every pass that moves users lowers the spread, so the passes come to an end.
+    """
     means, spread, _ = _regroup(mix, centres, centres)
-    for _ in range(_MAX_PASSES):
+    while True:
         next_means, next_spread, moved = _regroup(mix, means, centres)
         if moved <= _SETTLED:
-            break
+            return centres, spread
+        if next_spread >= spread:
+            raise ArithmeticError(f"the segments do not settle: {moved:.1%} of the users keep moving")
         centres, means, spread = means, next_means, next_spread
-    return centres, spread

@@ -49,5 +49,5 @@ def next_week_forecast(spark: SparkSession, data_dir: str, cutoff: DateLike = "2
 
 
 def unusual_user_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The thousand days on which a user departs most from their own volume, mix and weekday rhythm."""
+    """Every day of every user, ranked by how far it departs from their own volume, mix and weekday rhythm."""
     return anomalies.most_unusual_days(anomalies.score_user_days(read_table(spark, data_dir, "daily_counts")))

@@ -12,7 +12,7 @@ from tallyweek.plans import estimates, sql
 from tallyweek.schemas import DAILY_COUNTS
 from tallyweek.sources.tables import read_table
 from tallyweek.storage.workspace import materialize
-from tests.support import day, frame, rows, sql_rows
+from tests.support import day, frame, rows, setting, sql_rows
 
 CUTOFF = "2024-09-03"
 
@@ -61,6 +61,15 @@ def test_the_forecast_beats_repeating_last_week_by_a_tenth(daily):
     assert backtest.model_error <= 0.9 * backtest.baseline_error
 
 
+@pytest.mark.parametrize("days", [4, 7, 9, 14])
+def test_both_models_keep_their_margin_on_a_short_history(daily, days):
+    short = daily.where(F.col("day") >= day(CUTOFF) - timedelta(days))
+    lapses, totals = next_week.predict_lapses(short, CUTOFF), next_week.forecast_totals(short, CUTOFF)
+    assert (lapses.history_days, lapses.examples > 0) == (days, days > 7)
+    assert lapses.model_error < lapses.baseline_error
+    assert totals.model_error <= 0.9 * totals.baseline_error
+
+
 @pytest.mark.parametrize("model", [next_week.predict_lapses, next_week.forecast_totals])
 def test_days_from_the_cutoff_on_do_not_influence_predictions(daily, model):
     with_future, without = (
@@ -126,14 +135,24 @@ def test_planted_departures_in_volume_mix_and_weekday_are_found(spark):
     counts[sunday] = counts[day("2024-07-05"), "user2"]
 
     scored = anomalies.score_user_days(frame(spark, DAILY_COUNTS, [(*key, *values) for key, values in counts.items()]))
-    worklist = rows(anomalies.most_unusual_days(scored, places=len(counts) // 10), "place", "day", "email", "reason")
-    assert [place for place, *_ in worklist] == list(range(1, len(counts) // 10 + 1))
+    worklist = rows(anomalies.most_unusual_days(scored), "place", "day", "email", "reason")[: len(counts) // 10]
     assert {row[1:] for row in worklist[:2]} == {(*flood, "volume"), (*purge, "mix")}
     # One ordinary day's work on a Sunday is less telling than those two, but it is the only break in a rhythm.
     assert [row[1:3] for row in worklist if row[3] == "weekday"] == [sunday]
 
 
-def test_every_unusual_day_has_a_finite_score(spark, data_dir):
-    scores = [score for _, score in rows(estimates.unusual_user_days(spark, data_dir), "place", "score")]
+def test_every_day_of_every_user_is_ranked_by_a_finite_score(spark, data_dir):
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        ranked = rows(estimates.unusual_user_days(spark, data_dir), "place", "score", "day", "email")
+    expected = sql_rows(data_dir, "select distinct day, email from daily_counts where email is not null")
+    assert sorted(row[2:] for row in ranked) == expected
+    assert [row[0] for row in ranked] == list(range(1, len(expected) + 1))
+    scores = [row[1] for row in ranked]
     assert scores == sorted(scores, reverse=True)
     assert np.isfinite(scores).all()
+
+
+def test_segments_that_do_not_settle_are_an_error(monkeypatch):
+    monkeypatch.setattr(segments, "_regroup", lambda mix, centres, previous: (centres, 1.0, 0.5))
+    with pytest.raises(ArithmeticError, match="do not settle"):
+        segments._refine(None, [[0.25] * 4])
