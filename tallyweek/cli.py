@@ -6,6 +6,7 @@ failure. A bad argument exits with status 2 before Spark starts, and a failed jo
 
 import argparse
 import dataclasses
+import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
@@ -19,6 +20,16 @@ from tallyweek.jobs.daily import run_daily
 from tallyweek.jobs.imports import import_rollup_files, ingest_raw_logs
 from tallyweek.jobs.schedule import refresh_day, run_backfill, run_morning
 from tallyweek.jobs.weekly import roll_forward, run_weekly, run_weekly_from_files
+from tallyweek.storage.upserts import MAX_PENDING_SHARE
+from tallyweek.storage.workspace import scratch
+
+# The switches, each offered by the commands whose job has a parameter of its name.
+_SWITCHES = {
+    "undo_corrections": "also recount days that a delivery has replaced",
+    "hold_back_incomplete": "skip deliveries that are empty or cut short",
+    "quoted": "read date-named files as standard CSV, with quoting",
+    "single_file": "write one sorted file instead of a folder of parts",
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -29,7 +40,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     command, job = arguments.pop("command"), arguments.pop("job")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyweek").setLevel(logging.INFO)
-    result = job(SparkSession.builder.appName(f"tallyweek {command}").getOrCreate(), **arguments)
+    spark = SparkSession.builder.appName(f"tallyweek {command}").getOrCreate()
+    with scratch(spark):
+        result = job(spark, **arguments)
     print(json.dumps(dataclasses.asdict(result) if dataclasses.is_dataclass(result) else result, default=str))
     return 0
 
@@ -49,6 +62,8 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(path)
         for argument in dates:
             command.add_argument(argument, type=_date, help="YYYY-MM-DD")
+        for switch in sorted(_SWITCHES.keys() & inspect.signature(job).parameters):
+            command.add_argument(f"--{switch.replace('_', '-')}", action="store_true", help=_SWITCHES[switch])
         command.set_defaults(job=job)
         return command
 
@@ -68,6 +83,8 @@ def _parser() -> argparse.ArgumentParser:
     add("repair-legacy", commands.repair_legacy, "data_dir", "daily_path")
     add("export-daily", commands.export_daily, "daily_path", "export_dir", dates=["day"])
     add("export-weekly", commands.export_weekly, "weekly_path", "export_dir", dates=["target"])
+    add("daily-csv", commands.daily_csv, "data_dir", "daily_dir", dates=["--day"])
+    add("weekly-csv", commands.weekly_csv, "daily_dir", "weekly_dir", dates=["--target"])
     add("export-log", commands.export_log, "data_dir", "export_dir")
     add("audit-logs", commands.audit_logs, "input_dir", "output")
     add("audit-rollups", commands.audit_rollups, "rollup_dir", "output")
@@ -77,6 +94,10 @@ def _parser() -> argparse.ArgumentParser:
     add("segment", commands.segment, "daily_path", "centres_path", "output")
     add("predict", commands.predict, "daily_path", "output", kinds=[*commands.PREDICTIONS], dates=["cutoff"])
 
+    erase = add("erase", commands.erase, "events_path", "daily_path", "weekly_path")
+    for kind in ("--address", "--domain"):
+        erase.add_argument(kind, action="append", default=[], help="may be given several times")
+
     generate = add("generate", commands.generate, "output_dir", dates=["first_day"])
     generate.add_argument("--days", type=_positive, default=1)
     generate.add_argument("--emails", type=_positive, default=10)
@@ -86,6 +107,9 @@ def _parser() -> argparse.ArgumentParser:
     streams = ["ingest", "deliveries", *commands.STREAMS]
     stream = add("stream", commands.stream, "input_dir", "table_path", "checkpoint", kinds=streams)
     stream.add_argument("--interval", help="such as '5 minutes'; without it the stream ends once it has caught up")
+    stream.add_argument(
+        "--max-pending-share", type=float, default=MAX_PENDING_SHARE, help="0 keeps the table plain Parquet"
+    )
 
     query = add("query", commands.query)
     query.add_argument("name", choices=sorted(commands.QUERIES), metavar="name", help="one of %(choices)s")

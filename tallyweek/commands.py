@@ -6,15 +6,18 @@ The first line of each docstring is the command's help text.
 import inspect
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweek import schemas
 from tallyweek.functions.dates import DateLike
+from tallyweek.jobs.erasure import erase_accounts, stored_events
 from tallyweek.jobs.exports import ExportResult, export_raw_log, export_report
+from tallyweek.jobs.handoff import publish_weekly_csv, write_daily_csv
 from tallyweek.jobs.imports import RepairResult, repair_legacy_counts
-from tallyweek.jobs.restatement import RestatementResult, restate
+from tallyweek.jobs.restatement import RestatementResult, incomplete_deliveries, restate
 from tallyweek.jobs.schedule import catch_up_weekly, resume_daily
 from tallyweek.jobs.summaries import store_user_sketches, upsert_lifetimes
 from tallyweek.jobs.weekly import find_outdated_reports
@@ -26,7 +29,9 @@ from tallyweek.sources.files import dated_lines, find_dated_files
 from tallyweek.sources.raw_log import malformed_lines
 from tallyweek.sources.synthetic import synthetic_log
 from tallyweek.sources.tables import read_table, stream_parquet, stream_table
+from tallyweek.storage.csv_files import daily_csv_store
 from tallyweek.storage.stores import daily_store, weekly_store
+from tallyweek.storage.tables import Written
 from tallyweek.streaming.activity import keep_distinct_hourly_counts, keep_latest_actions, keep_sessions
 from tallyweek.streaming.batches import StreamRun
 from tallyweek.streaming.closed_days import publish_closed_days
@@ -66,16 +71,25 @@ def catch_up(spark: SparkSession, data_dir: str, weekly_path: str) -> dict:
 
 
 def restate_days(
-    spark: SparkSession, data_dir: str, daily_path: str, weekly_path: str, since: date | None
+    spark: SparkSession,
+    data_dir: str,
+    daily_path: str,
+    weekly_path: str,
+    since: date | None,
+    hold_back_incomplete: bool,
 ) -> RestatementResult:
     """Apply resent days to the daily store and rewrite the weekly reports that they feed.
 
-    With ``since``, only the deliveries received on or after that date are taken.
+    With ``since``, only the deliveries received on or after that date are taken. With ``hold_back_incomplete``,
+    those that are empty or far smaller than an earlier version of their day are not.
     """
     deliveries, resent = (read_table(spark, data_dir, name) for name in ("deliveries", "resent_log"))
+    held = []
+    if hold_back_incomplete:
+        held = incomplete_deliveries(read_table(spark, data_dir, "action_log"), deliveries, resent)
     if since:
         deliveries = deliveries.where(F.to_date("received_at") >= since)
-    return restate(deliveries, resent, daily_path, weekly_path)
+    return restate(deliveries, resent, daily_path, weekly_path, held)
 
 
 def repair_legacy(spark: SparkSession, data_dir: str, daily_path: str) -> RepairResult:
@@ -83,9 +97,37 @@ def repair_legacy(spark: SparkSession, data_dir: str, daily_path: str) -> Repair
     return repair_legacy_counts(read_table(spark, data_dir, "legacy_counts"), daily_path)
 
 
-def export_daily(spark: SparkSession, daily_path: str, export_dir: str, day: date) -> dict:
-    """Write one stored day as a sorted file YYYY-MM-DD.csv."""
-    return {"lines": export_report(daily_store(spark, daily_path).read([day]), export_dir, day).count()}
+def export_daily(spark: SparkSession, daily_path: str, export_dir: str, day: date, single_file: bool) -> dict:
+    """Write one stored day as CSV that keeps every email, for ``weekly-from-files`` or ``import-rollups`` to read.
+
+    With ``single_file`` that is one sorted file YYYY-MM-DD.csv, which those commands must be told is ``quoted``.
+    """
+    counts = daily_store(spark, daily_path).read([day])
+    if single_file:
+        return {"rows": export_report(counts, export_dir, day, keep_null_email=True).where("line_no > 1").count()}
+    return {"rows": daily_csv_store(spark, export_dir).replace(counts, [day], regroup=False).rows}
+
+
+def daily_csv(spark: SparkSession, data_dir: str, daily_dir: str, day: date | None) -> Written:
+    """Count one day of the loaded log, or all, into daily CSV files."""
+    return write_daily_csv(read_table(spark, data_dir, "action_log"), daily_dir, [day] if day else None)
+
+
+def weekly_csv(spark: SparkSession, daily_dir: str, weekly_dir: str, target: date | None) -> Written:
+    """Sum daily CSV files into the CSV report of one target, or of all."""
+    return publish_weekly_csv(spark, daily_dir, weekly_dir, [target] if target else None)
+
+
+def erase(
+    spark: SparkSession, events_path: str, daily_path: str, weekly_path: str, address: list[str], domain: list[str]
+) -> dict:
+    """Erase addresses and whole mail domains from the stored events, daily counts and weekly reports."""
+    tables = {
+        "events": stored_events(spark, events_path),
+        "daily": daily_store(spark, daily_path),
+        "weekly": weekly_store(spark, weekly_path),
+    }
+    return {"erased": [vars(line) for line in erase_accounts(tables, address, domain) if line.erased_rows]}
 
 
 def export_weekly(spark: SparkSession, weekly_path: str, export_dir: str, target: date) -> dict:
@@ -143,22 +185,20 @@ def predict(spark: SparkSession, kind: str, daily_path: str, output: str, cutoff
     """Write predictions for the week from the cutoff to a new folder, and measure them against that week."""
     backtest = PREDICTIONS[kind](daily_store(spark, daily_path).read(), cutoff)
     backtest.predictions.write.parquet(output)
-    return {"model_error": backtest.model_error, "baseline_error": backtest.baseline_error}
+    return {name: value for name, value in vars(backtest).items() if name != "predictions"}
 
 
-def stream(
-    spark: SparkSession, kind: str, input_dir: str, table_path: str, checkpoint: str, interval: str | None
-) -> dict:
+def stream(spark: SparkSession, kind: str, input_dir: str, table_path: str, **settings) -> dict:
     """Keep a table current from a folder in which files arrive.
 
     That is a folder of raw logs for ``ingest``, a data folder for ``deliveries``, and else one of Parquet files.
     """
-    run = StreamRun(checkpoint, interval)
+    run = StreamRun(**settings)
     if kind == "ingest":
         running = ingest_log_stream(spark, input_dir, table_path, run)
     elif kind == "deliveries":
-        resent, deliveries = stream_table(spark, input_dir, "resent_log"), read_table(spark, input_dir, "deliveries")
-        running = keep_latest_deliveries(resent, deliveries, table_path, run)
+        register = partial(read_table, spark, input_dir, "deliveries")
+        running = keep_latest_deliveries(stream_table(spark, input_dir, "resent_log"), register, table_path, run)
     else:
         start, schema = STREAMS[kind]
         running = start(stream_parquet(spark, input_dir, schema), table_path, run)

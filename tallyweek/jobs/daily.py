@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +13,8 @@ from tallyweek.functions.dates import DateLike, list_dates, parse_date
 from tallyweek.operators.rollups import consolidate, daily_rollup
 from tallyweek.sources.files import DatedFiles, find_dated_files
 from tallyweek.sources.raw_log import parse_log_lines
-from tallyweek.storage.stores import FRESH, STORED, daily_store, quarantine
-from tallyweek.storage.tables import PartitionedTable, Written
+from tallyweek.storage.stores import FRESH, STORED, applied_deliveries, daily_store, quarantine
+from tallyweek.storage.tables import PartitionedTable, Written, distinct_partitions
 from tallyweek.storage.workspace import temporarily_materialized
 
 log = logging.getLogger(__name__)
@@ -22,30 +22,36 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class DailyResult:
-    """The days that had files and were replaced, their rows, and the malformed lines among their input."""
+    """The days that were replaced, their rows and malformed lines, and the resent days that were left alone."""
 
     days: list[date]
     rows: int
     malformed_lines: int
+    corrected_days: list[date] = field(default_factory=list)
 
 
-def run_daily(spark: SparkSession, input_dir: str, daily_path: str, day: DateLike) -> DailyResult:
+def run_daily(
+    spark: SparkSession, input_dir: str, daily_path: str, day: DateLike, undo_corrections: bool = False
+) -> DailyResult:
     """Count one date's raw log files and store the result under that date.
 
     Without a file for the date, the store stays as it is and the job still succeeds. Files that exist
-    but are empty say that nothing happened, and so empty the stored day.
+    but are empty say that nothing happened, and so empty the stored day. A day that a delivery has
+    replaced stays as it is, unless ``undo_corrections``.
     """
     day = parse_date(day)
     files = find_dated_files(spark, input_dir, [day])
     if not files.days:
         log.warning("No log file for %s in %s; nothing written", day, input_dir)
-    return store_log_files(files, daily_store(spark, daily_path))
+    return store_log_files(files, daily_store(spark, daily_path), undo_corrections)
 
 
-def store_log_files(files: DatedFiles, daily: PartitionedTable) -> DailyResult:
+def store_log_files(files: DatedFiles, daily: PartitionedTable, undo_corrections: bool = False) -> DailyResult:
     """Replace the days of these files. Malformed lines count like any other and are also quarantined."""
+    corrected = [] if undo_corrections else corrected_days(daily, files.days)
+    files = files.on(set(files.days) - set(corrected))
     if not files.days:
-        return DailyResult([], 0, 0)
+        return DailyResult([], 0, 0, corrected)
     with temporarily_materialized(_tally(files.lines())) as tallies:
         is_line = F.col("line").isNotNull()
         rejected = quarantine(daily).replace(parse_log_lines(tallies.where(is_line)), files.days)
@@ -53,7 +59,16 @@ def store_log_files(files: DatedFiles, daily: PartitionedTable) -> DailyResult:
     if rejected.rows:
         log.warning("%d malformed lines kept in %s", rejected.rows, quarantine(daily).path)
     log.info("Stored %d daily rows for %s", written.rows, list_dates(files.days))
-    return DailyResult(files.days, written.rows, rejected.rows)
+    return DailyResult(files.days, written.rows, rejected.rows, corrected)
+
+
+def corrected_days(daily: PartitionedTable, days: Iterable[date]) -> list[date]:
+    """Those of the days that a delivery has replaced, so that recounting their original events would undo it."""
+    ledger = applied_deliveries(daily)
+    corrected = sorted(set(days).intersection(distinct_partitions(ledger.read(), "day"))) if ledger.exists() else []
+    if corrected:
+        log.warning("Kept the resent version of %s", list_dates(corrected))
+    return corrected
 
 
 def store_events(events: DataFrame, daily: PartitionedTable, days: Iterable[date] = ()) -> Written:

@@ -1,14 +1,17 @@
 """Writing events and reports back out as CSV."""
 
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyweek.functions.dates import DateLike, parse_date
+from tallyweek.functions.times import strict_time
 from tallyweek.schemas import ACTION_LOG, EXPORTED_LINES
-from tallyweek.sources.raw_log import fits_log_line, log_line
+from tallyweek.sources.raw_log import fits_log_line, log_line, log_time, parse_log_lines
 from tallyweek.storage.csv_files import write_report_file
 from tallyweek.storage.stores import side_table
 from tallyweek.storage.tables import PartitionedTable
@@ -33,21 +36,35 @@ def set_aside_events(export: PartitionedTable) -> PartitionedTable:
     return side_table(export, "set_aside", ACTION_LOG)
 
 
-def export_raw_log(events: DataFrame, export_dir: str) -> ExportResult:
+def export_raw_log(events: DataFrame, export_dir: str, *, lossless: bool = False) -> ExportResult:
     """Write events as headerless CSV by their ``day``, replacing earlier exports of those days.
 
     The format has no quoting, so events with a comma or a line break in them are set aside. Each task
-    writes the events that it has read, so nothing is shuffled.
+    writes the events that it has read, so nothing is shuffled. An empty email or action would come back as null and
+    a time without its fraction of a second, so a ``lossless`` export sets those events aside too.
     """
-    export = exported_log(events.sparkSession, export_dir)
-    written = export.replace(events.where(fits_log_line()).select("day", log_line().alias("line")), regroup=False)
-    aside = set_aside_events(export).replace(events.where(~fits_log_line()), written.partitions)
+    export, fits = exported_log(events.sparkSession, export_dir), fits_log_line()
+    if lossless:
+        altered = F.substring("email", 1, 1).isin("", "\N{BYTE ORDER MARK}") | (F.col("action") == "")
+        altered |= ~F.col("dt").eqNullSafe(strict_time(log_time()))
+        fits &= ~altered.eqNullSafe(True)
+    written = export.replace(events.where(fits).select("day", log_line().alias("line")), regroup=False)
+    aside = set_aside_events(export).replace(events.where(~fits), written.partitions)
     export.empty(set(aside.partitions) - set(written.partitions))
     if aside.rows:
         log.warning("%d events do not fit the format; see %s", aside.rows, set_aside_events(export).path)
     return ExportResult(sorted({*written.partitions, *aside.partitions}), written.rows, aside.rows)
 
 
-def export_report(report: DataFrame, export_dir: str, report_date: DateLike) -> DataFrame:
+def read_exported_events(spark: SparkSession, export_dir: str, days: Iterable[date]) -> DataFrame:
+    """The events of some exported days: those in the log files, and those that were set aside."""
+    export, days = exported_log(spark, export_dir), list(days)
+    return parse_log_lines(export.read(days)).select(ACTION_LOG.names).union(set_aside_events(export).read(days))
+
+
+def export_report(
+    report: DataFrame, export_dir: str, report_date: DateLike, *, keep_null_email: bool = False
+) -> DataFrame:
     """Write a daily or weekly report as ``<export_dir>/YYYY-MM-DD.csv``, and return its numbered lines."""
-    return write_report_file(report, export_dir, f"{parse_date(report_date)}.csv")
+    rows = report if keep_null_email else report.where(F.col("email").isNotNull())
+    return write_report_file(rows, export_dir, f"{parse_date(report_date)}.csv")

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from tallyweek.functions.dates import list_dates
 from tallyweek.jobs.daily import store_counts
 from tallyweek.operators.legacy import judge_days, relabel, totals_only
-from tallyweek.schemas import DAILY_COUNTS, UNREPAIRED_TOTALS
+from tallyweek.schemas import DAILY_COUNTS
 from tallyweek.sources.files import DatedFiles, find_dated_files
 from tallyweek.sources.literals import literal_rows
 from tallyweek.sources.raw_log import malformed_loaded_lines, to_loaded_events
 from tallyweek.sources.rollup_files import parse_rollup_files
-from tallyweek.storage.stores import REPAIRED, daily_store, event_store, quarantine, refused_files, side_table
+from tallyweek.storage.stores import REPAIRED, daily_store, event_store, quarantine, refused_files, unrepaired_totals
 from tallyweek.storage.tables import PartitionedTable, distinct_partitions
+from tallyweek.storage.workspace import scratch
 
 log = logging.getLogger(__name__)
 
@@ -63,23 +64,26 @@ def ingest_raw_logs(spark: SparkSession, input_dir: str, events_path: str) -> Im
     return ImportResult(files.days, written.rows, rejected.rows, files.misnamed)
 
 
-def import_rollup_files(spark: SparkSession, rollup_dir: str, daily_path: str) -> ImportResult:
+def import_rollup_files(spark: SparkSession, rollup_dir: str, daily_path: str, quoted: bool = False) -> ImportResult:
     """Load old daily rollup files into the daily store, refusing any whose header is not the declared one.
 
     A day all of whose files are refused stays as it is in the store.
     """
     files, daily = find_dated_files(spark, rollup_dir), daily_store(spark, daily_path)
-    loaded = load_rollup_files(files, daily, match_by_name=False)
-    written = store_counts(loaded.counts, daily, loaded.days)
+    with scratch(spark):
+        loaded = load_rollup_files(files, daily, match_by_name=False, quoted=quoted)
+        written = store_counts(loaded.counts, daily, loaded.days)
     log.info("Imported %d daily rows for %s", written.rows, list_dates(loaded.days))
     return ImportResult(loaded.days, written.rows, loaded.bad_lines, files.misnamed, loaded.refused_files)
 
 
-def load_rollup_files(files: DatedFiles, store: PartitionedTable, *, match_by_name: bool) -> LoadedRollups:
+def load_rollup_files(
+    files: DatedFiles, store: PartitionedTable, *, match_by_name: bool, quoted: bool
+) -> LoadedRollups:
     """Parse rollup files, recording refused files and bad lines beside the store they are meant for."""
     if not files.days:
         return LoadedRollups(literal_rows(store.spark, DAILY_COUNTS, []), [], 0, 0)
-    parsed = parse_rollup_files(files, match_by_name=match_by_name)
+    parsed = parse_rollup_files(files, match_by_name=match_by_name, quoted=quoted)
     refused = refused_files(store).replace(parsed.files.where(~F.col("accepted")), files.days).rows
     if refused:
         log.warning("%d files refused for their header; see %s", refused, refused_files(store).path)
@@ -89,11 +93,6 @@ def load_rollup_files(files: DatedFiles, store: PartitionedTable, *, match_by_na
     return LoadedRollups(parsed.counts, distinct_partitions(parsed.files.where("accepted"), "day"), bad, refused)
 
 
-def unrepaired_totals(daily: PartitionedTable) -> PartitionedTable:
-    """The per-email totals of mislabelled days that had to stay out of the daily store."""
-    return side_table(daily, "unrepaired", UNREPAIRED_TOTALS)
-
-
 def repair_legacy_counts(legacy: DataFrame, daily_path: str) -> RepairResult:
     """Move mislabelled daily rollups into the daily store, as far as their true labels are certain."""
     daily = daily_store(legacy.sparkSession, daily_path)

@@ -1,6 +1,7 @@
 """Applying late and corrected days to the stores."""
 
 import logging
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyweek.functions.dates import list_dates, targets_fed_by
 from tallyweek.jobs.weekly import rebuild_reports
+from tallyweek.operators.completeness import check_delivery_sizes
 from tallyweek.operators.deliveries import (
     daily_count_history,
     delivery_rollup,
@@ -17,8 +19,8 @@ from tallyweek.operators.deliveries import (
 )
 from tallyweek.schemas import DELIVERIES, HISTORY_STORE
 from tallyweek.sources.literals import literal_rows
-from tallyweek.storage.stores import RESENT, daily_store, side_path, weekly_store
-from tallyweek.storage.tables import Ledger, PartitionedTable, Written
+from tallyweek.storage.stores import RESENT, applied_deliveries, daily_store, weekly_store
+from tallyweek.storage.tables import PartitionedTable, Written, distinct_partitions
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +29,7 @@ log = logging.getLogger(__name__)
 class RestatementResult:
     replaced_days: list[date]
     restated_targets: list[date]
+    held_back: list[int]
 
 
 def apply_deliveries(deliveries: DataFrame, resent: DataFrame, daily_path: str) -> list[date]:
@@ -37,7 +40,7 @@ def apply_deliveries(deliveries: DataFrame, resent: DataFrame, daily_path: str)
     """
     spark = deliveries.sparkSession
     daily = daily_store(spark, daily_path)
-    ledger = Ledger(spark, side_path(daily, "deliveries"), DELIVERIES)
+    ledger = applied_deliveries(daily)
     offered = deliveries.select(*DELIVERIES.names)
     newest = latest_deliveries(offered.unionByName(ledger.read())).join(offered, "delivery_id", "left_semi")
     winners = [row.asDict() for row in newest.collect()]
@@ -51,14 +54,27 @@ def apply_deliveries(deliveries: DataFrame, resent: DataFrame, daily_path: str)
     return days
 
 
-def restate(deliveries: DataFrame, resent: DataFrame, daily_path: str, weekly_path: str) -> RestatementResult:
-    """Apply deliveries to the daily store, then rewrite just the seven reports that each day feeds."""
+def incomplete_deliveries(events: DataFrame, deliveries: DataFrame, resent: DataFrame) -> list[int]:
+    """The ids of the deliveries that are empty, or far smaller than an earlier version of their day."""
+    checked = check_delivery_sizes(events, deliveries, resent)
+    return distinct_partitions(checked.where(F.col("status").isin("empty", "cut_short")), "delivery_id")
+
+
+def restate(
+    deliveries: DataFrame, resent: DataFrame, daily_path: str, weekly_path: str, hold_back: Collection[int] = ()
+) -> RestatementResult:
+    """Apply deliveries to the daily store, then rewrite just the seven reports that each day feeds.
+
+    Those in ``hold_back`` count as not yet received, so a later call can still apply them.
+    """
     spark = deliveries.sparkSession
-    days = apply_deliveries(deliveries, resent, daily_path)
+    if hold_back:
+        log.warning("Held back the deliveries %s", sorted(hold_back))
+    days = apply_deliveries(deliveries.where(~F.col("delivery_id").isin(list(hold_back))), resent, daily_path)
     targets = targets_fed_by(days)
     if targets:
         rebuild_reports(daily_store(spark, daily_path), weekly_store(spark, weekly_path), targets)
-    return RestatementResult(days, targets)
+    return RestatementResult(days, targets, sorted(hold_back))
 
 
 def history_store(spark: SparkSession, path: str) -> PartitionedTable:

@@ -9,7 +9,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyweek.functions.dates import DateLike, dates_between, is_one_of, list_dates, parse_date, targets_fed_by
-from tallyweek.jobs.daily import DailyResult, run_daily, store_events, store_log_files
+from tallyweek.jobs.daily import DailyResult, corrected_days, run_daily, store_events, store_log_files
 from tallyweek.jobs.exports import export_report
 from tallyweek.jobs.weekly import WeeklyResult, rebuild_reports, run_weekly
 from tallyweek.operators.rollups import daily_rollup, weekly_rollups
@@ -17,6 +17,7 @@ from tallyweek.operators.runs import DAILY, WEEKLY, successful_runs
 from tallyweek.sources.files import find_dated_files
 from tallyweek.storage.stores import daily_store, finished_dates, weekly_store
 from tallyweek.storage.tables import PartitionedTable, distinct_partitions
+from tallyweek.storage.workspace import scratch
 
 log = logging.getLogger(__name__)
 
@@ -58,7 +59,8 @@ def run_morning(
     weekly = _attempt(WEEKLY, retries, lambda: run_weekly(spark, daily_path, weekly_path, today))
     if export_dir and weekly.rows:
         report = weekly_store(spark, weekly_path).read([today])
-        _attempt("export", retries, lambda: export_report(report, export_dir, today))
+        with scratch(spark):
+            _attempt("export", retries, lambda: export_report(report, export_dir, today))
     return MorningResult(daily, weekly)
 
 
@@ -69,15 +71,18 @@ def run_backfill(
     weekly_path: str,
     first: DateLike | None = None,
     last: DateLike | None = None,
+    undo_corrections: bool = False,
 ) -> BackfillResult:
     """Rebuild every day that has raw log files, and every weekly report that covers one of them.
 
     ``first`` and ``last`` narrow the days. Reports take their other days from the daily store.
+    Days that a delivery has replaced stay as they are, unless ``undo_corrections``.
     """
     first, last = (None if bound is None else parse_date(bound) for bound in (first, last))
-    files = find_dated_files(spark, input_dir).between(first or date.min, last or date.max)
+    days = dates_between(first, last) if first and last else None
+    files = find_dated_files(spark, input_dir, days).between(first or date.min, last or date.max)
     daily = daily_store(spark, daily_path)
-    stored = store_log_files(files, daily)
+    stored = store_log_files(files, daily, undo_corrections)
     if not files.days:
         log.warning("No log files to backfill in %s; nothing written", input_dir)
         return BackfillResult(stored, [], [], files.misnamed)
@@ -89,22 +94,29 @@ def run_backfill(
 
 
 def refresh_day(
-    spark: SparkSession, input_dir: str, daily_path: str, weekly_path: str, day: DateLike
+    spark: SparkSession,
+    input_dir: str,
+    daily_path: str,
+    weekly_path: str,
+    day: DateLike,
+    undo_corrections: bool = False,
 ) -> BackfillResult:
     """Recount one day whose files came late or were corrected, and rewrite the seven reports that it feeds."""
-    return run_backfill(spark, input_dir, daily_path, weekly_path, day, day)
+    return run_backfill(spark, input_dir, daily_path, weekly_path, day, day, undo_corrections)
 
 
 def resume_daily(
     events: DataFrame, job_runs: DataFrame, daily_path: str, dates_per_step: int = DATES_PER_STEP
 ) -> list[date]:
-    """Roll up the days of the log whose daily run never succeeded, and return them."""
+    """Roll up the days of the log whose daily run never succeeded and that were not resent, and return them."""
     daily = daily_store(events.sparkSession, daily_path)
 
     def write(days: list[date]) -> None:
         store_events(events.where(is_one_of("day", days)), daily, days)
 
-    return _make_up(distinct_partitions(events, "day"), successful_runs(job_runs, DAILY), daily, write, dates_per_step)
+    days = distinct_partitions(events, "day")
+    due = sorted(set(days) - set(corrected_days(daily, days)))
+    return _make_up(due, successful_runs(job_runs, DAILY), daily, write, dates_per_step)
 
 
 def catch_up_weekly(

@@ -1,42 +1,46 @@
 """Tables that condense the daily counts and are extended as days arrive."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyweek.functions.dates import list_dates
 from tallyweek.operators.engagement import combine_lifetimes, lifetime_totals
 from tallyweek.operators.sketches import daily_user_sketches
 from tallyweek.schemas import LIFETIME_STORE, SKETCH_STORE
+from tallyweek.storage.filesystem import Location
 from tallyweek.storage.stores import finished_dates, side_path
 from tallyweek.storage.tables import PartitionedTable, Written, distinct_partitions
-from tallyweek.storage.upserts import EMAIL_BUCKETS, email_bucket, rows_before_change
+from tallyweek.storage.upserts import EMAIL_BUCKETS, email_bucket, upsert
 
 
 def lifetime_store(spark: SparkSession, path: str) -> PartitionedTable:
     """One row per email over all time."""
-    return PartitionedTable(spark, path, LIFETIME_STORE, "bucket")
+    return PartitionedTable(spark, path, LIFETIME_STORE, "bucket", merge=partial(combine_lifetimes, within=["bucket"]))
 
 
-def upsert_lifetimes(daily: DataFrame, lifetime_path: str) -> list[date]:
+def upsert_lifetimes(daily: DataFrame, lifetime_path: str, buckets: int = EMAIL_BUCKETS) -> list[date]:
     """Add those days of the daily counts that the lifetime table does not hold yet, and return them.
 
-    Days are recorded once they are in the table. A retry skips recorded days and starts from the rows
-    as they were before the failed attempt, so no day is ever counted twice. For the same reason a day
+    Days are recorded once they are in the table. A retry skips recorded days and repeats the failed
+    change with the same days, so no day is ever counted twice. For the same reason a day
     that is restated later does not reach the table; build a new one to take corrections in.
     """
     table = lifetime_store(daily.sparkSession, lifetime_path)
     ledger = finished_dates(table)
     included = set(distinct_partitions(ledger.read(), "date"))
     new_days = [day for day in distinct_partitions(daily, "day") if day not in included]
-    if new_days:
-        before, buckets = rows_before_change(
-            table, side_path(table, "undo"), change_id=len(included), find_touched=lambda: range(EMAIL_BUCKETS)
-        )
-        lifetimes = lifetime_totals(daily, new_days)
-        if included:
-            lifetimes = combine_lifetimes(before.drop("bucket").unionByName(lifetimes))
-        table.replace(lifetimes.withColumn("bucket", email_bucket()), buckets)
-        ledger.append({"date": day} for day in new_days)
+    note, waiting = Location(table.spark, side_path(table, "days_under_way")), new_days
+    while waiting:
+        under_way = note.read_text() if note.exists() else ""
+        days = [day for day in waiting if str(day) in under_way] or waiting
+        note.write_text(list_dates(days))
+        lifetimes = lifetime_totals(daily, days).withColumn("bucket", email_bucket(table, buckets))
+        upsert(table, lifetimes, change_id=len(included))
+        ledger.append({"date": day} for day in days)
+        included.update(days)
+        waiting = [day for day in waiting if day not in included]
     return new_days
 
 

@@ -2,7 +2,7 @@
 
 import dataclasses
 import logging
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -24,8 +24,10 @@ from tallyweek.operators.reports import advance_report, trailing_window_totals
 from tallyweek.operators.rollups import weekly_rollup, weekly_rollups
 from tallyweek.schemas import ROLLING_STORE
 from tallyweek.sources.files import find_dated_files
-from tallyweek.storage.stores import daily_store, weekly_store
+from tallyweek.storage.filesystem import Location
+from tallyweek.storage.stores import daily_store, side_path, weekly_store
 from tallyweek.storage.tables import PartitionedTable, Written, distinct_partitions
+from tallyweek.storage.workspace import scratch
 
 log = logging.getLogger(__name__)
 
@@ -53,12 +55,15 @@ def run_weekly(spark: SparkSession, daily_path: str, weekly_path: str, target: D
     return _publish(daily.read(processed), processed, weekly_store(spark, weekly_path), target)
 
 
-def run_weekly_from_files(spark: SparkSession, rollup_dir: str, weekly_path: str, target: DateLike) -> WeeklyResult:
+def run_weekly_from_files(
+    spark: SparkSession, rollup_dir: str, weekly_path: str, target: DateLike, quoted: bool = False
+) -> WeeklyResult:
     """Publish a weekly report from daily rollup CSV files, matching each file's columns by its header."""
     target = parse_date(target)
-    weekly = weekly_store(spark, weekly_path)
-    loaded = load_rollup_files(find_dated_files(spark, rollup_dir, window_dates(target)), weekly, match_by_name=True)
-    result = _publish(loaded.counts, loaded.days, weekly, target)
+    files, weekly = find_dated_files(spark, rollup_dir, window_dates(target)), weekly_store(spark, weekly_path)
+    with scratch(spark):
+        loaded = load_rollup_files(files, weekly, match_by_name=True, quoted=quoted)
+        result = _publish(loaded.counts, loaded.days, weekly, target)
     return dataclasses.replace(result, refused_files=loaded.refused_files, bad_lines=loaded.bad_lines)
 
 
@@ -87,30 +92,47 @@ def roll_forward(
 ) -> list[date]:
     """Store the reports from ``first`` through ``last``, and return the targets that this run computed.
 
-    Only the first is summed from a whole week; each later one reads the report before and two days.
-    A stopped run continues after the last report that it stored.
+    Each report records the versions of its days, and is computed if it is absent or one of them has changed since.
+    That takes the report before and two days, or the whole week if the report before is absent or outdated too.
     """
     first, last = parse_date(first), parse_date(last)
     daily, reports = daily_store(spark, daily_path), rolling_store(spark, rolling_path)
-    done = [target for target in reports.folders() if first <= target <= last]
-    pending = dates_between(done[-1] + timedelta(1) if done else first, last)
+    notes, stored = Location(spark, side_path(reports, "day_versions")), set(reports.folders())
+    versions = {day: daily.version(day) for day in dates_between(first - timedelta(WEEK_DAYS + 1), last)}
+
+    def versions_of(target: date) -> str:
+        return "\n".join(versions[day] for day in window_dates(target))
+
+    def is_current(target: date) -> bool:
+        note = notes / str(target)
+        return target in stored and note.exists() and note.read_text() == versions_of(target)
+
+    pending = [target for target in dates_between(first, last) if not is_current(target)]
     for target in pending:
-        if target == first:
-            report = trailing_window_totals(daily.read(window_dates(target)), target, [WEEK_DAYS])
-        else:
-            newest, expired = target - timedelta(1), target - timedelta(WEEK_DAYS + 1)
+        newest, expired = target - timedelta(1), target - timedelta(WEEK_DAYS + 1)
+        if is_current(newest):
             report = advance_report(reports.read([newest]), daily.read([newest, expired]), target)
+        else:
+            report = trailing_window_totals(daily.read(window_dates(target)), target, [WEEK_DAYS])
         reports.replace(report.withColumn("target_date", F.lit(target)), [target], regroup=False)
+        (notes / str(target)).write_text(versions_of(target))
+        stored.add(target)
     return pending
 
 
-def _publish(daily: DataFrame, processed: list[date], weekly: PartitionedTable, target: date) -> WeeklyResult:
-    missing = [day for day in window_dates(target) if day not in processed]
+def announce_days(target: date, days_with_data: Collection[date]) -> list[date]:
+    """Log which of a report's days it sums and which it lacks, and return the latter."""
+    missing = [day for day in window_dates(target) if day not in days_with_data]
     if missing:
         log.warning("Report %s lacks the days %s", target, list_dates(missing))
-    rows = 0
+    if len(missing) < WEEK_DAYS:
+        log.info("Report %s sums the days %s", target, list_dates(sorted(set(window_dates(target)) - set(missing))))
+    return missing
+
+
+def _publish(daily: DataFrame, processed: list[date], weekly: PartitionedTable, target: date) -> WeeklyResult:
+    missing, rows = announce_days(target, processed), 0
     if processed:
-        log.info("Report %s sums the days %s", target, list_dates(processed))
         report = weekly_rollup(daily, target).withColumn("target_date", F.lit(target))
         rows = weekly.replace(report, regroup=False).rows
     if not rows:

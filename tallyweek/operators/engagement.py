@@ -133,9 +133,9 @@ def lifetime_totals(daily: DataFrame, days: Sequence[date]) -> DataFrame:
     )
 
 
-def combine_lifetimes(lifetimes: DataFrame) -> DataFrame:
+def combine_lifetimes(lifetimes: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row per email from lifetime rows that cover different days."""
-    return lifetimes.groupBy("email").agg(
+    return lifetimes.groupBy("email", *within).agg(
         F.min("first_day").alias("first_day"),
         F.max("last_day").alias("last_day"),
         F.sum("active_days").alias("active_days"),

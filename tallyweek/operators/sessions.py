@@ -5,6 +5,8 @@ aggregated into clock slices as long as the allowed pause. Events of one slice a
 so the sort per email sees one row per slice, at most 48 a day, however busy the account is.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,18 +38,21 @@ def activity_spans(events: DataFrame, max_pause: int = MAX_PAUSE) -> DataFrame:
     )
 
 
-def join_spans(spans: DataFrame, max_pause: int = MAX_PAUSE) -> DataFrame:
-    """Join an email's spans that overlap or lie within ``max_pause``, summing all their other columns."""
-    in_order = Window.partitionBy("email").orderBy("session_start")
+def join_spans(spans: DataFrame, max_pause: int = MAX_PAUSE, within: Sequence[str] = ()) -> DataFrame:
+    """Join an email's spans that overlap or lie within ``max_pause``, summing all their other columns.
+
+    Spans that differ in a column of ``within`` are kept apart.
+    """
+    in_order = Window.partitionBy("email", *within).orderBy("session_start")
     reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         spans.withColumn("opens", F.col("session_start") - reached > seconds(max_pause))
         .withColumn("session", F.count_if("opens").over(in_order))
-        .groupBy("email", "session")
+        .groupBy("email", *within, "session")
         .agg(
             F.min("session_start").alias("session_start"),
             F.max("session_end").alias("session_end"),
-            *(F.sum(column).alias(column) for column in spans.columns if column not in _SPAN),
+            *(F.sum(column).alias(column) for column in spans.columns if column not in (*_SPAN, *within)),
         )
         .drop("session")
     )

@@ -2,25 +2,30 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweek.functions.counts import total_count
+from tallyweek.functions.counts import is_listed, total_count
 from tallyweek.functions.dates import WEEK_DAYS, DateLike, in_window, is_one_of, parse_date
 from tallyweek.jobs.daily import store_counts, store_events
+from tallyweek.jobs.erasure import erase_accounts
 from tallyweek.jobs.exports import export_raw_log, export_report, exported_log
-from tallyweek.jobs.imports import repair_legacy_counts, unrepaired_totals
+from tallyweek.jobs.handoff import publish_weekly_csv, write_daily_csv
+from tallyweek.jobs.imports import repair_legacy_counts
 from tallyweek.jobs.schedule import catch_up_weekly, resume_daily
 from tallyweek.jobs.summaries import lifetime_store, upsert_lifetimes
 from tallyweek.jobs.weekly import rebuild_reports, roll_forward, rolling_store
-from tallyweek.operators.rollups import as_counts, weekly_rollup
+from tallyweek.operators.rollups import as_counts, consolidate, weekly_rollup, weekly_rollups
 from tallyweek.plans import sql
 from tallyweek.plans.rollups import RAW_EVENTS_SQL, raw_events
-from tallyweek.schemas import COUNT_COLUMNS, DAILY_COUNTS
+from tallyweek.schemas import ACTION_LOG, COUNT_COLUMNS, DAILY_COUNTS, ERASURE_RECEIPT
+from tallyweek.sources.literals import literal_rows
 from tallyweek.sources.tables import read_table
-from tallyweek.storage.stores import daily_store, weekly_store
-from tallyweek.storage.tables import distinct_partitions
+from tallyweek.storage.csv_files import weekly_csv_store
+from tallyweek.storage.stores import daily_store, unrepaired_totals, weekly_store
+from tallyweek.storage.tables import PartitionedTable, distinct_partitions
 from tallyweek.storage.workspace import work_folder
 
 
@@ -142,6 +147,66 @@ USER_LIFETIME_UPSERT_SQL = f"""
 """
 
 
+def csv_handoff_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every weekly report, read back from CSV files that were summed from daily CSV files."""
+    daily_dir, weekly_dir = work_folder(spark, "daily-csv"), work_folder(spark, "weekly-csv")
+    write_daily_csv(read_table(spark, data_dir, "action_log"), daily_dir)
+    publish_weekly_csv(spark, daily_dir, weekly_dir)
+    return weekly_csv_store(spark, weekly_dir).read()
+
+
+WEEKLY_REPORTS_OF_LOG_SQL = f"""
+    select target_date, email, {sql.COUNTED} from {sql.per_target("action_log")} group by target_date, email
+"""
+
+
+def account_erasure_job(
+    spark: SparkSession,
+    data_dir: str,
+    addresses: Sequence[str] = ("sweeperbot@postbox.example",),
+    domains: Sequence[str] = ("firm00.example",),
+) -> DataFrame:
+    """The receipt for erasing accounts from the three stores, beside what each of their days holds afterwards."""
+    counts = read_table(spark, data_dir, "daily_counts")
+    events = PartitionedTable(spark, work_folder(spark, "events"), ACTION_LOG, "day")
+    daily, weekly = daily_store(spark, work_folder(spark, "daily")), weekly_store(spark, work_folder(spark, "weekly"))
+    events.replace(read_table(spark, data_dir, "action_log"))
+    daily.replace(counts)
+    weekly.replace(weekly_rollups(consolidate(counts)))
+
+    stores = {"events": events, "daily": daily, "weekly": weekly}
+    receipt = literal_rows(spark, ERASURE_RECEIPT, list(map(vars, erase_accounts(stores, addresses, domains))))
+
+    def contents(name: str, store: PartitionedTable) -> DataFrame:
+        total = is_listed().cast("long") if store is events else total_count()
+        return store.read().select(F.lit(name), store.key, "email", total).toDF("store", "day", "email", "total")
+
+    kept = reduce(DataFrame.union, map(contents, stores, stores.values())).groupBy("store", "day")
+    sizes = kept.agg(
+        F.count("*").alias("kept_rows"),
+        F.count_distinct("email").alias("kept_emails"),
+        F.sum("total").alias("kept_total"),
+    )
+    return receipt.join(sizes, ["store", "day"], "left").fillna(0)
+
+
+ERASURE_RECEIPT_SQL = f"""
+    with stored as (
+        select 'events' as store, day, email, coalesce(action in {sql.LISTED}, false)::int as total from action_log
+        union all
+        select 'daily', day, email, {sql.TOTAL} from daily_counts
+        union all
+        select 'weekly', target_date, email, sum({sql.TOTAL}) from {sql.per_target("daily_counts")} group by all
+    ), judged as (
+        select *, coalesce(plain = 'sweeperbot@postbox.example' or ends_with(plain, '@firm00.example'), false) as erased
+        from (select *, translate(trim(email, ' '), {sql.UPPER}, {sql.LOWER}) as plain from stored)
+    )
+    select store, day, count(*) filter (where erased) as erased_rows, count(*) filter (where not erased) as kept_rows,
+        count(distinct email) filter (where not erased) as kept_emails, sum(if(erased, 0, total))::bigint as kept_total
+    from judged group by store, day
+"""
+
+
 def raw_log_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines written when the loaded log is exported as raw log files."""
     path = work_folder(spark, "raw-log")

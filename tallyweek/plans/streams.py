@@ -1,5 +1,7 @@
 """The streaming jobs, run until they have worked off a data folder's tables, and read back."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyweek.plans import sql
@@ -34,8 +36,8 @@ def stream_weekly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_day_replacement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily rows of each resent day's latest delivery, built while resent events arrive."""
     path, run = _new_run(spark)
-    resent, deliveries = stream_table(spark, data_dir, "resent_log"), read_table(spark, data_dir, "deliveries")
-    rollups.keep_latest_deliveries(resent, deliveries, path, run).awaitTermination()
+    resent, register = stream_table(spark, data_dir, "resent_log"), partial(read_table, spark, data_dir, "deliveries")
+    rollups.keep_latest_deliveries(resent, register, path, run).awaitTermination()
     return daily_store(spark, path).read().select("day", "email", "delivery_id", *COUNT_COLUMNS)
 
 
@@ -63,7 +65,7 @@ def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """User sessions, maintained while events arrive in any order."""
     path, run = _new_run(spark)
     activity.keep_sessions(stream_table(spark, data_dir, "action_log"), path, run).awaitTermination()
-    return activity.session_store(spark, path).read().drop("end_day")
+    return activity.read_sessions(spark, path)
 
 
 SESSION_SPANS_SQL = f"select email, session_start, session_end, event_count from ({USER_SESSIONS_SQL})"

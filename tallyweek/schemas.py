@@ -48,6 +48,7 @@ RESENT_LOG = StructType(_required(delivery_id=_LONG) + _EVENT)
 DELIVERIES = StructType(_required(delivery_id=_LONG, day=_DATE, received_at=_TIME))
 DAILY_COUNTS = StructType(_DAY + _EMAIL + _COUNTS)
 FILE_LINES = StructType(_required(folder=_TEXT, file_name=_TEXT, line_no=_LONG, line=_TEXT))
+LISTED_FILES = StructType(_required(folder=_TEXT, file_name=_TEXT) + _optional(day=_DATE))
 JOB_RUNS = StructType(
     _required(run_id=_LONG, job=_TEXT)
     + _optional(date_arg=_TEXT)
@@ -91,11 +92,12 @@ QUARANTINED_LINES = StructType(
 )
 REFUSED_FILES = StructType(_required(folder=_TEXT, file_name=_TEXT) + _DAY + _required(header=_TEXT))
 UNREPAIRED_TOTALS = StructType(_DAY + _EMAIL + _required(total=_LONG))
+ERASURE_RECEIPT = StructType(_required(store=_TEXT) + _DAY + _required(erased_rows=_LONG))
 EXPORTED_LINES = StructType(_DAY + _required(line=_TEXT))
 
 # Progress of jobs and streams.
 FINISHED_DATES = StructType(_required(date=_DATE))
-SEEN_EVENTS = StructType(_EMAIL + _required(action=_TEXT, dt=_TIME, event_day=_DATE))
+SEEN_EVENTS = StructType(_EMAIL + _required(action=_TEXT, dt=_TIME, event_day=_DATE, first_batch=_LONG))
 FEED_CLOCK = StructType(_DAY + _required(batch_id=_LONG))
 
 

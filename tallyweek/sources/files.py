@@ -1,126 +1,178 @@
 """Folders of text files that are named after their day.
 
-A day is every file called ``YYYY-MM-DD.csv`` at any depth below the root, typically one per collector.
-The parts that Spark writes into a ``day=YYYY-MM-DD`` folder count too, so exports can be read back.
+A day is every file called ``YYYY-MM-DD.csv`` at any depth below the root, typically one per collector. The parts
+that an export writes into a ``day=YYYY-MM-DD`` folder count too. Jobs, streams and audits all follow this one rule.
 """
 
 import dataclasses
 import logging
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date
+from fnmatch import fnmatchcase
 from functools import cached_property
-from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyweek.functions.dates import parse_date, strict_date
-from tallyweek.schemas import FILE_LINES
-from tallyweek.storage.filesystem import Location
+from tallyweek.schemas import FILE_LINES, LISTED_FILES
+from tallyweek.sources.literals import literal_rows
+from tallyweek.sources.tables import file_stream
+from tallyweek.storage.csv_files import read_standard_csv
+from tallyweek.storage.filesystem import Location, literal_glob
 from tallyweek.storage.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 FILE_KEY = ("folder", "file_name")
 
-_DATED_PATH = re.compile(r".*/(?:day=([^/]*)/part-[^/]*|([^/]*)\.csv)")
-_DATED_NAME_GLOB = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9].csv"
+_DATED_NAME = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9].csv"
+_PART_NAMES = ("part-[0-9]*c[0-9][0-9][0-9].txt", "part-[0-9]*c[0-9][0-9][0-9].csv")
+_DATA_NAMES = "{" + ",".join([_DATED_NAME, *_PART_NAMES]) + "}"
+# What this library, Spark and Hadoop keep beside the data.
+_BOOKKEEPING = re.compile(r"_side|_staging-.*|_temporary|\.spark-staging-.*|_SUCCESS|\..*\.crc")
 _PATH, _NAME = "_metadata.file_path", "_metadata.file_name"
 
 
 @dataclass(frozen=True)
-class DatedFiles:
-    """One listing of the files below a root: the days that have a file, even an empty one, and the misnamed paths.
+class Entry:
+    """A file by its place below the root or, without a name, a whole folder of parts. A misnamed one has no ``day``."""
 
-    Every read is a filter on ``text``, so the folders are listed once and Spark opens only the files that pass.
-    """
+    folder: str
+    file_name: str
+    day: date | None
+    exported: bool = False
+
+    @property
+    def path(self) -> str:
+        return f"{self.folder}/{self.file_name}".lstrip("/")
+
+
+@dataclass(frozen=True)
+class DatedFiles:
+    """One listing of the files below a root. Its reads need at least one dated entry."""
 
     root: Location
-    text: DataFrame
-    days: list[date]
-    misnamed: list[str]
+    entries: list[Entry]
+
+    @cached_property
+    def days(self) -> list[date]:
+        """The days that have a file, even an empty one."""
+        return sorted({entry.day for entry in self.entries if entry.day})
+
+    @cached_property
+    def misnamed(self) -> list[str]:
+        return sorted(entry.path for entry in self.entries if not entry.day)
+
+    def on(self, days: Iterable[date]) -> "DatedFiles":
+        """Without the dated files of other days."""
+        kept = {*days, None}
+        return dataclasses.replace(self, entries=[entry for entry in self.entries if entry.day in kept])
 
     def between(self, first: date, last: date) -> "DatedFiles":
-        """Only the files of the days from ``first`` through ``last``."""
-        return dataclasses.replace(self, days=[day for day in self.days if first <= day <= last])
+        return self.on(day for day in self.days if first <= day <= last)
+
+    def of_layout(self, *, exported: bool) -> "DatedFiles":
+        return dataclasses.replace(self, entries=[entry for entry in self.entries if entry.exported == exported])
 
     def lines(self) -> DataFrame:
         """``folder, file_name, day, line`` of the dated files."""
-        lines = self._dated_text.select(*_file_columns(self.root), F.col("value").alias("line"))
+        lines = self._text.select(*_file_columns(self.root), F.col("value").alias("line"))
         return lines.withColumn("day", F.lit(self.days[0])) if len(self.days) == 1 else lines
 
-    def headers(self) -> DataFrame:
-        """``folder, file_name, day, header``: the first line of every dated file that has one."""
-        return (
-            self._dated_text.where(F.col("_metadata.file_block_start") == 0)
-            .select(_PATH, "value", F.monotonically_increasing_id().alias("row"))
-            .groupBy("file_path")
-            .agg(F.min_by("value", "row").alias("header"))
+    def records(self, width: int) -> DataFrame:
+        """``folder, file_name, day, fields`` of the dated files as standard CSV, padded with nulls to ``width``."""
+        records = read_standard_csv(self.root.spark, self._patterns(dated=True), width, pathGlobFilter=_DATA_NAMES)
+        return records.select(*_file_columns(self.root), F.array(records.columns).alias("fields"))
+
+    def headers(self, word: str) -> DataFrame:
+        """``folder, file_name, day, header`` of every dated file: its first line if that holds ``word``, else empty.
+
+        Only each file's first split is scanned, and its lines are neither split nor sorted.
+        """
+        header = F.when(F.col("value").contains(word), F.col("value")).otherwise("").alias("header")
+        candidates = (
+            self._text.where(F.col("_metadata.file_block_start") == 0)
+            .select(_PATH, header, F.monotonically_increasing_id().alias("row"))
+            .groupBy("file_path", "header")
+            .agg(F.min("row").alias("row"))
             .withColumn("name", F.substring_index("file_path", "/", -1))
-            .select(*_file_columns(self.root, "file_path", "name"), "header")
+            .select(*_file_columns(self.root, "file_path", "name"), "header", "row")
         )
+        unread = self._listed().where("day is not null").select("*", F.lit(""), F.lit(2**63 - 1))
+        return candidates.union(unread).groupBy(*FILE_KEY, "day").agg(F.min_by("header", "row").alias("header"))
 
     def numbered_lines(self) -> DataFrame:
         """``folder, file_name, line_no, line`` of all listed files, misnamed ones included, for audits.
 
         Large files are read in many splits, and the lines in each split give the number that the next
         one starts at. The files are read just once, since another job might split them differently.
-        A file of no bytes shows as one empty line.
+        An exported day shows as one file named after it. A file of no bytes, or a misnamed one that
+        Spark takes for hidden, shows as one empty line.
         """
-        places = F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("row")
-        lines = materialize(self.text.select(*_file_columns(self.root), F.col("value").alias("line"), *places), "lines")
+        spark, texts = self.root.spark, [self._text] if self.days else []
+        if self.misnamed:
+            texts.append(spark.read.text(self._patterns(dated=False), recursiveFileLookup=True))
+        if not texts:
+            return literal_rows(spark, FILE_LINES, [])
+        split = F.struct(_NAME, "_metadata.file_block_start").alias("split")
+        named = [text.select(*_file_columns(self.root), F.col("value").alias("line"), split) for text in texts]
+        if self.days:
+            above = F.regexp_replace("folder", r"/?day=[0-9-]{10}\z", "")
+            folder = F.when(F.col("file_name").startswith("part-"), above).otherwise(F.col("folder"))
+            named[0] = named[0].withColumns({"folder": folder, "file_name": F.concat("day", F.lit(".csv"))})
+        lines = named[0] if len(named) == 1 else named[0].union(named[1])
+        lines = materialize(lines.withColumn("row", F.monotonically_increasing_id()), "lines")
+
         splits = lines.groupBy(*FILE_KEY, "split").agg(F.count("*").alias("lines"), F.max("row").alias("last_row"))
         last_line_no = F.sum("lines").over(Window.partitionBy(*FILE_KEY).orderBy("split"))
         shifts = materialize(splits.withColumn("shift", last_line_no - F.col("last_row")), "line-shifts")
         numbered = lines.join(shifts, [*FILE_KEY, "split"]).withColumn("line_no", F.col("row") + F.col("shift"))
-        empty = self._names().join(shifts, list(FILE_KEY), "left_anti")
+        empty = self._listed().join(shifts, list(FILE_KEY), "left_anti")
         return numbered.select(*FILE_LINES.names).union(empty.select(*FILE_KEY, F.lit(1), F.lit("")))
 
-    def _names(self) -> DataFrame:
-        """``folder, file_name`` of all listed files, without opening them."""
-        root = unquote(urlsplit(self.root.url()).path)
-        places = (unquote(url).partition(f"{root}/")[2].rpartition("/") for url in self.text.inputFiles())
-        names = [(folder, name) for folder, _, name in places]
-        return self.root.spark.createDataFrame(names, FILE_LINES[: len(FILE_KEY)])
+    def _listed(self) -> DataFrame:
+        """``folder, file_name, day`` of the files that are no parts of an export, without opening them."""
+        return literal_rows(self.root.spark, LISTED_FILES, [vars(each) for each in self.entries if not each.exported])
 
     @cached_property
-    def _dated_text(self) -> DataFrame:
-        name, width = F.col(_NAME), len("/day=YYYY-MM-DD/")
-        parent = _cut(F.col(_PATH), -F.octet_length(name) - width, width)
-        exported = name.startswith("part-") & parent.isin([f"/day={day}/" for day in self.days])
-        return self.text.where(name.isin([f"{day}.csv" for day in self.days]) | exported)
+    def _text(self) -> DataFrame:
+        reader = self.root.spark.read
+        return reader.text(self._patterns(dated=True), recursiveFileLookup=True, pathGlobFilter=_DATA_NAMES)
+
+    def _patterns(self, *, dated: bool) -> list[str]:
+        return [literal_glob((self.root / entry.path).path) for entry in self.entries if bool(entry.day) == dated]
 
 
 def find_dated_files(spark: SparkSession, root: str, days: Iterable[date] | None = None) -> DatedFiles:
-    """List the files of the given days, or all files. Only names are read, never contents.
+    """List the files of the given days, or all files with the misnamed ones. Only names are read, never contents.
 
-    A day without files is normal and simply absent from the result. A root that does not exist is an
-    error, since it means that the job points at the wrong place.
+    Exports of other days are not entered. A day without files is normal and simply absent from the result. A root
+    that does not exist is an error, since it means that the job points at the wrong place.
     """
-    reader = spark.read.option("recursiveFileLookup", True)
-    if days is not None:
-        days = set(days)
-        reader = reader.option("pathGlobFilter", "{" + ",".join(["part-*", *(f"{day}.csv" for day in days)]) + "}")
-    text, found, misnamed = reader.text(root), set(), []
-    for path in sorted(map(unquote, text.inputFiles())):
-        day = _day_of_path(path)
-        if day is None:
-            log.warning("%s is not named after a date", path)
-            misnamed.append(path)
-        elif days is None or day in days:
-            found.add(day)
-    return DatedFiles(Location(spark, root), text, sorted(found), misnamed)
+    top, days = Location(spark, root), None if days is None else set(days)
+    files = DatedFiles(top, [entry for _, entries in _walk(top, days) for entry in entries])
+    for path in files.misnamed:
+        log.warning("%s/%s is not named after a date", root, path)
+    return files
 
 
 def stream_dated_lines(spark: SparkSession, root: str, files_per_batch: int = 10_000) -> DataFrame:
-    """A stream of ``folder, file_name, day, line``. Files must be moved into place once complete."""
-    text = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(
-        root, recursiveFileLookup=True, pathGlobFilter=_DATED_NAME_GLOB
-    )
-    return text.select(*_file_columns(Location(spark, root)), F.col("value").alias("line")).where(F.year("day") > 0)
+    """A stream of ``folder, file_name, day, line``. Files must be moved into place once complete.
+
+    Spark enters a folder whose name starts with a dot or an underscore only if it is named, so such a folder
+    is followed from the first start of the stream at which it exists.
+    """
+    top = Location(spark, root.rstrip("/"))
+    folders = (folder for folder, _ in _walk(top, days=set()))
+    hidden = [f"/{literal_glob(folder)}" for folder in folders if folder.rpartition("/")[2].startswith(("_", "."))]
+    pattern = literal_glob(top.path) + ("{" + ",".join(["", *hidden]) + "}" if hidden else "")
+    text = file_stream(spark, files_per_batch).text(pattern, recursiveFileLookup=True, pathGlobFilter=_DATA_NAMES)
+    in_place = ~F.col("file_name").startswith("part-") | F.substring_index("folder", "/", -1).like("day=__________")
+    return text.select(*_file_columns(top), F.col("value").alias("line")).where((F.year("day") > 0) & in_place)
 
 
 def day_of_file_name() -> Column:
@@ -134,10 +186,36 @@ def dated_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("day", day_of_file_name()).where(F.col("day").isNotNull())
 
 
-def _day_of_path(path: str) -> date | None:
-    if match := _DATED_PATH.fullmatch(path):
+def _walk(root: Location, days: set[date] | None) -> Iterator[tuple[str, list[Entry]]]:
+    """Every folder that may hold the wanted days, with its entries for them. One folder's names are held at a time."""
+    if not root.exists():
+        raise FileNotFoundError(f"{root.path} does not exist")
+    waiting = [("", None)]
+    while waiting:
+        (folder, export_day), entries = waiting.pop(), []
+        for name in _names_in(root / folder):
+            entry, inner_day = Entry(folder, name, _date_in(name, "", ".csv")), _date_in(name, "day=", "")
+            if export_day and any(fnmatchcase(name, part) for part in _PART_NAMES):
+                entries.append(Entry(folder, name, export_day, exported=True))
+            elif inner_day and days is not None and inner_day not in days:
+                continue
+            elif entry.day or (root / entry.path).is_file():
+                entries.append(entry)
+            else:
+                waiting.append((entry.path, inner_day))
+        if entries and all(entry.exported for entry in entries):
+            entries = [Entry(folder, "", export_day, exported=True)]
+        yield folder, [entry for entry in entries if days is None or entry.day in days]
+
+
+def _names_in(folder: Location) -> list[str]:
+    return [name for name in folder.children() if not _BOOKKEEPING.fullmatch(name)]
+
+
+def _date_in(name: str, before: str, after: str) -> date | None:
+    if name.startswith(before) and name.endswith(after):
         with suppress(ValueError):
-            return parse_date(match[1] or match[2])
+            return parse_date(name.removeprefix(before).removesuffix(after))
     return None
 
 

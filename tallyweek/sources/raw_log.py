@@ -67,5 +67,8 @@ def fits_log_line() -> Column:
 
 def log_line() -> Column:
     """An event as a raw log line. Nulls become empty fields, and fractions of a second are dropped."""
-    time = F.substring_index(F.col("dt").cast("string"), ".", 1)
-    return F.concat_ws(",", *(F.coalesce(field, F.lit("")) for field in ("email", "action", time)))
+    return F.concat_ws(",", *(F.coalesce(field, F.lit("")) for field in ("email", "action", log_time())))
+
+
+def log_time() -> Column:
+    return F.substring_index(F.col("dt").cast("string"), ".", 1)

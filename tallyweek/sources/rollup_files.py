@@ -1,16 +1,19 @@
-"""Daily rollup files: a header line, then one line of counts per email, without quoting.
+"""Daily rollup files: a header line, then one line of counts per email.
+
+Collectors write date-named files without quoting. The parts of an export are standard CSV.
 
 Every file has its own header, and headers drift. Spark's CSV reader either trusts them all or fails
 the job on the first mismatch, so each file's header is read and judged here.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweek.functions.text import null_if_empty
-from tallyweek.schemas import COUNT_COLUMNS, DAILY_COUNTS, ROLLUP_FILE_COLUMNS, ROLLUP_FILE_HEADER
+from tallyweek.schemas import COUNT_COLUMNS, ROLLUP_FILE_COLUMNS, ROLLUP_FILE_HEADER
 from tallyweek.sources.files import FILE_KEY, DatedFiles
 from tallyweek.storage.workspace import materialize
 
@@ -37,14 +40,15 @@ def names_each_column_once(header: Column) -> Column:
     return F.array_sort(known) == F.lit(sorted(ROLLUP_FILE_COLUMNS))
 
 
-def parse_rollup_files(files: DatedFiles, *, match_by_name: bool) -> ParsedRollups:
-    """Read the lines of dated files, each by the header of its own file.
+def parse_rollup_files(files: DatedFiles, *, match_by_name: bool, quoted: bool = False) -> ParsedRollups:
+    """Parse the lines of dated files once, each by the header of its own file.
 
     With ``match_by_name`` a header may order its columns freely and have extra ones; without, it must
     be exactly the declared one. A good line is as wide as its header and has counts of 1 to 12 digits.
     A header that comes again, as it does where files were joined, holds no data and is skipped.
+    With ``quoted``, date-named files are standard CSV too.
     """
-    headers = materialize(files.headers(), "rollup-headers")
+    headers = materialize(files.headers(word="_count"), "rollup-headers")
     accepted = (names_each_column_once if match_by_name else is_exact_header)(F.col("header"))
     names = F.split("header", ",")
     layouts = headers.where(accepted).select(
@@ -59,20 +63,36 @@ def parse_rollup_files(files: DatedFiles, *, match_by_name: bool) -> ParsedRollu
         .when(F.col("field_count") > F.col("width"), "too_many_fields")
         .when(~F.concat_ws(",", *COUNT_COLUMNS).rlike(_COUNTS_PATTERN), "bad_count")
     )
-    # Catalyst would copy a plain split into every term of the filters below; it cannot copy a generator.
-    split_once = F.explode(F.array(F.split("line", ",")))
-    body = (
-        files.lines()
+    good = F.col("reason").isNull()
+    email = F.when(F.col("quoted"), F.col("email")).otherwise(null_if_empty(F.col("email")))
+    # A bad line passes through the aggregate under a key of its own, which carries its text.
+    own_key = (F.when(~good, F.col(name)).alias(name) for name in ("number", "folder", "field_count", "line"))
+    tallies = materialize(
+        _records(files, layouts, quoted)
         .join(layouts, list(FILE_KEY))
         .where(F.col("line") != F.col("header"))
-        .withColumn("fields", split_once)
         .withColumn("field_count", F.size("fields"))
         .withColumns({name: F.try_element_at("fields", f"{name}_at") for name in ROLLUP_FILE_COLUMNS})
-        .withColumn("reason", reason)
-    )
-    counts = body.where(F.col("reason").isNull()).select(
-        "day",
-        null_if_empty(F.col("email")).alias("email"),
-        *(F.col(name).try_cast(DAILY_COUNTS[name].dataType) for name in COUNT_COLUMNS),
+        .withColumns({"reason": reason, "number": F.monotonically_increasing_id()})
+        .groupBy("day", email.alias("email"), "reason", *own_key)
+        .agg(*(F.sum(F.col(name).try_cast("long")).alias(name) for name in COUNT_COLUMNS)),
+        "rollup-tallies",
     )
-    return ParsedRollups(counts, body.where(F.col("reason").isNotNull()), headers.withColumn("accepted", accepted))
+    counts = tallies.where(good).select("day", *ROLLUP_FILE_COLUMNS)
+    return ParsedRollups(counts, tallies.where(~good), headers.withColumn("accepted", accepted))
+
+
+def _records(files: DatedFiles, layouts: DataFrame, quoted: bool) -> DataFrame:
+    """``folder, file_name, day, line, fields, quoted``. A quoted record's line is its fields without their quotes."""
+    plain, standard, parts = files.of_layout(exported=False), files if quoted else files.of_layout(exported=True), []
+    if plain.days and not quoted:
+        # Catalyst would copy a plain split into every expression that uses it; it cannot copy a generator.
+        split_once = F.explode(F.array(F.split("line", ",")))
+        parts.append(plain.lines().withColumn("fields", split_once).withColumn("quoted", F.lit(False)))
+    if standard.days:
+        widest = layouts.agg(F.max("width")).first()[0] or 0
+        records = standard.records(widest + 1).join(layouts.select(*FILE_KEY, "width"), list(FILE_KEY))
+        fields = F.slice("fields", 1, F.col("width") + F.get("fields", "width").isNotNull().cast("int"))
+        columns = {"fields": fields, "line": F.array_join(fields, ",", ""), "quoted": F.lit(True)}
+        parts.append(records.withColumns(columns).drop("width"))
+    return reduce(DataFrame.unionByName, parts)

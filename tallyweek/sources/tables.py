@@ -1,6 +1,7 @@
 """The Parquet tables of a data folder, each at ``<data_dir>/<name>.parquet`` as a file or a folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tallyweek import schemas
@@ -32,4 +33,9 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType, files_per
     if Location(spark, path).is_file():
         # A file stream follows a folder or a pattern, so a single file is given as a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return file_stream(spark, files_per_batch).schema(schema).parquet(path)
+
+
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader that takes files of any age. Left alone, Spark ignores those a week older than the newest."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="100000d")

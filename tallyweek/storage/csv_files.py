@@ -1,73 +1,79 @@
 """Rollups as CSV, for people and tools outside Spark."""
 
-import json
+import logging
 import re
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweek.functions.text import csv_field
-from tallyweek.schemas import COUNT_COLUMNS, DAILY_COUNTS, ROLLUP_FILE_HEADER
+from tallyweek.operators.numbering import with_row_numbers
+from tallyweek.schemas import COUNT_COLUMNS, DAILY_COUNTS, ROLLUP_FILE_COLUMNS, ROLLUP_FILE_HEADER, WEEKLY_STORE
 from tallyweek.storage.filesystem import Location
 from tallyweek.storage.tables import PartitionedTable
-from tallyweek.storage.workspace import checkpoint
+
+log = logging.getLogger(__name__)
 
 _PART_NAME = re.compile(r"part-([0-9]+)-")
 
-# Standard CSV. Without ``enforceSchema`` a file whose header differs from the schema fails the read.
-_CSV_OPTIONS = {
-    "header": "true",
-    "enforceSchema": "false",
-    "mode": "FAILFAST",
+# Standard CSV, in which null is an empty field and the empty text is two quotes.
+_STANDARD_CSV = {
     "multiLine": "true",
     "escape": '"',
     "lineSep": "\n",
-    "nullValue": r"\N",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# Spark also reads a quoted field as null if it equals ``nullValue``, so readers name a text that no field has.
+_EXACT_NULLS = {"nullValue": uuid4().hex}
+# Without ``enforceSchema`` a file whose header differs from the schema fails the read.
+_HEADERED_CSV = _STANDARD_CSV | {"header": "true", "enforceSchema": "false", "mode": "FAILFAST"}
 
 
 def daily_csv_store(spark: SparkSession, path: str) -> PartitionedTable:
-    r"""Daily counts as headered CSV, one folder per day. The null email is written ``\N``."""
-    return PartitionedTable(spark, path, DAILY_COUNTS, "day", "csv", _CSV_OPTIONS)
+    """Daily counts as headered CSV, one folder per day. Every email survives, the null one too."""
+    return PartitionedTable(spark, path, DAILY_COUNTS, "day", "csv", _HEADERED_CSV, _EXACT_NULLS)
+
+
+def weekly_csv_store(spark: SparkSession, path: str) -> PartitionedTable:
+    """Weekly reports in the same format, one folder per target date."""
+    return PartitionedTable(spark, path, WEEKLY_STORE, "target_date", "csv", _HEADERED_CSV, _EXACT_NULLS)
+
+
+def read_standard_csv(spark: SparkSession, paths: list[str], width: int, **options: str) -> DataFrame:
+    """The first ``width`` fields of every record as texts, headers included. Lines may end in LF or CR LF."""
+    schema = ", ".join(f"field_{number} string" for number in range(width))
+    options = _STANDARD_CSV | _EXACT_NULLS | {"lineSep": None} | options
+    return spark.read.csv(paths, schema, recursiveFileLookup=True, **options)
 
 
 def write_report_file(report: DataFrame, folder: str, name: str) -> DataFrame:
     """Write one report as a single CSV file in email order, and return its ``line_no, line``.
 
-    Sorting and formatting run on the whole cluster; the sorted parts are then joined and the file is
-    moved into place complete. The null email is left out, and an empty report writes no file.
+    Sorting and formatting run on the whole cluster, and the file is moved into place complete. An empty
+    report writes no new file, but cuts an earlier one down to its header so that no stale counts remain.
     """
-    spark = report.sparkSession
-    records = checkpoint(
-        report.where(F.col("email").isNotNull())
-        .orderBy("email")
-        .select(
-            F.concat_ws(",", csv_field(F.col("email")), *COUNT_COLUMNS).alias("line"),
-            F.spark_partition_id().alias("part"),
-            F.monotonically_increasing_id().alias("row"),
-        )
-    )
-    # One number per part turns the row ids within it into line numbers of the whole file.
-    parts = sorted(records.groupBy("part").agg(F.min("row"), F.count("*")).collect())
-    shifts, next_line_no = [0] * (parts[-1].part + 1 if parts else 0), 2
-    for part, first_row, rows in parts:
-        shifts[part] = next_line_no - first_row
-        next_line_no += rows
-
-    shift = F.get(F.from_json(F.lit(json.dumps(shifts)), "array<bigint>"), "part")
-    record = F.struct((F.col("row") + shift).alias("line_no"), "line")
+    line = F.concat_ws(",", F.coalesce(csv_field(F.col("email")), F.lit("")), *COUNT_COLUMNS)
+    records = with_row_numbers(report.select(*ROLLUP_FILE_COLUMNS), ["email"], "place")
+    record = F.struct((F.col("place") + 1).alias("line_no"), line.alias("line"))
     header = F.struct(F.lit(1).cast("long").alias("line_no"), F.lit(ROLLUP_FILE_HEADER).alias("line"))
     lines = records.select(F.inline(F.when(record["line_no"] == 2, F.array(header, record)).otherwise(F.array(record))))
-    if parts:
-        _write_single_file(lines.select("line"), Location(spark, folder), name)
+    target = Location(report.sparkSession, folder)
+    if not records.isEmpty():
+        _write_single_file(lines, target, name)
+    elif (target / name).exists():
+        log.warning("The report is empty now; %s/%s keeps only its header", folder, name)
+        (target / name).write_text(f"{ROLLUP_FILE_HEADER}\n")
     return lines
 
 
 def _write_single_file(lines: DataFrame, folder: Location, name: str) -> None:
+    """Many tasks write the parts where the file system can join them. Elsewhere one task has to write the file."""
+    ordered = lines.orderBy("line_no") if folder.can_assemble() else lines.coalesce(1).sortWithinPartitions("line_no")
     with folder.staging_folder() as staging:
-        lines.write.mode("append").text(staging.path, compression="none")
+        writer = ordered.select("line").write.mode("append").option("maxRecordsPerFile", 0)
+        writer.text(staging.path, compression="none")
         numbered = sorted((int(match[1]), part) for part in staging.children() if (match := _PART_NAME.match(part)))
         whole, *rest = parts = [staging / part for _, part in numbered]
         if rest:

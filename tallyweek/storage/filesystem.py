@@ -3,15 +3,22 @@
 They go through Hadoop, so every path may be on any file system that the cluster is set up for.
 """
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
+from types import SimpleNamespace
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def literal_glob(path: str) -> str:
+    """A pattern for Spark's readers that matches just this path."""
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
+
+
 @dataclass(frozen=True)
 class Location:
     """A file or folder on one of the cluster's file systems."""
@@ -20,11 +27,15 @@ class Location:
     path: str
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.path}/{name}")
+        inner = Location(self.spark, f"{self.path}/{name}")
+        # Looking up the settings and the file system takes far longer than most operations on a file.
+        vars(inner).update(_hadoop=self._hadoop, _settings=self._settings, _system=self._system)
+        return inner
 
     @cached_property
     def _hadoop(self):
-        return self.spark._jvm.org.apache.hadoop
+        names = ("Path", "FileUtil", "FileContext")
+        return SimpleNamespace(**{name: getattr(self.spark._jvm, f"org.apache.hadoop.fs.{name}") for name in names})
 
     @cached_property
     def _settings(self):
@@ -32,7 +43,7 @@ class Location:
 
     @cached_property
     def _path(self):
-        return self._hadoop.fs.Path(self.path)
+        return self._hadoop.Path(self.path)
 
     @cached_property
     def _system(self):
@@ -48,12 +59,19 @@ class Location:
         """The names in this folder; none if it does not exist."""
         if not self.exists():
             return []
-        return [status.getPath().getName() for status in self._system.listStatus(self._path)]
+        # Joining the paths in the JVM takes one call instead of several for each.
+        paths = self._hadoop.FileUtil.stat2Paths(self._system.listStatus(self._path))
+        joined = self.spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return [path.rpartition("/")[2] for path in joined.split("\0") if path]
+
+    def size(self) -> int:
+        """The bytes of all files here; 0 if there are none."""
+        return self._system.getContentSummary(self._path).getLength() if self.exists() else 0
 
     def url(self) -> str:
         """The full URL without a final slash, spelt as Spark spells it in ``_metadata.file_path``."""
         qualified = self._system.makeQualified(self._path).toString()
-        return self._hadoop.fs.Path(qualified).toUri().toString().rstrip("/")
+        return self._hadoop.Path(qualified).toUri().toString().rstrip("/")
 
     def read_bytes(self) -> bytes:
         stream = self._system.open(self._path)
@@ -75,34 +93,24 @@ class Location:
     def write_text(self, text: str) -> None:
         self.write_bytes(text.encode())
 
+    def can_assemble(self) -> bool:
+        """Whether the file system joins files without copying their bytes, as HDFS does."""
+        return self._system.hasPathCapability(self._path, "fs.capability.paths.concat")
+
     def assemble(self, parts: list["Location"]) -> None:
-        """Create this file from parts that lie in the same folder, in the given order.
-
-        HDFS only relinks the parts' blocks. Elsewhere the bytes are copied through a fixed buffer.
-        """
-        if self._system.hasPathCapability(self._path, "fs.capability.paths.concat"):
-            sources = self.spark.sparkContext._gateway.new_array(self._hadoop.fs.Path, len(parts))
-            for index, part in enumerate(parts):
-                sources[index] = part._path
-            self.write_text("")
-            self._system.concat(self._path, sources)
-            return
-        target = self._system.create(self._path, False)
-        try:
-            for part in parts:
-                source = self._system.open(part._path)
-                try:
-                    self._hadoop.io.IOUtils.copyBytes(source, target, self._settings, False)
-                finally:
-                    source.close()
-        finally:
-            target.close()
+        """Create this file by relinking the blocks of parts that lie in the same folder, in the given order."""
+        sources = self.spark.sparkContext._gateway.new_array(self._hadoop.Path, len(parts))
+        for index, part in enumerate(parts):
+            sources[index] = part._path
+        self.write_text("")
+        self._system.concat(self._path, sources)
 
     def publish_as(self, target: "Location") -> None:
         """Give this finished file its final name, in place of an earlier file of that name."""
-        options = self.spark.sparkContext._gateway.new_array(self._hadoop.fs.Options.Rename, 1)
-        options[0] = self._hadoop.fs.Options.Rename.OVERWRITE
-        context = self._hadoop.fs.FileContext.getFileContext(self._system.getUri(), self._settings)
+        rename = self.spark._jvm.org.apache.hadoop.fs.Options.Rename
+        options = self.spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        context = self._hadoop.FileContext.getFileContext(self._system.getUri(), self._settings)
         context.rename(self._path, target._path, options)
 
     @contextmanager

@@ -1,9 +1,11 @@
 """The tables that the jobs write, and where a store keeps its side outputs and ledgers."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyweek import schemas
+from tallyweek.functions.counts import sum_counts
 from tallyweek.storage.tables import Ledger, PartitionedTable
 
 # How a day got into the daily store: counted from events, taken over as counts, resent, or repaired.
@@ -12,12 +14,21 @@ FRESH, STORED, RESENT, REPAIRED = "fresh", "stored", "resent", "repaired"
 
 def daily_store(spark: SparkSession, path: str) -> PartitionedTable:
     """One row per day and email, with the day's ``origin`` and, if it was resent, its ``delivery_id``."""
-    return PartitionedTable(spark, path, schemas.DAILY_STORE, "day")
+
+    def merge(rows: DataFrame) -> DataFrame:
+        labels = (F.max(name).alias(name) for name in ("origin", "delivery_id"))
+        return rows.groupBy("day", "email").agg(*sum_counts(), *labels)
+
+    return PartitionedTable(spark, path, schemas.DAILY_STORE, "day", merge=merge)
 
 
 def weekly_store(spark: SparkSession, path: str) -> PartitionedTable:
     """One row per target date and email."""
-    return PartitionedTable(spark, path, schemas.WEEKLY_STORE, "target_date")
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("target_date", "email").agg(*sum_counts())
+
+    return PartitionedTable(spark, path, schemas.WEEKLY_STORE, "target_date", merge=merge)
 
 
 def event_store(spark: SparkSession, path: str) -> PartitionedTable:
@@ -44,6 +55,16 @@ def refused_files(store: PartitionedTable) -> PartitionedTable:
     return side_table(store, "refused_files", schemas.REFUSED_FILES)
 
 
+def unrepaired_totals(daily: PartitionedTable) -> PartitionedTable:
+    """The per-email totals of mislabelled days that had to stay out of the daily store."""
+    return side_table(daily, "unrepaired", schemas.UNREPAIRED_TOTALS)
+
+
+def applied_deliveries(daily: PartitionedTable) -> Ledger:
+    """The deliveries that have replaced a day of the daily store."""
+    return Ledger(daily.spark, side_path(daily, "deliveries"), schemas.DELIVERIES)
+
+
 def finished_dates(store: PartitionedTable) -> Ledger:
     """The dates that a resumable job has completely written to a store."""
     return Ledger(store.spark, side_path(store, "finished"), schemas.FINISHED_DATES)

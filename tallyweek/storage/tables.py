@@ -1,14 +1,17 @@
 """Plain partitioned tables whose partitions are replaced whole, and small append-only ledgers."""
 
 import dataclasses
-from collections.abc import Collection, Iterable, Mapping
+import hashlib
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
+from tallyweek.schemas import with_batch_id
 from tallyweek.sources.literals import literal_rows
 from tallyweek.storage.filesystem import Location
 
@@ -31,6 +34,9 @@ class PartitionedTable:
     Writing uses Spark's dynamic partition overwrite, so a rerun replaces its own partitions and
     leaves all others alone. That mode does not notice a partition that has lost all its rows, so
     such a partition is overwritten by name, with a file of no rows.
+
+    A table that takes upserts has a ``merge``, which reduces stored and changed rows of the same partitions to one
+    row per key. Reading applies it to the partitions that have pending changes.
     """
 
     spark: SparkSession
@@ -39,26 +45,39 @@ class PartitionedTable:
     key: str
     file_format: str = "parquet"
     options: Mapping[str, str] = dataclasses.field(default_factory=dict)
+    read_options: Mapping[str, str] = dataclasses.field(default_factory=dict)
+    merge: Callable[[DataFrame], DataFrame] | None = None
+    sorted_by: str | None = None
 
     def folders(self) -> list[Partition]:
         """The partitions that were ever written, emptied ones included. Reads no data."""
         prefix = f"{self.key}="
-        names = Location(self.spark, self.path).children()
+        names = self._root.children()
         return sorted(self.partition_named(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
 
     def partition_named(self, text: str) -> Partition:
         return date.fromisoformat(text) if self.schema[self.key].dataType == DateType() else int(text)
 
+    def location(self, partition: Partition) -> Location:
+        return self._root / f"{self.key}={partition}"
+
+    def version(self, partition: Partition) -> str:
+        """A text that changes whenever the partition is written, since Spark names every file anew."""
+        names = sorted(self.location(partition).children()), self.pending().batches(partition)
+        return hashlib.sha256(repr(names).encode()).hexdigest()
+
+    def pending(self) -> "BatchLog":
+        """The upserted changes that have not been merged into their partitions yet."""
+        path, schema = f"{self.path}/_side/pending", with_batch_id(self.schema)
+        return BatchLog(self.spark, path, schema, self.key, sorted_by=self.sorted_by)
+
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The whole table, or just some partitions without listing the others. Absent ones add no rows."""
-        found = self.folders()
-        if partitions is not None:
-            found = sorted(set(found).intersection(partitions))
-        if not found:
-            return literal_rows(self.spark, self.schema, [])
-        paths = [self.path] if partitions is None else list(map(self._folder, found))
-        rows = self.spark.read.load(paths, self.file_format, self.schema, basePath=self.path, **self.options)
-        return rows.selectExpr(*self.schema.names)
+        partitions = None if partitions is None else set(partitions)
+        if not (changed := self._with_pending_changes(partitions)):
+            return self._stored(partitions)
+        merged = self.merge(self._stored(changed).unionByName(self.pending().read(changed).drop("batch_id")))
+        return self._stored((partitions or set(self.folders())) - changed).unionByName(merged)
 
     def present(self, partitions: Iterable[Partition] | None = None) -> list[Partition]:
         """Those of the given partitions, or of all, that hold rows."""
@@ -75,11 +94,14 @@ class PartitionedTable:
         rows = rows.selectExpr(*given).to(self.schema.toNullable())
         if regroup:
             rows = rows.hint("rebalance", self.key)
+        if self.sorted_by:
+            rows = rows.sortWithinPartitions(*self._folder_columns(), self.sorted_by)
         seen = Observation()
         rows = rows.observe(seen, F.count("*").alias("rows"), F.collect_set(self.key).alias("keys"))
         writer = self._overwriter(rows).option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self._folder_columns()).save(self.path)
         metrics = seen.get
+        self._drop_pending_changes(metrics["keys"])
         return Written(metrics["rows"], sorted(metrics["keys"]), self.empty(set(covering) - set(metrics["keys"])))
 
     def empty(self, partitions: Collection[Partition]) -> list[Partition]:
@@ -87,8 +109,33 @@ class PartitionedTable:
         written = sorted(set(partitions).intersection(self.folders())) if partitions else []
         for partition in written:
             self._overwriter(literal_rows(self.spark, self.schema, []).drop(self.key)).save(self._folder(partition))
+        self._drop_pending_changes(partitions)
         return written
 
+    def clear(self) -> None:
+        """Overwrite the whole folder with a table of no partitions."""
+        self._overwriter(literal_rows(self.spark, self.schema, [])).partitionBy(self.key).save(self.path)
+
+    @cached_property
+    def _root(self) -> Location:
+        return Location(self.spark, self.path)
+
+    def _stored(self, partitions: set[Partition] | None) -> DataFrame:
+        found = [partition for partition in self.folders() if partitions is None or partition in partitions]
+        if not found:
+            return literal_rows(self.spark, self.schema, [])
+        paths = [self.path] if partitions is None else list(map(self._folder, found))
+        reader = self.spark.read.options(basePath=self.path, **self.options, **self.read_options)
+        return reader.load(paths, self.file_format, self.schema).selectExpr(*self.schema.names)
+
+    def _with_pending_changes(self, partitions: Collection[Partition] | None) -> set[Partition]:
+        pending = self.pending()
+        folders = pending.folders() if self.merge and (partitions or partitions is None) else []
+        return {each for each in folders if (partitions is None or each in partitions) and pending.batches(each)}
+
+    def _drop_pending_changes(self, partitions: Collection[Partition]) -> None:
+        self.pending().empty(self._with_pending_changes(partitions))
+
     def _overwriter(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format(self.file_format).options(**self.options).mode("overwrite")
 
@@ -112,6 +159,18 @@ class BatchLog(PartitionedTable):
         """The rows that one batch appended to these partitions."""
         return self.read(partitions).where(F.col("batch_id") == batch_id)
 
+    def batches(self, partition: Partition) -> list[str]:
+        return sorted(name for name in self.location(partition).children() if name.startswith("batch_id="))
+
+    def empty(self, partitions: Collection[Partition]) -> list[Partition]:
+        written = sorted(filter(self.batches, partitions))
+        if written and not any(map(self.batches, set(self.folders()) - set(written))):
+            self.clear()
+        else:
+            for partition in written:
+                PartitionedTable(self.spark, self._folder(partition), self.schema, "batch_id").clear()
+        return written
+
     def _folder_columns(self) -> list[str]:
         return [self.key, "batch_id"]
 
@@ -124,8 +183,11 @@ class Ledger:
     path: str
     schema: StructType
 
+    def exists(self) -> bool:
+        return Location(self.spark, self.path).exists()
+
     def read(self) -> DataFrame:
-        if not Location(self.spark, self.path).exists():
+        if not self.exists():
             return literal_rows(self.spark, self.schema, [])
         return self.spark.read.schema(self.schema).parquet(self.path)
 

@@ -1,81 +1,77 @@
-"""Upserts into plain Parquet that are safe to repeat.
+"""Upserts into plain Parquet that cost what the change costs, and are safe to repeat.
 
-Adding to stored totals is not idempotent, and a job can die with some partitions rewritten and others
-not. So the partitions that a change touches are first copied aside, and the new rows are always
-computed from that copy. Repeating the change, after any failure, gives the same table.
+A change is written beside the table under its number, and readers merge it in. A partition is rewritten only once
+its pending changes have grown to a share of its size, so over time the bytes written stay in proportion to the
+bytes changed. A job can die in the middle of that rewrite, so the merged rows are first copied aside, and a repeat
+of the change restores the partition from the copy.
 """
 
 import dataclasses
 import json
-from collections.abc import Callable, Iterable
 from contextlib import suppress
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweek.storage.filesystem import Location
-from tallyweek.storage.tables import Partition, PartitionedTable, distinct_partitions
+from tallyweek.storage.stores import side_path
+from tallyweek.storage.tables import PartitionedTable
 
 EMAIL_BUCKETS = 16
+MAX_PENDING_SHARE = 0.5
+MAX_PENDING_CHANGES = 100
 
 
-def email_bucket() -> Column:
-    """The partition of a table that has one row per email."""
-    return F.pmod(F.xxhash64("email"), F.lit(EMAIL_BUCKETS)).cast("int")
-
-
-def rows_before_change(
-    table: PartitionedTable, undo_dir: str, change_id: int, find_touched: Callable[[], Iterable[Partition]]
-) -> tuple[DataFrame, list[Partition]]:
-    """The rows and names of the touched partitions as they were before the first attempt at a change.
-
-    Only the latest change is kept in ``undo_dir``, so each must succeed before the next one begins.
-    """
-    saved = dataclasses.replace(table, path=f"{undo_dir}/rows")
-    note = Location(table.spark, undo_dir) / "change.json"
-    touched = _noted_partitions(note, change_id)
-    if touched is None:
-        touched = list(find_touched())
-        if set(touched).intersection(table.folders() + saved.folders()):
-            saved.replace(table.read(touched), touched, regroup=False)
-        note.write_text(json.dumps({"change_id": change_id, "partitions": list(map(str, touched))}))
-    else:
-        touched = list(map(table.partition_named, touched))
-    return saved.read(touched), touched
+def email_bucket(table: PartitionedTable, buckets: int = EMAIL_BUCKETS) -> Column:
+    """The partition of a table with one row per email. A new table takes ``buckets`` and keeps it for good."""
+    note = Location(table.spark, side_path(table, "buckets"))
+    if not table.folders():
+        note.write_text(str(buckets))
+    return F.pmod(F.xxhash64("email"), F.lit(int(note.read_text()) if note.exists() else EMAIL_BUCKETS)).cast("int")
 
 
 def upsert(
-    table: PartitionedTable,
-    changes: DataFrame,
-    combine: Callable[[DataFrame], DataFrame],
-    undo_dir: str,
-    change_id: int,
-    touched_by: Callable[[DataFrame], Iterable[Partition]] | None = None,
+    table: PartitionedTable, changes: DataFrame, change_id: int, max_pending_share: float = MAX_PENDING_SHARE
 ) -> None:
-    """Fold ``changes``, one row per key, into the table, rewriting only the partitions that they touch.
+    """Fold ``changes``, one row per key, into a table that has a ``merge``.
 
-    ``combine`` reduces stored and changed rows together to one row per key. ``touched_by`` is needed
-    if a change can affect stored rows outside its own partition. A repeat must bring the same changes.
+    Ids must ascend, each change must succeed before the next begins, and a repeat must bring the same rows. With a
+    ``max_pending_share`` of 0 nothing stays pending, which a reader needs that takes the folder for plain Parquet.
     """
-
-    def find_touched() -> Iterable[Partition]:
-        if not table.folders():
-            return []
-        changes.persist()
-        return touched_by(changes) if touched_by else distinct_partitions(changes, table.key)
-
-    try:
-        before, touched = rows_before_change(table, undo_dir, change_id, find_touched)
-        table.replace(combine(before.unionByName(changes, allowMissingColumns=True)) if touched else changes, touched)
-    finally:
-        changes.unpersist()
-
-
-def _noted_partitions(note: Location, change_id: int) -> list[str] | None:
-    """A half-written note counts as absent, which is right: the table is not changed until it is complete."""
+    note = Location(table.spark, side_path(table, "last_change.json"))
+    plan = _noted_plan(note, change_id)
+    if plan["first"] if plan else not table.folders():
+        note.write_text(json.dumps({"change_id": change_id, "first": True}))
+        table.replace(changes)
+        return
+
+    pending, saved = table.pending(), rewritten_rows(table)
+    touched = pending.append(changes, change_id).partitions
+    if plan:
+        due = list(map(table.partition_named, plan["partitions"]))
+    elif due := [
+        partition
+        for partition in touched
+        if pending.location(partition).size() >= max_pending_share * table.location(partition).size()
+        or len(pending.batches(partition)) >= MAX_PENDING_CHANGES
+    ]:
+        saved.clear()
+        saved.replace(table.read(due))
+        note.write_text(json.dumps({"change_id": change_id, "first": False, "partitions": list(map(str, due))}))
+    if due:
+        table.replace(saved.read(due), regroup=False)
+
+
+def rewritten_rows(table: PartitionedTable) -> PartitionedTable:
+    """The copy of the partitions that were rewritten last."""
+    return dataclasses.replace(table, path=side_path(table, "rewritten"), merge=None)
+
+
+def _noted_plan(note: Location, change_id: int) -> dict | None:
+    """A half-written note counts as absent, which is right: no partition is rewritten until it is complete."""
     if note.exists():
         with suppress(json.JSONDecodeError):
-            entry = json.loads(note.read_text())
-            if entry["change_id"] == change_id:
-                return entry["partitions"]
+            plan = json.loads(note.read_text())
+            if plan["change_id"] == change_id:
+                return plan
     return None

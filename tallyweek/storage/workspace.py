@@ -24,8 +24,6 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
         folder = _single_machine_folder().name
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
     return folder
 
 
@@ -69,12 +67,6 @@ def temporarily_materialized(rows: DataFrame) -> Iterator[DataFrame]:
         yield materialize(rows, "rows")
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute a frame once, keeping its partitions and the order of its rows."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 @cache
 def _single_machine_folder() -> tempfile.TemporaryDirectory:
     """One folder for the process, removed when the process ends."""

@@ -1,26 +1,18 @@
 """Live tables of user activity: hourly counts, sessions and each user's latest action."""
 
-from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyweek.functions.counts import action_of_rank, is_listed, timed_action
-from tallyweek.functions.times import HOUR, seconds, slice_start
+from tallyweek.functions.times import HOUR, slice_start
 from tallyweek.operators.sessions import MAX_PAUSE, activity_spans, join_spans
-from tallyweek.schemas import (
-    ACTIONS,
-    COUNT_COLUMNS,
-    HOURLY_STORE,
-    LATEST_ACTION_STORE,
-    SEEN_EVENTS,
-    SESSION_STORE,
-    with_batch_id,
-)
-from tallyweek.storage.tables import BatchLog, PartitionedTable, distinct_partitions
-from tallyweek.storage.upserts import email_bucket
-from tallyweek.storage.workspace import temporarily_materialized
+from tallyweek.schemas import ACTIONS, COUNT_COLUMNS, HOURLY_STORE, LATEST_ACTION_STORE, SEEN_EVENTS, SESSION_STORE
+from tallyweek.storage.tables import PartitionedTable
+from tallyweek.storage.upserts import EMAIL_BUCKETS, email_bucket
+from tallyweek.storage.workspace import materialize, scratch
 from tallyweek.streaming.batches import StreamRun
 
 _EVENT = ("email", "action", "dt")
@@ -28,114 +20,107 @@ _EVENT = ("email", "action", "dt")
 
 def hourly_store(spark: SparkSession, path: str) -> PartitionedTable:
     """One row per clock hour and action. That is so few that a partition holds a whole month."""
-    return PartitionedTable(spark, path, HOURLY_STORE, "month")
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("month", "hour_start", "action").agg(F.sum("n").alias("n"))
+
+    return PartitionedTable(spark, path, HOURLY_STORE, "month", merge=merge)
+
+
+def session_store(spark: SparkSession, path: str, max_pause: int = MAX_PAUSE) -> PartitionedTable:
+    """Sessions cut at midnight, so that an event changes only its own day. ``read_sessions`` joins the pieces."""
+    merge = partial(join_spans, max_pause=max_pause, within=["end_day"])
+    return PartitionedTable(spark, path, SESSION_STORE, "end_day", merge=merge)
 
 
-def session_store(spark: SparkSession, path: str) -> PartitionedTable:
-    """One row per session, by the day it ends on."""
-    return PartitionedTable(spark, path, SESSION_STORE, "end_day")
+def read_sessions(spark: SparkSession, path: str, max_pause: int = MAX_PAUSE) -> DataFrame:
+    """One row per stored session."""
+    return join_spans(session_store(spark, path, max_pause).read().drop("end_day"), max_pause)
 
 
 def latest_action_store(spark: SparkSession, path: str) -> PartitionedTable:
     """One row per email."""
-    return PartitionedTable(spark, path, LATEST_ACTION_STORE, "bucket")
+    return PartitionedTable(spark, path, LATEST_ACTION_STORE, "bucket", merge=_latest_per_email)
 
 
 def keep_distinct_hourly_counts(events: DataFrame, hourly_path: str, run: StreamRun) -> StreamingQuery:
     """Count listed events per clock hour and action, each only once however often it is delivered.
 
-    Events already counted are kept by the date they happened on, so a batch is checked only against
-    the dates that occur in it.
+    Events already counted are kept by the date they happened on and in order of time, so a batch is
+    checked only against the stretches of time that occur in it.
     """
-    hourly = hourly_store(events.sparkSession, hourly_path)
-    seen = BatchLog(events.sparkSession, f"{run.checkpoint}/seen", with_batch_id(SEEN_EVENTS), "event_day")
-
-    def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("month", "hour_start", "action").agg(F.sum("n").alias("n"))
+    spark = events.sparkSession
+    hourly = hourly_store(spark, hourly_path)
+    path = f"{run.checkpoint}/seen"
+    seen = PartitionedTable(spark, path, SEEN_EVENTS, "event_day", merge=lambda rows: rows, sorted_by="dt")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        counts = (
-            _record_unseen(batch, batch_id, seen)
-            .groupBy(slice_start("dt", HOUR).alias("hour_start"), "action")
-            .agg(F.count("*").alias("n"))
-            .withColumn("month", F.trunc(F.to_date("hour_start"), "month"))
-        )
-        run.upsert(hourly, counts, combine, batch_id)
+        with scratch(spark):
+            new = materialize(_unseen(batch.distinct(), batch_id, seen), "new-events")
+            run.upsert(seen, new.withColumn("first_batch", F.lit(batch_id)), batch_id)
+            counts = new.groupBy(slice_start("dt", HOUR).alias("hour_start"), "action").agg(F.count("*").alias("n"))
+            run.upsert(hourly, counts.withColumn("month", F.trunc(F.to_date("hour_start"), "month")), batch_id)
 
     listed = events.where(F.col("dt").isNotNull() & is_listed())
     return run.start(listed.select(*_EVENT, F.to_date("dt").alias("event_day")), on_batch)
 
 
 def keep_sessions(events: DataFrame, sessions_path: str, run: StreamRun, max_pause: int = MAX_PAUSE) -> StreamingQuery:
-    """Maintain all sessions, open ones included. A late event extends a stored session or joins two.
-
-    Sessions are stored by the day they end on, so a batch rewrites only the days near its events.
-    """
-    sessions = session_store(events.sparkSession, sessions_path)
-
-    def combine(spans: DataFrame) -> DataFrame:
-        joined = join_spans(spans.drop("end_day", *COUNT_COLUMNS), max_pause)
-        return joined.withColumn("end_day", F.to_date("session_end"))
+    """Maintain all sessions, open ones included. A late event extends a stored session or joins two."""
+    sessions = session_store(events.sparkSession, sessions_path, max_pause)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        new = combine(activity_spans(batch, max_pause))
-        run.upsert(sessions, new, combine, batch_id, lambda spans: _days_within_reach(sessions, spans, max_pause))
+        spans = activity_spans(batch, max_pause).drop(*COUNT_COLUMNS)
+        run.upsert(sessions, sessions.merge(spans.withColumn("end_day", F.to_date("session_end"))), batch_id)
 
     return run.start(events.select(*_EVENT), on_batch)
 
 
-def keep_latest_actions(events: DataFrame, latest_path: str, run: StreamRun) -> StreamingQuery:
+def keep_latest_actions(
+    events: DataFrame, latest_path: str, run: StreamRun, buckets: int = EMAIL_BUCKETS
+) -> StreamingQuery:
     """Maintain each user's latest listed action and number of events. On a tie the later listed one wins."""
     latest = latest_action_store(events.sparkSession, latest_path)
 
-    def combine(rows: DataFrame) -> DataFrame:
-        return (
-            rows.withColumnRenamed("last_action", "action")
-            .groupBy("email")
-            .agg(
-                F.max("last_dt").alias("last_dt"),
-                action_of_rank(F.max(timed_action("last_dt")) % len(ACTIONS)).alias("last_action"),
-                F.sum("event_count").alias("event_count"),
-            )
-            .withColumn("bucket", email_bucket())
-        )
-
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        run.upsert(latest, combine(batch), combine, batch_id)
-
-    taken = events.where(F.col("email").isNotNull() & F.col("dt").isNotNull() & is_listed())
-    singles = taken.select(
-        "email", F.col("dt").alias("last_dt"), F.col("action").alias("last_action"), F.lit(1).alias("event_count")
+        run.upsert(latest, _latest_per_email(batch), batch_id)
+
+    singles = events.where(F.col("email").isNotNull() & F.col("dt").isNotNull() & is_listed()).select(
+        "email",
+        F.col("dt").alias("last_dt"),
+        F.col("action").alias("last_action"),
+        F.lit(1).alias("event_count"),
+        email_bucket(latest, buckets).alias("bucket"),
     )
     return run.start(singles, on_batch)
 
 
-def _record_unseen(batch: DataFrame, batch_id: int, seen: BatchLog) -> DataFrame:
-    """Append the events that no earlier batch had to ``seen``, and return them.
+def _latest_per_email(rows: DataFrame) -> DataFrame:
+    return (
+        rows.withColumnRenamed("last_action", "action")
+        .groupBy("email", "bucket")
+        .agg(
+            F.max("last_dt").alias("last_dt"),
+            action_of_rank(F.max(timed_action("last_dt")) % len(ACTIONS)).alias("last_action"),
+            F.sum("event_count").alias("event_count"),
+        )
+    )
+
+
+def _unseen(events: DataFrame, batch_id: int, seen: PartitionedTable) -> DataFrame:
+    """The events that no earlier batch had.
 
-    A few stragglers can touch many old days. Those days are narrowed to the batch's event times while
-    they are scanned, so that they need not be shuffled whole.
+    A few stragglers can touch many old days. Of each, only the pages between the batch's first and last time on
+    that day are read, and only the rows at its very times are shuffled.
     """
-    new = batch.distinct()
     if not seen.folders():
-        return seen.read_batch(batch_id, seen.append(new, batch_id).partitions)
-    with temporarily_materialized(batch.select("event_day", "dt").distinct()) as times:
-        earlier = (
-            seen.read(distinct_partitions(times, "event_day"))
-            .where(F.col("batch_id") < batch_id)
-            .join(times, "dt", "left_semi")
-        )
-        new = new.join(earlier, [new[column].eqNullSafe(earlier[column]) for column in _EVENT], "left_anti")
-        return seen.read_batch(batch_id, seen.append(new, batch_id).partitions)
-
-
-def _days_within_reach(sessions: PartitionedTable, new: DataFrame, max_pause: int) -> set[date]:
-    """The end days of the new sessions, and of stored ones that run on a date which a new one comes close to."""
-    pause = seconds(max_pause)
-    nearby = F.sequence(F.to_date(F.col("session_start") - pause), F.to_date(F.col("session_end") + pause))
-    dates = distinct_partitions(new.select(F.explode(nearby).alias("date")), "date")
-    if not dates:
-        return set()
-    later = sessions.read(day for day in sessions.folders() if day > dates[0] and day not in dates)
-    spans = later.groupBy("end_day").agg(F.to_date(F.min("session_start"))).collect()
-    return {*dates, *(end for end, start in spans if any(start <= day <= end for day in dates))}
+        return events
+    times = materialize(events.select("event_day", "dt").distinct(), "times")
+    spans = times.groupBy("event_day").agg(F.min("dt").cast("string"), F.max("dt").cast("string")).collect()
+    ranges = [f"dt >= timestamp_ntz'{first}' and dt <= timestamp_ntz'{last}'" for _, first, last in spans]
+    earlier = (
+        seen.read(span.event_day for span in spans)
+        .where(F.expr(" or ".join(ranges) or "false") & (F.col("first_batch") < batch_id))
+        .join(times, "dt", "left_semi")
+    )
+    return events.join(earlier, [events[column].eqNullSafe(earlier[column]) for column in _EVENT], "left_anti")

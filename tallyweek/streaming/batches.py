@@ -2,20 +2,20 @@
 
 Events may be weeks late and none may be dropped, so no watermark could ever release Spark's own
 state. The streams therefore keep their state in the tables they maintain: each micro-batch is
-aggregated on its own and folded into the partitions it touches. Executors hold nothing between
+aggregated on its own and upserted, at the cost of its own size. Executors hold nothing between
 batches, and replaying a batch after a failure gives the same tables.
 
 A table has one writer at a time and belongs together with that stream's checkpoint folder.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyweek.storage.tables import Partition, PartitionedTable
-from tallyweek.storage.upserts import upsert
+from tallyweek.storage.tables import PartitionedTable
+from tallyweek.storage.upserts import MAX_PENDING_SHARE, upsert
 
 
 @dataclass(frozen=True)
@@ -23,22 +23,17 @@ class StreamRun:
     """Where a stream saves its progress, and how often it looks for input.
 
     Without an ``interval`` such as ``"5 minutes"`` it works off what has arrived and then ends.
+    ``max_pending_share`` is passed on to ``upsert``.
     """
 
     checkpoint: str
     interval: str | None = None
+    max_pending_share: float = MAX_PENDING_SHARE
 
     def start(self, stream: DataFrame, on_batch: Callable[[DataFrame, int], None]) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.checkpoint}/progress").start()
 
-    def upsert(
-        self,
-        table: PartitionedTable,
-        changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        batch_id: int,
-        touched_by: Callable[[DataFrame], Iterable[Partition]] | None = None,
-    ) -> None:
-        upsert(table, changes, combine, f"{self.checkpoint}/undo", batch_id, touched_by)
+    def upsert(self, table: PartitionedTable, changes: DataFrame, batch_id: int) -> None:
+        upsert(table, changes, batch_id, self.max_pending_share)

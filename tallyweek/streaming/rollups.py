@@ -1,15 +1,18 @@
 """The daily and weekly stores, kept current while their input arrives."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyweek.functions.counts import sum_counts
-from tallyweek.functions.dates import calendar_sized
 from tallyweek.operators.deliveries import delivery_rollup, events_in_force, latest_deliveries
 from tallyweek.operators.rollups import consolidate, daily_rollup, weekly_rollups
-from tallyweek.storage.stores import FRESH, RESENT, daily_store, weekly_store
-from tallyweek.storage.tables import PartitionedTable, distinct_partitions
+from tallyweek.schemas import DELIVERIES
+from tallyweek.sources.literals import literal_rows
+from tallyweek.storage.stores import FRESH, RESENT, applied_deliveries, daily_store, weekly_store
+from tallyweek.storage.tables import PartitionedTable
+from tallyweek.storage.upserts import rewritten_rows
 from tallyweek.streaming.batches import StreamRun
 
 
@@ -17,11 +20,8 @@ def keep_daily_store(events: DataFrame, daily_path: str, run: StreamRun) -> Stre
     """Add a stream of events to the daily store, however late they are."""
     daily = daily_store(events.sparkSession, daily_path)
 
-    def fresh(counts: DataFrame) -> DataFrame:
-        return counts.withColumn("origin", F.lit(FRESH))
-
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        run.upsert(daily, fresh(daily_rollup(batch)), lambda rows: fresh(consolidate(rows)), batch_id)
+        run.upsert(daily, daily_rollup(batch).withColumn("origin", F.lit(FRESH)), batch_id)
 
     return run.start(events.select("day", "email", "action"), on_batch)
 
@@ -30,40 +30,38 @@ def keep_weekly_store(daily: DataFrame, weekly_path: str, run: StreamRun) -> Str
     """Add a stream of daily counts to each of the seven weekly reports that they feed."""
     weekly = weekly_store(daily.sparkSession, weekly_path)
 
-    def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("target_date", "email").agg(*sum_counts())
-
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        run.upsert(weekly, weekly_rollups(consolidate(batch)), combine, batch_id)
+        run.upsert(weekly, weekly_rollups(consolidate(batch)), batch_id)
 
     return run.start(daily, on_batch)
 
 
-def keep_latest_deliveries(resent: DataFrame, deliveries: DataFrame, daily_path: str, run: StreamRun) -> StreamingQuery:
+def keep_latest_deliveries(
+    resent: DataFrame, read_register: Callable[[], DataFrame], daily_path: str, run: StreamRun
+) -> StreamingQuery:
     """Build each resent day in the daily store from the streamed events of its latest delivery.
 
-    The register of deliveries decides which one is in force, so the order of arrival does not matter,
-    but it must list a delivery before its events arrive. Stored days that the register shows to be
-    superseded are emptied at the start, because an empty delivery sends no event to say so.
+    The register of deliveries decides which one is in force, so the order of arrival does not matter, but it must
+    list a delivery before its events arrive. It is read at the start and for every batch, and the days that it shows
+    to be superseded are emptied then, because an empty delivery sends no event to say so.
     """
     daily = daily_store(resent.sparkSession, daily_path)
-    in_force = latest_deliveries(deliveries).select("day", "delivery_id")
-    _empty_superseded_days(daily, in_force)
-
-    def labelled(counts: DataFrame) -> DataFrame:
-        return counts.withColumn("origin", F.lit(RESENT))
-
-    def combine(rows: DataFrame) -> DataFrame:
-        return labelled(rows.groupBy("day", "email", "delivery_id").agg(*sum_counts()))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        run.upsert(daily, labelled(delivery_rollup(events_in_force(batch, deliveries))), combine, batch_id)
+        counts = delivery_rollup(events_in_force(batch, _adopt_latest(daily, read_register())))
+        run.upsert(daily, counts.withColumn("origin", F.lit(RESENT)), batch_id)
 
+    _adopt_latest(daily, read_register())
     return run.start(resent.select("delivery_id", "email", "action"), on_batch)
 
 
-def _empty_superseded_days(daily: PartitionedTable, in_force: DataFrame) -> None:
-    if daily.folders():
-        stored = daily.read(distinct_partitions(in_force, "day"))
-        superseded = stored.join(calendar_sized(in_force), ["day", "delivery_id"], "left_anti")
-        daily.empty(distinct_partitions(superseded, "day"))
+def _adopt_latest(daily: PartitionedTable, register: DataFrame) -> DataFrame:
+    """The deliveries in force. A day that has a new one is emptied, as is the copy that a replay would restore."""
+    ledger = applied_deliveries(daily)
+    known = {row.delivery_id for row in latest_deliveries(ledger.read()).collect()}
+    in_force = [row.asDict() for row in latest_deliveries(register.unionByName(ledger.read())).collect()]
+    if new := [delivery for delivery in in_force if delivery["delivery_id"] not in known]:
+        for table in (rewritten_rows(daily), daily):
+            table.empty([delivery["day"] for delivery in new])
+        ledger.append(new)
+    return literal_rows(daily.spark, DELIVERIES, in_force)

@@ -11,13 +11,16 @@ from tallyweek.jobs.daily import store_counts
 from tallyweek.schemas import COUNT_COLUMNS, ROLLUP_FILE_HEADER
 from tallyweek.sources.tables import TABLES, read_table
 from tallyweek.storage.stores import daily_store
+from tallyweek.storage.workspace import shared_folder
 from tests.support import at, data_files, day, write_files, write_parquet
 
 
 @pytest.fixture
 def tallyweek(spark, capsys):
     def run(*arguments) -> dict:
+        before = data_files(shared_folder(spark))
         assert main(list(map(str, arguments))) == 0
+        assert data_files(shared_folder(spark)) == before
         return json.loads(capsys.readouterr().out)
 
     return run
@@ -33,7 +36,9 @@ def stored_days(spark, tmp_path_factory, awkward_dir) -> str:
 def test_from_generated_logs_to_an_exported_report(tallyweek, tmp_path):
     logs, daily, weekly, files = (tmp_path / name for name in ("logs", "daily", "weekly", "files"))
     assert tallyweek("generate", logs, "2024-09-10", "--days", 2, "--events-per-day", 300)["lines"] == 600
-    assert tallyweek("daily", logs, daily, "2024-09-10") == {"days": ["2024-09-10"], "rows": 10, "malformed_lines": 0}
+    assert tallyweek("audit-logs", logs, tmp_path / "audit") == {"files": {"ok": 2}, "lines": {}}
+    counted = {"days": ["2024-09-10"], "rows": 10, "malformed_lines": 0, "corrected_days": []}
+    assert tallyweek("daily", logs, daily, "2024-09-10") == counted
     morning = tallyweek("morning", logs, daily, weekly, "2024-09-12")
     assert morning["weekly"]["processed_days"] == ["2024-09-10", "2024-09-11"]
 
@@ -52,9 +57,11 @@ def test_a_backfill_is_kept_up_and_its_days_travel_through_csv(tallyweek, tmp_pa
     assert tallyweek("roll-forward", daily, tmp_path / "rolling", "2024-09-12", "2024-09-12") == ["2024-09-12"]
     assert tallyweek("ingest", logs, tmp_path / "events")["rows"] == 2
 
-    assert tallyweek("export-daily", daily, files, "2024-09-11") == {"lines": 2}
+    assert tallyweek("export-daily", daily, files, "2024-09-11") == {"rows": 1}
     assert tallyweek("import-rollups", files, tmp_path / "imported")["days"] == ["2024-09-11"]
     assert tallyweek("weekly-from-files", files, weekly, "2024-09-12")["rows"] == 1
+    erased = tallyweek("erase", tmp_path / "events", daily, weekly, "--address", "A")["erased"]
+    assert [line["store"] for line in erased] == ["events", "daily", *["weekly"] * 6]
 
 
 def test_the_jobs_that_start_from_loaded_tables(tallyweek, tmp_path):
@@ -74,6 +81,9 @@ def test_the_jobs_that_start_from_loaded_tables(tallyweek, tmp_path):
     assert tallyweek("restate", data, daily, weekly, "--since", "2024-09-22")["replaced_days"] == ["2024-09-20"]
     assert tallyweek("repair-legacy", data, daily)["repaired_days"] == ["2024-05-20"]
     assert tallyweek("export-log", data, tmp_path / "logs")["lines"] == 1
+    assert tallyweek("restate", data, daily, weekly, "--hold-back-incomplete")["held_back"] == [1]
+    assert tallyweek("daily-csv", data, tmp_path / "daily-csv", "--day", "2024-09-10")["rows"] == 1
+    assert tallyweek("weekly-csv", tmp_path / "daily-csv", tmp_path / "weekly-csv")["rows"] == 7
 
 
 def test_audits_tally_their_verdicts(tallyweek, tmp_path):

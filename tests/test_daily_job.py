@@ -79,7 +79,7 @@ def test_a_bad_date_is_refused(run):
 
 
 def test_an_input_folder_that_does_not_exist_is_an_error(spark, tmp_path, store):
-    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+    with pytest.raises(FileNotFoundError, match="nowhere"):
         run_daily(spark, str(tmp_path / "nowhere"), store.path, DAY)
 
 

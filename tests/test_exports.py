@@ -41,6 +41,13 @@ def test_an_empty_report_writes_no_file(spark, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+def test_a_report_that_has_become_empty_leaves_no_stale_counts(spark, tmp_path, caplog):
+    for email in ("first", None):
+        export_report(frame(spark, DAILY_COUNTS, [(DAY, email, 1, 2, 3, 4)]), str(tmp_path), DAY)
+    assert (tmp_path / "2024-09-10.csv").read_text() == f"{ROLLUP_FILE_HEADER}\n"
+    assert "empty now" in caplog.text
+
+
 def test_the_daily_job_reads_an_exported_log(spark, tmp_path):
     events = [
         ('"ann"', "READ", at("2024-09-09 08:00:00.75"), DAY),

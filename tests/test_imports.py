@@ -20,7 +20,7 @@ def test_ingest_flags_malformed_lines_and_adds_nothing_when_repeated(spark, tmp_
     for _ in range(2):
         result = ingest_raw_logs(spark, logs, events.path)
         assert (result.days, result.rows, result.bad_lines) == ([FIRST, SECOND], 3, 1)
-        assert result.misnamed_files == [(tmp_path / "logs/b/2024-06-31.csv").as_uri()]
+        assert result.misnamed_files == ["b/2024-06-31.csv"]
     assert rows(events.read()) == [
         ("a", FIRST, " Ann ", '"READ"', at("2024-05-30 23:59:59"), False, None),
         ("a", FIRST, "bob", "READ", None, True, "bob,READ,yesterday"),
@@ -58,3 +58,13 @@ def test_only_days_whose_layout_is_certain_are_repaired(spark, tmp_path):
     assert (result.repaired_days, result.unrepairable_days) == ([FIRST], [SECOND])
     assert rows(daily.read(), *DAILY_COUNTS.names) == [(FIRST, "a", 1, 2, 0, 4), (FIRST, "b", 0, 0, 3, 0)]
     assert rows(unrepaired_totals(daily).read()) == [(SECOND, "a", 6)]
+
+
+def test_hidden_folders_count_and_look_alikes_are_reported(spark, tmp_path):
+    counted = [".us/deep/2024-06-01.csv", "_eu/2024-06-01.csv", "day=2024-06-01/part-00000-1.c000.txt"]
+    misnamed = ["a/_2024-06-01.csv", "a/part-00000-1.c000.txt", "day=2024-06-01/part-0.bak"]
+    ignored = ["_SUCCESS", "_side/2024-06-01.csv", "_temporary/0/day=2024-06-01/part-00000-1.c000.txt"]
+    logs = write_files(tmp_path / "logs", {name: f"{name},READ," for name in counted + misnamed + ignored})
+    events = event_store(spark, str(tmp_path / "events"))
+    assert ingest_raw_logs(spark, logs, events.path).misnamed_files == misnamed
+    assert rows(events.read(), "email") == [(name,) for name in counted]

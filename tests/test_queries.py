@@ -29,6 +29,8 @@ STATEMENTS = {
     stores.legacy_label_repair: stores.LEGACY_LABEL_REPAIR_SQL,
     stores.weekly_roll_forward: stores.WEEKLY_ROLL_FORWARD_SQL,
     stores.user_lifetime_upsert: stores.USER_LIFETIME_UPSERT_SQL,
+    stores.csv_handoff_job: stores.WEEKLY_REPORTS_OF_LOG_SQL,
+    stores.account_erasure_job: stores.ERASURE_RECEIPT_SQL,
     stores.raw_log_export: stores.RAW_LOG_EXPORT_SQL,
     stores.weekly_report_export: stores.WEEKLY_REPORT_EXPORT_SQL,
     restatements.resent_day_refresh: restatements.RESENT_DAY_REFRESH_SQL,

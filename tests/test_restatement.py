@@ -3,15 +3,16 @@
 import pytest
 
 from tallyweek.functions.dates import targets_fed_by
-from tallyweek.jobs.daily import store_events
-from tallyweek.jobs.restatement import apply_deliveries, restate
+from tallyweek.jobs.daily import run_daily, store_events
+from tallyweek.jobs.restatement import apply_deliveries, incomplete_deliveries, restate
+from tallyweek.jobs.schedule import run_backfill
 from tallyweek.jobs.weekly import rebuild_reports
 from tallyweek.operators.deliveries import daily_count_history
 from tallyweek.plans.restatements import resent_day_refresh
 from tallyweek.schemas import ACTION_LOG, DAILY_COUNTS, DELIVERIES, RESENT_LOG
 from tallyweek.sources.tables import read_table
 from tallyweek.storage.stores import daily_store, weekly_store
-from tests.support import at, data_files, day, frame, rows
+from tests.support import at, data_files, day, frame, rows, write_files
 
 EARLY, LATE = day("2024-09-01"), day("2024-09-20")
 OLDER, NEWER = (9, EARLY, at("2024-09-02 10:00:00")), (2, EARLY, at("2024-09-03 10:00:00"))
@@ -55,3 +56,24 @@ def test_the_open_rows_of_the_history_are_the_current_daily_store(spark, awkward
     inputs = (read_table(spark, awkward_dir, name) for name in ("action_log", "deliveries", "resent_log"))
     current = daily_count_history(*inputs).where("valid_to is null")
     assert rows(current, *DAILY_COUNTS.names) == rows(resent_day_refresh(spark, awkward_dir), *DAILY_COUNTS.names)
+
+
+def test_recounting_the_original_files_keeps_a_resent_day_unless_told_otherwise(spark, tmp_path, daily, resent):
+    logs = write_files(tmp_path / "logs", {f"{each}.csv": "original,READ," for each in (EARLY, LATE)})
+    apply_deliveries(frame(spark, DELIVERIES, [NEWER]), resent, daily.path)
+    assert run_daily(spark, logs, daily.path, EARLY).corrected_days == [EARLY]
+    result = run_backfill(spark, logs, daily.path, str(tmp_path / "weekly")).daily
+    assert (result.days, result.corrected_days) == ([LATE], [EARLY])
+    assert rows(daily.read([EARLY]), "email") == [("newer",)]
+
+    run_daily(spark, logs, daily.path, EARLY, undo_corrections=True)
+    assert rows(daily.read([EARLY]), "email") == [("original",)]
+
+
+def test_deliveries_that_are_cut_short_can_be_held_back(spark, tmp_path, daily):
+    originals = frame(spark, ACTION_LOG, [("original", "READ", None, EARLY)] * 10)
+    resent = frame(spark, RESENT_LOG, [(9, "older", "READ", None)] * 9 + [(2, "newer", "READ", None)] * 3)
+    register, weekly_path = frame(spark, DELIVERIES, [OLDER, NEWER, EMPTY]), str(tmp_path / "weekly")
+    result = restate(register, resent, daily.path, weekly_path, incomplete_deliveries(originals, register, resent))
+    assert result.held_back == [2, 3]
+    assert rows(daily.read([EARLY]), "email", "read_count") == [("older", 9)]

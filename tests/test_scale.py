@@ -13,6 +13,7 @@ from tallyweek.plans import behaviour, engagement, reports, restatements, rollup
 from tallyweek.schemas import DAILY_COUNTS
 from tallyweek.sources.files import find_dated_files
 from tallyweek.sources.tables import read_table
+from tallyweek.storage.filesystem import Location
 from tallyweek.storage.stores import daily_store
 from tests.support import assert_matches_sql, day, rows, setting, write_files, write_parquet
 
@@ -62,8 +63,8 @@ def test_a_store_opens_only_the_days_that_are_asked_for(spark, tmp_path, awkward
 
 
 def test_listed_log_files_of_other_days_are_never_opened(spark, tmp_path):
-    wanted = {"2024-09-11.csv": "one", "day=2024-09-12/part-0.txt": "two"}
-    others = ["2024-09-10.csv", "2024-09-11.csv.bak", "day=2024-09-13/part-0.txt", "day=2024-09-12/notes.txt"]
+    wanted = {"2024-09-11.csv": "one", "day=2024-09-12/part-0.c000.txt": "two"}
+    others = ["2024-09-10.csv", "2024-09-11.csv.bak", "day=2024-09-13/part-0.c000.txt", "day=2024-09-12/notes.txt"]
     listing = find_dated_files(spark, write_files(tmp_path, wanted | dict.fromkeys(others, "other")))
     for name in others:
         (tmp_path / name).unlink()
@@ -71,6 +72,14 @@ def test_listed_log_files_of_other_days_are_never_opened(spark, tmp_path):
     assert rows(listing.between(first, last).lines(), "day", "line") == [(first, "one"), (last, "two")]
 
 
+def test_a_job_for_one_day_lists_no_other_days_parts(spark, tmp_path, monkeypatch):
+    write_files(tmp_path, {f"day=2024-09-{number}/part-{part}.c000.txt": "" for number in (11, 12) for part in "012"})
+    listed, children = [], Location.children
+    monkeypatch.setattr(Location, "children", lambda folder: listed.append(folder.path) or children(folder))
+    assert len(find_dated_files(spark, str(tmp_path), [day("2024-09-12")]).entries) == 1
+    assert listed == [f"{tmp_path}/", f"{tmp_path}/day=2024-09-12"]
+
+
 def test_a_restatement_scans_only_the_resent_days(spark, awkward_dir, plan_of):
     assert "PushedFilters: [In(day, [2024-09-12," in plan_of(restatements.restatement_diff(spark, awkward_dir))
 

@@ -9,9 +9,10 @@ from pyspark.errors import AnalysisException
 from tallyweek.jobs.summaries import lifetime_store, upsert_lifetimes
 from tallyweek.operators.rollups import consolidate
 from tallyweek.schemas import DAILY_COUNTS
+from tallyweek.storage import upserts
 from tallyweek.storage.tables import Ledger, PartitionedTable
 from tallyweek.storage.upserts import upsert
-from tallyweek.storage.workspace import materialize, shared_folder
+from tallyweek.storage.workspace import materialize, materialize_steps, shared_folder
 from tests.support import data_files, day, fail_on_calls, frame, rows
 
 FIRST, SECOND, THIRD = day("2024-09-01"), day("2024-09-02"), day("2024-09-03")
@@ -22,19 +23,38 @@ def creates(spark, *values):
 
 
 def test_a_repeated_upsert_repairs_a_half_written_table_and_adds_nothing_twice(spark, tmp_path):
-    table, undo = PartitionedTable(spark, str(tmp_path / "table"), DAILY_COUNTS, "day"), str(tmp_path / "undo")
-    upsert(table, creates(spark, (FIRST, "a", 1), (SECOND, "a", 2), (THIRD, "a", 3)), consolidate, undo, 0)
+    table = PartitionedTable(spark, str(tmp_path / "table"), DAILY_COUNTS, "day", merge=consolidate)
+    upsert(table, creates(spark, (FIRST, "a", 1), (SECOND, "a", 2), (THIRD, "a", 3)), 0)
     untouched = data_files(f"{table.path}/day={THIRD}")
     changes = creates(spark, (FIRST, "a", 10), (SECOND, "b", 20))
-    upsert(table, changes, consolidate, undo, 1)
+    upsert(table, changes, 1)
     table.empty([SECOND])
 
-    upsert(table, changes, consolidate, undo, 1)
+    upsert(table, changes, 1)
     expected = [(FIRST, "a", 11), (SECOND, "a", 2), (SECOND, "b", 20), (THIRD, "a", 3)]
     assert rows(table.read(), "day", "email", "create_count") == expected
     assert data_files(f"{table.path}/day={THIRD}") == untouched
 
 
+def test_pending_changes_are_folded_in_when_many_and_dropped_by_a_replacement(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "MAX_PENDING_CHANGES", 3)
+    table, pending = PartitionedTable(spark, str(tmp_path), DAILY_COUNTS, "day", merge=consolidate), []
+    for change_id in (0, 0, 1, 1, 2, 3, 3, 4):
+        upsert(table, creates(spark, (FIRST, "a", 1)), change_id, max_pending_share=100)
+        assert rows(table.read(), "create_count") == [(change_id + 1,)]
+        pending.append(len(table.pending().batches(FIRST)))
+    assert pending == [0, 0, 1, 1, 2, 0, 0, 1]
+    table.replace(creates(spark, (FIRST, "b", 7)))
+    assert rows(table.read(), "email", "create_count") == [("b", 7)]
+
+
+def test_a_table_keeps_its_number_of_buckets(spark, tmp_path):
+    for on, buckets in (FIRST, 2), (SECOND, 64):
+        upsert_lifetimes(creates(spark, *((on, f"user{n}", 1) for n in range(50))), str(tmp_path), buckets)
+    table = lifetime_store(spark, str(tmp_path))
+    assert (table.folders(), rows(table.read(), "active_days")) == ([0, 1], [(2,)] * 50)
+
+
 def test_a_retried_lifetime_upsert_counts_no_day_twice(spark, tmp_path, monkeypatch):
     path = str(tmp_path)
     upsert_lifetimes(creates(spark, (FIRST, "a", 1), (FIRST, None, 1)), path)
@@ -74,3 +94,10 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_only_the_result_of_several_steps_is_kept(spark):
+    before = data_files(shared_folder(spark))
+    result = materialize_steps(spark, lambda: materialize(spark.range(3), "step").where("id > 0"), "result")
+    assert rows(result) == [(1,), (2,)]
+    assert {path.as_uri() for path in data_files(shared_folder(spark)) - before} == set(result.inputFiles())

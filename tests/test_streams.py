@@ -1,7 +1,9 @@
 """Streams give the same tables whatever the order of arrival, the batch boundaries and the restarts."""
 
 import os
+import time
 from collections.abc import Callable, Iterable
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -10,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyweek.jobs.exports import export_raw_log
 from tallyweek.plans import rollups as rollup_plans
 from tallyweek.plans import streams as stream_plans
 from tallyweek.schemas import ACTION_LOG, COUNT_COLUMNS, DAILY_COUNTS, DELIVERIES, RESENT_LOG
@@ -17,7 +20,7 @@ from tallyweek.sources.tables import TABLES, read_table, stream_parquet
 from tallyweek.storage.stores import daily_store, weekly_store
 from tallyweek.streaming import activity, closed_days, ingest, rollups
 from tallyweek.streaming.batches import StreamRun
-from tests.support import arrow_table, assert_matches_sql, at, data_files, day, frame, rows, write_files
+from tests.support import arrow_table, assert_matches_sql, at, data_files, day, frame, rows, write_files, write_parquet
 
 DAY = day("2024-09-10")
 
@@ -41,16 +44,17 @@ class Feed:
         self.inbox, self.table, self.checkpoint = folder / "inbox", str(folder / "table"), str(folder / "checkpoint")
         self.inbox.mkdir()
 
-    def deliver(self, part: pa.Table | Iterable[tuple], kind: type[StreamRun] = StreamRun) -> None:
+    def deliver(self, part: pa.Table | Iterable[tuple], kind: type[StreamRun] = StreamRun, **settings) -> None:
         path = self.inbox / f"{len(os.listdir(self.inbox))}.parquet"
         pq.write_table(part if isinstance(part, pa.Table) else arrow_table(self.schema, part), path)
         stream = stream_parquet(self.spark, str(self.inbox), self.schema)
-        self.start(stream, self.table, kind(self.checkpoint)).awaitTermination()
+        self.start(stream, self.table, kind(self.checkpoint, **settings)).awaitTermination()
 
     def deliver_with_a_crash(self, first: pa.Table, second: pa.Table, third: pa.Table) -> None:
+        """The second batch is left pending by its first attempt, and may be folded in by its repeat."""
         self.deliver(first)
         with pytest.raises(StreamingQueryException, match="InterruptedError"):
-            self.deliver(second, CrashingRun)
+            self.deliver(second, CrashingRun, max_pending_share=100)
         self.deliver(third)
 
 
@@ -77,7 +81,7 @@ def test_weekly_store(spark, awkward_dir, fed_in_thirds):
 
 
 def test_latest_deliveries(spark, awkward_dir, fed_in_thirds):
-    register = read_table(spark, awkward_dir, "deliveries")
+    register = partial(read_table, spark, awkward_dir, "deliveries")
     path = fed_in_thirds("resent_log", lambda resent, *rest: rollups.keep_latest_deliveries(resent, register, *rest))
     stored = daily_store(spark, path).read().select("day", "email", "delivery_id", *COUNT_COLUMNS)
     assert_matches_sql(stored, awkward_dir, stream_plans.LATEST_DELIVERY_ROLLUP_SQL)
@@ -89,8 +93,8 @@ def test_distinct_hourly_counts(spark, awkward_dir, fed_in_thirds):
 
 
 def test_sessions(spark, awkward_dir, fed_in_thirds):
-    store = activity.session_store(spark, fed_in_thirds("action_log", activity.keep_sessions))
-    assert_matches_sql(store.read().drop("end_day"), awkward_dir, stream_plans.SESSION_SPANS_SQL)
+    sessions = activity.read_sessions(spark, fed_in_thirds("action_log", activity.keep_sessions))
+    assert_matches_sql(sessions, awkward_dir, stream_plans.SESSION_SPANS_SQL)
 
 
 def test_latest_actions(spark, awkward_dir, fed_in_thirds):
@@ -126,14 +130,14 @@ def test_a_late_event_joins_two_sessions_that_end_on_different_days(spark, tmp_p
     evening, bridge, night = map(at, ["2024-09-10 23:10:00", "2024-09-10 23:40:00", "2024-09-11 00:10:00"])
     feed.deliver([("a", "READ", evening, DAY), ("a", "READ", night, DAY)])
     feed.deliver([("a", None, bridge, DAY)])
-    assert rows(activity.session_store(spark, feed.table).read().drop("end_day")) == [("a", evening, night, 3)]
+    assert rows(activity.read_sessions(spark, feed.table)) == [("a", evening, night, 3)]
 
 
 def test_a_delivery_registered_later_supersedes_the_stored_day(spark, tmp_path):
     register = [(1, DAY, at("2024-09-11 00:00:00"))]
 
     def start(resent, *rest):
-        return rollups.keep_latest_deliveries(resent, frame(spark, DELIVERIES, register), *rest)
+        return rollups.keep_latest_deliveries(resent, lambda: frame(spark, DELIVERIES, register), *rest)
 
     feed = Feed(spark, tmp_path, RESENT_LOG, start)
     feed.deliver([(1, "older", "READ", None)])
@@ -157,3 +161,63 @@ def test_each_log_file_is_loaded_exactly_once(spark, tmp_path):
     loaded = [("a", "one", False), ("b", "two", True), ("c", "three", False)]
     assert rows(events.read(), "folder", "email", "malformed") == loaded
     assert rows(ingest.quarantine_log(events).read(), "day", "line") == [(DAY, "two,READ")]
+
+
+def test_a_delivery_registered_while_the_stream_runs_is_applied_and_survives_a_restart(spark, tmp_path):
+    data, daily = tmp_path / "data", daily_store(spark, str(tmp_path / "daily"))
+
+    def deliver(number: int, email: str) -> None:
+        entry = (number, DAY, at(f"2024-09-1{number} 00:00:00"))
+        for name, row in ("deliveries", entry), ("resent_log", (number, email, "READ", None)):
+            write_parquet(unfinished := data / f"{name}.parquet" / ".unfinished", TABLES[name], [row])
+            unfinished.rename(unfinished.with_name(f"{number}.parquet"))
+
+    def start(interval: str | None):
+        resent = stream_parquet(spark, f"{data}/resent_log.parquet", RESENT_LOG)
+        register, run = partial(read_table, spark, str(data), "deliveries"), StreamRun(f"{tmp_path}/run", interval)
+        return rollups.keep_latest_deliveries(resent, register, daily.path, run)
+
+    deliver(1, "older")
+    running = start("100 milliseconds")
+    try:
+        running.processAllAvailable()
+        deliver(2, "newer")
+        while not (tmp_path / "run/progress/commits/1").exists():
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    start(None).awaitTermination()
+    assert rows(daily.read(), "email", "delivery_id", "read_count") == [("newer", 2, 1)]
+
+
+def test_both_readers_take_a_file_that_is_a_month_older_than_the_last(spark, tmp_path):
+    daily, events = daily_store(spark, f"{tmp_path}/daily"), ingest.event_log(spark, f"{tmp_path}/events")
+    for email, age in ("fresh", 0), ("old", 30 * 86_400):
+        write_parquet(tmp_path / "inbox" / email, ACTION_LOG, [(email, "READ", None, DAY)])
+        logs = write_files(tmp_path / "logs", {f"{email}/2024-09-10.csv": f"{email},READ,"})
+        for path in tmp_path / "inbox" / email, Path(logs, email, "2024-09-10.csv"):
+            os.utime(path, (time.time() - age,) * 2)
+        stream = stream_parquet(spark, f"{tmp_path}/inbox", ACTION_LOG)
+        rollups.keep_daily_store(stream, daily.path, StreamRun(f"{tmp_path}/first")).awaitTermination()
+        ingest.ingest_log_stream(spark, logs, events.path, StreamRun(f"{tmp_path}/second")).awaitTermination()
+    assert rows(daily.read(), "email") == rows(events.read(), "email") == [("fresh",), ("old",)]
+
+
+def test_the_log_stream_follows_exports_and_hidden_folders(spark, tmp_path):
+    files = {"a/_eu/2024-09-10.csv": "hidden,READ,", "2024-09-10/part-00000-0.c000.txt": "misplaced,READ,"}
+    logs = write_files(tmp_path / "logs [1]", files)
+    export_raw_log(frame(spark, ACTION_LOG, [("exported", "READ", None, DAY)]), f"{logs}/export")
+    events = ingest.event_log(spark, f"{tmp_path}/events")
+    ingest.ingest_log_stream(spark, logs, events.path, StreamRun(f"{tmp_path}/run")).awaitTermination()
+    assert rows(events.read(), "day", "email") == [(DAY, "exported"), (DAY, "hidden")]
+
+
+def test_a_small_batch_on_a_large_table_writes_only_its_own_rows(spark, tmp_path):
+    feed, noon = Feed(spark, tmp_path, ACTION_LOG, activity.keep_latest_actions), at("2024-09-10 12:00:00")
+    feed.deliver((f"user{number}", "READ", noon, DAY) for number in range(50_000))
+    before = data_files(tmp_path)
+    feed.deliver((f"user{number}", "DELETE", noon, DAY) for number in range(100))
+    assert before < data_files(tmp_path)
+    assert sum(pq.read_metadata(path).num_rows for path in data_files(tmp_path) - before) == 100
+    latest = activity.latest_action_store(spark, feed.table).read()
+    assert rows(latest.groupBy("last_action", "event_count").count()) == [("DELETE", 2, 100), ("READ", 1, 49_900)]

@@ -4,6 +4,7 @@ import pytest
 
 from tallyweek.jobs.daily import store_counts
 from tallyweek.jobs.weekly import roll_forward, rolling_store, run_weekly, run_weekly_from_files
+from tallyweek.operators.rollups import weekly_rollups
 from tallyweek.schemas import DAILY_COUNTS, ROLLUP_FILE_HEADER
 from tallyweek.storage.stores import daily_store, quarantine, refused_files, weekly_store
 from tests.support import data_files, day, frame, rows, write_files
@@ -77,7 +78,8 @@ def test_a_file_read_in_many_splits_has_one_header(spark, tmp_path, weekly, tiny
 def test_rolling_forward_continues_after_its_last_report_without_the_days_in_between(spark, tmp_path, daily):
     reports = rolling_store(spark, str(tmp_path / "rolling"))
     assert roll_forward(spark, daily.path, reports.path, TARGET, TARGET) == [TARGET]
-    daily.empty([day("2024-09-16")])
+    for path in data_files(f"{daily.path}/day=2024-09-16"):
+        path.write_text("deliberately corrupted, so that reading it would fail")
 
     assert [each.day for each in roll_forward(spark, daily.path, reports.path, TARGET, "2024-09-19")] == [18, 19]
     stored = rows(reports.read(), "target_date", "email", "active_days", "create_count")
@@ -86,3 +88,22 @@ def test_rolling_forward_continues_after_its_last_report_without_the_days_in_bet
         *[(18, None, 1, 9), (18, "a", 1, 1), (18, "zeros", 1, 0)],
         *[(19, None, 1, 9), (19, "a", 1, 1)],
     ]
+
+
+def test_rolling_forward_equals_a_fresh_sum_after_a_widened_range_and_a_restatement(spark, tmp_path, daily):
+    reports = rolling_store(spark, str(tmp_path / "rolling"))
+
+    def roll(first: int, last: int) -> list[int]:
+        targets = roll_forward(spark, daily.path, reports.path, f"2024-09-{first}", f"2024-09-{last}")
+        assert rows(reports.read(targets).drop("active_days")) == rows(weekly_rollups(daily.read(), targets))
+        return [target.day for target in targets]
+
+    assert (roll(17, 17), roll(15, 17)) == ([17], [15, 16])
+    store_counts(frame(spark, DAILY_COUNTS, [(day("2024-09-10"), "a", 50, 0, 0, 0)]), daily)
+    assert (roll(18, 18), roll(16, 19), roll(16, 19)) == ([18], [16, 17, 19], [])
+
+
+def test_a_file_of_no_bytes_is_refused(spark, tmp_path, weekly):
+    folder = write_files(tmp_path / "rollups", {"a/2024-09-10.csv": "", "b c/2024-09-10.csv": ROLLUP_FILE_HEADER})
+    assert run_weekly_from_files(spark, folder, weekly.path, TARGET).refused_files == 1
+    assert rows(refused_files(weekly).read(), "folder", "header") == [("a", "")]
