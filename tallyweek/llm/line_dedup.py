@@ -6,7 +6,7 @@ Everything here is a DataFrame expression; no Python runs on the executors.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyweek.llm.documents import IDENTITY, identity, wrapped
+from tallyweek.llm.documents import IDENTITY, broadcast_if_small, identity, wrapped
 from tallyweek.storage.workspace import materialize, materialize_steps
 
 _PADDING = " \t\r\f\v"
@@ -32,7 +32,7 @@ def remove_repeated_runs(
     get the same result.
     """
     deleted = materialize_steps(documents.sparkSession, lambda: _deleted_lines(documents, min_lines), "deleted-lines")
-    marked = wrapped(documents).join(deleted, IDENTITY, "left")
+    marked = wrapped(documents).join(broadcast_if_small(deleted, 4 * F.size("deleted")), IDENTITY, "left")
     touched = F.col("deleted").isNotNull()
     if drop_emptied:
         filled = F.transform(F.split("row.text", "\n"), lambda line, number: F.when(_content(line) != "", number))
