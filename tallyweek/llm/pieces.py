@@ -13,8 +13,8 @@ from tallyweek.llm.piece_model import PieceModel
 from tallyweek.llm.tasks import Columns, map_batches, map_texts
 from tallyweek.llm.text import BASE, Texts
 
-# The larger a chunk, the more of its words are repeats, which are searched once.
-_CHUNK_BYTES = 2 << 20
+# The larger a chunk, the more of its words are repeats, which are searched once, and the more memory it takes.
+_CHUNK_BYTES = 1 << 20
 _BATCH_CHARACTERS = 1 << 16
 # Longer words hardly ever find others of their length to advance with.
 _LONGEST_BATCHED = 64
