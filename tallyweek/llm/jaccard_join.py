@@ -213,7 +213,7 @@ def _links(sets: DataFrame, share: Fraction, tile_entries: int) -> DataFrame:
     tile = F.when(F.col("resident") | (guest == 0), F.pmod(luck, own)).otherwise(own + F.pmod(luck, guest))
     partner = F.explode(F.sequence(F.lit(0), F.when(F.col("resident"), own + guest).otherwise(own) - 1))
     tasks = (
-        members.join(tilings.where("members > 1"), "home")
+        members.join(materialize(tilings.where("members > 1"), "tilings"), "home")
         .join(sets.select("node", "copies", "columns"), "node")
         .select("home", "node", "resident", "size", "copies", "columns", tile.alias("tile"), partner.alias("partner"))
         .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
@@ -280,5 +280,5 @@ def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
         (F.col("copies") - 1 + F.coalesce("n_links", F.lit(0))).alias("n_links"),
     )
     nodes = materialize(nodes.where("n_links > 0"), "linked-sets")
-    names = nodes.groupBy("component").agg(F.min("least").alias("leader"))
-    return nodes.join(names, "component").select("digest", "leader", "n_links")
+    leaders = materialize(nodes.groupBy("component").agg(F.min("least").alias("leader")), "leaders")
+    return nodes.join(leaders, "component").select("digest", "leader", "n_links")
