@@ -19,6 +19,7 @@ from tallyweek.llm.tasks import Columns, map_texts
 from tallyweek.llm.text import Texts, categories, gram_hashes
 from tallyweek.llm.training import bounded_sample, logistic_regression, sigmoid
 
+MAX_EXAMPLES = 50_000
 # The kinds of character whose shares are measured, by the start of their Unicode category. Later ones take precedence.
 _CHARACTER_KINDS = (b"", b"L", b"Lu", b"N", b"Z", b"P", b"S")
 _SENTENCE_MARKS = ".,;:"
@@ -38,7 +39,7 @@ class QualityModel:
     intercept: float
 
 
-def fit_quality(trusted: DataFrame, unlabelled: DataFrame, *, max_examples: int = 50_000) -> QualityModel:
+def fit_quality(trusted: DataFrame, unlabelled: DataFrame, *, max_examples: int = MAX_EXAMPLES) -> QualityModel:
     """Learn from at most ``max_examples`` rows each of two frames of ``doc_id, text``.
 
     Repeated rows count once, and texts without words are left out. If either frame has no usable row, the model
@@ -58,6 +59,12 @@ def fit_quality(trusted: DataFrame, unlabelled: DataFrame, *, max_examples: int
     return QualityModel(prior, centres, spreads, fitted[:-1], float(fitted[-1]))
 
 
+def trusted_sample(documents: DataFrame, trusted_ids: DataFrame, max_examples: int = MAX_EXAMPLES) -> DataFrame:
+    """The documents of at most ``max_examples`` trusted values of ``doc_id``. Only ids are shuffled to find them."""
+    present = trusted_ids.select("doc_id").distinct().join(documents, "doc_id", "left_semi")
+    return documents.join(F.broadcast(bounded_sample(present, max_examples)), "doc_id", "left_semi")
+
+
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """``doc_id, score`` for each row of ``doc_id, text``, from 0 to 1; at 0.5 the whole text is as likely good as bad.
 

@@ -11,7 +11,7 @@ from tallyweek.llm.jaccard_join import jaccard_classes
 from tallyweek.llm.language_id import fit_languages, identify_languages
 from tallyweek.llm.line_dedup import remove_repeated_runs
 from tallyweek.llm.piece_model import load_model
-from tallyweek.llm.quality import fit_quality, score_quality
+from tallyweek.llm.quality import fit_quality, score_quality, trusted_sample
 from tallyweek.llm.substring_dedup import remove_repeated_substrings
 from tallyweek.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tallyweek.llm.training import in_fold
@@ -103,7 +103,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of each document, learned from those labelled good and the mixture, outside the held-out third."""
     documents, held_out = read(spark, data_dir, "documents"), in_fold(*_QUALITY_FOLD)
     training = documents.where(~held_out)
-    trusted = training.join(read(spark, data_dir, "labels").where("quality = 1"), "doc_id", "left_semi")
+    trusted = trusted_sample(training, read(spark, data_dir, "labels").where("quality = 1"))
     scored = score_quality(documents, fit_quality(trusted, training))
     predicted = (F.col("score") >= GOOD_FROM).cast("int").alias("predicted")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
