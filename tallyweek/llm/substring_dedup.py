@@ -58,7 +58,7 @@ def remove_repeated_substrings(
     def repeated_spans() -> DataFrame:
         whole = texts.select(*IDENTITY, F.lit(0).alias("start"), "text")
         segments = _shared_segments(whole, min_bytes, (min_bytes + 1) // 2)
-        variants = materialize(_variants(segments), "variants")
+        variants = _variants(segments)
         contested = materialize(_contested(variants, texts, crowded_segments), "contested")
 
         folder = Location(spark, work_folder(spark, "queues")).url()
@@ -79,7 +79,8 @@ def _shared_segments(pieces: DataFrame, window: int, gram: int) -> DataFrame:
     """The segments whose anchor occurs more than once, in pieces of text that begin at byte ``start``."""
     schema = f"{_SPANS}, anchor long, digest long, periodic boolean"
     segments = materialize(map_batches(pieces, partial(_segments, window, gram), schema), "segments")
-    anchors = segments.groupBy("anchor").agg(((F.count("*") > 1) | F.max("periodic")).alias("shared")).where("shared")
+    anchors = segments.groupBy("anchor").agg(((F.count("*") > 1) | F.max("periodic")).alias("shared"))
+    anchors = materialize(anchors.where("shared"), "shared-anchors")
     return materialize(segments.join(anchors, "anchor", "left_semi"), "shared-segments")
 
 
@@ -124,9 +125,8 @@ def _cut_every(step: int, starts: np.ndarray, end: int) -> np.ndarray:
 
 def _variants(segments: DataFrame) -> DataFrame:
     """Each distinct segment, with its number of copies and the place of one."""
-    return segments.groupBy("anchor", "digest", "periodic").agg(
-        F.count("*").alias("copies"), F.min(F.struct(*_PLACE)).alias("place")
-    )
+    alike = segments.groupBy("anchor", "digest", "periodic")
+    return materialize(alike.agg(F.count("*").alias("copies"), F.min(F.struct(*_PLACE)).alias("place")), "variants")
 
 
 def _copied(segments: DataFrame, variants: DataFrame) -> DataFrame:
@@ -140,7 +140,8 @@ def _contested(variants: DataFrame, texts: DataFrame, crowded_segments: int) ->
         ((F.min("copies") == 1) & ((rivals > 1) | F.max("periodic"))).alias("open"),
         (rivals > crowded_segments).alias("crowded"),
     )
-    places = variants.join(anchors.where("open"), "anchor").select("anchor", "crowded", "place.*")
+    anchors = materialize(anchors.where("open"), "open-anchors")
+    places = variants.join(anchors, "anchor").select("anchor", "crowded", "place.*")
     content = F.substring("text", (F.col("start") + 1).cast("int"), (F.col("end") - F.col("start")).cast("int"))
     return places.join(texts, IDENTITY).select("anchor", "crowded", *IDENTITY, "start", content.alias("text"))
 
