@@ -4,14 +4,17 @@ With ``A`` the document-by-shingle incidence matrix, ``A @ A.T`` holds the size
 computes just those blocks of it that can hold a link:
 
 1. Columns are counted over the whole corpus. Those of a single document add nothing to any pair and go, and so do
-   the rows that have too few columns left to reach the threshold. Equal rows become one.
+   the rows that have too few columns left to reach the threshold. Linked rows that are then equal become one.
 2. With columns ordered from rare to common, two linked rows must meet within their first few, the *prefix*. A row
    lives in the block of one of its prefix columns, its *home*, and visits the other blocks that its prefix meets
    and whose sizes suit its own.
-3. Large blocks are cut into tiles. A task multiplies two tiles, discards the overlaps below the bound that the two
+3. A large block has a *core*, the columns that most of its rows hold. Rows that hold enough of it are *settled*:
+   their sizes alone prove that they link, so they are not multiplied with each other.
+4. Large blocks are cut into tiles. A task multiplies two tiles, discards the overlaps below the bound that the two
    sizes imply, and returns link counts and a spanning forest. Pairs never leave the task.
 """
 
+import itertools
 import string
 from collections.abc import Iterator
 from fractions import Fraction
@@ -31,6 +34,8 @@ from tallyweek.operators.components import connected_components
 from tallyweek.storage.workspace import materialize, materialize_steps
 
 _STRIPE_BYTES = 4 << 20
+# Beyond this many stripes, a task takes several in turn.
+_MAX_TASKS = 1 << 17
 TILE_ENTRIES = 1 << 19
 _TILE_ROWS = 1024
 _ROWS = (
@@ -58,13 +63,13 @@ def jaccard_classes(
     returned. A row with a null id links as usual but names no component. Other columns are ignored.
     ``tile_entries`` bounds the work of a task and does not affect the result.
     """
-    classified = _classified(documents, words, threshold, tile_entries)
+    classified = _classified(documents, words, threshold, tile_entries, count_links=True)
     return classified.select("doc_id", "n_shingles", F.col("leader.doc_id").alias("component_id"), "n_links")
 
 
 def drop_near_duplicates(documents: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Of each class of ``jaccard_classes``, the one row with the least id, with all its columns."""
-    linked = _classified(documents, words, threshold, TILE_ENTRIES).where("n_links > 0")
+    linked = _classified(documents, words, threshold, TILE_ENTRIES, count_links=False).where("n_links > 0")
     leads = (F.col("id") == F.col("leader.id")) & (F.col("tag") == F.col("leader.tag"))
     tallied = linked.groupBy(*IDENTITY, leads.alias("leads")).count()
     surplus = materialize(tallied.where("not leads or count > 1"), "near-duplicates")
@@ -74,8 +79,11 @@ def drop_near_duplicates(documents: DataFrame, words: int = 5, threshold: float
     return without(documents, surplus).union(once.select("row.*"))
 
 
-def _classified(documents: DataFrame, words: int, threshold: float, tile_entries: int) -> DataFrame:
-    """Each row's id, identity, set size and links, and the ``leader`` of its class."""
+def _classified(documents: DataFrame, words: int, threshold: float, tile_entries: int, count_links: bool) -> DataFrame:
+    """Each row's id, identity, set size and links, and the ``leader`` of its class.
+
+    Without ``count_links`` the classes are the same, but ``n_links`` only tells whether a row has any.
+    """
     if words < 1 or not 0 < threshold <= 1:
         raise ValueError("words must be positive, and threshold above 0 and at most 1")
     share = Fraction(threshold).limit_denominator(10_000)
@@ -83,7 +91,7 @@ def _classified(documents: DataFrame, words: int, threshold: float, tile_entries
     def steps() -> DataFrame:
         rows = materialize(_incidence_rows(documents, words, share), "incidence")
         sets = materialize(_distinct_sets(rows), "sets")
-        links = materialize(_links(sets, share, tile_entries), "links")
+        links = materialize(_links(sets, share, tile_entries, count_links), "links")
         return rows.join(_classes(sets, links), "digest", "left").select(
             "document.*",
             F.col("size").alias("n_shingles"),
@@ -104,13 +112,13 @@ def _incidence_rows(documents: DataFrame, words: int, share: Fraction) -> DataFr
     texts = documents.select(document.alias("document"), utf8("text"))
     total = texts.agg(F.sum(F.length("text") + 64)).first()[0] or 0
     count = max(shuffle_partitions(documents.sparkSession), -(-total // _STRIPE_BYTES))
-    stripe = F.pmod("document.tag", F.lit(count)).cast("int")
-    stripes = texts.withColumn("stripe", stripe).repartitionById(count, "stripe")
+    stripe, tasks = F.pmod("document.tag", F.lit(count)).cast("int"), min(count, _MAX_TASKS)
+    stripes = texts.withColumn("stripe", stripe).repartitionById(tasks, "stripe")
 
     asked = map_groups(stripes, ["stripe"], partial(_count_in_stripe, words, count), _MESSAGE)
-    answers = map_groups(asked.repartitionById(count, "range"), ["range"], _count_in_range, _MESSAGE)
+    answers = map_groups(asked.repartitionById(tasks, "range"), ["range"], _count_in_range, _MESSAGE)
     build = partial(_order_rows, words, count, share)
-    return map_cogroups(stripes, answers.repartitionById(count, "stripe"), ["stripe"], build, _ROWS)
+    return map_cogroups(stripes, answers.repartitionById(tasks, "stripe"), ["stripe"], build, _ROWS)
 
 
 def _shingle_sets(stripe: pa.Table, words: int) -> Iterator[np.ndarray]:
@@ -177,13 +185,15 @@ def _order_rows(words: int, range_count: int, share: Fraction, stripe: pa.Table,
         counts = totals[shared.find(mix(_counters(shingles, range_count)))]
         kept = np.flatnonzero(counts > 1)
         prefix = len(kept) + len(shingles) * share.numerator // -share.denominator + 1
+        # Rows of one size that differ only in columns of their own have the same overlap with every other row.
+        alike = shingles[kept] if _margin(len(kept), 2 * len(shingles), share) >= 0 else shingles
         block = (None, None, None, None)
         if len(kept) and prefix > 0:
             kept = kept[np.argsort(counts[kept], kind="stable")]
             # Near copies agree on the first of their prefix's common columns, whatever rare ones come before it.
             home = kept[np.argmax(2 * counts[kept] > counts[kept[prefix - 1]])]
             block = (shingles.view(np.int64)[kept], prefix, shingles.view(np.int64)[home], counts[home])
-        rows.append((len(shingles), xxhash.xxh3_128_digest(shingles), *block))
+        rows.append((len(shingles), xxhash.xxh3_128_digest(alike, seed=len(shingles)), *block))
     names = ("size", "digest", "columns", "prefix", "home", "home_count")
     return {"document": stripe["document"]} | {name: [row[at] for row in rows] for at, name in enumerate(names)}
 
@@ -196,31 +206,88 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
     return sets.withColumn("node", F.monotonically_increasing_id())
 
 
-def _links(sets: DataFrame, share: Fraction, tile_entries: int) -> DataFrame:
-    """``node, root, n_links`` from every tile pair: a node's links there, and one node of its component there."""
-    members = materialize(_block_members(sets, share), "block-members")
-    weight = F.col("size") + max(tile_entries // _TILE_ROWS, 1)
+def _margin[T](overlap: T, both_sizes: T, share: Fraction) -> T:
+    """Negative exactly if two sets with this overlap and this sum of sizes do not link."""
+    return overlap * (share.numerator + share.denominator) - both_sizes * share.numerator
+
+
+def _links(sets: DataFrame, share: Fraction, tile_entries: int, count_links: bool) -> DataFrame:
+    """``node, root, n_links`` from each part of a block: a node's links there, and one node of its component there."""
+    weight = F.least(F.col("size") + max(tile_entries // _TILE_ROWS, 1), F.lit(tile_entries))
+    members = materialize(_block_members(sets, share), "block-members").withColumn("tile_share", weight / tile_entries)
+    settled = materialize(_settled(members, sets, share, count_links), "settled")
+    marks = settled.select("home", "node", F.lit(True).alias("settled"))
+    members = materialize(members.join(marks, ["home", "node"], "left").fillna(False), "marked-members")
+
+    keys = ["home", "low", "high"]
+    pairs = _tile_pairs(members, sets).repartition(shuffle_partitions(sets.sparkSession), *keys)
+    multiplied = map_groups(pairs, keys, partial(_multiply_tiles, share), "node long, root long, n_links long")
+    return multiplied.union(_settled_links(settled))
+
+
+def _settled(members: DataFrame, sets: DataFrame, share: Fraction, count_links: bool) -> DataFrame:
+    """``home, node, resident, copies`` of the members of large blocks that need not meet each other.
 
-    def tiles_for(rows: Column) -> Column:
-        return F.ceil(F.sum(F.when(rows, F.least(weight, F.lit(tile_entries))).otherwise(0)) / tile_entries).cast("int")
+    Rows that hold ``a`` and ``b`` of a core's ``c`` columns share at least ``a + b - c``, so they link if the margins
+    that this bound gives each against itself add up to zero or more. To count links, the settled rows must all link
+    with each other. To find classes, it is enough that they link with the row of the greatest margin.
+    """
+    blocks = members.groupBy("home").agg(F.count("*").alias("rows"), F.sum("tile_share").alias("tiles"))
+    crowd = materialize(members.join(materialize(blocks.where("tiles > 1"), "large-blocks"), "home"), "crowd")
+    crowd = crowd.join(sets.select("node", "copies", "columns"), "node")
+    holders = crowd.select("home", "rows", F.explode("columns").alias("column")).groupBy("home", "rows", "column")
+    cores = holders.count().where("2 * count > rows").groupBy("home").agg(F.collect_list("column").alias("core"))
+
+    crowd = crowd.join(materialize(cores, "cores"), "home")
+    overlap = 2 * F.size(F.array_intersect("columns", "core")).cast("long") - F.size("core")
+    margin = _margin(overlap, 2 * F.col("size"), share).alias("margin")
+    measured = crowd.select("home", "node", "resident", "copies", margin)
+    if count_links:
+        return measured.where("margin >= 0")
+    measured = materialize(measured, "margins")
+    centres = materialize(measured.groupBy("home").agg(F.max("margin").alias("greatest")), "centres")
+    return measured.join(centres, "home").where("margin + greatest >= 0")
+
+
+def _settled_links(settled: DataFrame) -> DataFrame:
+    """What multiplying the settled rows would give: each resident links with all, and each visitor with residents."""
+    totals = settled.groupBy("home").agg(
+        F.sum("copies").alias("everyone"),
+        F.sum(F.when(F.col("resident"), F.col("copies"))).alias("residents"),
+        F.min(F.when(F.col("resident"), F.col("node"))).alias("root"),
+    )
+    n_links = F.when(F.col("resident"), F.col("everyone") - F.col("copies")).otherwise(F.col("residents"))
+    counted = settled.join(materialize(totals, "settled-totals"), "home")
+    return counted.select("node", "root", n_links.alias("n_links")).where("n_links > 0")
+
+
+def _tile_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each member with its columns, once for every pair of tiles ``low, high`` in which its own tile takes part.
 
+    A block's tiles hold, in this order, settled residents, other residents, other visitors and settled visitors, so
+    the partners of each tile are consecutive. A block that fits into one tile has just that one.
+    """
+    resident, settled = F.col("resident"), F.col("settled")
+    kind = F.when(resident & settled, 0).when(resident, 1).when(~settled, 2).otherwise(3)
+    counts = (F.ceil(F.sum(F.when(kind == number, F.col("tile_share")).otherwise(0))) for number in range(4))
+    starts = F.array(*itertools.accumulate(counts, initial=F.lit(0))).cast("array<int>")
     tilings = members.groupBy("home").agg(
-        tiles_for(F.col("resident")).alias("own_tiles"),
-        F.when(F.sum(weight) > tile_entries, tiles_for(~F.col("resident"))).otherwise(0).alias("guest_tiles"),
-        F.count("*").alias("members"),
+        F.count("*").alias("rows"), F.when(F.sum("tile_share") > 1, starts).alias("starts")
     )
-    own, guest, luck = F.col("own_tiles"), F.col("guest_tiles"), F.hash("node")
-    tile = F.when(F.col("resident") | (guest == 0), F.pmod(luck, own)).otherwise(own + F.pmod(luck, guest))
-    partner = F.explode(F.sequence(F.lit(0), F.when(F.col("resident"), own + guest).otherwise(own) - 1))
-    tasks = (
-        members.join(materialize(tilings.where("members > 1"), "tilings"), "home")
+
+    def start(number: Column) -> Column:
+        return F.get("starts", number)
+
+    tile = F.coalesce(start(kind) + F.pmod(F.hash("node"), start(kind + 1) - start(kind)), F.lit(0))
+    first = F.coalesce(start(settled.cast("int")), F.lit(0))
+    end = F.coalesce(start(F.when(~resident, 2).when(settled, 3).otherwise(4)), F.lit(1))
+    partner = F.explode(F.when(first < end, F.sequence(first, end - 1)))
+    return (
+        members.join(materialize(tilings.where("rows > 1"), "tilings"), "home")
         .join(sets.select("node", "copies", "columns"), "node")
         .select("home", "node", "resident", "size", "copies", "columns", tile.alias("tile"), partner.alias("partner"))
         .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
     )
-    keys = ["home", "low", "high"]
-    tasks = tasks.repartition(shuffle_partitions(sets.sparkSession), *keys)
-    return map_groups(tasks, keys, partial(_multiply_tiles, share), "node long, root long, n_links long")
 
 
 def _block_members(sets: DataFrame, share: Fraction) -> DataFrame:
@@ -248,7 +315,7 @@ def _multiply_tiles(share: Fraction, rows: pa.Table) -> Columns:
     incidence = Sparse(lengths, distinct.find(shingles.view(np.uint64)), np.ones(len(shingles), np.int8), len(distinct))
 
     overlaps = incidence.take(left).times(incidence.take(right).transposed())
-    linked = overlaps * (share.numerator + share.denominator) >= (sizes[left, None] + sizes[right]) * share.numerator
+    linked = _margin(overlaps, sizes[left, None] + sizes[right], share) >= 0
     if low == high:
         linked &= ~resident[right] | (left[:, None] < right)
     n_links = np.zeros(len(nodes), np.int64)

@@ -4,7 +4,7 @@ import itertools
 
 import pytest
 
-from tallyweek.llm import queries
+from tallyweek.llm import jaccard_join, queries
 from tallyweek.llm.jaccard_join import drop_near_duplicates, jaccard_classes
 from tests.llm.corpus import Writer, documents
 from tests.support import in_order, rows
@@ -58,6 +58,39 @@ def test_one_row_of_each_class_stays(spark):
     assert rows(result, "doc_id", "text") == staying
 
 
+@pytest.mark.parametrize("length, edits", [(60, 3), (200, 8)])
+def test_crowds_of_close_and_distant_copies(spark, monkeypatch, length, edits):
+    writer = Writer(length)
+    template = writer.text(length)
+    variants = [template, writer.edited(template, 2), f"{template} {writer.text(length // 8)}"]
+    texts = [writer.edited(variant, number % edits) for variant in variants for number in range(100)]
+    texts += [f"{template} serial{number}" for number in range(20)] + writer.random.choices(texts, k=60)
+    writer.random.shuffle(texts)
+    given, expected = documents(spark, enumerate(texts)), by_all_pairs(list(enumerate(texts)))
+
+    monkeypatch.setattr(jaccard_join, "TILE_ENTRIES", 10 * length)
+    monkeypatch.setattr(jaccard_join, "_MAX_TASKS", 3)
+    assert rows(jaccard_classes(given, tile_entries=10 * length)) == expected
+    assert rows(drop_near_duplicates(given), "doc_id") == sorted({(leader,) for _, _, leader, _ in expected})
+
+
+def test_close_copies_are_counted_and_dropped_without_meeting(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("tiles were multiplied")
+
+    def without(*places: int) -> str:
+        return " ".join(f"w{number}" for number in range(200) if number not in places)
+
+    close = [without(place) for place in range(10, 190)]
+    # These link with the whole text but not with each other.
+    distant = [without(*range(place, 200, 50)) for place in range(10, 40)]
+    monkeypatch.setattr(jaccard_join, "TILE_ENTRIES", 1)
+    monkeypatch.setattr(jaccard_join, "_multiply_tiles", refuse)
+    classes = jaccard_classes(documents(spark, enumerate(close)), tile_entries=1)
+    assert rows(classes) == [(number, 195, 0, len(close) - 1) for number in range(len(close))]
+    assert rows(drop_near_duplicates(documents(spark, enumerate([without(), *distant]))), "doc_id") == [(0,)]
+
+
 def test_an_empty_table(spark):
     assert jaccard_classes(documents(spark, [])).collect() == []
 
