@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweek.llm import pieces
+from tallyweek.llm.cli import main_of
 from tallyweek.llm.decontamination import drop_contaminated, split_items
 from tallyweek.llm.jaccard_join import drop_near_duplicates
 from tallyweek.llm.line_dedup import remove_repeated_runs
@@ -62,3 +63,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return STAGES[-1][1](spark, docs, sf_dir)
 
     return materialize_steps(spark, stages, "tokens")
+
+
+if __name__ == "__main__":
+    raise SystemExit(main_of(run))
