@@ -91,7 +91,7 @@ class DatedFiles:
     def headers(self, word: str) -> DataFrame:
         """``folder, file_name, day, header`` of every dated file: its first line if that holds ``word``, else empty.
 
-        Only each file's first split is scanned, and its lines are neither split nor sorted.
+        This costs one scan of the text, as Spark cannot skip a file's later splits. No line is split or sorted.
         """
         header = F.when(F.col("value").contains(word), F.col("value")).otherwise("").alias("header")
         candidates = (
