@@ -83,6 +83,16 @@ def test_small_payloads_can_stay_responses_and_archives_are_not_overwritten(spar
         write(spark, tmp_path, PAGES[:1])
 
 
+def test_what_a_lost_attempt_leaves_behind_is_never_read(spark, tmp_path):
+    folder = write(spark, tmp_path, PAGES)
+    expected = rows(warc.read_archive(spark, folder), "page_id", "record_id")
+    # Made up for the test: one attempt that finished without being committed, and one that was cut short.
+    content = next((tmp_path / "bundles").iterdir()).read_bytes()
+    (tmp_path / "bundles" / "uncommitted.warc.zst").write_bytes(content)
+    (tmp_path / "bundles" / "unfinished.warc.zst").write_bytes(content[: len(content) // 2])
+    assert rows(warc.read_archive(spark, folder), "page_id", "record_id") == expected
+
+
 def test_an_empty_table(spark, tmp_path):
     assert warc.read_archive(spark, write(spark, tmp_path, [])).collect() == []
 
