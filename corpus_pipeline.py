@@ -25,7 +25,7 @@ def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later repeats of three or more lines. A document that consisted of nothing else goes."""
+    """Delete later repeats of at least three lines or 50 words. A document that consisted of nothing else goes."""
     return remove_repeated_runs(docs, length_column="n_chars", drop_emptied=True)
 
 

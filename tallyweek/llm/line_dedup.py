@@ -1,26 +1,36 @@
 """Delete later repeats of runs of lines, found by winnowing (Schleimer, Wilkerson and Aiken, SIGMOD 2003).
 
+A line can be a whole paragraph, so runs too short for winnowing are fingerprinted as well if they have many words.
 Everything here is a DataFrame expression; no Python runs on the executors.
 """
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweek.llm.documents import IDENTITY, broadcast_if_small, identity, wrapped
+from tallyweek.llm.text import UNSPACED_SCRIPTS
 from tallyweek.storage.workspace import materialize, materialize_steps
 
 _PADDING = " \t\r\f\v"
+_UNSPACED = "".join(f"{chr(first)}-{chr(end - 1)}" for first, end in UNSPACED_SCRIPTS)
+_WORD = rf"[^\s\h{_UNSPACED}]+|[{_UNSPACED}]"
 
 
 def remove_repeated_runs(
     documents: DataFrame,
     min_lines: int = 3,
     *,
+    min_words: int = 50,
     count_column: str | None = None,
     length_column: str | None = None,
     drop_emptied: bool = False,
 ) -> DataFrame:
-    """The documents, with every later repeat of ``min_lines`` or more consecutive lines deleted from ``text``.
+    """The documents, with every later repeat of a run of consecutive lines deleted from ``text``.
+
+    A run has at least ``min_lines`` lines or at least ``min_words`` words, so one long line is enough. Words end at
+    white space, and each kana or ideograph is one.
 
     The first occurrence, by ``doc_id`` and then by place, stays, and so does a repeat that overlaps it. Lines end at
     line feeds and compare without the white space around them. Blank lines neither count nor interrupt a run, and go
@@ -31,7 +41,8 @@ def remove_repeated_runs(
     ``drop_emptied``. A null text stays null. Null ids come last. Rows with the same id and text are one document and
     get the same result.
     """
-    deleted = materialize_steps(documents.sparkSession, lambda: _deleted_lines(documents, min_lines), "deleted-lines")
+    spark = documents.sparkSession
+    deleted = materialize_steps(spark, lambda: _deleted_lines(documents, min_lines, min_words), "deleted-lines")
     marked = wrapped(documents).join(broadcast_if_small(deleted, 4 * F.size("deleted")), IDENTITY, "left")
     touched = F.col("deleted").isNotNull()
     if drop_emptied:
@@ -51,15 +62,15 @@ def remove_repeated_runs(
     return marked.select([column.alias(name) for name, column in columns.items()])
 
 
-def _deleted_lines(documents: DataFrame, min_lines: int) -> DataFrame:
+def _deleted_lines(documents: DataFrame, min_lines: int, min_words: int) -> DataFrame:
     """The numbers of the lines that each document loses.
 
     Positions are never paired with each other. Each is joined to the first position of its match, which map-side
     aggregation finds however often a run occurs.
     """
-    if min_lines < 1:
-        raise ValueError("min_lines must be positive")
-    fingerprints = materialize(_fingerprints(documents, min_lines), "fingerprints")
+    if min_lines < 1 or min_words < 1:
+        raise ValueError("min_lines and min_words must be positive")
+    fingerprints = _fingerprints(materialize(_positions(documents, min_lines, min_words), "positions"), min_lines)
     shared = materialize(fingerprints.groupBy("fingerprint").count().where("count > 1").drop("count"), "shared")
     matches = _extended(fingerprints.join(shared, "fingerprint", "left_semi"), min_lines)
     matches = materialize(matches, "matches")
@@ -75,11 +86,12 @@ def _deleted_lines(documents: DataFrame, min_lines: int) -> DataFrame:
     )
 
 
-def _fingerprints(documents: DataFrame, min_lines: int) -> DataFrame:
+def _positions(documents: DataFrame, min_lines: int, min_words: int) -> DataFrame:
     """Winnowing: in each window of ``min_lines``, the least hash of a few consecutive lines is a fingerprint.
 
     Two equal runs of that length therefore always share one. Each comes with the lines ``around`` it, and with how
-    far it may ``reach`` back in the windows that chose it.
+    far it may ``reach`` back in the windows that chose it. A line is also kept if shorter runs of ``min_words`` start
+    at it, with their numbers of lines in ``wordy``.
     """
     slack = _slack(min_lines)
     in_order = Window.partitionBy(IDENTITY).orderBy("line")
@@ -87,12 +99,12 @@ def _fingerprints(documents: DataFrame, min_lines: int) -> DataFrame:
     def nearby(name: str, first: int, last: int) -> list[Column]:
         return [F.lead(name, step).over(in_order) if step else F.col(name) for step in range(first, last + 1)]
 
-    content = _content(F.col("content"))
+    content, words = _content(F.col("content")), F.regexp_count("content", F.lit(_WORD))
     lines = (
         documents.select(*identity(), "text")
         .select(*IDENTITY, F.posexplode(F.split("text", "\n")).alias("line", "content"))
         .where(content != "")
-        .select(*IDENTITY, "line", F.xxhash64(content).alias("hash"))
+        .select(*IDENTITY, "line", F.xxhash64(content).alias("hash"), words.alias("words"))
         .distinct()
     )
     grams = lines.select(
@@ -100,6 +112,7 @@ def _fingerprints(documents: DataFrame, min_lines: int) -> DataFrame:
         "line",
         F.array(nearby("hash", -slack, min_lines - 1)).alias("around"),
         F.array(nearby("line", -slack, min_lines - 1)).alias("numbers"),
+        F.array(nearby("words", 0, min_lines - 1)).alias("words"),
     )
 
     def gram(start: int) -> Column:
@@ -111,12 +124,21 @@ def _fingerprints(documents: DataFrame, min_lines: int) -> DataFrame:
         return F.when(whole & (F.array_position(window, F.array_min(window)) == slack - start + 1), slack - start)
 
     reach = F.array_compact(F.array([chosen_by(start) for start in range(slack + 1)]))
-    selected = grams.select(*IDENTITY, "around", "numbers", gram(slack).alias("fingerprint"), reach.alias("reach"))
-    return selected.where(F.size("reach") > 0)
+    totals = accumulate(F.col("words")[step] for step in range(min_lines - 1))
+    wordy = F.array([F.when(total >= min_words, size) for size, total in enumerate(totals, 1)]).cast("array<int>")
+    marks = {"fingerprint": gram(slack), "reach": reach, "wordy": F.array_compact(wordy)}
+    return grams.withColumns(marks).drop("line", "words").where(F.size("reach") + F.size("wordy") > 0)
+
+
+def _fingerprints(positions: DataFrame, min_lines: int) -> DataFrame:
+    """The winnowed fingerprints and one for every wordy run, each with the ``size`` of its runs in lines."""
+    winnowed = positions.where(F.size("reach") > 0).withColumn("size", F.lit(min_lines))
+    whole = {"fingerprint": F.xxhash64(F.slice("around", _slack(min_lines) + 1, "size"), "size"), "reach": F.lit([0])}
+    return winnowed.unionByName(positions.withColumn("size", F.explode("wordy")).withColumns(whole)).drop("wordy")
 
 
 def _extended(positions: DataFrame, min_lines: int) -> DataFrame:
-    """Extend each fingerprint backwards and forwards to the runs of ``min_lines`` in which it was chosen.
+    """Extend each fingerprint backwards and forwards to the runs of ``size`` lines in which it was chosen.
 
     A longer match is a chain of these runs, each overlapping the next, so it is covered to both of its ends.
     """
@@ -124,9 +146,9 @@ def _extended(positions: DataFrame, min_lines: int) -> DataFrame:
     return positions.withColumn("back", F.explode("reach")).select(
         *IDENTITY,
         "fingerprint",
-        F.xxhash64(F.slice("around", start + 1, min_lines)).alias("run"),
+        F.xxhash64(F.slice("around", start + 1, "size")).alias("run"),
         F.get("numbers", start).alias("first"),
-        F.get("numbers", start + min_lines - 1).alias("last"),
+        F.get("numbers", start + F.col("size") - 1).alias("last"),
     )
 
 

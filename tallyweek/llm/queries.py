@@ -57,7 +57,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text without the runs of three or more lines that came before, and how many lines that took."""
+    """Each text without the runs of at least three lines or 50 words that came before, and how many lines that took."""
     documents = read(spark, data_dir, "documents").select("doc_id", "text")
     return remove_repeated_runs(documents, count_column="n_lines_removed")
 

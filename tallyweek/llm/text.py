@@ -15,7 +15,7 @@ BASE = 0x9E3779B97F4A7C15
 # Crafted strings of about a thousand symbols collide under every polynomial hash modulo 2**64.
 _LONGEST_POLYNOMIAL = 256
 # Kana and ideographs, which are written without spaces: each counts as a word.
-_UNSPACED_SCRIPTS = ((0x3040, 0x3100), (0x3400, 0xA000), (0xF900, 0xFB00), (0x20000, 0x32400))
+UNSPACED_SCRIPTS = ((0x3040, 0x3100), (0x3400, 0xA000), (0xF900, 0xFB00), (0x20000, 0x32400))
 # Above the last ideograph, Unicode has neither letters nor digits.
 _LAST_LETTER = 0x32400
 
@@ -98,8 +98,8 @@ class Texts:
         """The stretches between spaces. The line feeds must have been translated to spaces."""
         inside = self.symbols != ord(" ")
         joined = inside[1:] & inside[:-1]
-        if self.symbols.max(initial=0) >= np.uint32(_UNSPACED_SCRIPTS[0][0]):
-            for first, end in _UNSPACED_SCRIPTS:
+        if self.symbols.max(initial=0) >= np.uint32(UNSPACED_SCRIPTS[0][0]):
+            for first, end in UNSPACED_SCRIPTS:
                 spaced = (self.symbols < first) | (self.symbols >= end)
                 joined &= spaced[1:] & spaced[:-1]
         starts = np.flatnonzero(inside & ~np.append(False, joined))

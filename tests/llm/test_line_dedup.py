@@ -1,12 +1,13 @@
 """Deletion of repeated runs of lines against remembering every run."""
 
+import itertools
 import random
 
 import pytest
 
 from tallyweek.llm import queries
 from tallyweek.llm.line_dedup import remove_repeated_runs
-from tests.llm.corpus import CLASHING, documents, table
+from tests.llm.corpus import CLASHING, Writer, documents, table
 from tests.support import rows
 
 
@@ -15,8 +16,10 @@ def by_remembering(values: list[tuple], size: int) -> list[tuple]:
     for doc_id, text in sorted(values):
         lines, deleted = text.split("\n"), set()
         filled = [(number, line.strip(" \t\r\f\v")) for number, line in enumerate(lines) if line.strip(" \t\r\f\v")]
-        for at in range(len(filled) - size + 1):
-            numbers, run = zip(*filled[at : at + size])
+        for at, length in itertools.product(range(len(filled)), range(1, size + 1)):
+            numbers, run = zip(*filled[at : at + length])
+            if len(run) < size and len(" ".join(run).split()) < 50:
+                continue
             if first_endings.setdefault(run, (doc_id, numbers[-1])) < (doc_id, numbers[0]):
                 deleted.update(range(numbers[0], numbers[-1] + 1))
         results.append((doc_id, "\n".join(line for at, line in enumerate(lines) if at not in deleted), len(deleted)))
@@ -53,6 +56,24 @@ def test_later_runs_go_to_both_of_their_ends(spark):
     assert set(result.first()[2:-1]) == {"extra"}
 
 
+def test_repeats_of_one_or_two_long_lines_go(spark):
+    paragraph, first, second, brief = map(Writer(1).text, (50, 25, 25, 49))
+    unspaced = "文" * 50
+    cases = [
+        (paragraph, paragraph, 0),
+        (paragraph, "", 1),
+        (f"before\n {paragraph}\r\nafter", "before\nafter", 1),
+        (f"{first}\n{second}", f"{first}\n{second}", 0),
+        (f"x\n{first}\n\n{second}", "x", 3),
+        (f"{second}\n{first}", f"{second}\n{first}", 0),
+        (brief, brief, 0),
+        (brief, brief, 0),
+        (f"{unspaced}\n{unspaced}", unspaced, 1),
+    ]
+    result = remove_repeated_runs(documents(spark, enumerate(text for text, _, _ in cases)), count_column="gone")
+    assert rows(result, "doc_id", "text", "gone") == [(number, *case[1:]) for number, case in enumerate(cases)]
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 6])
 def test_random_lines_and_a_very_long_document(spark, size):
     rng = random.Random(size)

@@ -41,6 +41,14 @@ def test_every_stage_takes_effect(spark, sample_dir, tmp_path):
     assert rows(docs.where("doc_id = 3"), "token_ids", "round_trip") == [(expected, True)]
 
 
+def test_a_repeated_paragraph_is_deleted(spark, tmp_path):
+    paragraph = Writer(2).text(60)
+    texts = [paragraph, paragraph, f"own\n{paragraph}"]
+    given = table(spark, DOCUMENTS, [(number, text, None, "made up", len(text)) for number, text in enumerate(texts)])
+    kept = corpus_pipeline.remove_repeated_lines(spark, given, str(tmp_path))
+    assert rows(kept, "doc_id", "text", "n_chars") == [(0, paragraph, len(paragraph)), (2, "own", 3)]
+
+
 def test_every_stage_takes_an_empty_table(spark, sample_dir):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, table(spark, DOCUMENTS, []), sample_dir).collect() == []
