@@ -1,4 +1,7 @@
-"""Find training documents that contain benchmark items: BM25 retrieval, then a check of word order."""
+"""Find training documents that contain benchmark items: BM25 retrieval, then a check of word order.
+
+A long quotation may earn any share of a BM25 score, so those are also looked up by their hashes.
+"""
 
 from collections import defaultdict
 from collections.abc import Iterator
@@ -36,6 +39,8 @@ class LeakRules:
     An item's word is *matched* if it lies in a run of ``gram`` words that the document has too. The item has leaked
     if ``min_question_overlap`` of its question or ``min_item_overlap`` of all its words are matched, and those are at
     least ``min_words`` or the whole item. Items of fewer than ``gram`` words are too short to tell from chance.
+
+    Whatever its score and shares, an item has also leaked if the document has ``long_run`` of its words in a row.
     """
 
     stride: int = 64
@@ -44,6 +49,7 @@ class LeakRules:
     min_question_overlap: float = 0.7
     min_item_overlap: float = 0.5
     min_words: int = 8
+    long_run: int = 13
 
 
 def find_leaks(
@@ -92,7 +98,7 @@ def _leaks_by_document(documents: DataFrame, items: DataFrame, rules: LeakRules,
 
 
 class _ItemIndex:
-    """The BM25 index of some items, with statistics from all of them."""
+    """The BM25 index of some items, with statistics from all of them, and a table of their long runs."""
 
     def __init__(self, items: pa.Table, terms: pa.Table, item_count: int, mean_length: float, rules: LeakRules) -> None:
         self._rules, self._item_ids = rules, items["item_id"].to_pylist()
@@ -115,7 +121,13 @@ class _ItemIndex:
         rarity = np.log1p((item_count - holders + 0.5) / (holders + 0.5))
         damping = _K1 * (1 - _B + _B * sizes / mean_length)
         weights = rarity[pieces.columns] * pieces.values * (_K1 + 1) / (pieces.values + damping[pieces.rows])
-        self._index = BlockMaxIndex(pieces.with_values(weights / pieces.row_sums(weights)[pieces.rows]), block=4)
+        self._pieces = pieces.with_values(weights / pieces.row_sums(weights)[pieces.rows])
+        self._index = BlockMaxIndex(self._pieces, block=4)
+
+        runs, run_items = _runs(self._words, owners_of(lengths), rules.long_run)
+        distinct, numbers = np.unique(runs, return_inverse=True)
+        self._runs = KeyTable(distinct)
+        self._run_items = Sparse.counting(numbers, run_items, len(distinct), len(lengths))
 
     def leaks(self, words: Words) -> Iterator[tuple]:
         """The number of the text and the fields of the leak, for each leak in some texts."""
@@ -124,13 +136,28 @@ class _ItemIndex:
         for passage, piece, score in self._index.above(passages, self._rules.min_score):
             scores, item = retrieved[owners[passage]], self._piece_items[piece]
             scores[item] = max(scores.get(item, 0), round(score, 9))
+        quoted = self._quoted(words)
+        for text, item in quoted:
+            if item not in retrieved[text]:
+                retrieved[text][item] = self._best_score(passages.take(np.flatnonzero(owners == text)), item)
         for text, scores in retrieved.items():
             hashes = words.of_text(text)
             grams = np.sort(gram_hashes(hashes, self._rules.gram))
             for item, score in scores.items():
-                if len(grams) and (overlaps := self._verify(item, hashes, grams)):
+                if len(grams) and (overlaps := self._verify(item, hashes, grams, (text, item) in quoted)):
                     yield text, self._item_ids[item], score, *overlaps
 
+    def _quoted(self, words: Words) -> set[tuple[int, int]]:
+        """Every text and item that share a long run."""
+        runs, texts = _runs(words.hashes, words.owners, self._rules.long_run)
+        found = self._runs.find(runs)
+        items = self._run_items.take(found[found >= 0])
+        return set(zip(texts[found >= 0][items.rows].tolist(), items.columns.tolist()))
+
+    def _best_score(self, passages: Sparse, item: int) -> float:
+        pieces = self._pieces.take(np.flatnonzero(self._piece_items == item))
+        return round(float(passages.times(pieces.transposed()).max()), 9)
+
     def _passages(self, words: Words) -> tuple[Sparse, np.ndarray]:
         """The indexed terms of every passage, and the text that it belongs to."""
         counts = np.maximum(-(-words.counts // self._rules.stride) - 1, 1)
@@ -142,7 +169,9 @@ class _ItemIndex:
         passages = Sparse.counting(rows, np.tile(terms[known], 2), int(counts.sum()), len(self._terms))
         return passages.with_values(np.ones(len(passages.columns))), owners_of(counts)
 
-    def _verify(self, item: int, text: np.ndarray, grams: np.ndarray) -> tuple[float | None, float | None] | None:
+    def _verify(
+        self, item: int, text: np.ndarray, grams: np.ndarray, quoted: bool
+    ) -> tuple[float | None, float | None] | None:
         """The matched shares of the question and the answer, if they make a leak."""
         rules, words, asked = self._rules, self._words[self._offsets[item] : self._offsets[item + 1]], self._asked[item]
         own = gram_hashes(words, rules.gram)
@@ -152,7 +181,14 @@ class _ItemIndex:
             answer |= gram_hashes(words[asked:], len(answer))[0] in gram_hashes(text, len(answer))
         shares = tuple(float(part.mean()) if len(part) else None for part in (question, answer))
         much = (shares[0] or 0) >= rules.min_question_overlap or matched.mean() >= rules.min_item_overlap
-        return shares if much and matched.sum() >= min(rules.min_words, len(words)) else None
+        return shares if quoted or (much and matched.sum() >= min(rules.min_words, len(words))) else None
+
+
+def _runs(hashes: np.ndarray, owners: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash and the owner of every ``size`` consecutive words that have one owner."""
+    runs = gram_hashes(hashes, size)
+    whole = np.flatnonzero(owners[: len(runs)] == owners[size - 1 :])
+    return runs[whole], owners[whole]
 
 
 def _index_shards(items: DataFrame, rules: LeakRules, shard_words: int) -> Iterator[_ItemIndex]:

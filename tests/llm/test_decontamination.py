@@ -45,6 +45,22 @@ def test_planted_items(spark, shard_words):
     assert result[0][2][0].score == 1
 
 
+def test_a_long_excerpt_is_a_leak_however_little_of_its_item(spark):
+    writer = Writer(3)
+    question, answer = writer.words(300), writer.text(13)
+    items = table(spark, ITEMS, [(1, " ".join(question), answer), (2, writer.text(90), answer)])
+    cases = [
+        *((f"{writer.text(at)} zzz {' '.join(question[at : at + 13])} zzz", [1]) for at in range(0, 288, 7)),
+        (answer.upper(), [1, 2]),
+        *((" ".join(half), []) for half in [question[:12], question[12:24]] * 9),
+    ]
+    given = documents(spark, enumerate(text for text, _ in cases))
+    result = rows(find_leaks(given, items))
+    assert [[leak.item_id for leak in leaks] for _, _, leaks in result] == [found for _, found in cases]
+    assert all(0 < leak.score < 1 for _, _, leaks in result for leak in leaks)
+    assert drop_contaminated(given, items).count() == 18
+
+
 def test_rows_are_dropped_for_their_text_whatever_their_id(spark):
     item = Writer(2).text(20)
     given = documents(spark, [(1, item), (1, item), (1, "clean"), (None, item), (None, None)])
