@@ -5,19 +5,24 @@ Unlabelled web text is a mixture of good and bad. Its good share, the class prio
 text, and training keeps this difference from going negative (Kiryo et al., NeurIPS 2017).
 """
 
+import itertools
 import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyweek.llm.arrays import Sparse, from_lists, owners_of, to_lists
 from tallyweek.llm.documents import IDENTITY, identity
-from tallyweek.llm.tasks import Columns, map_texts
+from tallyweek.llm.tasks import Columns, map_texts, shuffle_partitions
 from tallyweek.llm.text import Texts, categories, gram_hashes
-from tallyweek.llm.training import bounded_sample, logistic_regression, sigmoid
+from tallyweek.llm.training import bounded_sample, logistic_sums, newton, sigmoid
+from tallyweek.storage.workspace import temporarily_materialized
 
 MAX_EXAMPLES = 50_000
 # The kinds of character whose shares are measured, by the start of their Unicode category. Later ones take precedence.
@@ -26,6 +31,10 @@ _SENTENCE_MARKS = ".,;:"
 _SIGNAL_COUNT = len(_CHARACTER_KINDS) + 9
 _SHORT_WORD = 3
 _STEPS, _LEARNING_RATE, _WEIGHT_DECAY = 300, 0.03, 1e-4
+_BLOCK_ROWS = 4096
+
+# Applies a function to every block of the unlabelled rows' features, and adds up the results place by place.
+type _Total = Callable[[Callable[[np.ndarray], tuple]], tuple]
 
 
 @dataclass(frozen=True)
@@ -40,22 +49,26 @@ class QualityModel:
 
 
 def fit_quality(trusted: DataFrame, unlabelled: DataFrame, *, max_examples: int = MAX_EXAMPLES) -> QualityModel:
-    """Learn from at most ``max_examples`` rows each of two frames of ``doc_id, text``.
+    """Learn from at most ``max_examples`` trusted rows and from all unlabelled rows, both of ``doc_id, text``.
 
     Repeated rows count once, and texts without words are left out. If either frame has no usable row, the model
     scores every text with words 0.5.
     """
-    good, mixed = (_sampled_signals(rows, max_examples) for rows in (trusted, unlabelled))
-    if not len(good) or not len(mixed):
-        return QualityModel(0.5, np.zeros(_SIGNAL_COUNT), np.ones(_SIGNAL_COUNT), np.zeros(2 * _SIGNAL_COUNT), 0.0)
-    centres, spreads = np.median(good, axis=0), good.std(axis=0) + 1e-3
-    good, mixed = (_departures(signals, centres, spreads) for signals in (good, mixed))
-
-    is_trusted = np.repeat([1, 0], [len(good), len(mixed)])
-    balance = np.where(is_trusted, 1 / len(good), 1 / len(mixed))
-    direction = logistic_regression(np.vstack([good, mixed]), is_trusted, balance, ridge=0.02)[:-1]
-    prior, cut = _best_bin(good @ direction, mixed @ direction)
-    fitted = _minimise_risk(good, mixed, prior, start=np.append(direction, -cut))
+    good = _sampled_signals(trusted, max_examples)
+    with temporarily_materialized(_measured(unlabelled.select(*identity(), "text"))) as mixed:
+        count = mixed.count()
+        if not len(good) or not count:
+            return QualityModel(0.5, np.zeros(_SIGNAL_COUNT), np.ones(_SIGNAL_COUNT), np.zeros(2 * _SIGNAL_COUNT), 0.0)
+        centres, spreads = np.median(good, axis=0), good.std(axis=0) + 1e-3
+
+        def features(signals: np.ndarray) -> np.ndarray:
+            return np.column_stack([_departures(signals, centres, spreads), np.ones(len(signals))])
+
+        good = features(good)
+        with _totals(mixed, features, parts=-(-count // max_examples)) as total:
+            direction = _direction(good, total, count)
+            prior, cut = _best_bin(good, total, count, direction)
+            fitted = _minimise_risk(good, total, count, prior, start=np.append(direction, -cut))
     return QualityModel(prior, centres, spreads, fitted[:-1], float(fitted[-1]))
 
 
@@ -80,30 +93,74 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     return map_texts(documents.select("doc_id", "text"), score, "score double")
 
 
-def _best_bin(good: np.ndarray, mixed: np.ndarray) -> tuple[float, float]:
+@contextmanager
+def _totals(measured: DataFrame, features: Callable[[np.ndarray], np.ndarray], parts: int) -> Iterator[_Total]:
+    """Sums over every row. Each is a Spark job on cached blocks, unless one part holds the whole table.
+
+    Rows are added in a fixed order, so that the rounding is the same in every run.
+    """
+    if parts == 1:
+        whole = features(_collected(measured))
+        yield lambda function: function(whole)
+        return
+
+    def in_blocks(rows: Iterator[Row]) -> Iterator[np.ndarray]:
+        for block in itertools.batched(rows, _BLOCK_ROWS):
+            yield features(np.array([row.signals for row in block]))
+
+    dealt = measured.repartition(min(parts, shuffle_partitions(measured.sparkSession)), *IDENTITY)
+    blocks = dealt.sortWithinPartitions(IDENTITY).rdd.mapPartitions(in_blocks).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield lambda function: blocks.map(function).reduce(_added)
+    finally:
+        blocks.unpersist()
+
+
+def _added(first: tuple, second: tuple) -> tuple:
+    return tuple(map(np.add, first, second))
+
+
+def _direction(good: np.ndarray, total: _Total, count: int) -> np.ndarray:
+    """The coefficients that best tell trusted rows from unlabelled ones, with both kinds weighing the same."""
+
+    def sums(trial: np.ndarray) -> tuple:
+        mixed = total(lambda rows: logistic_sums(rows, 0, np.full(len(rows), 1 / count), trial))
+        return _added(logistic_sums(good, 1, np.full(len(good), 1 / len(good)), trial), mixed)
+
+    return newton(sums, 2 * _SIGNAL_COUNT, total_weight=2, ridge=0.02)[:-1]
+
+
+def _best_bin(good: np.ndarray, total: _Total, count: int, direction: np.ndarray) -> tuple[float, float]:
     """The class prior, and the score above which the mixture is taken to be all good.
 
     Above such a cut, the mixture's share divided by the trusted share is the prior. Lower cuts overstate it, and
     higher ones are noisier, so the cut with the least upper confidence bound is chosen.
     """
-    cuts = np.unique(good)
-    good_share, mixed_share = (1 - np.searchsorted(np.sort(scores), cuts) / len(scores) for scores in (good, mixed))
-    noise = sum(math.sqrt(math.log(40) / (2 * len(scores))) for scores in (good, mixed))
+
+    def scores(rows: np.ndarray) -> np.ndarray:
+        return (rows[:, :-1] * direction).sum(axis=1)
+
+    def reaching(rows: np.ndarray) -> tuple[np.ndarray]:
+        return (len(rows) - np.searchsorted(np.sort(scores(rows)), cuts),)
+
+    cuts = np.unique(scores(good))
+    good_share, mixed_share = reaching(good)[0] / len(good), total(reaching)[0] / count
+    noise = sum(math.sqrt(math.log(40) / (2 * size)) for size in (len(good), count))
     best = np.argmin((mixed_share + noise) / good_share)
     return float(np.clip(mixed_share[best] / good_share[best], 0.01, 1)), float(cuts[best])
 
 
-def _minimise_risk(good: np.ndarray, mixed: np.ndarray, prior: float, start: np.ndarray) -> np.ndarray:
+def _minimise_risk(good: np.ndarray, total: _Total, count: int, prior: float, start: np.ndarray) -> np.ndarray:
     """Adam on the non-negative risk with the sigmoid loss. Where the risk on bad text is negative, it steps back."""
-    good, mixed = (np.column_stack([rows, np.ones(len(rows))]) for rows in (good, mixed))
 
-    def accepted(rows: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
+    def accepted(size: int, weights: np.ndarray, rows: np.ndarray) -> tuple[float, np.ndarray]:
         chances = sigmoid(rows @ weights)
-        return chances.mean(), (chances * (1 - chances)) @ rows / len(rows)
+        return chances.sum() / size, (chances * (1 - chances)) @ rows / size
 
     fitted, momentum, energy = start.copy(), 0, 0
     for step in range(1, _STEPS + 1):
-        (good_rate, good_slope), (mixed_rate, mixed_slope) = accepted(good, fitted), accepted(mixed, fitted)
+        good_rate, good_slope = accepted(len(good), fitted, good)
+        mixed_rate, mixed_slope = total(partial(accepted, count, fitted))
         bad_risk, bad_slope = mixed_rate - prior * good_rate, mixed_slope - prior * good_slope
         slope = (bad_slope - prior * good_slope if bad_risk >= 0 else -bad_slope) + _WEIGHT_DECAY * fitted
         momentum, energy = 0.9 * momentum + 0.1 * slope, 0.999 * energy + 0.001 * slope**2
@@ -112,15 +169,24 @@ def _minimise_risk(good: np.ndarray, mixed: np.ndarray, prior: float, start: np.
 
 
 def _sampled_signals(rows: DataFrame, size: int) -> np.ndarray:
+    texts = rows.select(*identity(), "text")
+    chosen = bounded_sample(texts.select(IDENTITY).distinct(), size)
+    return _collected(_measured(texts.join(F.broadcast(chosen), IDENTITY, "left_semi")))
+
+
+def _measured(rows: DataFrame) -> DataFrame:
+    """The identity and ``signals`` of each distinct document that has a word."""
+
     def measure(texts: list[bytes]) -> Columns:
         signals, worded = _signals(texts)
         return {"signals": to_lists(worded * _SIGNAL_COUNT, signals[worded].ravel())}
 
-    texts = rows.select(*identity(), "text")
-    chosen = bounded_sample(texts.select(IDENTITY).distinct(), size)
-    measured = map_texts(texts.join(F.broadcast(chosen), IDENTITY, "left_semi"), measure, "signals array<double>")
-    sample = measured.distinct().toArrow().sort_by([(name, "ascending") for name in IDENTITY])
-    return from_lists(sample["signals"])[1].reshape(-1, _SIGNAL_COUNT)
+    return map_texts(rows, measure, "signals array<double>").where(F.size("signals") > 0).distinct()
+
+
+def _collected(measured: DataFrame) -> np.ndarray:
+    table = measured.toArrow().sort_by([(name, "ascending") for name in IDENTITY])
+    return from_lists(table["signals"])[1].reshape(-1, _SIGNAL_COUNT)
 
 
 def _departures(signals: np.ndarray, centres: np.ndarray, spreads: np.ndarray) -> np.ndarray:

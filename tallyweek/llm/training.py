@@ -1,5 +1,8 @@
 """What the classifiers share: folds, bounded samples and logistic regression."""
 
+from collections.abc import Callable
+from functools import partial
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,22 +23,33 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 def logistic_regression(features: np.ndarray, targets: np.ndarray, weights: np.ndarray, ridge: float) -> np.ndarray:
-    """Coefficients and, last, the intercept, by Newton's method with step halving. Targets may be fractions."""
+    """Coefficients and, last, the intercept. Targets may be fractions."""
     design = np.column_stack([features, np.ones(len(features))])
-    penalty = np.append(np.full(features.shape[1], ridge), 1e-9)
+    return newton(partial(logistic_sums, design, targets, weights), features.shape[1], weights.sum(), ridge)
+
+
+def logistic_sums(design: np.ndarray, targets: np.ndarray | int, weights: np.ndarray, trial: np.ndarray) -> tuple:
+    """The loss of some rows with its gradient and curvature, all of which add up over blocks of rows."""
+    margins = design @ trial
+    loss, chances = weights @ (np.logaddexp(0, margins) - targets * margins), sigmoid(margins)
+    return loss, design.T @ (weights * (chances - targets)), (design.T * (weights * chances * (1 - chances))) @ design
+
+
+def newton(sums: Callable[[np.ndarray], tuple], features: int, total_weight: float, ridge: float) -> np.ndarray:
+    """The coefficients and intercept that minimise the loss in ``sums``, by Newton's method with step halving."""
+    penalty = np.append(np.full(features, ridge), 1e-9)
 
-    def loss(trial: np.ndarray) -> float:
-        margins = design @ trial
-        return weights @ (np.logaddexp(0, margins) - targets * margins) + penalty @ trial**2 / 2
+    def penalised(trial: np.ndarray) -> tuple:
+        loss, slope, curvature = sums(trial)
+        return loss + penalty @ trial**2 / 2, slope + penalty * trial, curvature + np.diag(penalty)
 
-    fitted = np.zeros(design.shape[1])
+    fitted = np.zeros(features + 1)
+    current = penalised(fitted)
     while True:
-        chances = sigmoid(design @ fitted)
-        curvature = (design.T * (weights * chances * (1 - chances))) @ design + np.diag(penalty)
-        step = np.linalg.solve(curvature, design.T @ (weights * (chances - targets)) + penalty * fitted)
-        before = loss(fitted)
-        while loss(fitted - step) > before:
+        before, slope, curvature = current
+        step = np.linalg.solve(curvature, slope)
+        while (current := penalised(fitted - step))[0] > before:
             step /= 2
         fitted -= step
-        if not before - loss(fitted) > 1e-10 * weights.sum():
+        if not before - current[0] > 1e-10 * total_weight:
             return fitted

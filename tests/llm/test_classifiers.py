@@ -104,6 +104,16 @@ def test_quality_is_learned_without_an_example_of_junk(spark):
     assert score_quality(documents(spark, []), model).collect() == []
 
 
+def test_every_unlabelled_row_counts_beyond_the_bound_on_trusted_ones(spark):
+    writer = Writer(6)
+    trusted = documents(spark, [(n, writer.prose(3 + n % 9)) for n in range(200)])
+    # The texts in capitals are made up to stand for junk.
+    mixture = documents(spark, [(n, writer.prose(3 + n % 9) if n % 4 else writer.prose(6).upper()) for n in range(500)])
+    whole, in_parts = (fit_quality(trusted, mixture, max_examples=bound) for bound in (500, 200))
+    assert in_parts.prior == pytest.approx(whole.prior)
+    assert [*in_parts.weights, in_parts.intercept] == pytest.approx([*whole.weights, whole.intercept], abs=1e-6)
+
+
 def test_quality_with_nothing_or_little_to_learn_from(spark):
     one = documents(spark, [(1, "A text.")])
     assert rows(score_quality(one, fit_quality(documents(spark, []), one))) == [(1, 0.5)]
