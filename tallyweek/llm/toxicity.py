@@ -25,6 +25,9 @@ from tallyweek.llm.text import Texts, gram_hashes, plain_words
 from tallyweek.llm.training import bounded_sample, logistic_regression, sigmoid
 from tallyweek.storage.workspace import materialize, scratch
 
+MAX_MODEL_BYTES = 256 << 20
+# The most that the model takes for a term, and for each example that holds it.
+_TERM_BYTES, _POSTING_BYTES = 96, 32
 _STEM_LENGTHS = (4, 5, 6)
 # A term needs this many examples, and must be this many times as common in toxic ones as in clean ones.
 _MIN_EXAMPLES_WITH_TERM, _MIN_LIFT = 3, 8
@@ -57,19 +60,22 @@ def fit_toxicity(
     *,
     neighbours: int = 5,
     max_examples: int = 20_000,
-    max_terms: int = 1_000,
+    max_model_bytes: int = MAX_MODEL_BYTES,
 ) -> ToxicityModel:
     """Learn from ``doc_id, text`` and the labels ``doc_id, toxic``; labels other than 0 and 1 are ignored.
 
-    At most ``max_examples`` labelled documents and ``max_terms`` terms are used, which bounds the model. Near copies
-    with the same label count as one example. Document frequencies come from all documents. Votes are calibrated on
-    the examples, each with itself left out. Without examples every score is 0.
+    At most ``max_examples`` labelled documents are used. Near copies with the same label count as one example.
+    Document frequencies come from all documents. Votes are calibrated on the examples, each with itself left out.
+    Without examples every score is 0.
+
+    Every term that the labels single out is kept. The model is broadcast, so ValueError is raised if those terms
+    could take more than ``max_model_bytes`` in it.
     """
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long"), utf8("text"))
     with scratch(spark):
         examples, toxic_count, clean_count = _examples(texts, labels, max_examples)
-        terms = spark.sparkContext.broadcast(_telling_terms(examples, toxic_count, clean_count, max_terms))
+        terms = spark.sparkContext.broadcast(_telling_terms(examples, toxic_count, clean_count, max_model_bytes))
         counted = map_texts(examples, partial(_list_terms, terms), "terms array<int>, counts array<int>").toArrow()
     counted, idf = counted.sort_by("doc_id"), _inverse_frequencies(texts, terms)
     lengths, columns = from_lists(counted["terms"])
@@ -168,7 +174,7 @@ def _sketches(texts: list[bytes]) -> Columns:
     return {"sketch": sketches}
 
 
-def _telling_terms(examples: DataFrame, toxic_count: int, clean_count: int, max_terms: int) -> KeyTable:
+def _telling_terms(examples: DataFrame, toxic_count: int, clean_count: int, max_bytes: int) -> KeyTable:
     """The terms that a G-test ties to the toxic label more strongly than chance would among so many terms."""
     counts = map_batches(examples, _examples_by_term, "term long, examples int, toxic int, clean int")
     counts = counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))
@@ -181,8 +187,11 @@ def _telling_terms(examples: DataFrame, toxic_count: int, clean_count: int, max_
 
     evidence = fit(toxic, toxic_count) + fit(clean, clean_count) - fit(toxic + clean, toxic_count + clean_count)
     telling = (toxic * clean_count >= _MIN_LIFT * clean * toxic_count) & (evidence > math.log(tested.count() + 1))
-    best = tested.where(telling).orderBy(evidence.desc(), "term").limit(max_terms)
-    return KeyTable(np.sort(np.array([row.term for row in best.collect()], np.int64).view(np.uint64)))
+    passed = tested.where(telling)
+    size = passed.agg(F.sum(_TERM_BYTES + _POSTING_BYTES * F.col("examples"))).first()[0] or 0
+    if size > max_bytes:
+        raise ValueError(f"the model's terms could take {size} bytes, but max_model_bytes is {max_bytes}")
+    return KeyTable(np.sort(passed.select("term").toArrow()["term"].to_numpy().view(np.uint64)))
 
 
 def _examples_by_term(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -76,6 +76,19 @@ def test_toxicity_of_awkward_texts(spark):
     assert score_toxicity(documents(spark, []), model).collect() == []
 
 
+def test_every_word_of_a_wide_toxic_vocabulary_counts(spark):
+    writer = Writer(5)
+    # Made-up words that stand for insults, too short to have stems.
+    insults = [f"q{number:03x}" for number in range(1200)]
+    texts = [writer.text(20) + f" {insult}" * 3 for insult in insults * 6] + [writer.text(23) for _ in range(9000)]
+    training = documents(spark, enumerate(texts[1200:]))
+    labels = table(spark, LABELS, [(number, int(number < 6000)) for number in range(15_000)])
+    given = documents(spark, enumerate([writer.text(23), *texts[:1200]]))
+    assert rows(drop_toxic(given, fit_toxicity(training, labels), 0.3), "doc_id") == [(0,)]
+    with pytest.raises(ValueError, match="max_model_bytes"):
+        fit_toxicity(training, labels, max_model_bytes=100_000)
+
+
 @pytest.mark.parametrize("labels, low, high", [([], 0, 0), ([(1, 0), (2, 0)], 0, 0.3), ([(1, 1), (2, 1)], 0.7, 1)])
 def test_toxicity_with_few_labels(spark, labels, low, high):
     given = documents(spark, [(1, "some text"), (2, None)])
