@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from tallyweek.functions.text import csv_field
 from tallyweek.operators.numbering import with_row_numbers
 from tallyweek.schemas import COUNT_COLUMNS, DAILY_COUNTS, ROLLUP_FILE_COLUMNS, ROLLUP_FILE_HEADER, WEEKLY_STORE
-from tallyweek.storage.filesystem import Location
+from tallyweek.storage.filesystem import Location, literal_glob
 from tallyweek.storage.tables import PartitionedTable
 
 log = logging.getLogger(__name__)
 
 _PART_NAME = re.compile(r"part-([0-9]+)-")
+# A task that copies parts holds each in memory whole.
+_COPIED_PART_LINES = 20_000
 
 # Standard CSV, in which null is an empty field and the empty text is two quotes.
 _STANDARD_CSV = {
@@ -69,14 +71,33 @@ def write_report_file(report: DataFrame, folder: str, name: str) -> DataFrame:
 
 
 def _write_single_file(lines: DataFrame, folder: Location, name: str) -> None:
-    """Many tasks write the parts where the file system can join them. Elsewhere one task has to write the file."""
-    ordered = lines.orderBy("line_no") if folder.can_assemble() else lines.coalesce(1).sortWithinPartitions("line_no")
+    """Many tasks write sorted parts. The file system joins them if it can, and otherwise one task copies them."""
+    can_assemble = folder.can_assemble()
     with folder.staging_folder() as staging:
-        writer = ordered.select("line").write.mode("append").option("maxRecordsPerFile", 0)
-        writer.text(staging.path, compression="none")
-        numbered = sorted((int(match[1]), part) for part in staging.children() if (match := _PART_NAME.match(part)))
-        whole, *rest = parts = [staging / part for _, part in numbered]
-        if rest:
-            whole = staging / name
+        ordered, written = lines.orderBy("line_no").select("line"), staging / "parts"
+        parts = _write_parts(ordered, written, 0 if can_assemble else _COPIED_PART_LINES)
+        if len(parts) == 1:
+            (whole,) = parts
+        elif can_assemble:
+            whole = written / name
             whole.assemble(parts)
+        else:
+            (whole,) = _write_parts(_part_contents(written), staging / "joined", 0)
         whole.publish_as(folder / name)
+
+
+def _write_parts(texts: DataFrame, folder: Location, max_rows: int) -> list[Location]:
+    """Write text files of at most ``max_rows`` rows, or of any number if that is 0, and list them in order."""
+    texts.write.option("maxRecordsPerFile", max_rows).text(folder.path, compression="none")
+    numbered = [(int(match[1]), len(part), part) for part in folder.children() if (match := _PART_NAME.match(part))]
+    return [folder / part for *_, part in sorted(numbered)]
+
+
+def _part_contents(folder: Location) -> DataFrame:
+    """One row for each part, in order and in one partition, without the last line feed, which writing puts back."""
+    files = folder.spark.read.format("binaryFile").options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
+    parts = files.load(literal_glob(folder.path)).where("length > 0").coalesce(1)
+    name = F.substring_index("path", "/", -1)
+    number = F.regexp_extract(name, _PART_NAME.pattern, 1).cast("int")
+    ordered = parts.sortWithinPartitions(number, F.length(name), name)
+    return ordered.select(F.substring("content", 1, F.length("content") - 1).cast("string"))

@@ -3,6 +3,7 @@
 import csv
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyweek.jobs.daily import run_daily
 from tallyweek.jobs.exports import export_raw_log, export_report, exported_log, set_aside_events
@@ -11,7 +12,7 @@ from tallyweek.schemas import ACTION_LOG, DAILY_COUNTS, ROLLUP_FILE_COLUMNS, ROL
 from tallyweek.sources.tables import read_table
 from tallyweek.storage.csv_files import daily_csv_store
 from tallyweek.storage.stores import daily_store
-from tests.support import at, day, frame, rows, setting, write_files
+from tests.support import at, data_files, day, frame, rows, setting, write_files
 
 DAY, NEXT_DAY = day("2024-09-10"), day("2024-09-11")
 
@@ -30,6 +31,26 @@ def test_a_report_sorted_by_many_tasks_becomes_one_standard_csv_file(spark, tmp_
     assert [(email, *map(int, counts)) for email, *counts in records] == rows(report.where("email is not null"))
 
 
+def test_many_tasks_write_the_lines_and_the_last_step_only_joins_their_parts(spark, tmp_path, monkeypatch):
+    write, tasks = DataFrameWriter.text, []
+
+    def counting_tasks(writer, path, **options):
+        write(writer, path, **options)
+        tasks.append(len({part.name.split("-")[1] for part in data_files(path)}))
+
+    monkeypatch.setattr(DataFrameWriter, "text", counting_tasks)
+    # Made-up emails with a byte order mark and a line ending, which a reader of lines would alter.
+    emails = [f"\ufeff{number:06}\r\né" for number in range(200_000)]
+    report = frame(spark, DAILY_COUNTS, [(DAY, email, 1, 2, 3, 4) for email in reversed(emails)])
+    folder = tmp_path / "a [b]"
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        export_report(report, str(folder), DAY)
+
+    assert tasks[0] > 1 and tasks[1:] == [1]
+    expected = f"{ROLLUP_FILE_HEADER}\n" + "".join(f'"{email}",1,2,3,4\n' for email in emails)
+    assert (folder / "2024-09-10.csv").read_bytes() == expected.encode()
+
+
 def test_an_export_replaces_the_earlier_file_of_its_date(spark, tmp_path):
     for email in ("first", "second"):
         export_report(frame(spark, DAILY_COUNTS, [(DAY, email, 1, 2, 3, 4)]), str(tmp_path), DAY)
