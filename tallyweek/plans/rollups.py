@@ -187,5 +187,5 @@ RAW_EVENTS_SQL = """
 
 
 def synthetic_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An invented log as large as the loaded one, day by day, for load tests without personal data."""
+    """The loaded log under invented emails, for load tests with its busy accounts and its odd actions and times."""
     return synthetic_twin(read_table(spark, data_dir, "action_log"))

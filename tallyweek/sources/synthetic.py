@@ -1,6 +1,6 @@
-"""Invented action logs for load tests and demonstrations.
+"""Invented and disguised action logs for load tests and demonstrations.
 
-Every value is a hash of the seed and the event's number. The log is therefore the same for any
+Every invented value is a hash of the seed and the event's number or email. The log is therefore the same for any
 partitioning, and a task that is run again after a failure produces the same rows.
 """
 
@@ -19,6 +19,7 @@ PROVIDERS = ("example.com", "example.net", "example.org")
 SHORTEST_NAME, LONGEST_NAME = 5, 14
 
 _CHUNK_EVENTS = 50_000
+_PSEUDONYM_DIGITS = 24
 
 
 def synthetic_log(
@@ -36,11 +37,14 @@ def synthetic_log(
 
 
 def synthetic_twin(events: DataFrame, seed: int = 0) -> DataFrame:
-    """An invented log with as many events each day as a real one, drawn from about as many emails."""
-    volumes = events.groupBy("day").agg(
-        F.greatest(F.approx_count_distinct("email", 0.02), F.lit(1)).alias("emails"), F.count("*").alias("events")
-    )
-    return _events_of(volumes, seed)
+    """Every event of a real log with its action and times, under an invented email for each real one.
+
+    Null and empty emails stay. The others are pseudonyms: whoever knows the seed can test a guess of the original.
+    """
+    digest = F.sha2(F.concat(F.lit(f"{seed}/"), "email"), 256)
+    provider = F.get(F.lit(list(PROVIDERS)), F.pmod(F.hash(digest), F.lit(len(PROVIDERS))))
+    invented = F.concat(F.left(digest, F.lit(_PSEUDONYM_DIGITS)), F.lit("@"), provider)
+    return events.select(F.when(F.col("email") == "", "").otherwise(invented).alias("email"), "action", "dt", "day")
 
 
 def _events_of(volumes: DataFrame, seed: int) -> DataFrame:

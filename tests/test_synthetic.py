@@ -1,7 +1,7 @@
 """Invented logs have the requested shape and can be reproduced."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -39,3 +39,17 @@ def test_a_log_needs_an_email(spark):
 def test_a_twin_is_as_large_as_its_original_on_every_day(spark, data_dir):
     sizes = synthetic_events(spark, data_dir).groupBy("day").count()
     assert rows(sizes) == sql_rows(data_dir, "select day, count(*) from action_log group by day")
+
+
+def test_a_twin_keeps_the_events_of_every_account_under_another_email(spark, data_dir):
+    def histories(events: list[tuple]) -> dict:
+        by_email = defaultdict(list)
+        for email, *event in events:
+            by_email[email].append(tuple(event))
+        return by_email
+
+    real = histories(sql_rows(data_dir, "select email, action, dt, day from action_log"))
+    twin = histories(rows(synthetic_events(spark, data_dir)))
+    assert Counter(map(tuple, twin.values())) == Counter(map(tuple, real.values()))
+    assert twin.keys() & real.keys() == real.keys() & {None, ""}
+    assert all(re.fullmatch(r"[0-9a-f]+@example\.(com|net|org)", email) for email in twin if email)
