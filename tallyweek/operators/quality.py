@@ -8,6 +8,7 @@ from tallyweek.functions.text import is_odd_email
 from tallyweek.operators.comparisons import compare_counts, summarize_changes
 from tallyweek.operators.coverage import data_days, on_days_of
 from tallyweek.operators.rollups import as_counts
+from tallyweek.operators.skew import count_copies
 
 
 def unlisted_actions(events: DataFrame) -> DataFrame:
@@ -30,8 +31,7 @@ def daily_quality_report(events: DataFrame) -> DataFrame:
         "off_day_rows": F.to_date("dt") != F.col("day"),
     }
     return (
-        events.groupBy("dt", "day", "email", "action")
-        .agg(F.count("*").alias("copies"))
+        count_copies(events.select("dt", "day", "email", "action"))
         .groupBy("day")
         .agg(
             F.sum("copies").alias("row_count"),

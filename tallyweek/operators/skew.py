@@ -1,11 +1,15 @@
 """Special handling for the few keys, such as service accounts, that hold much of the data."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BUSY_KEYS = 1_000
 MAX_SALTS = 4_096
 ROWS_PER_TASK = 5_000
+DISTINCT_ROWS_PER_TASK = 500_000
+_SAMPLED_ONE_IN = 1_000
 
 
 def busiest_keys(sizes: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
@@ -30,3 +34,26 @@ def salted_join(rows: DataFrame, partners: DataFrame, key: str, busy: DataFrame)
     left = with_salts(rows).withColumn("salt", spread).drop("salts")
     right = with_salts(partners).withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
     return left.join(right.drop("salts"), [key, "salt"]).drop("salt")
+
+
+def count_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct row once, with its number of ``copies``. Meant for rows of which most do not repeat.
+
+    A plain aggregate would hold all that a task reads in memory and combine almost nothing. So the rows are dealt out
+    first, over as many tasks as their number calls for. Only a row whose copies would fill a task is combined where it
+    is read. A sample is read beforehand to find those rows and that number. Results never depend on it.
+    """
+
+    def counted(part: DataFrame) -> DataFrame:
+        return part.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+
+    digest, size = F.xxhash64(*rows.columns), F.col("rows")
+    sample = rows.sample(1 / _SAMPLED_ONE_IN, seed=0).select(digest.alias("digest"))
+    sizes = sample.rollup("digest").agg((F.count("*") * _SAMPLED_ONE_IN).alias("rows"))
+    busy = dict(sizes.where(size > DISTINCT_ROWS_PER_TASK).orderBy(size.desc()).take(MAX_BUSY_KEYS))
+    total = busy.pop(None, 0)
+    tasks = max(math.ceil(total / DISTINCT_ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+    if not busy:
+        return counted(rows.repartition(tasks, *rows.columns))
+    is_busy = digest.isin(list(busy))
+    return counted(rows.where(~is_busy).repartition(tasks, *rows.columns)).union(counted(rows.where(is_busy)))

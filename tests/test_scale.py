@@ -1,21 +1,23 @@
 """Properties that matter on large data: shuffles, pruning, and the separate path for busy accounts."""
 
 import re
+from collections import Counter
 from datetime import timedelta
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyweek.functions.dates import window_dates
 from tallyweek.jobs.daily import store_counts
-from tallyweek.operators import sequences
-from tallyweek.plans import behaviour, engagement, reports, restatements, rollups
-from tallyweek.schemas import DAILY_COUNTS
+from tallyweek.operators import sequences, skew
+from tallyweek.plans import audits, behaviour, engagement, reports, restatements, rollups
+from tallyweek.schemas import ACTION_LOG, DAILY_COUNTS
 from tallyweek.sources.files import find_dated_files
 from tallyweek.sources.tables import read_table
 from tallyweek.storage.filesystem import Location
 from tallyweek.storage.stores import daily_store
-from tests.support import assert_matches_sql, day, rows, setting, write_files, write_parquet
+from tests.support import assert_matches_sql, day, frame, rows, setting, write_files, write_parquet
 
 
 @pytest.fixture
@@ -116,3 +118,20 @@ def test_results_do_not_depend_on_which_accounts_count_as_busy(spark, awkward_di
     events = read_table(spark, awkward_dir, "action_log")
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         assert_matches_sql(operator(events, rows_per_task), awkward_dir, statement)
+
+
+def test_the_quality_report_deals_events_out_before_any_task_holds_them(spark, awkward_dir, plan_of):
+    plan = plan_of(audits.daily_quality_report(spark, awkward_dir))
+    assert re.findall(r"^\(\d+\) (Exchange|Sort|\w*Aggregate)", plan, re.MULTILINE)[0] == "Exchange"
+
+
+def test_copies_are_counted_exactly_in_tasks_of_bounded_size(spark, monkeypatch, plan_of):
+    monkeypatch.setattr(skew, "DISTINCT_ROWS_PER_TASK", 2_000)
+    on = day("2024-09-10")
+    values = [(f"user{number % 40_000}", "READ", None, on) for number in range(50_000)]
+    values += [(None, "READ", None, on)] * 30_000 + [("READ", None, None, on), (None, None, None, on)] * 2
+    counted = skew.count_copies(frame(spark, ACTION_LOG, values).repartition(2))
+
+    assert "Union" in plan_of(counted)
+    assert Counter(rows(counted)) == Counter((*value, copies) for value, copies in Counter(values).items())
+    assert max(size for _, size in rows(counted.groupBy(F.spark_partition_id()).count())) <= 2_000
