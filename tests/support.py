@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import time
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date, datetime
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyweek.schemas import ACTION_LOG
 from tallyweek.sources.tables import TABLES
 
 day = date.fromisoformat
@@ -56,6 +58,22 @@ def data_files(root: Path | str) -> set[Path]:
     return set(Path(root).rglob("part-*"))
 
 
+def events_that_await_files(spark: SparkSession, folder: str) -> DataFrame:
+    """40,000 events of two days in one task, which fails unless both days have a file before its input ends."""
+    values = [("ann", "READ", None, day("2024-09-10")), ("bob", "READ", None, day("2024-09-11"))] * 20_000
+    events = arrow_table(ACTION_LOG, values)
+
+    def produce(_):
+        yield from events.to_batches(5_000)
+        deadline = time.monotonic() + 20
+        while len(list(Path(folder).rglob("part-*"))) < 2:
+            if time.monotonic() > deadline:
+                raise TimeoutError("the task holds its rows back")
+            time.sleep(0.05)
+
+    return spark.range(1, numPartitions=1).mapInArrow(produce, ACTION_LOG)
+
+
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     before = spark.conf.get(name)

@@ -8,12 +8,12 @@ from pyspark.errors import AnalysisException
 
 from tallyweek.jobs.summaries import lifetime_store, upsert_lifetimes
 from tallyweek.operators.rollups import consolidate
-from tallyweek.schemas import DAILY_COUNTS
-from tallyweek.storage import upserts
+from tallyweek.schemas import ACTION_LOG, DAILY_COUNTS
+from tallyweek.storage import tables, upserts
 from tallyweek.storage.tables import Ledger, PartitionedTable
 from tallyweek.storage.upserts import upsert
 from tallyweek.storage.workspace import materialize, materialize_steps, shared_folder
-from tests.support import data_files, day, fail_on_calls, frame, rows
+from tests.support import data_files, day, events_that_await_files, fail_on_calls, frame, rows
 
 FIRST, SECOND, THIRD = day("2024-09-01"), day("2024-09-02"), day("2024-09-03")
 
@@ -85,6 +85,21 @@ def test_a_write_without_a_required_column_is_refused(spark, tmp_path):
         table.replace(creates(spark, (FIRST, "a", 1)).drop("read_count"))
 
 
+def test_a_task_writes_its_rows_as_they_come(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), ACTION_LOG, "day")
+    written = table.replace(events_that_await_files(spark, table.path), regroup=False)
+    assert written.rows == table.read().count() == 40_000
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_a_task_with_more_partitions_than_open_files_loses_no_row(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_OPEN_FILES", 2)
+    table = PartitionedTable(spark, str(tmp_path), DAILY_COUNTS, "day")
+    counts = creates(spark, *((on, "a", number) for number in range(5) for on in (THIRD, FIRST, SECOND)))
+    assert table.replace(counts.coalesce(1), regroup=False).partitions == [FIRST, SECOND, THIRD]
+    assert rows(table.read()) == rows(counts)
+
+
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     folder = Path(spark.conf.get("spark.checkpoint.dir"))
     assert all(path.startswith(folder.as_uri()) for path in materialize(spark.range(3), "numbers").inputFiles())
