@@ -40,8 +40,8 @@ def export_raw_log(events: DataFrame, export_dir: str, *, lossless: bool = False
     """Write events as headerless CSV by their ``day``, replacing earlier exports of those days.
 
     The format has no quoting, so events with a comma or a line break in them are set aside. Each task
-    writes the events that it has read, so nothing is shuffled. An empty email or action would come back as null and
-    a time without its fraction of a second, so a ``lossless`` export sets those events aside too.
+    writes events as it reads them, so they are neither shuffled nor held in memory. An empty email or action would come
+    back as null and a time without its fraction of a second, so a ``lossless`` export sets those events aside too.
     """
     export, fits = exported_log(events.sparkSession, export_dir), fits_log_line()
     if lossless:

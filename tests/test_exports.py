@@ -12,7 +12,7 @@ from tallyweek.schemas import ACTION_LOG, DAILY_COUNTS, ROLLUP_FILE_COLUMNS, ROL
 from tallyweek.sources.tables import read_table
 from tallyweek.storage.csv_files import daily_csv_store
 from tallyweek.storage.stores import daily_store
-from tests.support import at, data_files, day, frame, rows, setting, write_files
+from tests.support import at, data_files, day, events_that_await_files, frame, rows, setting, write_files
 
 DAY, NEXT_DAY = day("2024-09-10"), day("2024-09-11")
 
@@ -81,6 +81,14 @@ def test_the_daily_job_reads_an_exported_log(spark, tmp_path):
     assert rows(daily.read(), *DAILY_COUNTS.names) == [(DAY, None, 1, 0, 0, 0), (DAY, '"ann"', 0, 1, 0, 0)]
 
 
+@pytest.mark.parametrize("lossless", [False, True])
+def test_an_export_writes_lines_while_it_still_reads_events(spark, tmp_path, lossless):
+    export = exported_log(spark, str(tmp_path))
+    result = export_raw_log(events_that_await_files(spark, export.path), export.path, lossless=lossless)
+    assert (result.days, result.lines, result.set_aside) == ([DAY, NEXT_DAY], 40_000, 0)
+    assert rows(export.read()) == [(DAY, "ann,READ,")] * 20_000 + [(NEXT_DAY, "bob,READ,")] * 20_000
+
+
 def test_events_that_do_not_fit_are_set_aside_and_both_outputs_are_replaced_by_day(spark, tmp_path):
     export = exported_log(spark, str(tmp_path))
     export_raw_log(frame(spark, ACTION_LOG, [("a", "READ", None, DAY), ("a,b", "READ", None, NEXT_DAY)]), export.path)
