@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyweek.functions.counts import action_of_rank, is_listed, timed_action
 from tallyweek.functions.times import HOUR, slice_start
 from tallyweek.operators.sessions import MAX_PAUSE, activity_spans, join_spans
+from tallyweek.operators.skew import count_copies
 from tallyweek.schemas import ACTIONS, COUNT_COLUMNS, HOURLY_STORE, LATEST_ACTION_STORE, SEEN_EVENTS, SESSION_STORE
 from tallyweek.storage.tables import PartitionedTable
 from tallyweek.storage.upserts import EMAIL_BUCKETS, email_bucket
@@ -56,7 +57,7 @@ def keep_distinct_hourly_counts(events: DataFrame, hourly_path: str, run: Stream
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch(spark):
-            new = materialize(_unseen(batch.distinct(), batch_id, seen), "new-events")
+            new = materialize(_unseen(batch, batch_id, seen), "new-events")
             run.upsert(seen, new.withColumn("first_batch", F.lit(batch_id)), batch_id)
             counts = new.groupBy(slice_start("dt", HOUR).alias("hour_start"), "action").agg(F.count("*").alias("n"))
             run.upsert(hourly, counts.withColumn("month", F.trunc(F.to_date("hour_start"), "month")), batch_id)
@@ -107,15 +108,16 @@ def _latest_per_email(rows: DataFrame) -> DataFrame:
     )
 
 
-def _unseen(events: DataFrame, batch_id: int, seen: PartitionedTable) -> DataFrame:
-    """The events that no earlier batch had.
+def _unseen(batch: DataFrame, batch_id: int, seen: PartitionedTable) -> DataFrame:
+    """The distinct events that no earlier batch had.
 
     A few stragglers can touch many old days. Of each, only the pages between the batch's first and last time on
     that day are read, and only the rows at its very times are shuffled.
     """
+    events = count_copies(batch).drop("copies")
     if not seen.folders():
         return events
-    times = materialize(events.select("event_day", "dt").distinct(), "times")
+    times = materialize(count_copies(batch.select("event_day", "dt")).drop("copies"), "times")
     spans = times.groupBy("event_day").agg(F.min("dt").cast("string"), F.max("dt").cast("string")).collect()
     ranges = [f"dt >= timestamp_ntz'{first}' and dt <= timestamp_ntz'{last}'" for _, first, last in spans]
     earlier = (

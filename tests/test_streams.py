@@ -11,8 +11,10 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tallyweek.jobs.exports import export_raw_log
+from tallyweek.operators import skew
 from tallyweek.plans import rollups as rollup_plans
 from tallyweek.plans import streams as stream_plans
 from tallyweek.schemas import ACTION_LOG, COUNT_COLUMNS, DAILY_COUNTS, DELIVERIES, RESENT_LOG
@@ -92,6 +94,23 @@ def test_distinct_hourly_counts(spark, awkward_dir, fed_in_thirds):
     assert_matches_sql(store.read().drop("month"), awkward_dir, stream_plans.DISTINCT_HOURLY_COUNTS_SQL)
 
 
+def test_a_large_batch_is_deduplicated_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    materialize, sizes = activity.materialize, []
+
+    def noting_task_sizes(events, purpose):
+        sizes.extend(size for _, size in rows(events.groupBy(F.spark_partition_id()).count()))
+        return materialize(events, purpose)
+
+    monkeypatch.setattr(activity, "materialize", noting_task_sizes)
+    monkeypatch.setattr(skew, "DISTINCT_ROWS_PER_TASK", 3_000)
+    feed, noon = Feed(spark, tmp_path, ACTION_LOG, activity.keep_distinct_hourly_counts), at("2024-09-10 12:00:00")
+    repeats = [(None, "READ", noon, DAY)] * 20_000
+    for first in (0, 10_000):
+        feed.deliver(repeats + [(f"user{number}", "READ", noon, DAY) for number in range(first, first + 40_000)])
+    assert rows(activity.hourly_store(spark, feed.table).read().drop("month")) == [(noon, "READ", 50_001)]
+    assert max(sizes) <= 3_000
+
+
 def test_sessions(spark, awkward_dir, fed_in_thirds):
     sessions = activity.read_sessions(spark, fed_in_thirds("action_log", activity.keep_sessions))
     assert_matches_sql(sessions, awkward_dir, stream_plans.SESSION_SPANS_SQL)
