@@ -66,8 +66,13 @@ def stored_events(spark: SparkSession, path: str) -> PartitionedTable:
 
 
 def _remove_rows(table: PartitionedTable, unwanted: Column) -> dict[date, int]:
-    """The rows that stay are copied aside and their days noted, so that a stop during the rewrite loses none."""
-    staying = dataclasses.replace(table, path=side_path(table, "erasure/staying"), merge=None)
+    """The rows that stay are copied aside and their days noted, so that a stop during the rewrite loses none.
+
+    That copy can be as large as the table and is read only once, so it is tightly packed.
+    """
+    packing = {"compression": "zstd"} if table.file_format == "parquet" else {}
+    path = side_path(table, "erasure/staying")
+    staying = dataclasses.replace(table, path=path, options={**table.options, **packing}, merge=None)
     note = Location(table.spark, side_path(table, "erasure/days.json"))
 
     def finish() -> None:

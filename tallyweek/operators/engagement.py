@@ -143,6 +143,15 @@ def combine_lifetimes(lifetimes: DataFrame, within: Sequence[str] = ()) -> DataF
     )
 
 
+def emails_per_day(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The exact number of distinct ``emails`` on each day that has any, separately for the columns in ``within``.
+
+    An email's days cross the shuffle as bit masks, so it moves once for up to 64 of them and not once for each.
+    """
+    days = _from_masks(_to_masks(rows, F.unix_date("day"), within))
+    return days.groupBy(*within, F.date_from_unix_date("number").alias("day")).agg(F.count("*").alias("emails"))
+
+
 def _active_days(daily: DataFrame) -> DataFrame:
     """Each user's distinct days, gathered by email."""
     return _distinct_per_user(daily, F.unix_date("day")).select("email", F.date_from_unix_date("number").alias("day"))
@@ -157,12 +166,20 @@ def _active_weeks(daily: DataFrame) -> DataFrame:
 
 def _distinct_per_user(daily: DataFrame, number: Column) -> DataFrame:
     """The distinct ``email, number``. They travel as bit masks, 64 neighbouring numbers to a row."""
+    return _from_masks(_to_masks(daily, number).repartition("email")).select("email", "number")
+
+
+def _to_masks(rows: DataFrame, number: Column, within: Sequence[str] = ()) -> DataFrame:
     return (
-        daily.where(F.col("email").isNotNull())
-        .groupBy("email", (number - F.pmod(number, F.lit(WORD_BITS))).alias("base"))
+        rows.where(F.col("email").isNotNull())
+        .groupBy(*within, "email", (number - F.pmod(number, F.lit(WORD_BITS))).alias("base"))
         .agg(F.bit_or(bit(number)).alias("mask"))
-        .repartition("email")
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(WORD_BITS - 1))))
+    )
+
+
+def _from_masks(masks: DataFrame) -> DataFrame:
+    return (
+        masks.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(WORD_BITS - 1))))
         .where(F.bit_get("mask", "offset") == 1)
-        .select("email", (F.col("base") + F.col("offset")).alias("number"))
+        .withColumn("number", F.col("base") + F.col("offset"))
     )

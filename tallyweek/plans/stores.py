@@ -17,6 +17,7 @@ from tallyweek.jobs.imports import repair_legacy_counts
 from tallyweek.jobs.schedule import catch_up_weekly, resume_daily
 from tallyweek.jobs.summaries import lifetime_store, upsert_lifetimes
 from tallyweek.jobs.weekly import rebuild_reports, roll_forward, rolling_store
+from tallyweek.operators.engagement import emails_per_day
 from tallyweek.operators.rollups import as_counts, consolidate, weekly_rollup, weekly_rollups
 from tallyweek.plans import sql
 from tallyweek.plans.rollups import RAW_EVENTS_SQL, raw_events
@@ -170,8 +171,8 @@ def account_erasure_job(
     counts = read_table(spark, data_dir, "daily_counts")
     events = PartitionedTable(spark, work_folder(spark, "events"), ACTION_LOG, "day")
     daily, weekly = daily_store(spark, work_folder(spark, "daily")), weekly_store(spark, work_folder(spark, "weekly"))
-    events.replace(read_table(spark, data_dir, "action_log"))
-    daily.replace(counts)
+    events.replace(read_table(spark, data_dir, "action_log"), regroup=False)
+    daily.replace(counts, regroup=False)
     weekly.replace(weekly_rollups(consolidate(counts)))
 
     stores = {"events": events, "daily": daily, "weekly": weekly}
@@ -181,13 +182,11 @@ def account_erasure_job(
         total = is_listed().cast("long") if store is events else total_count()
         return store.read().select(F.lit(name), store.key, "email", total).toDF("store", "day", "email", "total")
 
-    kept = reduce(DataFrame.union, map(contents, stores, stores.values())).groupBy("store", "day")
-    sizes = kept.agg(
-        F.count("*").alias("kept_rows"),
-        F.count_distinct("email").alias("kept_emails"),
-        F.sum("total").alias("kept_total"),
-    )
-    return receipt.join(sizes, ["store", "day"], "left").fillna(0)
+    kept, key = reduce(DataFrame.union, map(contents, stores, stores.values())), ["store", "day"]
+    sizes = kept.groupBy(key).agg(F.count("*").alias("kept_rows"), F.sum("total").alias("kept_total"))
+    emails = emails_per_day(kept, within=["store"]).withColumnRenamed("emails", "kept_emails")
+    lines = receipt.join(sizes, key, "left").join(emails, key, "left").fillna(0)
+    return lines.select(*receipt.columns, "kept_rows", "kept_emails", "kept_total")
 
 
 ERASURE_RECEIPT_SQL = f"""

@@ -1,5 +1,7 @@
 """Erasing accounts. All addresses are made up for the tests."""
 
+import re
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,6 +9,8 @@ import pytest
 
 from tallyweek.jobs.daily import run_daily, store_counts
 from tallyweek.jobs.erasure import Erased, erase_accounts
+from tallyweek.operators import engagement
+from tallyweek.plans.stores import account_erasure_job
 from tallyweek.schemas import DAILY_COUNTS
 from tallyweek.storage.stores import daily_store
 from tallyweek.storage.tables import PartitionedTable
@@ -67,3 +71,28 @@ def test_no_file_beside_the_store_keeps_the_address(spark, tmp_path):
     erase(store)
     assert holders() == []
     assert rows(store.read(), "day", "email") == [(FIRST, "other"), (SECOND, "other")]
+
+
+def test_the_working_copy_is_packed_tighter_than_the_store(store, monkeypatch):
+    def codecs(folder: str) -> set[str]:
+        return {pq.read_metadata(path).row_group(0).column(0).compression for path in data_files(folder)}
+
+    fail_on_calls(monkeypatch, PartitionedTable, "replace", 2)
+    with pytest.raises(InterruptedError):
+        erase(store)
+    assert codecs(f"{store.path}/_side/erasure/staying") == {"ZSTD"}
+    erase(store)
+    assert codecs(f"{store.path}/day={FIRST}") == {"SNAPPY"}
+
+
+def test_the_receipt_does_not_shuffle_an_email_once_for_each_day(spark, awkward_dir, capsys):
+    account_erasure_job(spark, awkward_dir).explain()
+    shuffles = re.findall(r"hashpartitioning\(([^)]*)", capsys.readouterr().out)
+    assert shuffles and not [keys for keys in shuffles if "email#" in keys and "day#" in keys]
+
+
+def test_the_emails_of_each_day_are_counted_exactly(spark):
+    days = [day("1970-01-01") + timedelta(offset) for offset in (-65, -64, -1, 0, 63, 64, 20_000)]
+    values = [(on, email) for on in days for email in ("a", "a", "A", "", None)] + [(FIRST, None), (SECOND, "a")]
+    expected = sorted([(on, 3) for on in days] + [(SECOND, 1)])
+    assert rows(engagement.emails_per_day(counts(spark, values))) == expected
