@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyweek.llm.arrays import KeyTable, Sparse, slices
+from tallyweek.llm.arrays import KeyTable, Sparse, radix_order, slices
 from tallyweek.llm.inverted_index import BlockMaxIndex
 from tallyweek.llm.text import Texts, plain_words
 
@@ -27,6 +27,14 @@ def test_a_key_table_finds_exactly_its_keys(keys, others):
     assert found.tolist() == [keys.index(probe) if probe in keys else -1 for probe in probes]
 
 
+@pytest.mark.parametrize("kind, bits", [(np.int32, 0), (np.int32, 8), (np.int32, 16), (np.int32, 29), (np.int64, 50)])
+@pytest.mark.parametrize("count", [0, 1, 3000])
+def test_the_radix_order_is_a_stable_argsort(kind, bits, count):
+    rng = np.random.default_rng(bits)
+    keys = 70_000 + rng.choice([0, 1 << bits, *rng.integers(0, 1 << bits, 200)], count).astype(kind)
+    assert radix_order(keys).tolist() == sorted(range(count), key=keys.__getitem__)
+
+
 @given(st.lists(st.text("aBÉé1 ,’\n\x00", max_size=30), max_size=5))
 @settings(deadline=None, database=None)
 def test_words_have_equal_hashes_exactly_if_they_are_equal_but_for_case(texts):

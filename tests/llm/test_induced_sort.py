@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 
+from tallyweek.llm import induced_sort
 from tallyweek.llm.induced_sort import Text, sorted_suffixes
 from tallyweek.llm.spill import Spill, SpillQueue
 
@@ -53,6 +54,30 @@ def test_a_text_far_larger_than_memory_is_sorted_on_disk(tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+def test_copies_of_a_stretch_are_named_without_being_swept(tmp_path, monkeypatch):
+    rng, induce, swept = random.Random(3), induced_sort._induce, []
+
+    def counted(text, seeds):
+        for suffixes in induce(text, seeds):
+            swept.append(len(suffixes))
+            yield suffixes
+
+    monkeypatch.setattr(induced_sort, "_induce", counted)
+    passage = rng.choices(range(1, 27), k=600)
+    strings = [passage[start : start + 400] for start in range(0, 200, 10)]
+    with Spill(tmp_path.as_uri(), 1 << 20) as spill:
+        assert_sorted(strings, spill, batch_rows=10_000)
+    assert sum(swept) < 2 * sum(map(len, strings))
+
+
+@pytest.mark.parametrize("batch_rows", [50, 10_000])
+def test_stretches_with_equal_hashes_are_told_apart(tmp_path, monkeypatch, batch_rows):
+    monkeypatch.setattr(induced_sort, "mix", np.zeros_like)
+    rng = random.Random(4)
+    with Spill(tmp_path.as_uri(), 1 << 20) as spill:
+        assert_sorted([rng.choices(range(1, 5), k=80) for _ in range(20)], spill, batch_rows)
+
+
 def test_equal_keys_leave_a_queue_as_they_came(tmp_path):
     with Spill(tmp_path.as_uri(), memory_bytes=0) as spill:
         queue = SpillQueue(spill, np.array([0, 1, 10]), batch_rows=1)
