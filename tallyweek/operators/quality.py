repeated_events: find repeats in tasks of bounded size

Symptom: Tasks spilled to disk on large logs, because their memory grew with the input split.
Evidence: Most events arrive once, so the aggregate before the shuffle held 5,793,547 of 6,000,000 rows in hash tables, up to 117 MB in a task, and combined almost nothing.
Fix: Events are dealt out first, about 500,000 to a task, and a sort drops the single ones before the aggregate. An event with very many copies is still combined where it is read. The read that finds the first and last day also sizes the tasks, through a helper shared with count_copies.
Effect: at 1 GB of input CPU 469 -> 274 s, shuffle 1.74 -> 1.73 GB, spill 0.91 -> 0.00 GB, read 0.44 -> 0.87 GB, longest task 28 -> 5 s, peak JVM execution memory of a task 671 -> 152 MB; at 6 GB of input CPU 1775 -> 1091 s, shuffle 10.53 -> 10.57 GB, spill 5.38 -> 0.00 GB, read 2.62 -> 5.23 GB, longest task 26 -> 9 s, peak JVM execution memory of a task 973 -> 638 MB; with hot keys, at 1 GB of input CPU 407 -> 293 s, shuffle 1.55 -> 1.63 GB, spill 0.87 -> 0.00 GB, read 0.43 -> 0.85 GB, longest task 24 -> 5 s, peak JVM execution memory of a task 671 -> 154 MB.

@@ -8,7 +8,7 @@ from tallyweek.functions.text import is_odd_email
 from tallyweek.operators.comparisons import compare_counts, summarize_changes
 from tallyweek.operators.coverage import data_days, on_days_of
 from tallyweek.operators.rollups import as_counts
-from tallyweek.operators.skew import count_copies
+from tallyweek.operators.skew import SORTED_ROWS_PER_KEY, count_copies, estimate_load
 
 
 def unlisted_actions(events: DataFrame) -> DataFrame:
@@ -59,19 +59,29 @@ def reconcile_stored_days(daily: DataFrame, events: DataFrame) -> DataFrame:
 def repeated_events(events: DataFrame) -> DataFrame:
     """Events that arrived more than once, with the days they arrived on.
 
-    The log's first and last day are looked up beforehand: knowing them lets distinct days be counted
-    in the same shuffle as the copies, which halves the cost.
+    Most events arrive once, so a plain aggregate would hold all that a task reads and combine almost nothing. Events
+    are dealt out instead, over as many tasks as their number calls for, and a sort there drops the single ones. Only
+    an event with very many copies is combined where it is read.
+
+    The read that sizes the tasks also finds the log's first and last day: knowing them lets distinct days be counted
+    in the same aggregate as the copies.
     """
-    first, last = events.agg(F.min("day"), F.max("day")).first()
+    # The time comes first because it decides nearly every comparison of the sort.
+    event = ["dt", "email", "action"]
+    timed = events.where(F.col("dt").isNotNull()).select(*event, "day")
+    load = estimate_load(timed, event, SORTED_ROWS_PER_KEY, totals=[F.min("day"), F.max("day")])
+    first, last = load.totals
     span = (last - first).days + 1 if first else 1
-    return (
-        events.where(F.col("dt").isNotNull())
-        .groupBy("email", "action", "dt")
-        .agg(
+
+    def summarized(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("email", "action", "dt").agg(
             F.count("*").alias("copies"),
             count_distinct_offsets(F.datediff("day", F.lit(first)), span).alias("day_count"),
             F.min("day").alias("first_day"),
             F.max("day").alias("last_day"),
         )
-        .where(F.col("copies") > 1)
-    )
+
+    is_repeated = F.col("copies") > 1
+    dealt = timed.where(~load.is_busy).repartition(load.tasks, *event)
+    repeats = dealt.withColumn("copies", F.count("*").over(Window.partitionBy(*event))).where(is_repeated)
+    return summarized(repeats).union(summarized(timed.where(load.is_busy)).where(is_repeated))

@@ -1,17 +1,29 @@
 """Special handling for the few keys, such as service accounts, that hold much of the data."""
 
 import math
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BUSY_KEYS = 1_000
 MAX_SALTS = 4_096
 ROWS_PER_TASK = 5_000
 DISTINCT_ROWS_PER_TASK = 500_000
+SORTED_ROWS_PER_KEY = 20_000
 _SAMPLED_ONE_IN = 1_000
 
 
+@dataclass(frozen=True)
+class Load:
+    """How many ``tasks`` some rows call for, which of the rows have a busy key, and exact ``totals`` over all."""
+
+    tasks: int
+    is_busy: Column
+    totals: tuple
+
+
 def busiest_keys(sizes: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """From ``key, rows`` to ``key, salts``: over how many tasks to spread each key that has too many rows.
 
@@ -36,6 +48,31 @@ def salted_join(rows: DataFrame, partners: DataFrame, key: str, busy: DataFrame)
     return left.join(right.drop("salts"), [key, "salt"]).drop("salt")
 
 
+def estimate_load(rows: DataFrame, keys: Sequence[str], busy_rows: int, totals: Sequence[Column] = ()) -> Load:
+    """Read the rows once, to plan how to deal them out by ``keys``. A key with over ``busy_rows`` rows is busy.
+
+    The tasks and the busy keys, at most ``MAX_BUSY_KEYS``, come from a sample, so only a plan may depend on them and
+    never a result. The aggregates in ``totals`` cover every row, which spares them a read of their own.
+    """
+    digest, share, size = F.xxhash64(*keys), 1 / _SAMPLED_ONE_IN, F.col("rows")
+    if totals:
+        sampled = rows.withColumn("digest", F.when(F.rand(seed=0) < share, digest))
+    else:
+        sampled = rows.sample(share, seed=0).withColumn("digest", digest)
+    sizes = sampled.rollup("digest").agg(
+        (F.grouping("digest") == 1).alias("overall"),
+        (F.count("digest") * _SAMPLED_ONE_IN).alias("rows"),
+        F.struct(*totals).alias("totals"),
+    )
+    found = sizes.where(F.col("overall") | (size > busy_rows)).orderBy(F.desc("overall"), size.desc())
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if not (largest := found.take(1 + MAX_BUSY_KEYS)):
+        return Load(cores, F.lit(False), (None,) * len(totals))
+    overall, *busy = largest
+    tasks = max(math.ceil(overall.rows / DISTINCT_ROWS_PER_TASK), cores)
+    return Load(tasks, digest.isin([key.digest for key in busy]), tuple(overall.totals))
+
+
 def count_copies(rows: DataFrame) -> DataFrame:
     """Each distinct row once, with its number of ``copies``. Meant for rows of which most do not repeat.
 
@@ -47,13 +84,6 @@ def count_copies(rows: DataFrame) -> DataFrame:
     def counted(part: DataFrame) -> DataFrame:
         return part.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
-    digest, size = F.xxhash64(*rows.columns), F.col("rows")
-    sample = rows.sample(1 / _SAMPLED_ONE_IN, seed=0).select(digest.alias("digest"))
-    sizes = sample.rollup("digest").agg((F.count("*") * _SAMPLED_ONE_IN).alias("rows"))
-    busy = dict(sizes.where(size > DISTINCT_ROWS_PER_TASK).orderBy(size.desc()).take(MAX_BUSY_KEYS))
-    total = busy.pop(None, 0)
-    tasks = max(math.ceil(total / DISTINCT_ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
-    if not busy:
-        return counted(rows.repartition(tasks, *rows.columns))
-    is_busy = digest.isin(list(busy))
-    return counted(rows.where(~is_busy).repartition(tasks, *rows.columns)).union(counted(rows.where(is_busy)))
+    load = estimate_load(rows, rows.columns, DISTINCT_ROWS_PER_TASK)
+    dealt = rows.where(~load.is_busy).repartition(load.tasks, *rows.columns)
+    return counted(dealt).union(counted(rows.where(load.is_busy)))

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from tallyweek.functions.dates import window_dates
 from tallyweek.jobs.daily import store_counts
-from tallyweek.operators import sequences, skew
+from tallyweek.operators import quality, sequences, skew
 from tallyweek.plans import audits, behaviour, engagement, reports, restatements, rollups
 from tallyweek.schemas import ACTION_LOG, DAILY_COUNTS
 from tallyweek.sources.files import find_dated_files
 from tallyweek.sources.tables import read_table
 from tallyweek.storage.filesystem import Location
 from tallyweek.storage.stores import daily_store
-from tests.support import assert_matches_sql, day, frame, rows, setting, write_files, write_parquet
+from tests.support import assert_matches_sql, at, day, frame, rows, setting, write_files, write_parquet
 
 
 @pytest.fixture
@@ -135,3 +135,31 @@ def test_copies_are_counted_exactly_in_tasks_of_bounded_size(spark, monkeypatch,
     assert "Union" in plan_of(counted)
     assert Counter(rows(counted)) == Counter((*value, copies) for value, copies in Counter(values).items())
     assert max(size for _, size in rows(counted.groupBy(F.spark_partition_id()).count())) <= 2_000
+
+
+def test_only_events_that_repeat_are_held_in_an_aggregate(spark, awkward_dir, plan_of):
+    plan = plan_of(audits.repeated_events(spark, awkward_dir))
+    steps = re.findall(r"^\(\d+\) (Scan|Exchange|Window|Filter|\w*Aggregate)", plan, re.MULTILINE)
+    assert steps == ["Scan", "Filter", "Exchange", "Window", "Filter", "HashAggregate", "HashAggregate"]
+
+
+@pytest.mark.parametrize("days_apart", [1, 70, 600])
+def test_repeats_are_exact_beside_a_flood_of_one_event(spark, tmp_path, plan_of, days_apart):
+    on, time = day("2024-09-10"), at("2024-09-10 12:00:00")
+    later = on + timedelta(days_apart)
+    flood = [(None, "READ", time, on), (None, "READ", time, later)] * 25_000
+    odd = [("READ", None, time, on), (None, None, time, on), (None, None, time, later), ("", "", time, on)]
+    odd += [("ann", "READ", None, on - timedelta(9)), ("ann", "READ", time, on), ("Ann", "READ", time, later)] * 2
+    write_parquet(tmp_path / "action_log.parquet", ACTION_LOG, flood + odd)
+    repeats = quality.repeated_events(read_table(spark, str(tmp_path), "action_log"))
+
+    assert "Union" in plan_of(repeats)
+    assert_matches_sql(repeats, str(tmp_path), audits.REPEATED_EVENTS_SQL)
+
+
+@pytest.mark.parametrize("size", [1, 400_000])
+def test_tasks_follow_the_number_of_rows_and_totals_miss_none(spark, monkeypatch, size):
+    monkeypatch.setattr(skew, "DISTINCT_ROWS_PER_TASK", 1_000)
+    load = skew.estimate_load(spark.range(size), ["id"], 20_000, totals=[F.min("id"), F.max("id"), F.count("*")])
+    assert load.totals == (0, size - 1, size)
+    assert load.tasks == pytest.approx(max(size / 1_000, spark.sparkContext.defaultParallelism), rel=0.2)
